@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.bank.figures import HIGH_CREDIT_SCORE, without_nan
-from daybook.bank.history import customer_days, customer_timeline, latest_customers
+from daybook.bank.history import TIMELINE, customer_days, latest_customers
+from daybook.functions.sql import columns
 from daybook.session import checkpoint
 
 CUBE_ATTRIBUTES = ("geography", "gender", "num_of_products", "is_active_member")
 
-
-def _head_counts() -> list[Column]:
-    return [F.expr("count(*) AS customers"), F.expr("count_if(exited = 1) AS churned")]
+_HEAD_COUNTS = {"customers": "count(*)", "churned": "count_if(exited = 1)"}
 
 
 def credit_score_segments(snapshots: DataFrame, band_width: int = 50) -> DataFrame:
@@ -24,10 +23,10 @@ def credit_score_segments(snapshots: DataFrame, band_width: int = 50) -> DataFra
     bands = (
         without_nan(latest_customers(snapshots))
         .groupBy(F.expr(f"credit_score - pmod(credit_score, {band_width:d}) AS band_start"))
-        .agg(*_head_counts(), F.avg("balance").alias("avg_balance"))
+        .agg(*columns(**_HEAD_COUNTS, avg_balance="avg(balance)"))
     )
     return (
-        bands.withColumn("all_customers", F.sum("customers").over(Window.partitionBy()))
+        bands.selectExpr("*", "sum(customers) OVER () AS all_customers")
         .where("band_start IS NOT NULL")
         .selectExpr(
             "band_start",
@@ -48,13 +47,10 @@ def churn_cube(snapshots: DataFrame) -> DataFrame:
     only from the rows grouped by it. ``lift`` compares a row's churn rate with the overall one.
     """
     # Expanding these few cells sixteenfold is far cheaper than expanding the customers.
-    cells = checkpoint(latest_customers(snapshots).groupBy(*CUBE_ATTRIBUTES).agg(*_head_counts()))
+    cells = checkpoint(latest_customers(snapshots).groupBy(*CUBE_ATTRIBUTES).agg(*columns(**_HEAD_COUNTS)))
     overall_rate = cells.selectExpr("100 * sum(churned) / sum(customers)").scalar()
-    groups = cells.cube(*CUBE_ATTRIBUTES).agg(
-        F.sum("customers").alias("customers"),
-        F.sum("churned").alias("churned"),
-        *[F.expr(f"grouping({name}) = 0 AS by_{name}") for name in CUBE_ATTRIBUTES],
-    )
+    grouped = {f"by_{name}": f"grouping({name}) = 0" for name in CUBE_ATTRIBUTES}
+    groups = cells.cube(*CUBE_ATTRIBUTES).agg(*columns(customers="sum(customers)", churned="sum(churned)", **grouped))
     names = ", ".join(f"if(by_{name}, '{name}', NULL)" for name in CUBE_ATTRIBUTES)
     return (
         groups.selectExpr(
@@ -74,21 +70,20 @@ def churn_flows(snapshots: DataFrame) -> DataFrame:
 
     Country and ``lost_balance`` are those of the earlier snapshot.
     """
-    following = F.lead(F.struct("process_date", "exited")).over(customer_timeline())
+    flows = columns(
+        at_risk="count(*)",
+        newly_exited="count_if(leaves)",
+        vanished="count_if(NOT stays)",
+        exit_rate="100 * count_if(leaves) / count(*)",
+        lost_balance="coalesce(sum(balance) FILTER (WHERE leaves), 0)",
+    )
     return (
         without_nan(customer_days(snapshots))
-        .withColumn("following", following)
+        .selectExpr("*", f"lead(process_date) {TIMELINE} <=> next_date AS stays", f"lead(exited) {TIMELINE} AS later")
         .where("exited = 0 AND geography IS NOT NULL AND next_date IS NOT NULL")
-        .selectExpr("*", "following.process_date <=> next_date AS stays")
-        .selectExpr("*", "stays AND following.exited = 1 AS leaves")
-        .groupBy(F.col("next_date").alias("process_date"), "geography")
-        .agg(
-            F.expr("count(*) AS at_risk"),
-            F.expr("count_if(leaves) AS newly_exited"),
-            F.expr("count_if(NOT stays) AS vanished"),
-            F.expr("100 * count_if(leaves) / count(*) AS exit_rate"),
-            F.expr("coalesce(sum(if(leaves, balance, NULL)), 0) AS lost_balance"),
-        )
+        .selectExpr("next_date AS process_date", "geography", "balance", "stays", "stays AND later = 1 AS leaves")
+        .groupBy("process_date", "geography")
+        .agg(*flows)
     )
 
 
@@ -101,14 +96,9 @@ def retention_by_tenure(snapshots: DataFrame) -> DataFrame:
         latest_customers(snapshots)
         .where("geography IS NOT NULL AND tenure >= 0 AND exited IN (0, 1)")
         .groupBy("geography", "tenure")
-        .agg(*_head_counts())
-    )
-    country = Window.partitionBy("geography")
-    return years.withColumn("at_risk", F.sum("customers").over(country.orderBy(F.desc("tenure")))).select(
-        "geography",
-        "tenure",
-        "at_risk",
-        "churned",
-        F.expr("customers - churned AS censored"),
-        F.product(F.expr("1 - churned / at_risk")).over(country.orderBy("tenure")).alias("survival"),
+        .agg(*columns(**_HEAD_COUNTS))
     )
+    at_risk = "sum(customers) OVER (PARTITION BY geography ORDER BY tenure DESC) AS at_risk"
+    survival = F.product(F.expr("1 - churned / at_risk")).over(Window.partitionBy("geography").orderBy("tenure"))
+    steps = years.selectExpr("geography", "tenure", at_risk, "churned", "customers - churned AS censored")
+    return steps.withColumn("survival", survival)

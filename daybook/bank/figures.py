@@ -6,7 +6,7 @@ flag or score stays in the denominator, while each mean skips its own nulls.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.numbers import rounded_percent
@@ -14,91 +14,50 @@ from daybook.operators.tallies import Count, UnboundedTally, tally
 
 HIGH_CREDIT_SCORE = 700
 AMOUNTS = ("balance", "estimated_salary")
+CATEGORIES = ("geography", "gender", "is_active_member", "exited", "num_of_products")
 
 CUSTOMERS = Count("customers")
 CHURNED = Count("churned", "exited = 1")
 HIGH_SCORES = Count("high_scores", f"credit_score >= {HIGH_CREDIT_SCORE}")
-AGE, TENURE, CREDIT_SCORE = (UnboundedTally(name) for name in ("age", "tenure", "credit_score"))
+AGE, TENURE, CREDIT_SCORE = (UnboundedTally(name, "bigint") for name in ("age", "tenure", "credit_score"))
 BALANCE, SALARY = (UnboundedTally(name, "decimal(38, 18)") for name in AMOUNTS)
 TALLIES = [CUSTOMERS, CHURNED, HIGH_SCORES, AGE, TENURE, CREDIT_SCORE, BALANCE, SALARY]
 
+HEAD_COUNT = {"count": CUSTOMERS.count}
+ACTIVITY_COUNTS = {"is_active": "is_active_member != 0", **HEAD_COUNT}
+EXIT_COUNTS = {"exited": "exited != 0", **HEAD_COUNT}
+PRODUCT_COUNTS = {"num_products": "num_of_products", **HEAD_COUNT}
+
+CHURN_RATE = rounded_percent(CHURNED.count, CUSTOMERS.count)
+CHURN = {"total_customers": CUSTOMERS.count, "churned": CHURNED.count, "churn_rate": CHURN_RATE}
+HIGH_CREDIT_SCORES = {
+    "threshold": str(HIGH_CREDIT_SCORE),
+    "count": HIGH_SCORES.count,
+    "percentage": rounded_percent(HIGH_SCORES.count, CUSTOMERS.count),
+}
+
+SALARIES = {"avg_salary": SALARY.mean(2), "customer_count": SALARY.count}
+AGES = {"avg_age": AGE.mean(1), "customer_count": AGE.count}
+HEADLINE_MEANS = {"avg_age": AGE.mean(1), "avg_salary": SALARY.mean(2), "avg_credit_score": CREDIT_SCORE.mean(1)}
+TENURES = {"min_tenure_years": TENURE.lowest, "max_tenure_years": TENURE.highest, "avg_tenure_years": TENURE.mean(1)}
+BALANCES = {
+    "min_balance": BALANCE.lowest,
+    "max_balance": BALANCE.highest,
+    "avg_balance": BALANCE.mean(2),
+    "customers_with_balance": BALANCE.count,
+}
+
 
 def without_nan(records: DataFrame) -> DataFrame:
     """Treat an amount that is NaN as missing."""
     return records.withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in AMOUNTS})
 
 
-def tally_customers(snapshots: DataFrame, *attributes: str) -> DataFrame:
-    """The tallies behind all figures, per ``process_date`` and the given attributes."""
-    return tally(without_nan(snapshots), ["process_date", *attributes], TALLIES)
-
-
-def tally_by(snapshots: DataFrame, attribute: str) -> DataFrame:
-    """The tallies per ``process_date`` and non-null value of one attribute."""
-    return tally_customers(snapshots.where(F.isnotnull(attribute)), attribute)
-
-
-def head_count() -> Column:
-    return CUSTOMERS.count.alias("count")
-
-
-def churn_rate() -> Column:
-    return rounded_percent(CHURNED.count, CUSTOMERS.count)
-
-
-def churn() -> list[Column]:
-    return [CUSTOMERS.count.alias("total_customers"), CHURNED.count, churn_rate().alias("churn_rate")]
-
-
-def activity_counts() -> list[Column]:
-    return [F.expr("is_active_member != 0 AS is_active"), head_count()]
-
-
-def exit_counts() -> list[Column]:
-    return [F.expr("exited != 0 AS exited"), head_count()]
-
-
-def product_counts() -> list[Column]:
-    return [F.expr("num_of_products AS num_products"), head_count()]
-
-
-def high_credit_scores() -> list[Column]:
-    return [
-        F.lit(HIGH_CREDIT_SCORE).alias("threshold"),
-        HIGH_SCORES.count.alias("count"),
-        rounded_percent(HIGH_SCORES.count, CUSTOMERS.count).alias("percentage"),
-    ]
-
-
-def salaries() -> list[Column]:
-    return [SALARY.mean(2).alias("avg_salary"), SALARY.count.alias("customer_count")]
-
-
-def ages() -> list[Column]:
-    return [AGE.mean(1).alias("avg_age"), AGE.count.alias("customer_count")]
-
-
-def balances() -> list[Column]:
-    return [
-        BALANCE.lowest.alias("min_balance"),
-        BALANCE.highest.alias("max_balance"),
-        BALANCE.mean(2).alias("avg_balance"),
-        BALANCE.count.alias("customers_with_balance"),
-    ]
-
-
-def tenures(count_name: str = "total_customers") -> list[Column]:
-    return [
-        TENURE.lowest.alias("min_tenure_years"),
-        TENURE.highest.alias("max_tenure_years"),
-        TENURE.mean(1).alias("avg_tenure_years"),
-        TENURE.count.alias(count_name),
-    ]
+def tally_customers(snapshots: DataFrame, *categories: str) -> DataFrame:
+    """The tallies behind all figures, per ``process_date`` and the given categories."""
+    return tally(without_nan(snapshots), ["process_date", *categories], TALLIES)
 
 
-def headline_means() -> list[Column]:
-    return [
-        AGE.mean(1).alias("avg_age"),
-        SALARY.mean(2).alias("avg_salary"),
-        CREDIT_SCORE.mean(1).alias("avg_credit_score"),
-    ]
+def tally_by(snapshots: DataFrame, category: str) -> DataFrame:
+    """The tallies per ``process_date`` and non-null value of one category."""
+    return tally_customers(snapshots.where(f"{category} IS NOT NULL"), category)

@@ -8,62 +8,63 @@ bounds every window over a customer.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from daybook.operators.dates import list_dates, with_calendar
-from daybook.operators.merging import MergeRule, newest_per_key
+from daybook.functions.sql import array, columns, named, struct
+from daybook.operators.dates import with_calendar
+from daybook.operators.merging import UNION, MergeRule, newest_per_key
 from daybook.operators.ranking import first_per_key
 from daybook.schemas import CUSTOMER
+from daybook.session import in_parallel
 from daybook.sources.lake import Lake
 
 ATTRIBUTES = [name for name in CUSTOMER if name != "customer_id"]
 NEWEST_BY = ("process_date", "record_id")
 TRACKED = ("geography", "num_of_products", "is_active_member", "exited")
 
+# The rows of ``customer_days`` that belong to one customer, oldest first.
+TIMELINE = "OVER (PARTITION BY customer_id ORDER BY process_date)"
+
 
 def latest_customers(snapshots: DataFrame) -> DataFrame:
     """Each customer's most recent record."""
     known = snapshots.where("customer_id IS NOT NULL")
-    return first_per_key(known, ["customer_id"], [F.desc(name) for name in NEWEST_BY])
+    return first_per_key(known, ["customer_id"], "process_date DESC, record_id DESC")
 
 
 def customer_days(snapshots: DataFrame) -> DataFrame:
     """One record per customer and snapshot, with the snapshot's place in the calendar."""
     known = snapshots.where("customer_id IS NOT NULL")
-    return with_calendar(first_per_key(known, ["customer_id", "process_date"], [F.desc("record_id")]), snapshots)
-
-
-def customer_timeline() -> WindowSpec:
-    """The rows of ``customer_days`` that belong to one customer, oldest first."""
-    return Window.partitionBy("customer_id").orderBy("process_date")
+    return with_calendar(first_per_key(known, ["customer_id", "process_date"], "record_id DESC"), snapshots)
 
 
 def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     """The customers 'added', 'removed' or 'changed' from each snapshot to the next, with the columns that differ."""
-    timeline = customer_timeline()
-    differing = ", ".join(f"if({name} <=> before.{name}, NULL, '{name}')" for name in sorted(ATTRIBUTES))
-    neighbours = customer_days(snapshots).withColumns(
-        {
-            "before": F.lag(F.struct(*ATTRIBUTES)).over(timeline),
-            "was_present": F.equal_null(F.lag("snapshot_no").over(timeline), F.expr("snapshot_no - 1")),
-            "stays": F.equal_null(F.lead("snapshot_no").over(timeline), F.expr("snapshot_no + 1")),
-        }
+    differing = array(f"if({name} <=> before.{name}, NULL, '{name}')" for name in sorted(ATTRIBUTES))
+    neighbours = named(
+        before=f"lag(struct({', '.join(ATTRIBUTES)})) {TIMELINE}",
+        was_present=f"lag(process_date) {TIMELINE} = previous_date",
+        stays=f"lead(process_date) {TIMELINE} = next_date",
+    )
+    # A row tells how the customer entered its own snapshot, and whether they are missing from the next.
+    entering = struct(
+        process_date="process_date",
+        previous_date="previous_date",
+        change="if(was_present, 'changed', 'added')",
+        changed_columns=f"if(was_present, array_except({differing}, array(NULL)), array())",
+    )
+    leaving = struct(
+        process_date="next_date",
+        previous_date="process_date",
+        change="if(stays, NULL, 'removed')",
+        changed_columns="array()",
     )
-    # A row tells how the customer entered its own snapshot and whether they are missing from the next.
-    entering = """named_struct(
-        'process_date', process_date,
-        'previous_date', previous_date,
-        'change', if(was_present, 'changed', 'added'),
-        'changed_columns', if(was_present, differing, array()))"""
-    leaving = """named_struct(
-        'process_date', next_date,
-        'previous_date', process_date,
-        'change', if(stays, NULL, 'removed'),
-        'changed_columns', array())"""
     return (
-        neighbours.withColumn("differing", F.expr(f"array_except(array({differing}), array(NULL))"))
+        customer_days(snapshots)
+        .selectExpr("*", *neighbours)
         .selectExpr("customer_id", f"inline(array({entering}, {leaving}))")
         .dropna(subset=["process_date", "previous_date", "change"])
         .where("change != 'changed' OR size(changed_columns) > 0")
@@ -77,18 +78,15 @@ def customer_history(snapshots: DataFrame, tracked: Sequence[str] = TRACKED) ->
     ``valid_to`` is exclusive, and null while the period lasts. Absence from a snapshot ends a period;
     a day on which no snapshot was taken does not.
     """
-    timeline = customer_timeline()
-    state = F.struct(*tracked)
-    continues = (F.lag("snapshot_no").over(timeline) == F.expr("snapshot_no - 1")) & (
-        F.lag(state).over(timeline) == state
-    )
+    state = ", ".join(tracked)
+    continues = f"lag(struct(process_date, {state})) {TIMELINE} <=> struct(previous_date AS process_date, {state})"
     return (
         customer_days(snapshots)
-        .withColumn("continues", continues)
-        .withColumn("version", F.count_if(F.expr("continues IS NOT TRUE")).over(timeline).cast("int"))
+        .selectExpr("*", f"{continues} AS continues")
+        .selectExpr("*", f"int(count_if(NOT continues) {TIMELINE}) AS version")
         .groupBy("customer_id", "version", *tracked)
-        .agg(F.min("process_date").alias("valid_from"), F.max_by("next_date", "process_date").alias("valid_to"))
-        .select("customer_id", "version", "valid_from", "valid_to", *tracked)
+        .agg(*columns(valid_from="min(process_date)", valid_to="max_by(next_date, process_date)"))
+        .selectExpr("customer_id", "version", "valid_from", "valid_to", *tracked)
     )
 
 
@@ -99,30 +97,34 @@ def store_customer_history(lake: Lake, snapshots: DataFrame) -> DataFrame:
     return table.read()
 
 
-def merge_customers(lake: Lake, snapshots: DataFrame) -> None:
-    """Merge whole snapshots into the table of every customer ever seen.
+def merge_customers(lake: Lake, snapshots: DataFrame, dates: Sequence[date]) -> None:
+    """Merge the whole snapshots of ``dates`` into the table of every customer ever seen.
 
     Snapshots may come in any order, and merging one again changes nothing, because the table keeps
     the dates on which each customer was seen rather than a counter.
     """
-    dates = list_dates(snapshots)
-    nameless = snapshots.where("customer_id IS NULL").withColumn("reason", F.lit("customer_id_missing"))
-    lake.set_aside("customers", nameless, dates)
-
-    seen_on = F.collect_set("process_date").alias("seen_on")
-    incoming = newest_per_key(snapshots.where("customer_id IS NOT NULL"), "customer_id", NEWEST_BY, ATTRIBUTES, seen_on)
-    table = lake.table("customers")
+    table, quarantine = lake.table("customers"), lake.quarantine("customers")
+    nameless = snapshots.where("customer_id IS NULL").selectExpr("*", "'customer_id_missing' AS reason")
+    known = snapshots.where("customer_id IS NOT NULL")
+    incoming = newest_per_key(known, "customer_id", NEWEST_BY, ATTRIBUTES, seen_on="collect_set(process_date)")
+    rule = MergeRule(["customer_id"], NEWEST_BY, {"seen_on": UNION})
     latest_date = max([table.last_commit().progress.get("latest_date", ""), *map(str, dates)])
-    table.upsert(incoming, MergeRule(["customer_id"], NEWEST_BY, {"seen_on": F.array_union}), latest_date=latest_date)
+    in_parallel(
+        lake.spark,
+        [
+            partial(quarantine.replace, quarantine.clustered(nameless), dates),
+            partial(table.upsert, incoming, rule, latest_date=latest_date),
+        ],
+    )
 
 
 def current_customers(lake: Lake) -> DataFrame:
     """Every customer ever merged, with their latest attributes and whether the latest snapshot holds them."""
     table = lake.table("customers")
-    return table.read().select(
-        *CUSTOMER,
-        F.array_min("seen_on").alias("first_seen"),
-        F.col("process_date").alias("last_seen"),
-        F.size("seen_on").cast("bigint").alias("days_seen"),
-        (F.col("process_date").cast("string") == table.last_commit().progress["latest_date"]).alias("in_latest"),
+    presence = named(
+        first_seen="array_min(seen_on)",
+        last_seen="process_date",
+        days_seen="bigint(size(seen_on))",
+        in_latest=f"string(process_date) = '{table.last_commit().progress['latest_date']}'",
     )
+    return table.read().selectExpr(*CUSTOMER, *presence)

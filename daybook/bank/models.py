@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.bank.history import latest_customers
+from daybook.functions.numbers import is_finite
+from daybook.functions.sql import array, columns
 from daybook.session import checkpoint
 from daybook.sources.lake import Lake
 
@@ -96,20 +98,17 @@ def predict_churn(lake: Lake, snapshots: DataFrame) -> DataFrame:
 
 def _complete(customers: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
     """The customers whose ``features`` are all finite, computed once for the many passes of a fit."""
-    finite = " AND ".join(f"abs(double({name})) < double('inf')" for name in features)
-    return checkpoint(customers.where(finite).select(*keep, *features))
+    return checkpoint(customers.where(" AND ".join(map(is_finite, features))).selectExpr(*keep, *features))
 
 
 def _with_point(customers: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the standardised features as array ``point`` and vector ``features``; a constant one becomes 0."""
-    moments = customers.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in features]).first()
+    moments = customers.selectExpr(*[f"array(avg({name}), stddev_pop({name}))" for name in features]).first()
     scores = [
         f"({name} - {mean}D) / {deviation}D" if deviation else "0D"
         for name, (mean, deviation) in zip(features, moments, strict=True)
     ]
-    return customers.selectExpr("*", f"array({', '.join(scores)}) AS point").withColumn(
-        "features", array_to_vector("point")
-    )
+    return customers.selectExpr("*", f"{array(scores)} AS point").withColumn("features", array_to_vector("point"))
 
 
 def churn_odds(snapshots: DataFrame, penalty: float = 0.005) -> DataFrame:
@@ -147,13 +146,9 @@ def segment_customers(lake: Lake, snapshots: DataFrame, segments: int = 5) -> Da
 
     axes = range(len(SEGMENT_FEATURES))
     table = lake.table("customer_segments")
-    table.replace(
-        members.groupBy("segment").agg(
-            F.count("*").alias("customers"),
-            *[F.avg(name).alias(f"avg_{name}") for name in SEGMENT_FEATURES],
-            F.array(*[F.expr(f"avg(point[{axis}])") for axis in axes]).alias("centre"),
-        )
-    )
+    means = {f"avg_{name}": f"avg({name})" for name in SEGMENT_FEATURES}
+    centre = array(f"avg(point[{axis}])" for axis in axes)
+    table.replace(members.groupBy("segment").agg(*columns(customers="count(*)", **means, centre=centre)))
     squares = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in axes)
     return members.join(F.broadcast(table.read()), "segment").selectExpr(
         "customer_id", "segment", f"sqrt({squares}) AS distance"

@@ -5,71 +5,72 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daybook.bank import figures
-from daybook.bank.figures import AGE, AMOUNTS, CUSTOMERS, HIGH_SCORES, SALARY, TALLIES
-from daybook.bank.report import ATTRIBUTES
 from daybook.functions.numbers import rounded_percent
+from daybook.functions.sql import columns, named
 from daybook.operators.quantiles import approximate_percentiles
 from daybook.operators.tallies import add_up
 
 
 def geography_profile(snapshots: DataFrame) -> DataFrame:
     """Customers, churn, mean salary and mean age per country."""
-    return figures.tally_by(snapshots, "geography").select(
+    return figures.tally_by(snapshots, "geography").selectExpr(
         "process_date",
         "geography",
-        *figures.churn(),
-        SALARY.count.alias("salary_count"),
-        SALARY.mean(2).alias("avg_salary"),
-        AGE.count.alias("age_count"),
-        AGE.mean(1).alias("avg_age"),
+        *named(**figures.CHURN),
+        *named(salary_count=figures.SALARY.count, avg_salary=figures.SALARIES["avg_salary"]),
+        *named(age_count=figures.AGE.count, avg_age=figures.AGES["avg_age"]),
     )
 
 
 def customer_distributions(snapshots: DataFrame) -> DataFrame:
     """The number of records with each value of country, gender, activity, exit flag and product count."""
-    cells = snapshots.groupBy("process_date", *ATTRIBUTES).count()
-    as_text = [F.col(name).cast("string").alias(name) for name in ATTRIBUTES]
+    as_text = columns(**{name: f"string({name})" for name in figures.CATEGORIES})
     return (
-        cells.unpivot(["process_date", "count"], as_text, "attribute", "category")
+        snapshots.groupBy("process_date", *figures.CATEGORIES)
+        .count()
+        .unpivot(["process_date", "count"], as_text, "attribute", "category")
         .where("category IS NOT NULL")
         .groupBy("process_date", "attribute", "category")
-        .agg(F.sum("count").alias("customers"))
+        .agg(*columns(customers="sum(count)"))
     )
 
 
 def summary_stats(snapshots: DataFrame) -> DataFrame:
     """Headline figures: customers, churn, high credit scores, balances and tenure."""
     by_country = figures.tally_customers(snapshots, "geography")
-    return add_up(by_country, ["process_date"], TALLIES, F.count("geography").alias("countries")).select(
-        "process_date",
-        CUSTOMERS.count.alias("total_customers"),
-        "countries",
-        figures.churn_rate().alias("churn_rate"),
-        HIGH_SCORES.count.alias("high_score_count"),
-        rounded_percent(HIGH_SCORES.count, CUSTOMERS.count).alias("high_score_percentage"),
-        *figures.headline_means(),
-        *figures.balances(),
-        *figures.tenures(count_name="customers_with_tenure"),
+    headlines = named(
+        total_customers=figures.CUSTOMERS.count,
+        countries="countries",
+        churn_rate=figures.CHURN_RATE,
+        high_score_count=figures.HIGH_CREDIT_SCORES["count"],
+        high_score_percentage=figures.HIGH_CREDIT_SCORES["percentage"],
+        **figures.HEADLINE_MEANS,
+        **figures.BALANCES,
+        **figures.TENURES,
+        customers_with_tenure=figures.TENURE.count,
     )
+    days = add_up(by_country, ["process_date"], figures.TALLIES, countries="count(geography)")
+    return days.selectExpr("process_date", *headlines)
 
 
 def churn_analysis(snapshots: DataFrame) -> DataFrame:
     """The number of records with each exit flag, beside the churn rate over all of the day's records."""
-    by_flag = figures.tally_customers(snapshots, "exited")
-    daily_rates = add_up(by_flag, ["process_date"], TALLIES).select(
-        "process_date", figures.churn_rate().alias("churn_rate")
+    day = "OVER (PARTITION BY process_date)"
+    overall_rate = rounded_percent(f"sum({figures.CHURNED.count}) {day}", f"sum({figures.CUSTOMERS.count}) {day}")
+    return (
+        figures.tally_customers(snapshots, "exited")
+        .selectExpr("process_date", *named(**figures.EXIT_COUNTS, churn_rate=overall_rate))
+        .where("exited IS NOT NULL")
     )
-    counts = by_flag.where("exited IS NOT NULL").select("process_date", *figures.exit_counts())
-    return counts.join(F.broadcast(daily_rates), "process_date")
 
 
 def amount_quantiles(snapshots: DataFrame, percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99)) -> DataFrame:
     """The approximate spread of balances and salaries per country."""
     keys = ["process_date", "geography"]
-    amounts = figures.without_nan(snapshots.where("geography IS NOT NULL")).unpivot(keys, AMOUNTS, "measure", "amount")
+    placed = figures.without_nan(snapshots.where("geography IS NOT NULL"))
+    amounts = placed.unpivot(keys, figures.AMOUNTS, "measure", "amount")
     return approximate_percentiles(amounts, [*keys, "measure"], "amount", percentiles).selectExpr(
         *keys, "measure", "percentile", "value_count", "value AS amount"
     )

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.bank.figures import without_nan
+from daybook.functions.sql import Sql, array, columns, literal, struct
 from daybook.operators.quantiles import position_of, values_at
 from daybook.schemas import CUSTOMER
 
@@ -18,25 +19,25 @@ def snapshot_profile(snapshots: DataFrame) -> DataFrame:
     The extremes of text are those of its length. Values are counted first, so a column's distinct
     values are spread over the cluster and its common ones are shuffled once per task.
     """
-    kinds = dict.fromkeys(CUSTOMER.values())
 
-    def cell(name: str) -> str:
-        slots = [f"'as_{kind}', cast({name if kind == CUSTOMER[name] else 'NULL'} AS {kind})" for kind in kinds]
-        return f"named_struct('column_name', '{name}', {', '.join(slots)})"
+    def cell(name: str) -> Sql:
+        slots = {f"as_{kind}": f"{kind}({name if kind == CUSTOMER[name] else 'NULL'})" for kind in CUSTOMER.values()}
+        return struct(column_name=literal(name), **slots)
 
-    values = without_nan(snapshots).selectExpr("process_date", f"inline(array({', '.join(map(cell, CUSTOMER))}))")
+    values = without_nan(snapshots).selectExpr("process_date", f"inline({array(map(cell, CUSTOMER))})")
+    profile = columns(
+        records="sum(count)",
+        null_count="sum(if(size IS NULL, count, 0))",
+        distinct_count="count(size)",
+        lowest="min(size)",
+        highest="max(size)",
+    )
     return (
         values.groupBy(*values.columns)
         .count()
-        .withColumn("size", F.expr("coalesce(double(as_bigint), as_double, length(as_string))"))
+        .selectExpr("*", "coalesce(double(as_bigint), as_double, length(as_string)) AS size")
         .groupBy("process_date", "column_name")
-        .agg(
-            F.sum("count").alias("records"),
-            F.expr("sum(if(size IS NULL, count, 0)) AS null_count"),
-            F.count("size").alias("distinct_count"),
-            F.min("size").alias("lowest"),
-            F.max("size").alias("highest"),
-        )
+        .agg(*profile)
     )
 
 
@@ -48,27 +49,23 @@ def snapshot_drift(snapshots: DataFrame, quantiles: int = 10) -> DataFrame:
     """
     first_date = snapshots.agg(F.min("process_date")).first()[0]
     is_baseline = F.col("process_date") == F.lit(first_date)
-    numbers = [F.col(name).cast("double").alias(name) for name in DRIFT_MEASURES]
+    numbers = columns(**{name: f"double({name})" for name in DRIFT_MEASURES})
     values = snapshots.unpivot("process_date", numbers, "measure", "amount").dropna(subset="amount")
 
-    steps = range(1, quantiles)
-    cuts = (
-        values_at(values.where(is_baseline), ["measure"], "amount", lambda n: [position_of(n, k, quantiles) for k in steps])
-        .groupBy("measure")
-        .agg(F.collect_set("value").alias("cuts"))
-    )
-    cuts_below = " + ".join(f"if(get(cuts, {step - 1}) < amount, 1, 0)" for step in steps)
-    counts = ", ".join(f"count_if(bin = {number})" for number in range(quantiles))
-    histograms = (
+    positions = [position_of(step, quantiles) for step in range(1, quantiles)]
+    cut_points = values_at(values.where(is_baseline), ["measure"], "amount", positions)
+    cuts = cut_points.groupBy("measure").agg(*columns(cuts="collect_set(value)"))
+
+    cuts_below = " + ".join(f"if(get(cuts, {index}) < amount, 1, 0)" for index in range(len(positions)))
+    counts = array(f"count_if(bin = {number})" for number in range(quantiles))
+    terms = "zip_with(shares, baseline, (share, base) -> (share - base) * ln(share / base))"
+    return (
         values.join(F.broadcast(cuts), "measure")
         .selectExpr("process_date", "measure", "size(cuts) + 1 AS bins", f"{cuts_below} AS bin")
         .groupBy("process_date", "measure", "bins")
-        .agg(F.count("*").alias("value_count"), F.expr(f"array({counts}) AS counts"))
-        .withColumn("shares", F.expr("transform(slice(counts, 1, bins), n -> (n + 0.5D) / (value_count + 0.5D * bins))"))
-    )
-    psi = "aggregate(zip_with(shares, baseline, (now, was) -> (now - was) * ln(now / was)), 0D, (sum, term) -> sum + term)"
-    return (
-        histograms.withColumn("baseline", F.min_by("shares", "process_date").over(Window.partitionBy("measure")))
+        .agg(*columns(value_count="count(*)", counts=counts))
+        .selectExpr("*", "transform(slice(counts, 1, bins), n -> (n + 0.5D) / (value_count + 0.5D * bins)) AS shares")
+        .selectExpr("*", "min_by(shares, process_date) OVER (PARTITION BY measure) AS baseline")
         .where(~is_baseline)
-        .selectExpr("process_date", "measure", "value_count", "bins", f"{psi} AS psi")
+        .selectExpr("process_date", "measure", "value_count", "bins", f"aggregate({terms}, 0D, (a, b) -> a + b) AS psi")
     )

@@ -64,8 +64,8 @@ def bank_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def bank_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer ever seen, after loading the earlier snapshots and merging the latest into them."""
     lake = Lake.fresh(spark, "current-customers")
-    for snapshots in backlog_then_latest(tables.bank_snapshots(spark, data_dir)):
-        history.merge_customers(lake, snapshots)
+    for snapshots, dates in backlog_then_latest(tables.bank_snapshots(spark, data_dir)):
+        history.merge_customers(lake, snapshots, dates)
     return history.current_customers(lake)
 
 

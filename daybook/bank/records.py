@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from daybook.functions.json_values import as_double, as_integer, as_text
 from daybook.functions.numbers import parse_double, parse_integer
+from daybook.functions.sql import Sql
 from daybook.schemas import CUSTOMER
 from daybook.sources.stored_files import field, file_records
 
@@ -18,8 +18,8 @@ def source_name(column: str) -> str:
     return column.title().replace("_", "")
 
 
-def _non_empty(text: Column) -> Column:
-    return F.nullif(text, F.lit(""))
+def _non_empty(text: Sql) -> Sql:
+    return f"nullif({text}, '')"
 
 
 _FROM_CSV = {"string": _non_empty, "bigint": parse_integer, "double": parse_double}
@@ -35,12 +35,12 @@ def customers_from_csv(chunks: DataFrame) -> DataFrame:
     positions = [f"int(array_position(header, '{source_name(name)}')) - 1 AS {name}_at" for name in CUSTOMER]
     return (
         chunks.selectExpr("*", *positions)
-        .select("*", F.posexplode("records").alias("position", "record"))
-        .select(
+        .selectExpr("*", "posexplode(records) AS (position, record)")
+        .selectExpr(
             "archive_id",
-            F.expr("records_before + position + 1 AS record_no"),
+            "records_before + position + 1 AS record_no",
             "process_date",
-            *[_FROM_CSV[kind](F.expr(f"get(record, {name}_at)")).alias(name) for name, kind in CUSTOMER.items()],
+            *[f"{_FROM_CSV[kind](f'get(record, {name}_at)')} AS {name}" for name, kind in CUSTOMER.items()],
         )
     )
 
@@ -50,8 +50,8 @@ def parse_customer_files(files: DataFrame) -> DataFrame:
 
     A numeric column is null unless its value is a JSON number of that type.
     """
-    typed = [_FROM_JSON[kind](field(source_name(name))).alias(name) for name, kind in CUSTOMER.items()]
-    return file_records(files, formats=["json_array"]).select("*", *typed).drop("record")
+    typed = [f"{_FROM_JSON[kind](field(source_name(name)))} AS {name}" for name, kind in CUSTOMER.items()]
+    return file_records(files, formats=["json_array"]).selectExpr("* EXCEPT (record)", *typed)
 
 
 def in_landing_order(landed: DataFrame) -> DataFrame:

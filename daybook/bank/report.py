@@ -5,16 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from daybook.bank import figures
-from daybook.bank.figures import AGE, CHURNED, CUSTOMERS, SALARY
-from daybook.operators.dates import date_rows
+from daybook.functions.sql import Sql, columns, struct
+from daybook.operators.dates import with_blank_days
 from daybook.operators.reports import list_where, value_where
-from daybook.operators.tallies import WHOLE, break_down
-
-ATTRIBUTES = ("geography", "gender", "is_active_member", "exited", "num_of_products")
+from daybook.operators.tallies import IS_WHOLE, break_down
 
 LAYOUT = {
     "distribution_by_geography": "array<struct<geography string, count bigint>>",
@@ -38,51 +35,47 @@ LAYOUT = {
 }
 
 
+def _overall(figure: Sql) -> Sql:
+    return value_where(IS_WHOLE, figure)
+
+
+def _largest_first(attribute: str, fields: dict[str, Sql], by: str) -> Sql:
+    """The values of an attribute for which field ``by`` is known, descending by it, then by name."""
+    entry = struct(**{attribute: attribute}, **fields)
+    return list_where(f"{attribute} IS NOT NULL AND {fields[by]} IS NOT NULL", f"-{fields[by]}, {attribute}", entry)
+
+
+def _ascending(attribute: str, fields: dict[str, Sql]) -> Sql:
+    return list_where(f"{attribute} IS NOT NULL", attribute, struct(**fields))
+
+
+_SECTIONS = {
+    "distribution_by_geography": _largest_first("geography", figures.HEAD_COUNT, by="count"),
+    "distribution_by_gender": _largest_first("gender", figures.HEAD_COUNT, by="count"),
+    "active_vs_inactive": f"reverse({_ascending('is_active_member', figures.ACTIVITY_COUNTS)})",
+    "high_credit_score_customers": _overall(struct(**figures.HIGH_CREDIT_SCORES)),
+    "churn_analysis": struct(
+        distribution=f"reverse({_ascending('exited', figures.EXIT_COUNTS)})", churn_rate=_overall(figures.CHURN_RATE)
+    ),
+    "avg_salary_by_geography": _largest_first("geography", figures.SALARIES, by="avg_salary"),
+    "avg_age_by_geography": _largest_first("geography", figures.AGES, by="avg_age"),
+    "customer_segmentation_by_products": _ascending("num_of_products", figures.PRODUCT_COUNTS),
+    "balance_distribution": _overall(struct(**figures.BALANCES)),
+    "tenure_analysis": _overall(struct(**figures.TENURES, total_customers=figures.TENURE.count)),
+    "churn_by_geography": _largest_first("geography", figures.CHURN, by="churned"),
+    "summary_stats": struct(
+        total_customers=_overall(figures.CUSTOMERS.count),
+        countries="count(geography)",
+        **{name: _overall(mean) for name, mean in figures.HEADLINE_MEANS.items()},
+    ),
+}
+
+
 def customer_report(snapshots: DataFrame, dates: Sequence[date] = ()) -> DataFrame:
     """One report per ``process_date`` of the records, and per date in ``dates`` even without records.
 
-    Records shrink to one row per combination of the listed attributes before they are shuffled.
-    Entries that tie in a list go by their name.
+    Records shrink to one row per combination of their categories before they are shuffled.
     """
-    cells = figures.tally_customers(snapshots, *ATTRIBUTES)
-    cells = cells.unionByName(date_rows(snapshots.sparkSession, dates), allowMissingColumns=True)
-    is_whole = F.col("breakdown") == WHOLE
-
-    def overall(fields: Sequence[Column]) -> Column:
-        return value_where(is_whole, F.struct(*fields))
-
-    def largest_first(attribute: str, size: Column, fields: Sequence[Column]) -> Column:
-        listed = F.isnotnull(attribute) & F.isnotnull(size)
-        return list_where(listed, [-size, F.col(attribute)], [attribute, *fields])
-
-    def set_flags_first(attribute: str, fields: Sequence[Column]) -> Column:
-        return F.reverse(list_where(F.isnotnull(attribute), [F.col(attribute)], fields))
-
-    means = overall(figures.headline_means())
-    products = F.col("num_of_products")
-    sections = {
-        "distribution_by_geography": largest_first("geography", CUSTOMERS.count, [figures.head_count()]),
-        "distribution_by_gender": largest_first("gender", CUSTOMERS.count, [figures.head_count()]),
-        "active_vs_inactive": set_flags_first("is_active_member", figures.activity_counts()),
-        "high_credit_score_customers": overall(figures.high_credit_scores()),
-        "churn_analysis": F.struct(
-            set_flags_first("exited", figures.exit_counts()).alias("distribution"),
-            value_where(is_whole, figures.churn_rate()).alias("churn_rate"),
-        ),
-        "avg_salary_by_geography": largest_first("geography", SALARY.mean(2), figures.salaries()),
-        "avg_age_by_geography": largest_first("geography", AGE.mean(1), figures.ages()),
-        "customer_segmentation_by_products": list_where(F.isnotnull(products), [products], figures.product_counts()),
-        "balance_distribution": overall(figures.balances()),
-        "tenure_analysis": overall(figures.tenures()),
-        "churn_by_geography": largest_first("geography", CHURNED.count, figures.churn()),
-        "summary_stats": F.struct(
-            value_where(is_whole, CUSTOMERS.count).alias("total_customers"),
-            F.count("geography").alias("countries"),
-            *[means[name].alias(name) for name in ("avg_age", "avg_salary", "avg_credit_score")],
-        ),
-    }
-    return (
-        break_down(cells, ["process_date"], ATTRIBUTES, figures.TALLIES)
-        .groupBy("process_date")
-        .agg(*[section.alias(name) for name, section in sections.items()])
-    )
+    cells = with_blank_days(figures.tally_customers(snapshots, *figures.CATEGORIES), dates)
+    breakdowns = break_down(cells, "process_date", figures.CATEGORIES, figures.TALLIES)
+    return breakdowns.groupBy("process_date").agg(*columns(**_SECTIONS))

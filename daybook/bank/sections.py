@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.bank import figures, profiles
+from daybook.functions.sql import named
 from daybook.sources import tables
 
 
@@ -18,22 +19,22 @@ def _by(spark: SparkSession, data_dir: str, attribute: str) -> DataFrame:
 
 def bank_distribution_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per country."""
-    return _by(spark, data_dir, "geography").select("process_date", "geography", figures.head_count())
+    return _by(spark, data_dir, "geography").selectExpr("process_date", "geography", *named(**figures.HEAD_COUNT))
 
 
 def bank_distribution_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per gender."""
-    return _by(spark, data_dir, "gender").select("process_date", "gender", figures.head_count())
+    return _by(spark, data_dir, "gender").selectExpr("process_date", "gender", *named(**figures.HEAD_COUNT))
 
 
 def bank_active_vs_inactive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per value of the activity flag."""
-    return _by(spark, data_dir, "is_active_member").select("process_date", *figures.activity_counts())
+    return _by(spark, data_dir, "is_active_member").selectExpr("process_date", *named(**figures.ACTIVITY_COUNTS))
 
 
 def bank_high_credit_score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and share of customers with a high credit score."""
-    return _daily(spark, data_dir).select("process_date", *figures.high_credit_scores())
+    return _daily(spark, data_dir).selectExpr("process_date", *named(**figures.HIGH_CREDIT_SCORES))
 
 
 def bank_churn_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,31 +44,32 @@ def bank_churn_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_avg_salary_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean salary in each country that has any."""
-    countries = _by(spark, data_dir, "geography").where(figures.SALARY.count > 0)
-    return countries.select("process_date", "geography", *figures.salaries())
+    countries = _by(spark, data_dir, "geography").where(f"{figures.SALARY.count} > 0")
+    return countries.selectExpr("process_date", "geography", *named(**figures.SALARIES))
 
 
 def bank_avg_age_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean age in each country that has any."""
-    countries = _by(spark, data_dir, "geography").where(figures.AGE.count > 0)
-    return countries.select("process_date", "geography", *figures.ages())
+    countries = _by(spark, data_dir, "geography").where(f"{figures.AGE.count} > 0")
+    return countries.selectExpr("process_date", "geography", *named(**figures.AGES))
 
 
 def bank_customer_segmentation_by_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per number of products."""
-    return _by(spark, data_dir, "num_of_products").select("process_date", *figures.product_counts())
+    return _by(spark, data_dir, "num_of_products").selectExpr("process_date", *named(**figures.PRODUCT_COUNTS))
 
 
 def bank_balance_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest, highest and mean balance."""
-    return _daily(spark, data_dir).select("process_date", *figures.balances())
+    return _daily(spark, data_dir).selectExpr("process_date", *named(**figures.BALANCES))
 
 
 def bank_tenure_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest, longest and mean tenure."""
-    return _daily(spark, data_dir).select("process_date", *figures.tenures())
+    tenures = named(**figures.TENURES, total_customers=figures.TENURE.count)
+    return _daily(spark, data_dir).selectExpr("process_date", *tenures)
 
 
 def bank_churn_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and churn per country."""
-    return _by(spark, data_dir, "geography").select("process_date", "geography", *figures.churn())
+    return _by(spark, data_dir, "geography").selectExpr("process_date", "geography", *named(**figures.CHURN))

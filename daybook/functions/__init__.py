@@ -1 +1,5 @@
-"""Column expressions shared by all jobs. They run in the JVM and never raise on bad data."""
+"""Scalar expressions shared by all jobs. They run in the JVM and never raise on bad data.
+
+They take and return Spark SQL text, for ``selectExpr``, ``where`` and ``expr``. A report has hundreds
+of operators, and as text they reach the JVM in one call per column instead of several per operator.
+"""

@@ -6,28 +6,27 @@ quantifiers are possessive, so matching is linear and needs no stack however lon
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from daybook.functions.sql import Sql, literal
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
 
-def split_rows(text: Column, separator: str) -> Column:
+def split_rows(text: Sql, separator: str) -> Sql:
     """The rows of a whole file, without those that are empty or hold only spaces."""
     field = rf'(?:"{_QUOTED_TEXT})?+[^{separator}\r\n]*+'
-    rows = F.regexp_extract_all(text, F.lit(rf"{field}(?:{separator}{field})*+"), 0)
-    return F.filter(rows, lambda row: F.trim(row) != "")
+    row = literal(f"{field}(?:{separator}{field})*+")
+    return f"filter(regexp_extract_all({text}, {row}, 0), row_text -> trim(row_text) != '')"
 
 
-def split_fields(row: Column, separator: str, padded: bool = False) -> Column:
+def split_fields(row: Sql, separator: str, padded: bool = False) -> Sql:
     """The fields of one row, still in their quotes. With ``padded``, spaces may precede a quote."""
     opening = ' *+"' if padded else '"'
-    field = rf"{separator}((?:{opening}{_QUOTED_TEXT})?+[^{separator}]*+)"
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(separator), row), F.lit(field), 1)
-    return F.when(F.contains(row, F.lit('"')), with_quotes).otherwise(F.split(row, separator))
+    field = literal(f"{separator}((?:{opening}{_QUOTED_TEXT})?+[^{separator}]*+)")
+    with_quotes = f"regexp_extract_all(concat({literal(separator)}, {row}), {field}, 1)"
+    return f"""if(contains({row}, '"'), {with_quotes}, split({row}, {literal(separator)}))"""
 
 
-def unquote(field: Column) -> Column:
+def unquote(field: Sql) -> Sql:
     """The value of a field: enclosing quotes are removed and doubled ones halved."""
-    inner = F.regexp_replace(field, f'^"({_QUOTED_TEXT})"?', "$1")
-    return F.when(F.startswith(field, F.lit('"')), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    enclosed = literal(f'^"({_QUOTED_TEXT})"?')
+    return f"""if(startswith({field}, '"'), replace(regexp_replace({field}, {enclosed}, '$1'), '""', '"'), {field})"""

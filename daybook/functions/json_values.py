@@ -2,45 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from daybook.functions.numbers import parse_double, parse_integer
+from daybook.functions.sql import Sql
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "malformed",
-}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 
 
-def parse_whole(text: Column, data_type: str) -> Column:
+def parse_whole(text: Sql, data_type: str) -> Sql:
     """``text`` as one well-formed JSON value of ``data_type``, or null.
 
     ``from_json`` alone stops at the end of the first value and keeps what it could read of a broken
     one. Inside an envelope, trailing text is an error too, and every error is reported.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit(",null]}"))
-    parsed = F.from_json(envelope, f"values array<{data_type}>, malformed string", _STRICT)
-
-    def only_value(result: Column) -> Column:
-        values = result["values"]
-        return F.when(F.isnull(result["malformed"]) & (F.size(values) == 2), F.get(values, 0))
-
+    envelope = f"""concat('{{"found":[', {text}, ',null]}}')"""
+    parsed = f"from_json({envelope}, 'found array<{data_type}>, broken string', {_STRICT})"
+    only_value = "if(parsed.broken IS NULL AND size(parsed.found) = 2, parsed.found[0], NULL)"
     # Binding the result to a lambda variable parses the text once rather than once per use.
-    return F.get(F.transform(F.array(parsed), only_value), 0)
+    return f"transform(array({parsed}), parsed -> {only_value})[0]"
 
 
-def as_text(value: Column) -> Column:
+def as_text(value: Sql) -> Sql:
     """A variant as text: strings unescaped, JSON null as null, anything else as JSON."""
-    return F.try_variant_get(value, "$", "string")
+    return f"try_variant_get({value}, '$', 'string')"
+
+
+def as_texts(value: Sql) -> Sql:
+    """The items of a variant as text, or null if it is no list."""
+    return f"try_variant_get({value}, '$', 'array<string>')"
 
 
-def as_integer(value: Column) -> Column:
-    """A variant that is a JSON number without fraction or exponent and fits 64 bits; otherwise null."""
-    return parse_integer(F.to_json(value))
+def as_integer(value: Sql) -> Sql:
+    """A variant that is a whole JSON number and fits 64 bits; otherwise null."""
+    return parse_integer(f"to_json({value})")
 
 
-def as_double(value: Column) -> Column:
+def as_double(value: Sql) -> Sql:
     """A variant that is a finite JSON number; otherwise null."""
-    return parse_double(F.to_json(value))
+    return parse_double(f"to_json({value})")

@@ -2,65 +2,63 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from daybook.functions.sql import Sql, literal
 
 # Spark's casts also accept padding, 'NaN' and Java suffixes such as '12d', so text is matched first.
 INTEGER = r"[+-]?[0-9]++"
 PLAIN_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 DECIMAL_NUMBER = PLAIN_DECIMAL + r"(?:[eE][+-]?[0-9]++)?"
 
-# From here on a double has no digits left in the places that reports round to.
-_COARSE_DOUBLES = 1e14
+# From here on a double has no digits left in the places that reports are rounded to.
+_COARSE_DOUBLES = "1e14"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Sql, pattern: str) -> Sql:
     """Whether the whole text, final line break included, matches ``pattern``."""
-    return F.rlike(text, F.lit(rf"^(?:{pattern})\z"))
+    anchored = rf"^(?:{pattern})\z"
+    return f"rlike({text}, {literal(anchored)})"
 
 
-def is_finite(number: Column) -> Column:
+def is_finite(number: Sql) -> Sql:
     """False for NaN and the infinities, null for null."""
-    return F.abs(number) < float("inf")
+    return f"(abs(double({number})) < double('inf'))"
 
 
-def parse_integer(text: Column) -> Column:
+def parse_integer(text: Sql) -> Sql:
     """Optionally signed digits that fit 64 bits; anything else is null."""
-    return F.when(matches(text, INTEGER), text).try_cast("bigint")
+    return f"if({matches(text, INTEGER)}, try_cast({text} AS bigint), NULL)"
 
 
-def parse_double(text: Column) -> Column:
+def parse_double(text: Sql) -> Sql:
     """A finite decimal number with optional sign, fraction and exponent; anything else is null."""
-    number = F.when(matches(text, DECIMAL_NUMBER), text).try_cast("double")
-    return F.when(is_finite(number), number)
+    number = f"try_cast({text} AS double)"
+    return f"if({matches(text, DECIMAL_NUMBER)} AND {is_finite(number)}, {number}, NULL)"
 
 
-def parse_decimal(text: Column, data_type: str) -> Column:
+def parse_decimal(text: Sql, data_type: str) -> Sql:
     """A decimal number rounded half away from zero to ``data_type``; null if it is none or too large."""
     # An exponent in the millions would have the cast write out that many digits.
     number = PLAIN_DECIMAL + r"(?:[eE][+-]?0*[0-9]{1,4})?"
-    return F.when(matches(text, number), text).try_cast(data_type)
+    return f"if({matches(text, number)}, try_cast({text} AS {data_type}), NULL)"
 
 
-def rounded(number: Column, places: int) -> Column:
+def rounded(number: Sql, places: int) -> Sql:
     """An exact number rounded half away from zero, as a double."""
-    return F.round(number, places).cast("double")
+    return f"double(round({number}, {places:d}))"
 
 
-def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
+def rounded_ratio(numerator: Sql, denominator: Sql, places: int) -> Sql:
     """The quotient of two exact numbers, rounded once, half away from zero; null for a zero denominator.
 
-    Decimal division already rounds, and rounding its result again can turn 0.00499… into 0.01.
-    Cutting the quotient off one place later keeps the digit that decides.
+    The result of a decimal division is already rounded, and rounding it again can turn 0.00499… into
+    0.01. Cutting the quotient off one place later keeps the digit that decides.
     """
-    unit = F.lit(Decimal(1).scaleb(-places - 1))
-    cut_off = F.call_function("div", numerator, denominator * unit) * unit
-    approximate = F.try_divide(numerator.cast("double"), denominator)
-    return F.when(F.abs(approximate) < _COARSE_DOUBLES, rounded(cut_off, places)).otherwise(approximate)
+    unit = f"0.{'0' * places}1BD"
+    cut_off = f"(({numerator}) div (({denominator}) * {unit})) * {unit}"
+    approximate = f"try_divide(double({numerator}), {denominator})"
+    return f"if(abs({approximate}) < {_COARSE_DOUBLES}, {rounded(cut_off, places)}, {approximate})"
 
 
-def rounded_percent(part: Column, whole: Column) -> Column:
+def rounded_percent(part: Sql, whole: Sql) -> Sql:
     """``part`` as a percentage of ``whole``, to two places."""
-    return rounded_ratio(part * 100, whole, 2)
+    return rounded_ratio(f"({part}) * 100", whole, 2)

@@ -1,15 +1,15 @@
 """Clock times without a zone.
 
-``date_trunc``, ``date_format`` and ``timestamp_diff`` pass through the session's time zone and move
+``date_trunc``, ``date_format`` and ``timestampdiff`` pass through the session's time zone and move
 times that fall in a daylight-saving gap. The expressions here do not.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from datetime import timedelta
 
 from daybook.functions.numbers import matches
+from daybook.functions.sql import Sql, literal
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -22,41 +22,50 @@ ISO_UTC_TIME = f"{_DATE}T{_TIME}Z"
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def parse_time(text: Column, pattern: str) -> Column:
+def parse_time(text: Sql, pattern: str) -> Sql:
     """The clock time in ``text`` if it is written as ``pattern`` and exists in the calendar, else null."""
-    return F.when(matches(text, pattern), text).try_cast("timestamp_ntz")
+    return f"if({matches(text, pattern)}, try_cast({text} AS timestamp_ntz), NULL)"
 
 
-def seconds_between(start: Column, end: Column) -> Column:
+def interval(length: timedelta) -> Sql:
+    return f"INTERVAL '{length.total_seconds():f}' SECOND"
+
+
+def seconds_between(start: Sql, end: Sql) -> Sql:
     """Whole seconds from ``start`` to ``end``."""
-    return (end - start).cast("bigint")
+    return f"bigint({end} - {start})"
 
 
-def second_number(time: Column) -> Column:
+def second_number(time: Sql) -> Sql:
     """Whole seconds since the start of 1970."""
-    return seconds_between(F.expr(_EPOCH), time)
+    return seconds_between(_EPOCH, time)
+
+
+def day_number(time: Sql) -> Sql:
+    """The day on which ``time`` falls, counted from the start of 1970."""
+    return f"unix_date(date({time}))"
 
 
-def hour_number(time: Column) -> Column:
+def hour_number(time: Sql) -> Sql:
     """The clock hour in which ``time`` falls, counted from the start of 1970."""
-    return F.unix_date(time.cast("date")).cast("bigint") * 24 + F.hour(time)
+    return f"({day_number(time)} * 24L + hour({time}))"
 
 
-def start_of(unit: str, number: Column) -> Column:
+def start_of(unit: str, number: Sql) -> Sql:
     """The clock time at which the ``HOUR`` or ``SECOND`` with that number starts."""
-    return F.timestamp_add(unit, number, F.expr(_EPOCH))
+    return f"timestampadd({unit}, {number}, {_EPOCH})"
 
 
-def month_start(time: Column) -> Column:
+def month_start(time: Sql) -> Sql:
     """The first day of the calendar month."""
-    return F.trunc(time.cast("date"), "month")
+    return f"trunc(date({time}), 'month')"
 
 
-def clock_text(time: Column) -> Column:
+def clock_text(time: Sql) -> Sql:
     """``yyyy-MM-dd HH:mm:ss``, without any fraction of a second."""
-    return F.substring_index(time.cast("string"), ".", 1)
+    return f"substring_index(string({time}), '.', 1)"
 
 
-def utc_text(time: Column) -> Column:
+def utc_text(time: Sql) -> Sql:
     """A UTC clock time as ISO text of fixed width, so that text order is time order."""
-    return F.concat(F.to_csv(F.struct(time), {"timestampNTZFormat": ISO_FORMAT}), F.lit("+00:00"))
+    return f"concat(to_csv(struct({time}), map('timestampNTZFormat', {literal(ISO_FORMAT)})), '+00:00')"

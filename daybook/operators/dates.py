@@ -9,18 +9,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.sql import Sql, array
 
-def each_date(dates: Sequence[date]) -> Column:
-    """A ``process_date`` column that repeats every row once per date."""
-    return F.explode(F.array(*map(F.lit, dates)).cast("array<date>")).alias("process_date")
+
+def each_date(dates: Sequence[date]) -> Sql:
+    """A ``process_date`` column that repeats every row once per distinct date."""
+    days = array(f"DATE '{day.isoformat()}'" for day in sorted(set(dates)))
+    return f"explode(cast({days} AS array<date>)) AS process_date"
 
 
 def date_rows(spark: SparkSession, dates: Sequence[date]) -> DataFrame:
     """One row per date."""
-    return spark.range(0, 1, 1, 1).select(each_date(dates))
+    return spark.sql(f"SELECT {each_date(dates)}")
+
+
+def with_blank_days(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Add a row of nulls for each date, so that a date without rows still forms a group."""
+    return rows.unionByName(date_rows(rows.sparkSession, dates), allowMissingColumns=True) if dates else rows
 
 
 def list_dates(snapshots: DataFrame) -> list[date]:
@@ -28,10 +36,10 @@ def list_dates(snapshots: DataFrame) -> list[date]:
     return sorted(row.process_date for row in snapshots.select("process_date").distinct().collect())
 
 
-def backlog_then_latest(snapshots: DataFrame) -> list[DataFrame]:
-    """The snapshots in the order in which a new table takes them: all earlier dates at once, then the latest."""
-    latest = snapshots.agg(F.max("process_date")).first()[0]
-    return [snapshots.where(F.col("process_date") < latest), snapshots.where(F.col("process_date") == latest)]
+def backlog_then_latest(snapshots: DataFrame) -> list[tuple[DataFrame, list[date]]]:
+    """Snapshots and their dates in the order a new table takes them: all earlier ones at once, then the latest."""
+    dates = list_dates(snapshots)
+    return [(snapshots.where(F.col("process_date").isin(some)), some) for some in (dates[:-1], dates[-1:])]
 
 
 def with_calendar(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -39,15 +47,14 @@ def with_calendar(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     A day without a snapshot is skipped, so the days on either side of it are neighbours.
     """
-    in_order = Window.orderBy("process_date")
     calendar = (
         snapshots.select("process_date")
         .distinct()
-        .select(
+        .selectExpr(
             "process_date",
-            F.row_number().over(in_order).alias("snapshot_no"),
-            F.lag("process_date").over(in_order).alias("previous_date"),
-            F.lead("process_date").over(in_order).alias("next_date"),
+            "row_number() OVER (ORDER BY process_date) AS snapshot_no",
+            "lag(process_date) OVER (ORDER BY process_date) AS previous_date",
+            "lead(process_date) OVER (ORDER BY process_date) AS next_date",
         )
     )
     return rows.join(F.broadcast(calendar), "process_date")

@@ -7,59 +7,66 @@ costs only the steps since the last one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from daybook.functions.sql import array, columns, named, struct
 from daybook.operators.layout import join_hot_keys
 from daybook.session import checkpoint
 
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_CHECKPOINT = 5
+
+# A node with more edges than this is too much for one task.
+_HUB_EDGES = 1_000_000
 
 
 def both_ways(links: DataFrame, one: str, other: str, *keep: str) -> DataFrame:
     """Links between columns ``one`` and ``other`` as edges from ``node`` to ``neighbour``."""
-    ends = [f"named_struct('node', {start}, 'neighbour', {end})" for start, end in ((one, other), (other, one))]
-    return links.selectExpr(f"inline(array({', '.join(ends)}))", *keep)
+    ends = array([struct(node=one, neighbour=other), struct(node=other, neighbour=one)])
+    return links.selectExpr(f"inline({ends})", *keep)
+
+
+def _walk_one_step(routes: DataFrame, state: DataFrame, damping: float, has_hubs: bool) -> DataFrame:
+    """Move every rank past the ``target`` that its neighbours' ranks give it, by the step's ``momentum``."""
+    # Without hubs the state stays partitioned as the last step left it, and a step is one shuffle.
+    joined = join_hot_keys(routes, state, ["node"]) if has_hubs else routes.join(state.hint("merge"), "node")
+    own = {name: f"max({name}) FILTER (WHERE weight IS NULL)" for name in ("strength", "rank", "earlier", "momentum")}
+    return (
+        joined.groupBy("neighbour")
+        .agg(*columns(target=f"1 - {damping}D + {damping}D * sum(rank * weight / strength)", **own))
+        .selectExpr(
+            *named(node="neighbour", strength="strength", target="target"),
+            *named(rank="earlier + momentum * (target - earlier)", earlier="rank"),
+            f"1 / (1 - {damping**2}D * if(momentum = 1, 2, momentum) / 4) AS momentum",
+        )
+    )
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, hub_edges: int = _HUB_EDGES) -> DataFrame:
     """Each linked ``node`` with its number of ``neighbours`` and its weighted PageRank, scaled to average 1.
 
-    The ranks solve rank = (1 - damping) + damping × inflow. Once no node misses that by more than
-    (1 - damping) × ``tolerance``, every rank is within ``tolerance`` of the solution, relatively.
     A walk on an undirected graph has real eigenvalues, so Chebyshev's semi-iteration (Golub and Varga,
-    1961) applies; at the usual damping it needs under a third of the steps of plain iteration.
+    1961) applies; at the usual damping it needs under a third of the steps of plain iteration. It
+    stops once the residuals prove that every rank is within ``tolerance`` of its limit, relatively.
     """
+    if not (0 < damping < 1 and tolerance >= 1e-9):
+        raise ValueError("damping must lie between 0 and 1, and the tolerance within the reach of doubles")
     edges = checkpoint(edges)
-    nodes = edges.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+    nodes = checkpoint(edges.groupBy("node").agg(*columns(neighbours="count(*)", strength="sum(weight)")))
+    most_neighbours, mean_strength = nodes.selectExpr("nvl(max(neighbours), 0)", "nvl(avg(strength), 1)").first()
     # A loop carries a node's own state into the next step, so that each step reads the last only once.
     routes = edges.unionByName(nodes.selectExpr("node", "node AS neighbour"), allowMissingColumns=True)
-    state = nodes.selectExpr("node", "neighbours", "strength", "1D AS rank", "1D AS earlier")
-    momentum = None
+    guess = f"1 - {damping}D + {damping}D * strength / {mean_strength}D"
+    state = nodes.selectExpr("node", "strength", *named(rank=guess, earlier=guess, momentum="1D"))
+
+    # Residuals within a multiple of a constant, or of the strengths, keep the errors within a multiple of
+    # the ranks, or of the strengths. Either gives a bound.
+    residual = "abs(target - earlier)"
+    error = f"least(max({residual}), max({residual} / strength) * max(strength / abs(target))) / (1 - {damping}D)"
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            momentum = 1.0 if momentum is None else 1 / (1 - damping**2 * (2 if momentum == 1 else momentum) / 4)
-            state = (
-                join_hot_keys(routes, state, ["node"])
-                .groupBy(F.col("neighbour").alias("node"))
-                .agg(
-                    F.expr(f"{1 - damping}D + {damping}D * sum(rank * weight / strength) AS target"),
-                    *[
-                        F.expr(f"max(if(weight IS NULL, {name}, NULL)) AS {name}")
-                        for name in ("neighbours", "strength", "rank", "earlier")
-                    ],
-                )
-                .selectExpr(
-                    "node",
-                    "neighbours",
-                    "strength",
-                    f"earlier + {momentum}D * (target - earlier) AS rank",
-                    "rank AS earlier",
-                    "target",
-                )
-            )
+            state = _walk_one_step(routes, state, damping, has_hubs=most_neighbours > hub_edges)
         state = checkpoint(state)
-        if state.where(F.abs(F.col("target") - F.col("earlier")) > (1 - damping) * tolerance).isEmpty():
-            return state.selectExpr("node", "neighbours", "target AS rank")
+        if state.selectExpr(f"nvl({error}, 0)").first()[0] <= tolerance:
+            return nodes.join(state, "node").selectExpr("node", "neighbours", "target AS rank")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -72,17 +79,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = checkpoint(edges.select("node", "neighbour"))
     merges: list[DataFrame] = []
     while not edges.isEmpty():
-        first = f"least(struct(xxhash64({len(merges)}, node) AS turn, node), (xxhash64({len(merges)}, neighbour) AS turn, neighbour AS node))"
-        merge = checkpoint(edges.groupBy("node").agg(F.expr(f"min({first}).node AS component")))
+        ends = [struct(turn=f"xxhash64({len(merges)}, {end})", node=end) for end in ("node", "neighbour")]
+        merge = checkpoint(edges.groupBy("node").agg(*columns(component=f"min(array_min({array(ends)})).node")))
         merges.append(merge)
-        for _ in range(2):
+        for _ in ends:
             edges = join_hot_keys(edges, merge, ["node"]).selectExpr("neighbour AS node", "component AS neighbour")
         edges = checkpoint(edges.where("node != neighbour").distinct())
 
     components = edges.selectExpr("node", "neighbour AS component")
     for merge in reversed(merges):
         later = components.selectExpr("node AS component", "component AS final")
-        components = join_hot_keys(merge, later, ["component"], "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
+        joined = join_hot_keys(merge, later, ["component"], "left")
+        components = joined.selectExpr("node", "coalesce(final, component) AS component")
     return checkpoint(components)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -20,7 +19,7 @@ def spread(scan: DataFrame) -> DataFrame:
 def evaluate_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Stop later filters from being pushed below ``columns``, which would compute them again."""
     others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(F.struct(*columns))))
+    return rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
 
 
 def join_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,6 +29,5 @@ def join_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     over many tasks. It splits only between two fresh shuffles, though, and a lookup aggregated on
     the same keys needs none. Joining on the keys' hash as well gives both sides one.
     """
-    route = F.xxhash64(*keys)
-    joined = rows.withColumn("route", route).join(lookup.withColumn("route", route), [*keys, "route"], how)
-    return joined.drop("route")
+    route = f"xxhash64({', '.join(keys)}) AS route"
+    return rows.selectExpr("*", route).join(lookup.selectExpr("*", route), [*keys, "route"], how).drop("route")

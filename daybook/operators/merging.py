@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from daybook.functions.sql import Sql, columns
+
+# Ways to combine a stored and an incoming value.
+ADD = "{old} + {new}"
+LEAST = "least({old}, {new})"
+UNION = "array_union({old}, {new})"
 
 
 def newest_per_key(
-    records: DataFrame, key: str, newest_by: Sequence[str], carry: Sequence[str], *totals: Column
+    records: DataFrame, key: str, newest_by: Sequence[str], carry: Sequence[str], **totals: Sql
 ) -> DataFrame:
     """Per key, the ``carry`` columns of the newest record beside ``totals`` over all its records."""
-    newest = F.max_by(F.struct(*newest_by, *carry), F.struct(*newest_by)).alias("newest")
-    return records.groupBy(key).agg(newest, *totals).select("*", "newest.*").drop("newest")
+    newest = f"max_by(struct({', '.join([*newest_by, *carry])}), struct({', '.join(newest_by)}))"
+    return records.groupBy(key).agg(*columns(newest=newest, **totals)).selectExpr(key, "newest.*", *totals)
 
 
 @dataclass(frozen=True)
@@ -27,23 +33,20 @@ class MergeRule:
 
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
-    combine: Mapping[str, Callable[[Column, Column], Column]] = field(default_factory=dict)
+    combine: Mapping[str, Sql] = field(default_factory=dict)
 
     def __call__(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         """Merge two frames with the same columns and at most one row per key each."""
-        values = [name for name in incoming.columns if name not in self.keys]
-        pairs = stored.select(*self.keys, F.struct(*values).alias("old")).join(
-            incoming.select(*self.keys, F.struct(*values).alias("new")), list(self.keys), "full"
-        )
-        old, new = F.col("old"), F.col("new")
-        newest = F.coalesce(new, old)
-        if self.newest_by:
-            old_age, new_age = (F.struct(*[row[name] for name in self.newest_by]) for row in (old, new))
-            newest = F.when(F.isnotnull(old) & (old_age > new_age), old).otherwise(newest)
-        matched = F.isnotnull(old) & F.isnotnull(new)
-        combined = {
-            name: F.when(matched, combine(old[name], new[name])).otherwise(F.col(name))
-            for name, combine in self.combine.items()
-        }
-        merged = pairs.withColumn("newest", newest).select("*", "newest.*").withColumns(combined)
-        return merged.select(*incoming.columns)
+        old = stored.selectExpr(*self.keys, "struct(*) AS old")
+        new = incoming.selectExpr(*self.keys, "struct(*) AS new")
+        old_age, new_age = (", ".join(f"{row}.{name}" for name in self.newest_by) for row in ("old", "new"))
+        old_wins = f"new IS NULL OR old IS NOT NULL AND struct({old_age}) > struct({new_age}) AS old_wins"
+        pairs = old.join(new, list(self.keys), "full").selectExpr("old", "new", old_wins)
+        return pairs.selectExpr(*[f"{self._merged(name)} AS {name}" for name in incoming.columns])
+
+    def _merged(self, name: str) -> Sql:
+        newest = f"if(old_wins, old.{name}, new.{name})"
+        if name not in self.combine:
+            return newest
+        combined = self.combine[name].format(old=f"old.{name}", new=f"new.{name}")
+        return f"if(old IS NULL OR new IS NULL, {newest}, {combined})"

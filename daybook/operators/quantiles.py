@@ -2,60 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Bins grow with the value: each is about 1/2048 of its own magnitude wide.
-_BINS_PER_LOG_UNIT = 2048
+from daybook.functions.sql import Sql, array, columns
 
+# Bins keep the order of the values and grow with them: each is about 1/2048 of its own magnitude wide.
+_BIN = "rint(signum(double(value)) * log1p(abs(double(value))) * 2048)"
 
-def values_at(
-    rows: DataFrame, keys: Sequence[str], column: str, positions: Callable[[Column], Sequence[Column]]
-) -> DataFrame:
+
+def position_of(numerator: int, denominator: int, size: Sql = "size") -> Sql:
+    """The lowest position that has at least the given fraction of a group's values at or before it."""
+    return f"(({size}) * {numerator:d} + {denominator - 1:d}) div {denominator:d}"
+
+
+def values_at(rows: DataFrame, keys: Sequence[str], column: str, positions: Sequence[Sql]) -> DataFrame:
     """The exact values at given ascending positions of each group, as ``keys``, ``position``, ``value``.
 
-    ``positions`` maps a group's number of non-null values to the wanted positions, counted from 1.
-    Spark's exact percentiles hold all of a group's values in one task. Here a first pass counts
-    them in narrow bins to learn which bin holds each position, and a second orders the distinct
-    values of those bins only. One row per group and position is broadcast, so ``keys`` must have a
-    fixed, small range; they may be empty.
+    ``positions`` count from 1 and may use ``size``, the group's number of non-null values. Spark's
+    exact percentiles hold all of a group's values in one task. Here a first pass counts them in
+    narrow bins to learn which bin holds each position, and a second orders the distinct values of
+    those bins only. One row per group and position is broadcast, so ``keys`` must have a fixed,
+    small range; they may be empty.
     """
-    value = F.col("value").cast("double")
-    values = (
-        rows.selectExpr(*keys, f"{column} AS value")
-        .where("value IS NOT NULL")
-        .withColumn("bin", F.rint(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT))
-    )
-    group = Window.partitionBy(*keys)
+    values = rows.selectExpr(*keys, f"{column} AS value").where("value IS NOT NULL").selectExpr("*", f"{_BIN} AS bin")
+    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    holds_position = "position > through - count AND position <= through"
     wanted = (
         values.groupBy(*keys, "bin")
         .count()
-        .withColumns({"through": F.sum("count").over(group.orderBy("bin")), "size": F.sum("count").over(group)})
-        .withColumn("position", F.explode(F.array_distinct(F.array(*positions(F.col("size"))))))
-        .where("position > through - count AND position <= through")
+        .selectExpr("*", f"sum(count) OVER ({group} ORDER BY bin) AS through", f"sum(count) OVER ({group}) AS size")
+        .selectExpr("*", f"explode(array_distinct({array(positions)})) AS position")
+        .where(holds_position)
         .selectExpr(*keys, "bin", "position", "through - count AS before_bin")
     )
-    in_bin = Window.partitionBy(*keys, "position").orderBy("value")
+    in_bin = f"PARTITION BY {', '.join([*keys, 'position'])} ORDER BY value"
     return (
         values.join(F.broadcast(wanted), [*keys, "bin"])
         .groupBy(*keys, "position", "before_bin", "value")
         .count()
-        .withColumn("through", F.col("before_bin") + F.sum("count").over(in_bin))
-        .where("position > through - count AND position <= through")
-        .select(*keys, "position", "value")
+        .selectExpr("*", f"before_bin + sum(count) OVER ({in_bin}) AS through")
+        .where(holds_position)
+        .selectExpr(*keys, "position", "value")
     )
 
 
-def position_of(size: Column, numerator: int, denominator: int) -> Column:
-    """The lowest position that has at least the given fraction of ``size`` values at or before it."""
-    return F.call_function("div", size * numerator + (denominator - 1), F.lit(denominator))
-
-
 def with_median(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
     """Add each group's exact median of ``column`` as ``name``. ``keys`` must have a fixed, small range."""
-    middle = values_at(rows, keys, column, lambda size: [position_of(size, 1, 2), position_of(size + 1, 1, 2)])
+    middle = values_at(rows, keys, column, [position_of(1, 2), position_of(1, 2, size="size + 1")])
     medians = middle.groupBy(*keys).agg(F.expr(f"(min(value) + max(value)) * 0.5 AS {name}"))
     return rows.join(F.broadcast(medians), list(keys), "left")
 
@@ -63,16 +59,15 @@ def with_median(rows: DataFrame, keys: Sequence[str], column: str, name: str) ->
 def approximate_percentiles(
     rows: DataFrame, keys: Sequence[str], column: str, percentiles: Sequence[int], rank_error: float = 0.001
 ) -> DataFrame:
-    """Per key and percentile, the exact ``value_count`` and a ``value`` within ``rank_error`` of that rank.
+    """Per key and ``percentile``, the exact ``value_count`` and a ``value`` within ``rank_error`` of that rank.
 
     Every task summarises its own rows, so only summaries of bounded size are shuffled.
     """
-    fractions = [percentile / 100 for percentile in percentiles]
-    estimates = F.percentile_approx(F.col(column).cast("double"), fractions, round(1 / rank_error))
+    fractions = array(f"{percentile:d} / 100" for percentile in percentiles)
+    estimates = f"percentile_approx(double({column}), {fractions}, {round(1 / rank_error)})"
     return (
-        rows.where(F.col(column).isNotNull())
+        rows.where(f"{column} IS NOT NULL")
         .groupBy(*keys)
-        .agg(F.count("*").alias("value_count"), estimates.alias("value"))
-        .withColumn("percentile", F.lit(list(percentiles)))
-        .select(*keys, "value_count", F.inline(F.arrays_zip("percentile", "value")))
+        .agg(*columns(value_count="count(*)", value=estimates, percentile=array(map(str, percentiles))))
+        .selectExpr(*keys, "value_count", "inline(arrays_zip(percentile, value))")
     )

@@ -8,17 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from daybook.functions.sql import Sql
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
+
+def _leaders(rows: DataFrame, keys: Sequence[str], order: Sql, limit: int) -> DataFrame:
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS place"
+    return rows.selectExpr("*", place).where(f"place <= {limit:d}")
+
+
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sql, limit: int) -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1 in a column ``place`` after the keys."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).alias("place")
     others = [name for name in rows.columns if name not in keys]
-    return rows.select(*keys, place, *others).where(f"place <= {limit:d}")
+    return _leaders(rows, keys, order, limit).selectExpr(*keys, "place", *others)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sql) -> DataFrame:
     """The first row of each key."""
-    return top_per_key(rows, keys, order, 1).select(*rows.columns)
+    return _leaders(rows, keys, order, 1).drop("place")

@@ -4,35 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StructType
 
+from daybook.functions.sql import Sql, array, columns, literal, struct
 from daybook.schemas import Schema, ddl
 
 
-def value_where(condition: Column, value: Column) -> Column:
+def value_where(condition: Sql, value: Sql) -> Sql:
     """Aggregate: ``value`` in the only row that meets the condition."""
-    return F.first(F.when(condition, value), ignorenulls=True)
+    return f"first({value}) FILTER (WHERE {condition})"
 
 
-def list_where(condition: Column, order: Sequence[Column], fields: Sequence[Column | str]) -> Column:
-    """Aggregate: an entry of ``fields`` for each row that meets the condition, ascending by ``order``."""
-    entry = F.struct(F.struct(*order).alias("order"), F.struct(*fields).alias("entry"))
-    return F.sort_array(F.collect_list(F.when(condition, entry)))["entry"]
+def list_where(condition: Sql, order: Sql, entry: Sql) -> Sql:
+    """Aggregate: an ``entry`` for each row that meets the condition, ascending by ``order``."""
+    return f"sort_array(collect_list(struct(struct({order}), {entry} AS entry)) FILTER (WHERE {condition})).entry"
 
 
-def collect_lists(tables: Mapping[str, DataFrame], days: DataFrame, *others: Column) -> DataFrame:
+def collect_lists(tables: Mapping[str, DataFrame], days: DataFrame, **others: Sql) -> DataFrame:
     """Turn tables with ``process_date`` and ``place`` into one ordered list each, in a single shuffle.
 
     Every date of ``days`` gets a row, and ``others`` are further aggregates over its columns or the lists.
     """
     stacked = days
     for name, table in tables.items():
-        entry = F.struct(*table.drop("process_date", "place").columns).alias(name)
-        stacked = stacked.unionByName(table.select("process_date", "place", entry), allowMissingColumns=True)
-    lists = [list_where(F.isnotnull(name), [F.col("place")], [f"{name}.*"]).alias(name) for name in tables]
-    return stacked.groupBy("process_date").agg(*lists, *others)
+        entries = table.selectExpr("process_date", "place", f"struct(* EXCEPT (process_date, place)) AS {name}")
+        stacked = stacked.unionByName(entries, allowMissingColumns=True)
+    lists = {name: list_where(f"{name} IS NOT NULL", "place", name) for name in tables}
+    return stacked.groupBy("process_date").agg(*columns(**lists, **others))
 
 
 def to_documents(reports: DataFrame, optional: str | None = None) -> DataFrame:
@@ -41,21 +40,19 @@ def to_documents(reports: DataFrame, optional: str | None = None) -> DataFrame:
     Nulls are written out, except that the ``optional`` section is left out when it is null.
     """
 
-    def document(sections: Sequence[str]) -> Column:
-        return F.to_json(F.struct(*sections), {"ignoreNullFields": "false"})
+    def document(left_out: Sequence[str]) -> Sql:
+        return f"to_json(struct(* EXCEPT ({', '.join(left_out)})), map('ignoreNullFields', 'false'))"
 
-    sections = reports.drop("process_date").columns
-    report = document(sections)
+    report = document(["process_date"])
     if optional:
-        without = document([name for name in sections if name != optional])
-        report = F.when(F.isnull(optional), without).otherwise(report)
-    return reports.select("process_date", report.alias("report"))
+        report = f"if({optional} IS NULL, {document(['process_date', optional])}, {report})"
+    return reports.selectExpr("process_date", f"{report} AS report")
 
 
 def from_documents(documents: DataFrame, layout: Schema) -> DataFrame:
     """Stored JSON reports with one typed column per section."""
-    parsed = documents.select("process_date", F.from_json("report", ddl(layout), {"mode": "FAILFAST"}).alias("report"))
-    return parsed.select("process_date", F.inline(F.array("report")))
+    parsed = f"from_json(report, {literal(ddl(layout))}, map('mode', 'FAILFAST'))"
+    return documents.selectExpr("process_date", f"inline(array({parsed}))")
 
 
 def leaves(reports: DataFrame) -> DataFrame:
@@ -64,18 +61,19 @@ def leaves(reports: DataFrame) -> DataFrame:
     ``item`` is the position in a list, otherwise 0, and ``field`` is '' for a section that is a bare
     value. Numbers fill ``num_value``; text and flags fill ``text_value``.
     """
-    sections = ", ".join(
-        f"named_struct('section', '{section.name}', 'leaves', {_leaves_of(section.name, section.dataType)})"
-        for section in reports.drop("process_date").schema
+    sections = array(
+        struct(section=literal(section.name), leaves=_leaves_of(section.name, section.dataType))
+        for section in reports.schema
+        if section.name != "process_date"
     )
-    by_section = reports.selectExpr("process_date", f"inline(array({sections}))")
+    by_section = reports.selectExpr("process_date", f"inline({sections})")
     return by_section.selectExpr("process_date", "section", "inline(leaves)")
 
 
-def _leaves_of(value: str, data_type: DataType, field: str = "''", item: str = "0") -> str:
-    """SQL for the array of leaves below ``value``."""
+def _leaves_of(value: Sql, data_type: DataType, field: Sql = "''", item: Sql = "0") -> Sql:
+    """The array of leaves below ``value``."""
     if isinstance(data_type, StructType):
-        below = [_leaves_of(f"{value}.{each.name}", each.dataType, f"'{each.name}'", item) for each in data_type]
+        below = [_leaves_of(f"{value}.{each.name}", each.dataType, literal(each.name), item) for each in data_type]
         return f"if({value} IS NULL, array(), concat({', '.join(below)}))"
     if isinstance(data_type, ArrayType):
         entry = _leaves_of("entry", data_type.elementType, field, "index + 1")
@@ -84,5 +82,4 @@ def _leaves_of(value: str, data_type: DataType, field: str = "''", item: str = "
         entry = _leaves_of("pair.value", data_type.valueType, "pair.key", item)
         return f"flatten(transform(map_entries({value}), pair -> {entry}))"
     number, text = (value, "NULL") if isinstance(data_type, NumericType) else ("NULL", value)
-    values = f"'num_value', double({number}), 'text_value', string({text})"
-    return f"array(named_struct('item', {item}, 'field', {field}, {values}))"
+    return array([struct(item=item, field=field, num_value=f"double({number})", text_value=f"string({text})")])

@@ -6,87 +6,51 @@ Catalyst drops the parts of a tally that no output column uses.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from daybook.functions.numbers import rounded_ratio
+from daybook.functions.sql import Sql, array, columns
 
-WHOLE = "*"
+# True in the row of ``break_down`` that covers its whole key.
+IS_WHOLE = "breakdown = '*'"
 
 
-@dataclass(frozen=True)
-class Part:
-    """One stored figure: the SQL that takes it from rows, and the SQL that combines such figures."""
-
-    name: str
-    from_rows: str
-    combine: str
-
-
-@dataclass(frozen=True)
 class Count:
-    """The number of rows that meet a condition."""
-
-    name: str
-    condition: str = "true"
+    """The number of rows that meet a condition.
 
-    def parts(self) -> list[Part]:
-        return [Part(self.name, f"count_if({self.condition})", "coalesce(sum({}), 0)")]
+    ``parts`` maps each stored column to the aggregate that takes it from rows, and to the aggregate
+    that combines it, with ``{}`` in place of the column.
+    """
 
-    @property
-    def count(self) -> Column:
-        return F.expr(self.name)
+    def __init__(self, name: str, condition: Sql = "true") -> None:
+        self.count = name
+        self.parts = {name: (f"count_if({condition})", "coalesce(sum({}), 0)")}
 
 
-@dataclass(frozen=True)
-class Extremes:
+class Extremes(Count):
     """The number, lowest and highest of a column's non-null values."""
 
-    column: str
-
-    def parts(self) -> list[Part]:
-        return [
-            Part(f"{self.column}_count", f"count({self.column})", "coalesce(sum({}), 0)"),
-            Part(f"{self.column}_min", f"min({self.column})", "min({})"),
-            Part(f"{self.column}_max", f"max({self.column})", "max({})"),
-        ]
-
-    @property
-    def count(self) -> Column:
-        return F.expr(f"{self.column}_count")
+    def __init__(self, column: str) -> None:
+        super().__init__(f"{column}_count", f"{column} IS NOT NULL")
+        self.column, self.lowest, self.highest = column, f"{column}_min", f"{column}_max"
+        self.parts[self.lowest] = (f"min({column})", "min({})")
+        self.parts[self.highest] = (f"max({column})", "max({})")
 
-    @property
-    def lowest(self) -> Column:
-        return F.expr(f"{self.column}_min")
 
-    @property
-    def highest(self) -> Column:
-        return F.expr(f"{self.column}_max")
-
-
-@dataclass(frozen=True)
 class Tally(Extremes):
-    """The extremes and the exact sum of a decimal column."""
-
-    def parts(self) -> list[Part]:
-        return super().parts() + self._sums()
-
-    def _sums(self) -> list[Part]:
-        return [Part(f"{self.column}_sum", f"sum({self.column})", "sum({})")]
+    """The extremes and the exact ``total`` of a decimal column, which is 0 without values."""
 
-    @property
-    def total(self) -> Column:
-        """The sum, 0 without values."""
-        return F.expr(f"coalesce({self.column}_sum, 0)")
+    def __init__(self, column: str) -> None:
+        super().__init__(column)
+        self.total = f"coalesce({column}_sum, 0)"
+        self.parts[f"{column}_sum"] = (f"sum({column})", "sum({})")
 
-    def mean(self, places: int) -> Column:
+    def mean(self, places: int) -> Sql:
         """The exact mean rounded half away from zero, null without values."""
-        return rounded_ratio(self.total, self.count, places)
+        return rounded_ratio(f"{self.column}_sum", self.count, places)
 
 
-@dataclass(frozen=True)
 class UnboundedTally(Tally):
     """A tally of a bigint or double column, summed exactly as ``exact_type``.
 
@@ -94,49 +58,45 @@ class UnboundedTally(Tally):
     Values too large for the exact type make the mean fall back on floating point instead of failing.
     """
 
-    exact_type: str = "bigint"
-
-    def _sums(self) -> list[Part]:
-        exact = f"try_cast({self.column} AS {self.exact_type})"
-        return [
-            Part(f"{self.column}_sum", f"try_sum({exact})", "try_sum({})"),
-            Part(f"{self.column}_rough", f"sum(double({self.column}))", "sum({})"),
-        ]
-
-    def mean(self, places: int) -> Column:
-        name = self.column
-        largest = f"greatest(abs(double({name}_min)), abs(double({name}_max)))"
-        fits = F.expr(f"try_cast(2 * {largest} * {name}_count AS {self.exact_type}) IS NOT NULL")
-        rough = F.expr(f"round(try_divide({name}_rough, {name}_count), {places:d})")
-        return F.when(fits, super().mean(places)).otherwise(rough)
-
+    def __init__(self, column: str, exact_type: str) -> None:
+        super().__init__(column)
+        self.exact_type = exact_type
+        self.parts[f"{column}_sum"] = (f"try_sum(try_cast({column} AS {exact_type}))", "try_sum({})")
+        self.parts[f"{column}_rough"] = (f"sum(double({column}))", "sum({})")
 
-Tallies = Sequence[Count | Extremes]
+    def mean(self, places: int) -> Sql:
+        largest = f"greatest(abs(double({self.lowest})), abs(double({self.highest})))"
+        fits = f"try_cast(2 * {largest} * {self.count} AS {self.exact_type}) IS NOT NULL"
+        rough = f"round(try_divide({self.column}_rough, {self.count}), {places:d})"
+        return f"if({fits}, {super().mean(places)}, {rough})"
 
 
-def tally(rows: DataFrame, keys: Sequence[str], tallies: Tallies) -> DataFrame:
+def tally(rows: DataFrame, keys: Sequence[str], tallies: Sequence[Count]) -> DataFrame:
     """One row of tallies per key."""
-    parts = [part for each in tallies for part in each.parts()]
-    return rows.groupBy(*keys).agg(*[F.expr(f"{part.from_rows} AS {part.name}") for part in parts])
+    parts = {name: from_rows for each in tallies for name, (from_rows, _) in each.parts.items()}
+    return rows.groupBy(*keys).agg(*columns(**parts))
 
 
-def add_up(cells: DataFrame, keys: Sequence[str], tallies: Tallies, *others: Column) -> DataFrame:
+def add_up(cells: DataFrame, keys: Sequence[str], tallies: Sequence[Count], **others: Sql) -> DataFrame:
     """Combine finer rows of tallies into one per key, beside any ``others`` aggregates."""
-    parts = [part for each in tallies for part in each.parts()]
-    combined = [F.expr(f"{part.combine.format(part.name)} AS {part.name}") for part in parts]
-    return cells.groupBy(*keys).agg(*combined, *others)
+    parts = {name: combine.format(name) for each in tallies for name, (_, combine) in each.parts.items()}
+    return cells.groupBy(*keys).agg(*columns(**parts, **others))
 
 
-def break_down(cells: DataFrame, keys: Sequence[str], attributes: Sequence[str], tallies: Tallies) -> DataFrame:
-    """Add up ``cells``, tallied by keys and all attributes, for each attribute alone and for the whole key.
+def break_down(cells: DataFrame, key: str, attributes: Sequence[str], tallies: Sequence[Count]) -> DataFrame:
+    """Add up ``cells``, tallied by key and all attributes, for each attribute alone and for the whole key.
 
-    Column ``breakdown`` names the attribute of a row, or is ``WHOLE``; the other attributes are null.
-    Rows in which an attribute is null are in no group of that attribute.
+    In a row of one attribute the others are null. Rows in which an attribute is null are in none of its
+    groups. The result stays partitioned by key, so it can be gathered into reports without a shuffle.
     """
-    names = ", ".join(f"if({name} IS NULL, NULL, '{name}')" for name in attributes)
+    breakdowns = array(["'*'", *[f"if({name} IS NULL, NULL, '{name}')" for name in attributes]])
     grouped = (
-        cells.selectExpr("*", f"explode(array('{WHOLE}', {names})) AS breakdown")
+        cells.repartition(key)
+        .selectExpr("*", f"explode({breakdowns}) AS breakdown")
         .where("breakdown IS NOT NULL")
-        .withColumns({name: F.expr(f"if(breakdown = '{name}', {name}, NULL)") for name in attributes})
+        .selectExpr(
+            f"* EXCEPT ({', '.join(attributes)})",
+            *[f"if(breakdown = '{name}', {name}, NULL) AS {name}" for name in attributes],
+        )
     )
-    return add_up(grouped, [*keys, "breakdown", *attributes], tallies)
+    return add_up(grouped, [key, "breakdown", *attributes], tallies)

@@ -84,7 +84,7 @@ class DailyRun:
                     step(source, dates)
                 return
             except Exception as error:
-                log.warning("%s %s failed in attempt %d of %d: %s", step.__name__, source, attempt, self.attempts, error)
+                log.warning("attempt %d to %s source %s failed: %s", attempt, step.__name__, source, error)
                 if attempt == self.attempts:
                     raise
                 time.sleep(self.retry_seconds)
@@ -98,7 +98,7 @@ class DailyRun:
 
 def run_summary(lake: Lake, dates: Sequence[date]) -> DataFrame:
     """Per date and source, read back from the lake: the snapshot's records beside what its report says."""
-    records = [lake.bronze(source).read(dates).select("process_date", F.lit(source).alias("source")) for source in SOURCES]
+    records = [lake.bronze(name).read(dates).selectExpr("process_date", f"'{name}' AS source") for name in SOURCES]
     counts = reduce(DataFrame.unionByName, records).groupBy("process_date", "source").count()
     reports = reduce(DataFrame.unionByName, [report_headlines(lake, source, dates) for source in SOURCES])
     return reports.join(F.broadcast(counts), ["process_date", "source"], "left").selectExpr(

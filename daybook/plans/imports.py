@@ -36,9 +36,9 @@ def import_files(lake: Lake, folder: str, source: str, dates: Sequence[date] | N
     dates = folder_dates(lake.spark, f"{folder}/{source}") if dates is None else dates
     table = lake.table(f"imported/{source}", partition_by="process_date")
     with cached(parse(read_stored_files(lake.spark, folder, source, dates))) as parsed:
-        lake.set_aside(f"files/{source}", parsed.where("reason IS NOT NULL").select(*STORED_FILE, "reason"), dates)
-        records = parsed.where("reason IS NULL").select("file_id", "process_date", *schema)
-        table.replace(table.clustered(records), dates)
+        records = table.clustered(parsed.where("reason IS NULL").selectExpr("file_id", "process_date", *schema))
+        rejected = parsed.where("reason IS NOT NULL").selectExpr(*STORED_FILE, "reason")
+        lake.store(table, records, dates, quarantine=f"files/{source}", rejected=rejected)
     return table.read(dates)
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.times import month_start
+from daybook.functions.sql import columns
+from daybook.power.readings import with_month_start
 from daybook.schemas import READING
 from daybook.sources.lake import Lake
 from daybook.sources.stored_table import StoredTable
@@ -35,14 +36,10 @@ def land_new_readings(lake: Lake, source: DataFrame) -> None:
 
 def landed_by_run(lake: Lake) -> DataFrame:
     """What each run landed for each calendar month; old months in a late run reveal late readings."""
-    return (
-        increments(lake)
-        .read()
-        .groupBy("run_no", month_start(F.col("datetime")).alias("month_start"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.min("id").alias("first_id"),
-            F.max("id").alias("last_id"),
-            F.sum(F.col("power_consumption_zone1").cast("decimal(18, 5)")).alias("zone1_kwh"),
-        )
+    landed = columns(
+        readings="count(*)",
+        first_id="min(id)",
+        last_id="max(id)",
+        zone1_kwh="sum(cast(power_consumption_zone1 AS decimal(18, 5)))",
     )
+    return with_month_start(increments(lake).read()).groupBy("run_no", "month_start").agg(*landed)

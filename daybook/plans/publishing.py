@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daybook.bank import report as bank
+from daybook.functions.sql import literal, named
 from daybook.operators.reports import from_documents, leaves, to_documents
 from daybook.power import report as power
 from daybook.repos import report as repos
@@ -104,10 +104,10 @@ def report_leaves(lake: Lake, source: str, dates: Sequence[date] | None = None)
 def report_headlines(lake: Lake, source: str, dates: Sequence[date]) -> DataFrame:
     """Per stored report, the records it covers, its number of sections and its main figure."""
     report = REPORTS[source]
-    return lake.silver(source).read(dates).select(
-        "process_date",
-        F.lit(source).alias("source"),
-        F.get_json_object("report", f"$.{report.record_count}").cast("bigint").alias("reported_records"),
-        F.size(F.json_object_keys("report")).alias("sections"),
-        F.get_json_object("report", f"$.{report.headline}").cast("double").alias("headline"),
+    headlines = named(
+        source=literal(source),
+        reported_records=f"bigint(get_json_object(report, '$.{report.record_count}'))",
+        sections="size(json_object_keys(report))",
+        headline=f"double(get_json_object(report, '$.{report.headline}'))",
     )
+    return lake.silver(source).read(dates).selectExpr("process_date", *headlines)

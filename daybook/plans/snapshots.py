@@ -6,10 +6,10 @@ from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from daybook.operators.dates import date_rows
+from daybook.functions.sql import columns
+from daybook.operators.dates import with_blank_days
 from daybook.sources.lake import Lake, Snapshots
 
 # The column that identifies a record's subject in each source.
@@ -29,36 +29,28 @@ def current_data(lake: Lake, source: str) -> DataFrame:
 
 def customer_snapshot_sizes(snapshots: Snapshots) -> DataFrame:
     """Records, customers and the range of record ids in every stored snapshot, empty ones included."""
-    days = date_rows(snapshots.spark, snapshots.dates())
-    return (
-        snapshots.read()
-        .unionByName(days, allowMissingColumns=True)
-        .groupBy("process_date")
-        .agg(
-            F.count("record_id").alias("records"),
-            F.count_distinct("customer_id").alias("customers"),
-            F.min("record_id").alias("first_record_id"),
-            F.max("record_id").alias("last_record_id"),
-        )
+    sizes = columns(
+        records="count(record_id)",
+        customers="count(DISTINCT customer_id)",
+        first_record_id="min(record_id)",
+        last_record_id="max(record_id)",
     )
+    return with_blank_days(snapshots.read(), snapshots.dates()).groupBy("process_date").agg(*sizes)
+
+
+def _daily_counts(source: str, snapshots: DataFrame) -> DataFrame:
+    key = KEYS[source]
+    counts = columns(records="count(*)", keyed=f"count({key})", distinct_keys=f"count(DISTINCT {key})")
+    return snapshots.groupBy("process_date").agg(*counts).selectExpr("*", f"'{source}' AS source")
 
 
 def calendar_audit(histories: Mapping[str, DataFrame]) -> DataFrame:
     """For each source and every date in its range: missed runs, repeated records and changes in volume."""
-    counts = [
-        snapshots.groupBy("process_date").agg(
-            F.lit(source).alias("source"),
-            F.count("*").alias("records"),
-            F.count(KEYS[source]).alias("keyed"),
-            F.count_distinct(KEYS[source]).alias("distinct_keys"),
-        )
-        for source, snapshots in histories.items()
-    ]
-    days = Window.partitionBy("source").orderBy("process_date")
+    days = "OVER (PARTITION BY source ORDER BY process_date)"
     return (
-        reduce(DataFrame.unionByName, counts)
-        .withColumns({"previous": F.lag("records").over(days), "next_date": F.lead("process_date").over(days)})
-        .withColumn("later", F.expr("explode(sequence(0, coalesce(datediff(next_date, process_date) - 1, 0)))"))
+        reduce(DataFrame.unionByName, [_daily_counts(source, snapshots) for source, snapshots in histories.items()])
+        .selectExpr("*", f"lag(records) {days} AS previous", f"lead(process_date) {days} AS next_date")
+        .selectExpr("*", "explode(sequence(0, coalesce(datediff(next_date, process_date) - 1, 0))) AS later")
         .selectExpr(
             "source",
             "date_add(process_date, later) AS process_date",

@@ -6,11 +6,11 @@ spaces around a value are ignored, and an empty measure is null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from daybook.functions.delimited import split_fields
 from daybook.functions.numbers import PLAIN_DECIMAL, matches
+from daybook.functions.sql import Sql, array, columns, literal, struct
 from daybook.functions.times import SPACED_TIME, month_start, parse_time
 from daybook.operators.layout import evaluate_once
 from daybook.schemas import CSV_LINE, MEASURES
@@ -28,9 +28,9 @@ _LINE_RULES = {
 RULES = [*_LINE_RULES, "datetime_repeated"]
 
 
-def _value(position: int) -> Column:
+def _value(position: int) -> Sql:
     field = f"trim(fields[{position}])"
-    return F.expr(f"""if({field} LIKE '"%"', trim(substring({field}, 2, length({field}) - 2)), {field})""")
+    return f"""if({field} LIKE '"%"', trim(substring({field}, 2, length({field}) - 2)), {field})"""
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -38,23 +38,15 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     ``reason`` names the first broken rule and is null for a valid line. Works on streams too.
     """
-    typed = (
+    typed = [f"if({name}_numeric, try_cast({name}_text AS {kind}), NULL) AS {name}" for name, kind in MEASURES.items()]
+    flagged = (
         lines.where("line_no != 1")
-        .withColumn("fields", split_fields(F.col("line"), ",", padded=True))
-        .withColumn("fields", F.expr(f"if(size(fields) = {len(_FIELDS)}, fields, NULL)"))
-        .withColumns({f"{name}_text": _value(position) for position, name in enumerate(_FIELDS)})
-        .withColumns({f"{name}_numeric": matches(F.col(f"{name}_text"), PLAIN_DECIMAL) for name in MEASURES})
-        .select(
-            "*",
-            parse_time(F.col("datetime_text"), SPACED_TIME).alias("datetime"),
-            *[
-                F.expr(f"if({name}_numeric, try_cast({name}_text AS {data_type}), NULL) AS {name}")
-                for name, data_type in MEASURES.items()
-            ],
-        )
-    )
-    flagged = typed.selectExpr(
-        *lines.columns, *_FIELDS, *[f"({broken}) IS TRUE AS {rule}" for rule, broken in _LINE_RULES.items()]
+        .selectExpr("*", f"{split_fields('line', ',', padded=True)} AS found")
+        .selectExpr("*", f"if(size(found) = {len(_FIELDS)}, found, NULL) AS fields")
+        .selectExpr("*", *[f"{_value(position)} AS {name}_text" for position, name in enumerate(_FIELDS)])
+        .selectExpr("*", *[f"{matches(f'{name}_text', PLAIN_DECIMAL)} AS {name}_numeric" for name in MEASURES])
+        .selectExpr("*", f"{parse_time('datetime_text', SPACED_TIME)} AS datetime", *typed)
+        .selectExpr(*CSV_LINE, *_FIELDS, *[f"({broken}) IS TRUE AS {rule}" for rule, broken in _LINE_RULES.items()])
     )
     first_broken = " ".join(f"WHEN {rule} THEN '{rule}'" for rule in _LINE_RULES)
     return evaluate_once(flagged, [*_FIELDS, *_LINE_RULES]).selectExpr("*", f"CASE {first_broken} END AS reason")
@@ -65,36 +57,32 @@ def check_repeats(checked: DataFrame) -> DataFrame:
 
     The first lines are joined back by their own id, so a time that is sent very often is no hot key.
     """
-    firsts = checked.where("reason IS NULL").groupBy("datetime").agg(F.min("line_id").alias("line_id"))
-    return (
-        checked.join(firsts.selectExpr("line_id", "true AS is_first"), "line_id", "left")
-        .withColumn("datetime_repeated", F.expr("reason IS NULL AND is_first IS NULL"))
-        .withColumn("reason", F.expr("if(datetime_repeated, 'datetime_repeated', reason)"))
-        .drop("is_first")
+    firsts = checked.where("reason IS NULL").groupBy("datetime").agg(*columns(line_id="min(line_id)"))
+    repeated = "reason IS NULL AND is_first IS NULL"
+    return checked.join(firsts.selectExpr("line_id", "true AS is_first"), "line_id", "left").selectExpr(
+        "* EXCEPT (reason, is_first)",
+        f"{repeated} AS datetime_repeated",
+        f"if({repeated}, 'datetime_repeated', reason) AS reason",
     )
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The lines that break a rule, as they were delivered, with the reason and their ``received_month``."""
-    received_month = month_start(F.col("received_at")).alias("received_month")
-    return checked.where("reason IS NOT NULL").select(*CSV_LINE, "reason", received_month)
+    received_month = f"{month_start('received_at')} AS received_month"
+    return checked.where("reason IS NOT NULL").selectExpr(*CSV_LINE, "reason", received_month)
 
 
 def load_checks(lines: DataFrame) -> DataFrame:
     """Per file and rule, how many lines break it and which is the first. Clean files are listed too."""
-    flagged = check_repeats(check_lines(lines)).select("file_name", "line_no", *RULES)
+    flagged = check_repeats(check_lines(lines)).selectExpr("file_name", "line_no", *RULES)
     headers = lines.where("line_no = 1").select("file_name")
-    rules = [
-        F.struct(
-            F.lit(rule).alias("rule"),
-            F.expr(f"count_if({rule}) AS violations"),
-            F.expr(f"min(if({rule}, line_no, NULL)) AS first_line_no"),
-        )
+    rules = array(
+        struct(rule=literal(rule), violations=f"count_if({rule})", first_line_no=f"min(line_no) FILTER (WHERE {rule})")
         for rule in RULES
-    ]
+    )
     return (
         flagged.unionByName(headers, allowMissingColumns=True)
         .groupBy("file_name")
-        .agg(F.array(*rules).alias("rules"))
-        .select("file_name", F.inline("rules"))
+        .agg(*columns(rules=rules))
+        .selectExpr("file_name", "inline(rules)")
     )

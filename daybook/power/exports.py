@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daybook.functions.json_values import as_text
 from daybook.functions.numbers import parse_decimal, parse_integer
 from daybook.functions.times import ISO_LOCAL_TIME, parse_time
-from daybook.schemas import MEASURES
+from daybook.schemas import MEASURES, READING
 from daybook.sources.stored_files import field, file_records
 
 
@@ -18,16 +17,21 @@ def parse_reading_files(files: DataFrame) -> DataFrame:
     A value that is missing, no number or too large for its column is null. A record without a real
     time gets a ``reason``, and itself as ``content``.
     """
-    typed = file_records(files, formats=["json_array", "json_lines"]).select(
-        "*",
-        parse_integer(as_text(field("id"))).alias("id"),
-        parse_time(as_text(field("datetime")), ISO_LOCAL_TIME).alias("datetime"),
-        *[parse_decimal(as_text(field(name)), data_type).alias(name) for name, data_type in MEASURES.items()],
-    )
+    texts = [f"{as_text(field(name))} AS {name}_text" for name in READING]
     timeless = "reason IS NULL AND datetime IS NULL"
-    return typed.withColumns(
-        {
-            "content": F.expr(f"if({timeless}, to_json(record), content)"),
-            "reason": F.expr(f"if({timeless}, 'datetime_invalid', reason)"),
-        }
-    ).drop("record")
+    return (
+        file_records(files, formats=["json_array", "json_lines"])
+        .selectExpr("*", *texts)
+        .selectExpr(
+            "*",
+            f"{parse_integer('id_text')} AS id",
+            f"{parse_time('datetime_text', ISO_LOCAL_TIME)} AS datetime",
+            *[f"{parse_decimal(f'{name}_text', data_type)} AS {name}" for name, data_type in MEASURES.items()],
+        )
+        .selectExpr(
+            *[name for name in files.columns if name != "content"],
+            f"if({timeless}, to_json(record), content) AS content",
+            f"if({timeless}, 'datetime_invalid', reason) AS reason",
+            *READING,
+        )
+    )

@@ -6,10 +6,10 @@ counts for its other zones, so the zones' shares can add up to more than 100.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from daybook.functions.numbers import rounded, rounded_percent
+from daybook.functions.sql import Sql
 from daybook.functions.times import clock_text
 from daybook.operators.tallies import Count, Extremes, Tally, tally
 from daybook.power.readings import ZONES, with_derived
@@ -24,75 +24,38 @@ TALLIES = [READINGS, TIMES, *ZONE_LOADS.values(), TOTAL_LOAD, TEMPERATURE, HUMID
 # The unit that ends each weather measure's field names, and the decimal places of its mean.
 WEATHER_FORMATS = {TEMPERATURE: ("celsius", 2), HUMIDITY: ("percent", 2), WIND_SPEED: ("mps", 3)}
 
+ZONE_SUMS = {f"zone{zone}_kwh": rounded(load.total, 2) for zone, load in ZONE_LOADS.items()}
+ZONE_MEANS = {f"zone{zone}_kwh": load.mean(2) for zone, load in ZONE_LOADS.items()}
+ZONE_SHARES = {f"zone{zone}_percent": rounded_percent(load.total, TOTAL_LOAD.total) for zone, load in ZONE_LOADS.items()}
+HAS_SHARES = f"{TOTAL_LOAD.total} > 0"
+ALL_ZONES_SUM = rounded(TOTAL_LOAD.total, 2)
+MEAN_LOAD = TOTAL_LOAD.mean(2)
+HIGHEST_TEMPERATURE = f"double({TEMPERATURE.highest})"
+LOWEST_TEMPERATURE = f"double({TEMPERATURE.lowest})"
+
+# Aggregates over tallies by hour. The peak has the highest unrounded mean; the earliest wins a tie.
+_MERIT = f"if(hour IS NOT NULL AND {TOTAL_LOAD.count} > 0, ({TOTAL_LOAD.total} / {TOTAL_LOAD.count}, -hour), NULL)"
+PEAK_HOUR = {"hour": f"max_by(hour, {_MERIT})", "average_kwh": f"max_by({MEAN_LOAD}, {_MERIT})"}
+
+# Aggregates over tallies by month.
+COVERAGE = {
+    "total_records": f"coalesce(sum({READINGS.count}) FILTER (WHERE month IS NOT NULL), 0)",
+    "months_covered": "count(month)",
+    "date_range_start": clock_text(f"min({TIMES.lowest})"),
+    "date_range_end": clock_text(f"max({TIMES.highest})"),
+}
+
+
+def weather_statistics(measure: Tally) -> dict[str, Sql]:
+    """The rounded mean and the unrounded extremes of a weather measure."""
+    unit, places = WEATHER_FORMATS[measure]
+    return {
+        f"average_{unit}": measure.mean(places),
+        f"max_{unit}": f"double({measure.highest})",
+        f"min_{unit}": f"double({measure.lowest})",
+    }
+
 
 def tally_readings(readings: DataFrame, *keys: str) -> DataFrame:
     """The tallies behind all figures, per key or over everything. Keys may include ``hour`` and ``month``."""
     return tally(with_derived(readings), keys, TALLIES)
-
-
-def zone_sums() -> list[Column]:
-    return [rounded(load.total, 2).alias(f"zone{zone}_kwh") for zone, load in ZONE_LOADS.items()]
-
-
-def zone_means() -> list[Column]:
-    return [load.mean(2).alias(f"zone{zone}_kwh") for zone, load in ZONE_LOADS.items()]
-
-
-def all_zones_sum() -> Column:
-    return rounded(TOTAL_LOAD.total, 2)
-
-
-def has_shares() -> Column:
-    """Shares exist only when the totals add up to more than zero."""
-    return TOTAL_LOAD.total > 0
-
-
-def zone_shares() -> list[Column]:
-    return [
-        rounded_percent(load.total, TOTAL_LOAD.total).alias(f"zone{zone}_percent") for zone, load in ZONE_LOADS.items()
-    ]
-
-
-def mean_load() -> Column:
-    return TOTAL_LOAD.mean(2)
-
-
-def highest(measure: Tally) -> Column:
-    return measure.highest.cast("double")
-
-
-def lowest(measure: Tally) -> Column:
-    return measure.lowest.cast("double")
-
-
-def weather_statistics(measure: Tally) -> list[Column]:
-    """The rounded mean and the unrounded extremes."""
-    unit, places = WEATHER_FORMATS[measure]
-    return [
-        measure.mean(places).alias(f"average_{unit}"),
-        highest(measure).alias(f"max_{unit}"),
-        lowest(measure).alias(f"min_{unit}"),
-    ]
-
-
-def peak_hour() -> Column:
-    """Aggregate over tallies by ``hour``: the hour with the highest unrounded mean, the earliest on ties."""
-    hour = F.col("hour")
-    merit = F.when(F.isnotnull(hour) & (TOTAL_LOAD.count > 0), F.struct(TOTAL_LOAD.total / TOTAL_LOAD.count, -hour))
-    return F.max_by(F.struct(hour, mean_load().alias("average_kwh")), merit)
-
-
-def peak_hour_fields() -> list[Column]:
-    """The fields of ``peak_hour``, both null if no hour has a mean."""
-    peak = peak_hour()
-    return [peak[name].alias(name) for name in ("hour", "average_kwh")]
-
-
-def coverage() -> list[Column]:
-    """Aggregates over tallies by ``month``: how many readings there are and what period they span."""
-    return [
-        F.zeroifnull(F.sum(F.when(F.isnotnull("month"), READINGS.count))).alias("total_records"),
-        F.count("month").alias("months_covered"),
-        clock_text(F.min(TIMES.lowest)).alias("date_range_start"),
-        clock_text(F.max(TIMES.highest)).alias("date_range_end"),
-    ]

@@ -6,14 +6,16 @@ ids are derived from line ids, which needs no sequence and gives the same ids wh
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.times import month_start
 from daybook.operators.ranking import first_per_key
 from daybook.power.csv_lines import check_lines, check_repeats, rejected_lines
+from daybook.power.readings import with_month_start
 from daybook.schemas import MEASURES, READING
-from daybook.session import cached
+from daybook.session import cached, in_parallel
 from daybook.sources.lake import Lake
 from daybook.sources.stored_table import StoredTable
 
@@ -39,12 +41,13 @@ def store_readings(lake: Lake, readings: DataFrame) -> None:
     table = readings_table(lake)
     if not table.exists():
         rows = readings.selectExpr(*READING, "1 AS inserted_in", "int(NULL) AS updated_in")
-        table.replace(table.clustered(rows.withColumn("month_start", month_start(F.col("datetime")))))
+        table.replace(table.clustered(with_month_start(rows)))
 
 
 def _with_new_ids(lines: DataFrame, above: int) -> DataFrame:
-    first_line = lines.agg(F.min("line_id")).scalar()
-    return lines.withColumn("id", F.col("line_id") - first_line + (above + 1))
+    """The valid lines, with ids that rise with their line ids."""
+    first_line = lines.agg(F.min("line_id")).first()[0] or 0
+    return lines.where("reason IS NULL").selectExpr("*", f"line_id + {above + 1 - first_line} AS id")
 
 
 def seed_readings(lake: Lake, lines: DataFrame) -> DataFrame:
@@ -55,9 +58,8 @@ def seed_readings(lake: Lake, lines: DataFrame) -> DataFrame:
     """
     if not readings_table(lake).exists():
         with cached(check_lines(lines)) as checked:
-            unique = check_repeats(checked)
-            quarantine_lines(lake, unique)
-            store_readings(lake, _with_new_ids(unique, above=0).where("reason IS NULL"))
+            quarantine_lines(lake, check_repeats(checked))
+            store_readings(lake, first_per_key(_with_new_ids(checked, above=0), ["datetime"], "id"))
     return readings_table(lake).read().select(*READING)
 
 
@@ -75,25 +77,21 @@ def merge_readings(lake: Lake, lines: DataFrame) -> DataFrame:
     def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         old = stored.selectExpr("datetime", "id", "inserted_in", "updated_in", f"{measures} AS old")
         new = incoming.selectExpr("datetime", "id AS new_id", f"{measures} AS new")
-        return old.join(new, "datetime", "full").select(
-            F.coalesce("id", "new_id").alias("id"),
+        merged = old.join(new, "datetime", "full").selectExpr(
+            "coalesce(id, new_id) AS id",
             "datetime",
-            *[F.expr(f"coalesce(new, old).{name} AS {name}") for name in MEASURES],
-            F.expr(f"coalesce(inserted_in, {this_merge}) AS inserted_in"),
-            F.expr(f"if(old != new, {this_merge}, updated_in) AS updated_in"),
-            month_start(F.col("datetime")).alias("month_start"),
+            *[f"coalesce(new, old).{name} AS {name}" for name in MEASURES],
+            f"coalesce(inserted_in, {this_merge}) AS inserted_in",
+            f"if(old != new, {this_merge}, updated_in) AS updated_in",
         )
+        return with_month_start(merged)
 
     with cached(check_lines(lines)) as checked:
-        quarantine_lines(lake, checked)
-        valid = _with_new_ids(checked, above=highest_id).where("reason IS NULL")
-        winners = first_per_key(valid.select(*READING), ["datetime"], [F.desc("id")])
-        table.upsert(winners.withColumn("month_start", month_start(F.col("datetime"))), merge)
+        winners = first_per_key(_with_new_ids(checked, above=highest_id), ["datetime"], "id DESC").selectExpr(*READING)
+        writes = [partial(quarantine_lines, lake, checked), partial(table.upsert, with_month_start(winners), merge)]
+        in_parallel(lake.spark, writes)
 
+    action = f"CASE {this_merge} WHEN inserted_in THEN 'inserted' WHEN updated_in THEN 'updated' ELSE 'unchanged' END"
     return table.read().selectExpr(
-        "datetime",
-        "id",
-        f"if(inserted_in = {this_merge}, NULL, id) AS original_id",
-        *MEASURES,
-        f"CASE {this_merge} WHEN inserted_in THEN 'inserted' WHEN updated_in THEN 'updated' ELSE 'unchanged' END action",
+        "datetime", "id", f"if(inserted_in = {this_merge}, NULL, id) AS original_id", *MEASURES, f"{action} AS action"
     )

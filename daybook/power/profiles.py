@@ -4,80 +4,79 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from daybook.functions.numbers import rounded, rounded_percent, rounded_ratio
-from daybook.functions.times import month_start
+from daybook.functions.numbers import rounded_ratio
+from daybook.functions.sql import Sql, array, literal, named, struct
 from daybook.operators.quantiles import approximate_percentiles
 from daybook.power import figures
-from daybook.power.figures import TEMPERATURE, TOTAL_LOAD, WEATHER_FORMATS, ZONE_LOADS, tally_readings
-from daybook.power.readings import by_zone
+from daybook.power.figures import tally_readings
+from daybook.power.readings import by_zone, with_month_start
+
+
+def time_of_lowest(value: Sql) -> Sql:
+    """Aggregate: the earliest ``datetime`` at which ``value`` is lowest, null without values."""
+    return f"(min(struct({value}, datetime)) FILTER (WHERE {value} IS NOT NULL)).datetime"
 
 
 def zone_totals(readings: DataFrame) -> DataFrame:
     """Total, mean and share of energy use for each of the three zones."""
-    zones = [
-        F.struct(
-            F.lit(zone).alias("zone"),
-            load.count.alias("readings"),
-            rounded(load.total, 2).alias("total_kwh"),
-            load.mean(2).alias("average_kwh"),
-            figures.all_zones_sum().alias("all_zones_kwh"),
-            F.when(figures.has_shares(), rounded_percent(load.total, TOTAL_LOAD.total)).alias("share_percent"),
+    zones = array(
+        struct(
+            zone=str(zone),
+            readings=load.count,
+            total_kwh=figures.ZONE_SUMS[f"zone{zone}_kwh"],
+            average_kwh=figures.ZONE_MEANS[f"zone{zone}_kwh"],
+            all_zones_kwh=figures.ALL_ZONES_SUM,
+            share_percent=f"if({figures.HAS_SHARES}, {figures.ZONE_SHARES[f'zone{zone}_percent']}, NULL)",
         )
-        for zone, load in ZONE_LOADS.items()
-    ]
-    return tally_readings(readings).select(F.inline(F.array(*zones)))
+        for zone, load in figures.ZONE_LOADS.items()
+    )
+    return tally_readings(readings).selectExpr(f"inline({zones})")
 
 
 def weather_statistics(readings: DataFrame) -> DataFrame:
     """Mean and extremes of temperature, humidity and wind speed, and when each extreme was first read."""
-    measures = [
-        F.struct(
-            F.lit(measure.column).alias("measure"),
-            F.count(measure.column).alias("readings"),
-            rounded_ratio(F.sum(measure.column), F.count(measure.column), places).alias("average"),
-            F.expr(f"double(max({measure.column})) AS highest"),
-            F.expr(f"{time_of_lowest('-' + measure.column)} AS highest_at"),
-            F.expr(f"double(min({measure.column})) AS lowest"),
-            F.expr(f"{time_of_lowest(measure.column)} AS lowest_at"),
+    places = {measure.column: places for measure, (_, places) in figures.WEATHER_FORMATS.items()}
+    measures = array(
+        struct(
+            measure=literal(name),
+            readings=f"count({name})",
+            average=rounded_ratio(f"sum({name})", f"count({name})", places[name]),
+            highest=f"double(max({name}))",
+            highest_at=time_of_lowest(f"-{name}"),
+            lowest=f"double(min({name}))",
+            lowest_at=time_of_lowest(name),
         )
-        for measure, (_, places) in WEATHER_FORMATS.items()
-    ]
-    return readings.agg(F.array(*measures).alias("measures")).select(F.inline("measures"))
-
-
-def time_of_lowest(value: str) -> str:
-    """SQL aggregate: the earliest ``datetime`` at which ``value`` is lowest, null without values."""
-    return f"min(if({value} IS NULL, NULL, struct({value}, datetime))).datetime"
+        for name in places
+    )
+    return readings.selectExpr(f"{measures} AS measures").selectExpr("inline(measures)")
 
 
 def monthly_profile(readings: DataFrame) -> DataFrame:
     """Temperature extremes and mean consumption for each month of the year."""
-    return tally_readings(readings, "month").select(
+    return tally_readings(readings, "month").selectExpr(
         "month",
         "readings",
-        figures.highest(TEMPERATURE).alias("max_temperature"),
-        figures.lowest(TEMPERATURE).alias("min_temperature"),
-        figures.mean_load().alias("average_kwh"),
+        *named(
+            max_temperature=figures.HIGHEST_TEMPERATURE,
+            min_temperature=figures.LOWEST_TEMPERATURE,
+            average_kwh=figures.MEAN_LOAD,
+        ),
     )
 
 
 def hourly_profile(readings: DataFrame) -> DataFrame:
-    """Mean consumption for each hour of the day, with the peak hour marked."""
-    all_24_hours = Window.partitionBy()
-    return tally_readings(readings, "hour").select(
-        "hour",
-        "readings",
-        figures.mean_load().alias("average_kwh"),
-        F.equal_null(F.col("hour"), figures.peak_hour().over(all_24_hours)["hour"]).alias("is_peak"),
+    """Mean consumption for each hour of the day, with the peak among these 24 rows marked."""
+    is_peak = f"hour <=> {figures.PEAK_HOUR['hour']} OVER ()"
+    return tally_readings(readings, "hour").selectExpr(
+        "hour", "readings", *named(average_kwh=figures.MEAN_LOAD, is_peak=is_peak)
     )
 
 
 def load_quantiles(readings: DataFrame, percentiles: Sequence[int] = (5, 25, 50, 75, 95, 99)) -> DataFrame:
     """Approximate base, typical and peak load per zone and calendar month."""
-    loads = by_zone(readings).withColumn("month_start", month_start(F.col("datetime")))
-    return approximate_percentiles(loads, ["zone", "month_start"], "kwh", percentiles).selectExpr(
-        "zone", "month_start", "percentile", "value_count AS readings", "value AS kwh"
+    keys = ["zone", "month_start"]
+    return approximate_percentiles(by_zone(with_month_start(readings)), keys, "kwh", percentiles).selectExpr(
+        *keys, "percentile", "value_count AS readings", "value AS kwh"
     )

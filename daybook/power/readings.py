@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from daybook.functions.sql import array, named, struct
+from daybook.functions.times import month_start
 from daybook.schemas import CONSUMPTION
 
 ZONES = dict(enumerate(CONSUMPTION, start=1))
@@ -11,15 +13,16 @@ ZONES = dict(enumerate(CONSUMPTION, start=1))
 
 def with_derived(readings: DataFrame) -> DataFrame:
     """Add ``hour`` (0 to 23), ``month`` (1 to 12) and ``total_consumption``, which is null if any zone is."""
-    return readings.selectExpr(
-        "*",
-        "hour(datetime) AS hour",
-        "month(datetime) AS month",
-        f"{' + '.join(CONSUMPTION)} AS total_consumption",
-    )
+    derived = named(hour="hour(datetime)", month="month(datetime)", total_consumption=" + ".join(CONSUMPTION))
+    return readings.selectExpr("*", *derived)
+
+
+def with_month_start(readings: DataFrame) -> DataFrame:
+    """Add ``month_start``, the calendar month by which stored readings are partitioned."""
+    return readings.selectExpr("*", f"{month_start('datetime')} AS month_start")
 
 
 def by_zone(readings: DataFrame) -> DataFrame:
     """One row per reading and ``zone``, with that zone's consumption, or null, as ``kwh``."""
-    zones = ", ".join(f"named_struct('zone', {zone}, 'kwh', {column})" for zone, column in ZONES.items())
-    return readings.selectExpr("*", f"inline(array({zones}))").drop(*CONSUMPTION)
+    zones = array(struct(zone=str(zone), kwh=column) for zone, column in ZONES.items())
+    return readings.selectExpr(f"* EXCEPT ({', '.join(CONSUMPTION)})", f"inline({zones})")

@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from daybook.operators.dates import date_rows
+from daybook.functions.sql import Sql, columns, struct
+from daybook.operators.dates import with_blank_days
 from daybook.operators.reports import list_where, value_where
-from daybook.operators.tallies import WHOLE, break_down
+from daybook.operators.tallies import IS_WHOLE, break_down
 from daybook.power import figures
-from daybook.power.figures import HUMIDITY, TEMPERATURE, WIND_SPEED
 
 LAYOUT = {
     "total_energy_per_zone": "struct<zone1_kwh double, zone2_kwh double, zone3_kwh double>",
@@ -34,10 +33,33 @@ LAYOUT = {
 OPTIONAL_SECTION = "energy_distribution_percentage"
 
 
-def _keyed_by(part: str, figure: Column) -> Column:
+def _overall(figure: Sql) -> Sql:
+    return value_where(IS_WHOLE, figure)
+
+
+def _keyed_by(part: str, figure: Sql) -> Sql:
     """A map from ``month_N`` or ``hour_N`` to the figure, in numeric order."""
-    key = F.concat(F.lit(f"{part}_"), part)
-    return F.map_from_entries(list_where(F.isnotnull(part), [F.col(part)], [key, figure]))
+    entries = list_where(f"{part} IS NOT NULL", part, struct(key=f"concat('{part}_', {part})", value=figure))
+    return f"map_from_entries({entries})"
+
+
+_SECTIONS = {
+    "total_energy_per_zone": _overall(struct(**figures.ZONE_SUMS)),
+    "total_energy_all_zones": _overall(figures.ALL_ZONES_SUM),
+    "average_consumption_per_zone": _overall(struct(**figures.ZONE_MEANS)),
+    "energy_distribution_percentage": _overall(f"if({figures.HAS_SHARES}, {struct(**figures.ZONE_SHARES)}, NULL)"),
+    "highest_temperature_all_time": _overall(figures.HIGHEST_TEMPERATURE),
+    "lowest_temperature_all_time": _overall(figures.LOWEST_TEMPERATURE),
+    "max_temperature_by_month": _keyed_by("month", figures.HIGHEST_TEMPERATURE),
+    "min_temperature_by_month": _keyed_by("month", figures.LOWEST_TEMPERATURE),
+    "temperature_statistics": _overall(struct(**figures.weather_statistics(figures.TEMPERATURE))),
+    "humidity_statistics": _overall(struct(**figures.weather_statistics(figures.HUMIDITY))),
+    "wind_speed_statistics": _overall(struct(**figures.weather_statistics(figures.WIND_SPEED))),
+    "average_consumption_by_hour": _keyed_by("hour", figures.MEAN_LOAD),
+    "peak_consumption_hour": struct(**figures.PEAK_HOUR),
+    "average_consumption_by_month": _keyed_by("month", figures.MEAN_LOAD),
+    "summary": struct(**figures.COVERAGE),
+}
 
 
 def energy_report(snapshots: DataFrame, dates: Sequence[date] = ()) -> DataFrame:
@@ -45,32 +67,6 @@ def energy_report(snapshots: DataFrame, dates: Sequence[date] = ()) -> DataFrame
 
     Readings shrink to at most 12 × 24 rows per date before they are shuffled.
     """
-    cells = figures.tally_readings(snapshots, "process_date", "month", "hour")
-    cells = cells.unionByName(date_rows(snapshots.sparkSession, dates), allowMissingColumns=True)
-    is_whole = F.col("breakdown") == WHOLE
-
-    def overall(figure: Column) -> Column:
-        return value_where(is_whole, figure)
-
-    sections = {
-        "total_energy_per_zone": overall(F.struct(*figures.zone_sums())),
-        "total_energy_all_zones": overall(figures.all_zones_sum()),
-        "average_consumption_per_zone": overall(F.struct(*figures.zone_means())),
-        "energy_distribution_percentage": overall(F.when(figures.has_shares(), F.struct(*figures.zone_shares()))),
-        "highest_temperature_all_time": overall(figures.highest(TEMPERATURE)),
-        "lowest_temperature_all_time": overall(figures.lowest(TEMPERATURE)),
-        "max_temperature_by_month": _keyed_by("month", figures.highest(TEMPERATURE)),
-        "min_temperature_by_month": _keyed_by("month", figures.lowest(TEMPERATURE)),
-        "temperature_statistics": overall(F.struct(*figures.weather_statistics(TEMPERATURE))),
-        "humidity_statistics": overall(F.struct(*figures.weather_statistics(HUMIDITY))),
-        "wind_speed_statistics": overall(F.struct(*figures.weather_statistics(WIND_SPEED))),
-        "average_consumption_by_hour": _keyed_by("hour", figures.mean_load()),
-        "peak_consumption_hour": F.struct(*figures.peak_hour_fields()),
-        "average_consumption_by_month": _keyed_by("month", figures.mean_load()),
-        "summary": F.struct(*figures.coverage()),
-    }
-    return (
-        break_down(cells, ["process_date"], ["month", "hour"], figures.TALLIES)
-        .groupBy("process_date")
-        .agg(*[section.alias(name) for name, section in sections.items()])
-    )
+    cells = with_blank_days(figures.tally_readings(snapshots, "process_date", "month", "hour"), dates)
+    breakdowns = break_down(cells, "process_date", ["month", "hour"], figures.TALLIES)
+    return breakdowns.groupBy("process_date").agg(*columns(**_SECTIONS))

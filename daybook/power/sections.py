@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.functions.sql import named
 from daybook.power import figures
-from daybook.power.figures import HUMIDITY, TEMPERATURE, WIND_SPEED
 from daybook.sources import tables
 
 
@@ -15,74 +15,74 @@ def _tallies(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
 
 def power_total_energy_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The energy used in each zone."""
-    return _tallies(spark, data_dir).select(figures.zone_sums())
+    return _tallies(spark, data_dir).selectExpr(named(**figures.ZONE_SUMS))
 
 
 def power_total_energy_all_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The energy used in all readings that have all three zones."""
-    return _tallies(spark, data_dir).select(figures.all_zones_sum().alias("total_kwh"))
+    return _tallies(spark, data_dir).selectExpr(named(total_kwh=figures.ALL_ZONES_SUM))
 
 
 def power_average_consumption_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean reading of each zone."""
-    return _tallies(spark, data_dir).select(figures.zone_means())
+    return _tallies(spark, data_dir).selectExpr(named(**figures.ZONE_MEANS))
 
 
 def power_energy_distribution_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's share of the energy used; no row unless that is above zero."""
-    return _tallies(spark, data_dir).where(figures.has_shares()).select(figures.zone_shares())
+    return _tallies(spark, data_dir).where(figures.HAS_SHARES).selectExpr(named(**figures.ZONE_SHARES))
 
 
 def power_highest_temperature_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest temperature ever read."""
-    return _tallies(spark, data_dir).select(figures.highest(TEMPERATURE).alias("temperature"))
+    return _tallies(spark, data_dir).selectExpr(named(temperature=figures.HIGHEST_TEMPERATURE))
 
 
 def power_lowest_temperature_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest temperature ever read."""
-    return _tallies(spark, data_dir).select(figures.lowest(TEMPERATURE).alias("temperature"))
+    return _tallies(spark, data_dir).selectExpr(named(temperature=figures.LOWEST_TEMPERATURE))
 
 
 def power_max_temperature_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest temperature in each month of the year."""
-    return _tallies(spark, data_dir, "month").select("month", figures.highest(TEMPERATURE).alias("temperature"))
+    return _tallies(spark, data_dir, "month").selectExpr("month", *named(temperature=figures.HIGHEST_TEMPERATURE))
 
 
 def power_min_temperature_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest temperature in each month of the year."""
-    return _tallies(spark, data_dir, "month").select("month", figures.lowest(TEMPERATURE).alias("temperature"))
+    return _tallies(spark, data_dir, "month").selectExpr("month", *named(temperature=figures.LOWEST_TEMPERATURE))
 
 
 def power_temperature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and extremes of the temperature."""
-    return _tallies(spark, data_dir).select(figures.weather_statistics(TEMPERATURE))
+    return _tallies(spark, data_dir).selectExpr(named(**figures.weather_statistics(figures.TEMPERATURE)))
 
 
 def power_humidity_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and extremes of the humidity."""
-    return _tallies(spark, data_dir).select(figures.weather_statistics(HUMIDITY))
+    return _tallies(spark, data_dir).selectExpr(named(**figures.weather_statistics(figures.HUMIDITY)))
 
 
 def power_wind_speed_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and extremes of the wind speed."""
-    return _tallies(spark, data_dir).select(figures.weather_statistics(WIND_SPEED))
+    return _tallies(spark, data_dir).selectExpr(named(**figures.weather_statistics(figures.WIND_SPEED)))
 
 
 def power_average_consumption_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean total consumption in each hour of the day."""
-    return _tallies(spark, data_dir, "hour").select("hour", figures.mean_load().alias("average_kwh"))
+    return _tallies(spark, data_dir, "hour").selectExpr("hour", *named(average_kwh=figures.MEAN_LOAD))
 
 
 def power_peak_consumption_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour of the day with the highest mean total consumption."""
-    return _tallies(spark, data_dir, "hour").agg(*figures.peak_hour_fields())
+    return _tallies(spark, data_dir, "hour").selectExpr(named(**figures.PEAK_HOUR))
 
 
 def power_average_consumption_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean total consumption in each month of the year."""
-    return _tallies(spark, data_dir, "month").select("month", figures.mean_load().alias("average_kwh"))
+    return _tallies(spark, data_dir, "month").selectExpr("month", *named(average_kwh=figures.MEAN_LOAD))
 
 
 def power_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many readings there are and what period they span."""
-    return _tallies(spark, data_dir, "month").agg(*figures.coverage())
+    return _tallies(spark, data_dir, "month").selectExpr(named(**figures.COVERAGE))

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.times import hour_number, second_number, seconds_between, start_of
+from daybook.functions.sql import Sql, columns, named
+from daybook.functions.times import day_number, hour_number, interval, seconds_between, start_of
 from daybook.operators.quantiles import position_of, values_at, with_median
 from daybook.power.profiles import time_of_lowest
 from daybook.power.readings import by_zone, with_derived
@@ -22,58 +23,50 @@ def _totals(readings: DataFrame) -> DataFrame:
     return with_derived(readings).selectExpr("datetime", "total_consumption AS kwh")
 
 
+def _mean_of_days(first: int, last: int) -> Sql:
+    """Over daily rows: the mean of all totals from ``first`` to ``last`` days ago."""
+    period = f"OVER (ORDER BY unix_date(reading_date) RANGE BETWEEN {first} PRECEDING AND {last} PRECEDING)"
+    return f"try_divide(double(sum(total) {period}), sum(totals) {period})"
+
+
 def daily_trend(readings: DataFrame) -> DataFrame:
     """Each day's energy use and peak, beside the trailing week and the same weekday a year earlier."""
-    days = (
-        _totals(readings)
-        .groupBy(F.expr("date(datetime) AS reading_date"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.count("kwh").alias("totals"),
-            F.expr("coalesce(sum(kwh), 0) AS total"),
-            F.expr("double(max(kwh)) AS peak_kwh"),
-            F.expr(f"{time_of_lowest('-kwh')} AS peak_at"),
-        )
+    per_day = columns(
+        readings="count(*)",
+        totals="count(kwh)",
+        total="coalesce(sum(kwh), 0)",
+        peak_kwh="double(max(kwh))",
+        peak_at=time_of_lowest("-kwh"),
     )
-
-    def mean_of_days(first: int, last: int) -> Column:
-        period = Window.orderBy(F.unix_date("reading_date")).rangeBetween(first, last)
-        return F.try_divide(F.sum("total").over(period).cast("double"), F.sum("totals").over(period))
-
-    return days.select(
+    days = _totals(readings).groupBy(F.expr("date(datetime) AS reading_date")).agg(*per_day)
+    return days.selectExpr(
         "reading_date",
         "readings",
-        F.expr("double(total) AS total_kwh"),
-        F.expr("try_divide(double(total), totals) AS average_kwh"),
+        *named(total_kwh="double(total)", average_kwh="try_divide(double(total), totals)"),
         "peak_kwh",
         "peak_at",
-        mean_of_days(-6, 0).alias("trailing_average_kwh"),
-        mean_of_days(-364, -364).alias("year_ago_average_kwh"),
+        *named(trailing_average_kwh=_mean_of_days(6, 0), year_ago_average_kwh=_mean_of_days(364, 364)),
     )
 
 
 def hourly_resample(readings: DataFrame) -> DataFrame:
     """Mean total consumption for every clock hour; hours without a total lie on a straight line."""
-    hours = (
+    return (
         _totals(readings)
         .where("kwh IS NOT NULL")
-        .groupBy(hour_number(F.col("datetime")).alias("hour_no"))
-        .agg(F.count("*").alias("readings"), F.expr("double(sum(kwh)) / count(*) AS mean"))
-    )
-    in_order = Window.orderBy("hour_no")
-    return (
-        hours.withColumns(
-            {
-                "span": F.coalesce(F.lead("hour_no").over(in_order) - F.col("hour_no"), F.lit(1)),
-                "rise": F.coalesce(F.lead("mean").over(in_order) - F.col("mean"), F.lit(0.0)),
-            }
+        .groupBy(*columns(hour_no=hour_number("datetime")))
+        .agg(*columns(readings="count(*)", mean="double(sum(kwh)) / count(*)"))
+        .selectExpr(
+            "*",
+            "coalesce(lead(hour_no) OVER (ORDER BY hour_no) - hour_no, 1) AS span",
+            "coalesce(lead(mean) OVER (ORDER BY hour_no) - mean, 0) AS rise",
         )
-        .withColumn("step", F.expr("explode(sequence(0, span - 1))"))
-        .select(
-            start_of("HOUR", F.expr("hour_no + step")).alias("hour_start"),
-            F.expr("if(step = 0, readings, 0) AS readings"),
-            F.expr("mean + rise * step / span AS average_kwh"),
-            F.expr("step > 0 AS interpolated"),
+        .selectExpr("*", "explode(sequence(0, span - 1)) AS step")
+        .selectExpr(
+            f"{start_of('HOUR', 'hour_no + step')} AS hour_start",
+            "if(step = 0, readings, 0) AS readings",
+            "mean + rise * step / span AS average_kwh",
+            "step > 0 AS interpolated",
         )
     )
 
@@ -83,73 +76,69 @@ def reading_gaps(readings: DataFrame, longer_than: timedelta = timedelta(hours=3
 
     ``null_readings`` counts the rows inside a gap: none means that the meter was silent, some that
     only this zone's sensor was. A gap of over an hour cannot lie within one clock hour, so only the
-    first and last report of each hour matter.
+    first and last report of each hour matter, and the calendar bounds the gaps that are broadcast.
     """
     if longer_than < timedelta(hours=1):
         raise ValueError("gaps must be at least one hour long")
-    hours = (
-        by_zone(readings.withColumn("hour_no", hour_number(F.col("datetime"))))
+    next_report = "lead(first_at) OVER (PARTITION BY zone ORDER BY hour_no)"
+    gaps = (
+        by_zone(readings.selectExpr("*", f"{hour_number('datetime')} AS hour_no"))
         .where("kwh IS NOT NULL")
         .groupBy("zone", "hour_no")
-        .agg(F.min("datetime").alias("first_at"), F.max("datetime").alias("last_at"))
-    )
-    next_report = F.lead("first_at").over(Window.partitionBy("zone").orderBy("hour_no"))
-    start, end = F.col("gap_start"), F.col("gap_end")
-    gaps = hours.select("zone", F.col("last_at").alias("gap_start"), next_report.alias("gap_end")).where(
-        end - start > F.make_dt_interval(secs=F.lit(longer_than.total_seconds()))
+        .agg(*columns(first_at="min(datetime)", last_at="max(datetime)"))
+        .selectExpr("zone", *named(gap_start="last_at", gap_end=next_report))
+        .where(f"gap_end - gap_start > {interval(longer_than)}")
     )
-
-    # At most 25 gaps touch a day, which bounds the broadcast by the calendar.
-    gap_days = gaps.withColumn("day", F.expr("explode(sequence(unix_date(date(gap_start)), unix_date(date(gap_end))))"))
+    gap_days = gaps.selectExpr("*", f"explode(sequence({day_number('gap_start')}, {day_number('gap_end')})) AS day")
     silent_rows = (
         by_zone(readings.where(" OR ".join(f"{column} IS NULL" for column in CONSUMPTION)))
         .where("kwh IS NULL")
-        .withColumn("day", F.expr("unix_date(date(datetime))"))
+        .selectExpr("zone", "datetime", f"{day_number('datetime')} AS day")
         .join(F.broadcast(gap_days), ["zone", "day"])
         .where("gap_start < datetime AND datetime < gap_end")
         .groupBy("zone", "gap_start")
         .count()
     )
-    return gaps.join(F.broadcast(silent_rows), ["zone", "gap_start"], "left").select(
+    return gaps.join(F.broadcast(silent_rows), ["zone", "gap_start"], "left").selectExpr(
         "zone",
         "gap_start",
         "gap_end",
-        seconds_between(start, end).alias("gap_seconds"),
-        F.zeroifnull("count").alias("null_readings"),
+        *named(gap_seconds=seconds_between("gap_start", "gap_end"), null_readings="coalesce(count, 0)"),
     )
 
 
-def _join_pieces(pieces: DataFrame, block: Column, max_pause: timedelta) -> DataFrame:
+def _join_pieces(pieces: DataFrame, block: Sql, max_pause: timedelta) -> DataFrame:
     """Within each block of time, join neighbouring pieces of the same run of high or low readings.
 
     ``opens`` and ``closes`` say that a piece is known to begin or end its run. A piece with both is
     finished and is kept apart, so a block passes at most its first and last piece on to the next,
     coarser one.
     """
-    keys = ["block", "finished_at"]
-    in_order = Window.partitionBy(*keys).orderBy("started_at")
-    pause = F.make_dt_interval(secs=F.lit(max_pause.total_seconds()))
-    high, started_at, ended_at = F.col("high"), F.col("started_at"), F.col("ended_at")
-    break_before = (F.lag(high).over(in_order) != high) | (started_at - F.lag(ended_at).over(in_order) > pause)
-    break_after = (F.lead(high).over(in_order) != high) | (F.lead(started_at).over(in_order) - ended_at > pause)
+    in_order = "PARTITION BY block, finished_at ORDER BY started_at"
+    before, after = (f"{shift}(struct(high, started_at, ended_at)) OVER ({in_order})" for shift in ("lag", "lead"))
+    pause = interval(max_pause)
+    joined = columns(
+        started_at="min(started_at)",
+        ended_at="max(ended_at)",
+        readings="sum(readings)",
+        peak="max(peak)",
+        total="sum(total)",
+        opens="bool_or(breaks_before) IS TRUE",
+        closes="bool_or(breaks_after) IS TRUE",
+    )
     return (
-        pieces.withColumns({"block": block, "finished_at": F.expr("if(opens AND closes, started_at, NULL)")})
-        .withColumns({"break_before": break_before, "break_after": break_after})
-        .withColumns(
-            {"opens": F.expr("opens OR break_before IS TRUE"), "closes": F.expr("closes OR break_after IS TRUE")}
-        )
-        .withColumn("run", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*keys, "run", "high")
-        .agg(
-            F.expr("min(started_at) AS started_at"),
-            F.expr("max(ended_at) AS ended_at"),
-            F.expr("sum(readings) AS readings"),
-            F.expr("max(peak) AS peak"),
-            F.expr("sum(total) AS total"),
-            F.expr("bool_or(opens) AS opens"),
-            F.expr("bool_or(closes) AS closes"),
+        pieces.selectExpr("*", *named(block=block, finished_at="if(opens AND closes, started_at, NULL)"))
+        .selectExpr("*", *named(before=before, after=after))
+        .selectExpr(
+            "*",
+            f"opens OR before.high != high OR started_at - before.ended_at > {pause} AS breaks_before",
+            f"closes OR after.high != high OR after.started_at - ended_at > {pause} AS breaks_after",
         )
+        .selectExpr("*", f"count_if(breaks_before) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS run")
+        .groupBy("block", "finished_at", "run", "high")
+        .agg(*joined)
         .where("high OR NOT (opens AND closes)")
+        .drop("block", "finished_at", "run")
     )
 
 
@@ -160,27 +149,19 @@ def peak_episodes(readings: DataFrame, percentile: int = 90, max_pause: timedelt
     Runs are found within each minute, then joined within each day, then across days.
     """
     totals = _totals(readings).where("kwh IS NOT NULL")
-    threshold = values_at(totals, [], "kwh", lambda size: [position_of(size, percentile, 100)]).select("value").scalar()
-    pieces = totals.withColumn("high", F.col("kwh") > threshold).selectExpr(
-        "high",
-        "datetime AS started_at",
-        "datetime AS ended_at",
-        "1L AS readings",
-        "kwh AS peak",
-        "kwh AS total",
-        "false AS opens",
-        "false AS closes",
+    found = values_at(totals, [], "kwh", [position_of(percentile, 100)]).first()
+    threshold = f"{found.value}BD" if found else "NULL"
+    pieces = totals.selectExpr(
+        *named(high=f"kwh > {threshold}", started_at="datetime", ended_at="datetime"),
+        *named(readings="1L", peak="kwh", total="kwh", opens="false", closes="false"),
     )
-    started_at = F.col("started_at")
-    for block in (F.floor(second_number(started_at) / 60), started_at.cast("date"), F.lit("all")):
+    for block in (f"{hour_number('started_at')} * 60 + minute(started_at)", day_number("started_at"), "'all'"):
         pieces = _join_pieces(pieces, block, max_pause)
-    return pieces.where("high").select(
+    return pieces.where("high").selectExpr(
         "started_at",
         "ended_at",
         "readings",
-        F.expr("double(peak) AS peak_kwh"),
-        F.expr("double(total) / readings AS average_kwh"),
-        threshold.cast("double").alias("threshold_kwh"),
+        *named(peak_kwh="double(peak)", average_kwh="double(total) / readings", threshold_kwh=f"double({threshold})"),
     )
 
 
@@ -191,8 +172,8 @@ def load_anomalies(readings: DataFrame, deviations: int = 6) -> DataFrame:
     which makes 3 × 12 × 24 groups at most. Medians, unlike means, are not moved by the spikes.
     """
     group = ["zone", "month", "hour"]
-    loads = by_zone(with_derived(readings)).where("kwh IS NOT NULL").select(*group, "id", "datetime", "kwh")
-    centred = with_median(loads, group, "kwh", "median").withColumn("deviation", F.expr("abs(kwh - median)"))
+    loads = by_zone(with_derived(readings)).where("kwh IS NOT NULL").selectExpr(*group, "id", "datetime", "kwh")
+    centred = with_median(loads, group, "kwh", "median").selectExpr("*", "abs(kwh - median) AS deviation")
     return (
         with_median(centred, group, "deviation", "mad")
         .where(f"mad > 0 AND deviation > {deviations:d} * mad")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from itertools import combinations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from daybook.functions.sql import array, columns, literal, named, struct
 from daybook.power.readings import by_zone, with_derived
-from daybook.schemas import WEATHER
+from daybook.schemas import MEASURES, WEATHER
 
 # Below this determinant of their correlation matrix, the weather measures count as collinear.
 _COLLINEAR = 1e-12
@@ -21,20 +21,20 @@ def weather_correlation(readings: DataFrame) -> DataFrame:
     """
     # A reading without values adds to no pair, and keeps every zone in the result of an empty table.
     padded = readings.unionByName(readings.sparkSession.range(0, 1, 1, 1), allowMissingColumns=True)
-    loads = by_zone(padded.withColumns({name: F.expr(f"double({name})") for name in WEATHER}))
-    measures = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.expr(f"regr_count(kwh, {name}) AS pairs"),
-            F.expr(f"try_divide(regr_sxy(kwh, {name}), sqrt(regr_sxx(kwh, {name}) * regr_syy(kwh, {name}))) AS r"),
+    doubles = padded.selectExpr(*[f"double({name}) AS {name}" for name in MEASURES])
+    measures = array(
+        struct(
+            measure=literal(name),
+            pairs=f"regr_count(kwh, {name})",
+            r=f"try_divide(regr_sxy(kwh, {name}), sqrt(regr_sxx(kwh, {name}) * regr_syy(kwh, {name})))",
         )
         for name in WEATHER
-    ]
+    )
     return (
-        loads.withColumn("kwh", F.expr("double(kwh)"))
+        by_zone(doubles)
         .groupBy("zone")
-        .agg(F.array(*measures).alias("measures"))
-        .select("zone", F.inline("measures"))
+        .agg(*columns(measures=measures))
+        .selectExpr("zone", "inline(measures)")
         .selectExpr("zone", "measure", "pairs", "if(abs(r) > 1, signum(r), r) AS correlation")
     )
 
@@ -43,20 +43,20 @@ def weather_regression(readings: DataFrame, min_readings: int = 10) -> DataFrame
     """Per zone and hour of the day, the least-squares fit of consumption on temperature, humidity and wind.
 
     The figures are null with too few readings, constant consumption or no unique solution. The three
-    normal equations are solved in closed form on the correlations, where they are best conditioned.
+    normal equations are solved in closed form on the correlations, where they are best conditioned:
+    ``th`` is that of temperature with humidity, ``wy`` that of wind with consumption, and so on.
     """
-    weather = with_derived(readings).selectExpr(
-        "*", "double(temperature) AS t", "double(humidity) AS h", "double(wind_speed) AS w"
-    )
-    samples = by_zone(weather).selectExpr("zone", "hour", "t", "h", "w", "double(kwh) AS y").dropna()
-    moments = samples.groupBy("zone", "hour").agg(
-        F.count("*").alias("readings"),
-        *[F.expr(f"avg({a}) AS mean_{a}") for a in "thwy"],
-        *[F.expr(f"stddev_pop({a}) AS sd_{a}") for a in "thwy"],
-        *[
-            F.expr(f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b})) AS {a}{b}")
-            for a, b in combinations("thwy", 2)
-        ],
+    weather = named(t="double(temperature)", h="double(humidity)", w="double(wind_speed)")
+    samples = by_zone(with_derived(readings).selectExpr("*", *weather)).selectExpr("*", "double(kwh) AS y")
+    correlations = {
+        a + b: f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))" for a, b in combinations("thwy", 2)
+    }
+    means = {f"mean_{a}": f"avg({a})" for a in "thwy"}
+    deviations = {f"sd_{a}": f"stddev_pop({a})" for a in "thwy"}
+    moments = (
+        samples.dropna(subset=list("thwy"))
+        .groupBy("zone", "hour")
+        .agg(*columns(readings="count(*)", **means, **deviations, **correlations))
     )
     solvable = f"readings >= {min_readings:d} AND volume > {_COLLINEAR}"
     return (

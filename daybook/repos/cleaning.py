@@ -4,49 +4,50 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.json_values import as_text
+from daybook.functions.json_values import as_text, as_texts
 from daybook.functions.numbers import matches, parse_decimal
+from daybook.functions.sql import Sql, literal, named
 from daybook.schemas import REPOSITORY
 from daybook.sources.stored_files import INDEX_COLUMN, field, file_records
 
 # What earlier exports wrote in place of a missing value, and the columns in which it is removed.
-MISSING_MARKERS = ("None", "nan")
+MISSING_MARKERS = "'None', 'nan'"
 BLANKED_COLUMNS = ("owner", "full_name", "url", "description", "language", "updated_at")
 
-_QUOTED = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
+_QUOTED = r"'(?:[^'\\]++|\\.)*+'|" + r'"(?:[^"\\]++|\\.)*+"'
 _LIST_OF_QUOTED = rf"\[\s*+(?:(?:{_QUOTED})\s*+(?:,\s*+|(?=\])))*+\]\s*+"
-_LENIENT_JSON = {"allowBackslashEscapingAnyCharacter": "true", "allowUnquotedControlChars": "true"}
+_HEX_ESCAPE, _AS_JSON_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x", r"$1\\u00"
+_LENIENT_JSON = "map('allowBackslashEscapingAnyCharacter', 'true', 'allowUnquotedControlChars', 'true')"
 
 
-def blank_if_missing(column: str) -> Column:
+def blank_if_missing(text: Sql) -> Sql:
     """The text, or '' if it is null or a missing marker."""
-    return F.expr(f"if({column} NOT IN {MISSING_MARKERS}, {column}, '')")
+    return f"if({text} NOT IN ({MISSING_MARKERS}), {text}, '')"
 
 
-def is_known(column: str) -> Column:
+def is_known(text: Sql) -> Sql:
     """Whether the text is neither empty nor a missing marker; null for null."""
-    return F.expr(f"{column} NOT IN {('', *MISSING_MARKERS)}")
+    return f"{text} NOT IN ('', {MISSING_MARKERS})"
 
 
-def non_empty(topics: Column) -> Column:
+def non_empty(topics: Sql) -> Sql:
     """The topics without null and empty items, in order and with repeats; empty for null."""
-    return F.coalesce(F.filter(topics, lambda topic: topic != ""), F.array())
+    return f"coalesce(filter({topics}, topic -> topic != ''), array())"
 
 
-def topics_from_text(text: Column) -> Column:
+def topics_from_text(text: Sql) -> Sql:
     """A complete list of single- or double-quoted strings, else null. The text is matched, never executed."""
-    items = F.array_join(F.regexp_extract_all(text, F.lit(_QUOTED), 0), ",")
-    with_json_escapes = F.regexp_replace(items, r"(?<!\\)((?:\\\\)*+)\\x", r"$1\\u00")
-    as_json = F.concat(F.lit("["), with_json_escapes, F.lit("]"))
-    return F.when(matches(text, _LIST_OF_QUOTED), F.from_json(as_json, "array<string>", _LENIENT_JSON))
+    items = f"array_join(regexp_extract_all({text}, {literal(_QUOTED)}, 0), ',')"
+    as_json = f"concat('[', regexp_replace({items}, {literal(_HEX_ESCAPE)}, {literal(_AS_JSON_ESCAPE)}), ']')"
+    return f"if({matches(text, _LIST_OF_QUOTED)}, from_json({as_json}, 'array<string>', {_LENIENT_JSON}), NULL)"
 
 
-def stars_from_text(text: Column) -> Column:
+def stars_from_text(text: Sql) -> Sql:
     """A decimal number truncated toward zero; null if it is none or out of range."""
-    return parse_decimal(text, "decimal(38, 18)").try_cast("bigint")
+    return f"try_cast({parse_decimal(text, 'decimal(38, 18)')} AS bigint)"
 
 
 def drop_index_columns(records: DataFrame) -> DataFrame:
@@ -60,14 +61,11 @@ def clean_repositories(records: DataFrame) -> DataFrame:
     Topics and stars may be typed or still be text. Columns that are absent stay absent.
     """
     types = dict(records.dtypes)
-    cleaned = {name: blank_if_missing(name) for name in BLANKED_COLUMNS if name in types}
-    if "topics" in types:
-        topics = F.col("topics")
-        cleaned["topics"] = non_empty(topics_from_text(topics) if types["topics"] == "string" else topics)
-    if "stars" in types:
-        stars = F.col("stars")
-        cleaned["stars"] = F.zeroifnull(stars if types["stars"] == "bigint" else stars_from_text(stars.cast("string")))
-    return drop_index_columns(records).withColumns(cleaned)
+    topics = topics_from_text("topics") if types.get("topics") == "string" else "topics"
+    stars = "stars" if types.get("stars") == "bigint" else stars_from_text("string(stars)")
+    cleaned = {name: blank_if_missing(name) for name in BLANKED_COLUMNS}
+    cleaned.update(topics=non_empty(topics), stars=f"coalesce({stars}, 0)")
+    return drop_index_columns(records).withColumns({name: F.expr(cleaned[name]) for name in cleaned if name in types})
 
 
 def parse_repository_files(files: DataFrame) -> DataFrame:
@@ -76,6 +74,5 @@ def parse_repository_files(files: DataFrame) -> DataFrame:
     Only the declared fields are taken, which leaves any index column behind.
     """
     fields = {name: as_text(field(name)) for name in REPOSITORY}
-    as_list = F.try_variant_get(field("topics"), "$", "array<string>")
-    fields["topics"] = F.coalesce(as_list, topics_from_text(fields["topics"]))
-    return clean_repositories(file_records(files).withColumns(fields).drop("record"))
+    fields["topics"] = f"coalesce({as_texts(field('topics'))}, {topics_from_text(fields['topics'])})"
+    return clean_repositories(file_records(files).selectExpr("* EXCEPT (record)", *named(**fields)))

@@ -6,35 +6,36 @@ reduced to one row per day, a repository's rows are bounded by the calendar, as
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.sql import columns, named
 from daybook.functions.times import ISO_UTC_TIME, parse_time, second_number, start_of
 from daybook.operators.dates import with_calendar
 from daybook.operators.layout import join_hot_keys
 from daybook.operators.merging import MergeRule
 from daybook.operators.ranking import first_per_key, top_per_key
 from daybook.repos.cleaning import is_known
-from daybook.repos.rankings import TrendingScore
+from daybook.repos.rankings import USUAL_SCORE, TrendingScore
 from daybook.schemas import REPOSITORY
 from daybook.session import checkpoint
 from daybook.sources.lake import Lake
 
+_TIMELINE = "OVER (PARTITION BY full_name ORDER BY process_date)"
 _SECONDS_PER_WEEK = 7 * 24 * 3600
+_NEWEST_FETCH = MergeRule(
+    ["full_name"], ["fetched_at"], {"fetches_on": "map_zip_with({old}, {new}, (day, a, b) -> greatest(a, b))"}
+)
 
 
 def latest_repositories(snapshots: DataFrame) -> DataFrame:
     """Each repository's most recently fetched record."""
-    return first_per_key(snapshots, ["full_name"], [F.desc("fetched_at")])
+    return first_per_key(snapshots, ["full_name"], "fetched_at DESC")
 
 
 def repository_days(snapshots: DataFrame) -> DataFrame:
     """Each repository's most recently fetched record in each snapshot."""
-    return first_per_key(snapshots, ["full_name", "process_date"], [F.desc("fetched_at")])
-
-
-def _most_fetches(stored: Column, incoming: Column) -> Column:
-    return F.map_zip_with(stored, incoming, lambda _, old, new: F.greatest(old, new))
+    return first_per_key(snapshots, ["full_name", "process_date"], "fetched_at DESC")
 
 
 def merge_catalog(lake: Lake, snapshots: DataFrame) -> None:
@@ -44,57 +45,54 @@ def merge_catalog(lake: Lake, snapshots: DataFrame) -> None:
     """
     fetches = (
         snapshots.groupBy("full_name", "process_date")
-        .agg(F.count_distinct("fetched_at").alias("fetches"))
+        .agg(*columns(fetches="count(DISTINCT fetched_at)"))
         .groupBy("full_name")
-        .agg(F.map_from_entries(F.collect_list(F.struct("process_date", "fetches"))).alias("fetches_on"))
+        .agg(*columns(fetches_on="map_from_entries(collect_list(struct(process_date, fetches)))"))
     )
-    incoming = latest_repositories(snapshots).select(*REPOSITORY).join(fetches, "full_name")
-    lake.table("catalog").upsert(incoming, MergeRule(["full_name"], ["fetched_at"], {"fetches_on": _most_fetches}))
+    incoming = latest_repositories(snapshots).selectExpr(*REPOSITORY).join(fetches, "full_name")
+    lake.table("catalog").upsert(incoming, _NEWEST_FETCH)
 
 
 def catalog(lake: Lake) -> DataFrame:
     """Every repository ever merged, in its newest known state, with when and how often it was seen."""
-    return (
-        lake.table("catalog")
-        .read()
-        .selectExpr(
-            *REPOSITORY,
-            "array_min(map_keys(fetches_on)) AS first_seen",
-            "array_max(map_keys(fetches_on)) AS last_seen",
-            "aggregate(map_values(fetches_on), 0L, (total, fetches) -> total + fetches) AS fetches",
-        )
+    presence = named(
+        first_seen="array_min(map_keys(fetches_on))",
+        last_seen="array_max(map_keys(fetches_on))",
+        fetches="aggregate(map_values(fetches_on), 0L, (a, b) -> a + b)",
     )
+    return lake.table("catalog").read().selectExpr(*REPOSITORY, *presence)
 
 
 def owner_ranking(snapshots: DataFrame) -> DataFrame:
     """All owners by the number of their repositories ever listed; equal owners share a place."""
-    by_language = (
+    # ~stars orders like -stars and cannot overflow.
+    per_language = columns(projects="count(*)", stars="sum(stars)", top="min(struct(~stars, full_name))")
+    per_owner = columns(
+        project_count="sum(projects)",
+        total_stars="sum(stars)",
+        languages=f"count_if({is_known('language')})",
+        top_repository="min(top).full_name",
+    )
+    owners = checkpoint(
         latest_repositories(snapshots)
         .where(is_known("owner"))
-        .withColumns({"stars": F.zeroifnull("stars"), "language": F.when(is_known("language"), F.col("language"))})
+        .fillna({"stars": 0})
         .groupBy("owner", "language")
-        .agg(F.count("*").alias("projects"), F.sum("stars").alias("stars"), F.expr("min((~stars, full_name)) AS top"))
-    )
-    owners = checkpoint(
-        by_language.groupBy("owner").agg(
-            F.sum("projects").alias("project_count"),
-            F.sum("stars").alias("total_stars"),
-            F.count("language").alias("languages"),
-            F.min("top")["full_name"].alias("top_repository"),
-        )
+        .agg(*per_language)
+        .groupBy("owner")
+        .agg(*per_owner)
     )
     # Ranking the distinct counts spares a global sort of the owners: n repositories allow fewer than √(2n).
-    at_least = F.sum("count").over(Window.orderBy(F.desc("project_count")))
-    places = owners.groupBy("project_count").count().withColumn("place", at_least - F.col("count") + 1)
-    return owners.join(F.broadcast(places), "project_count").select(*owners.columns, "place")
+    place = "sum(count) OVER (ORDER BY project_count DESC) - count + 1 AS place"
+    places = owners.groupBy("project_count").count().selectExpr("project_count", place)
+    return owners.join(F.broadcast(places), "project_count").selectExpr(*owners.columns, "place")
 
 
 def star_growth(snapshots: DataFrame) -> DataFrame:
     """The stars that each repository gained since the previous day on which it was listed with stars."""
-    timeline = Window.partitionBy("full_name").orderBy("process_date")
     return (
         repository_days(snapshots.where("stars > 0"))
-        .withColumns({"previous_date": F.lag("process_date").over(timeline), "before": F.lag("stars").over(timeline)})
+        .selectExpr("*", f"lag(process_date) {_TIMELINE} AS previous_date", f"lag(stars) {_TIMELINE} AS before")
         .where("previous_date IS NOT NULL")
         .selectExpr(
             "full_name",
@@ -110,23 +108,21 @@ def star_growth(snapshots: DataFrame) -> DataFrame:
 
 def listing_streaks(snapshots: DataFrame) -> DataFrame:
     """How long repositories stay listed without a break, counted in snapshots, and how often they return."""
-    listed = with_calendar(snapshots.select("full_name", "process_date").distinct(), snapshots)
-    days_so_far = F.row_number().over(Window.partitionBy("full_name").orderBy("process_date"))
-    streaks = (
-        listed.withColumn("days_missed", F.col("snapshot_no") - days_so_far)
-        .groupBy("full_name", "days_missed")
-        .agg(
-            F.expr("count(*) AS length"),
-            F.expr("min(process_date) AS first_date"),
-            F.expr("bool_or(next_date IS NULL) AS ongoing"),
-        )
+    per_streak = columns(length="count(*)", first_date="min(process_date)", ongoing="bool_or(next_date IS NULL)")
+    per_repository = columns(
+        days_listed="sum(length)",
+        streaks="count(*)",
+        longest_streak="max(length)",
+        longest_from="min(struct(-length, first_date)).first_date",
+        current_streak="max(if(ongoing, length, 0))",
     )
-    return streaks.groupBy("full_name").agg(
-        F.expr("sum(length) AS days_listed"),
-        F.expr("count(*) AS streaks"),
-        F.expr("max(length) AS longest_streak"),
-        F.expr("min((-length, first_date)).first_date AS longest_from"),
-        F.expr("max(if(ongoing, length, 0)) AS current_streak"),
+    return (
+        with_calendar(snapshots.select("full_name", "process_date").distinct(), snapshots)
+        .selectExpr("*", f"snapshot_no - row_number() {_TIMELINE} AS days_missed")
+        .groupBy("full_name", "days_missed")
+        .agg(*per_streak)
+        .groupBy("full_name")
+        .agg(*per_repository)
     )
 
 
@@ -138,58 +134,52 @@ def update_frequency(snapshots: DataFrame) -> DataFrame:
     counter per distinct gap, and gaps that add up to s seconds take fewer than √(2s) values.
     """
     weeks = (
-        snapshots.select("full_name", second_number(parse_time(F.col("updated_at"), ISO_UTC_TIME)).alias("second"))
-        .groupBy("full_name", F.expr(f"second div {_SECONDS_PER_WEEK} AS week"))
-        .agg(F.sort_array(F.collect_set("second")).alias("seconds"))
+        snapshots.selectExpr("full_name", f"{second_number(parse_time('updated_at', ISO_UTC_TIME))} AS moment")
+        .groupBy("full_name", F.expr(f"moment div {_SECONDS_PER_WEEK} AS week"))
+        .agg(*columns(moments="sort_array(collect_set(moment))"))
     )
-    inside = weeks.selectExpr(
-        "full_name", "explode(transform(seconds, (second, index) -> second - get(seconds, index - 1))) AS gap"
-    ).where("gap IS NOT NULL")
+    gaps = "transform(moments, (moment, index) -> moment - get(moments, index - 1))"
+    inside = weeks.selectExpr("full_name", f"explode({gaps}) AS gap").where("gap IS NOT NULL")
     between = weeks.selectExpr(
-        "full_name", "week", "size(seconds) AS updates", "array_min(seconds) AS first", "array_max(seconds) AS last"
-    ).withColumn("gap", F.col("first") - F.lag("last").over(Window.partitionBy("full_name").orderBy("week")))
-    return (
-        between.unionByName(inside, allowMissingColumns=True)
-        .groupBy("full_name")
-        .agg(
-            F.sum("updates").alias("updates"),
-            start_of("SECOND", F.min("first")).alias("first_update"),
-            start_of("SECOND", F.max("last")).alias("last_update"),
-            (F.median("gap") / 3600).alias("median_gap_hours"),
-        )
+        "full_name", "week", *named(updates="size(moments)", earliest="array_min(moments)", latest="array_max(moments)")
+    ).selectExpr("*", "earliest - lag(latest) OVER (PARTITION BY full_name ORDER BY week) AS gap")
+    frequency = columns(
+        updates="sum(updates)",
+        first_update=start_of("SECOND", "min(earliest)"),
+        last_update=start_of("SECOND", "max(latest)"),
+        median_gap_hours="median(gap) / 3600",
     )
+    return between.unionByName(inside, allowMissingColumns=True).groupBy("full_name").agg(*frequency)
 
 
-def trending_by_language(snapshots: DataFrame, limit: int = 10, score: TrendingScore = TrendingScore()) -> DataFrame:
+def trending_by_language(snapshots: DataFrame, limit: int = 10, score: TrendingScore = USUAL_SCORE) -> DataFrame:
     """Each language's daily leaders by trending score, with their place in the previous snapshot.
 
     That place may lie far down the list. Rather than sort a popular language in one task, the rows
     that were ahead of each leader are counted where they are.
     """
-    days = checkpoint(
-        repository_days(snapshots).where("stars > 0").select("process_date", "language", "full_name", "stars", "updated_at")
-    )
-    maxima = with_calendar(days.groupBy("process_date").agg(F.max("stars").alias("max_stars")), snapshots)
+    chart = ["process_date", "language"]
+    days = checkpoint(repository_days(snapshots).selectExpr(*chart, "full_name", "stars", "updated_at"))
+    maxima = checkpoint(days.groupBy("process_date").agg(*columns(max_stars="max(stars)")))
     scored = (
-        days.where(is_known("language") & is_known("updated_at"))
-        .join(F.broadcast(checkpoint(maxima)), "process_date")
-        .withColumn("points", score.times_maximum())
+        days.where(f"stars > 0 AND {is_known('language')} AND {is_known('updated_at')}")
+        .join(F.broadcast(with_calendar(maxima, maxima)), "process_date")
+        .selectExpr(*chart, "next_date", "full_name", "stars", "max_stars", f"{score.points} AS points")
     )
-    chart = ["process_date", "language"]
-    leaders = checkpoint(top_per_key(scored, chart, [F.desc("points"), "full_name"], limit))
+    leaders = checkpoint(top_per_key(scored, chart, "points DESC, full_name", limit))
 
     day_before = scored.selectExpr("next_date AS process_date", "language", "full_name", "points")
     returning = (
         day_before.join(leaders, [*chart, "full_name"], "semi")
         .groupBy(*chart)
-        .agg(F.expr("collect_list(struct(full_name AS leader, points AS leader_points)) AS leaders"))
+        .agg(*columns(leaders="collect_list(struct(full_name AS leader, points AS leader_points))"))
     )
     previous_places = (
         join_hot_keys(day_before, returning, chart)
-        .select("*", F.inline_outer("leaders"))
+        .selectExpr("*", "inline_outer(leaders)")
         .where("points > leader_points OR points = leader_points AND full_name <= leader")
-        .groupBy(*chart, F.col("leader").alias("full_name"))
-        .agg(F.expr("int(count(*)) AS previous_place"))
+        .groupBy(*chart, F.expr("leader AS full_name"))
+        .agg(*columns(previous_place="int(count(*))"))
     )
     return leaders.join(previous_places, [*chart, "full_name"], "left").selectExpr(
         *chart, "place", "full_name", "stars", "double(points) / max_stars AS trending_score", "previous_place"

@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.sql import Sql, literal, named
 from daybook.repos.cleaning import blank_if_missing, is_known, non_empty
 from daybook.repos.history import latest_repositories, repository_days
 from daybook.session import checkpoint
 from daybook.sources.lake import Lake
 
+_WORD = r"[\p{L}\p{M}\p{N}]+"
 
-def words(text: Column) -> Column:
+
+def words(text: Sql) -> Sql:
     """The lower-case runs of letters and digits of the whole text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return f"regexp_extract_all(lower({text}), {literal(_WORD)}, 0)"
 
 
 def predict_languages(lake: Lake, snapshots: DataFrame, hashed_terms: int = 1 << 14) -> DataFrame:
@@ -26,25 +29,20 @@ def predict_languages(lake: Lake, snapshots: DataFrame, hashed_terms: int = 1 <<
     those beside that of always answering the commonest language. Terms are hashed, so the model's
     size does not depend on the vocabulary.
     """
-    topics = non_empty(F.col("topics"))
-    terms = F.concat(
-        F.transform(topics, lambda topic: F.concat(F.lit("#"), F.lower(topic))),
-        words(F.concat_ws(" ", topics, blank_if_missing("description"))),
-    )
-    repositories = checkpoint(
-        latest_repositories(snapshots).select(
-            "full_name",
-            F.expr("length(full_name) % 5 = 0 AS held_out"),
-            F.when(is_known("language"), F.col("language")).alias("known_language"),
-            terms.alias("terms"),
-        )
+    topics = non_empty("topics")
+    text = f"concat_ws(' ', {topics}, {blank_if_missing('description')})"
+    examples = named(
+        held_out="length(full_name) % 5 = 0",
+        known_language=f"if({is_known('language')}, language, NULL)",
+        terms=f"concat(transform({topics}, topic -> concat('#', lower(topic))), {words(text)})",
     )
+    repositories = checkpoint(latest_repositories(snapshots).selectExpr("full_name", *examples))
     training = repositories.where("NOT held_out AND known_language IS NOT NULL")
     indexer = StringIndexer(inputCol="known_language", outputCol="label").fit(training)
     languages = indexer.labels
-    commonest = F.lit(languages[0] if languages else None).cast("string")
+    commonest = literal(languages[0]) if languages else "string(NULL)"
     if len(languages) < 2:
-        predicted = repositories.withColumn("predicted_language", commonest)
+        predicted = repositories.selectExpr("*", f"{commonest} AS predicted_language")
     else:
         stages = [
             HashingTF(inputCol="terms", outputCol="features", numFeatures=hashed_terms),
@@ -53,16 +51,13 @@ def predict_languages(lake: Lake, snapshots: DataFrame, hashed_terms: int = 1 <<
         ]
         predicted = Pipeline(stages=stages).fit(indexer.transform(training)).transform(repositories)
 
-    def accuracy(answer: Column) -> Column:
-        return F.avg((answer == F.col("known_language")).cast("double"))
-
-    lake.table("language_model_quality").replace(
-        predicted.where("held_out AND known_language IS NOT NULL").agg(
-            F.count("*").alias("repositories"),
-            accuracy(F.col("predicted_language")).alias("accuracy"),
-            accuracy(commonest).alias("baseline_accuracy"),
-        )
+    quality = named(
+        repositories="count(*)",
+        accuracy="avg(int(known_language = predicted_language))",
+        baseline_accuracy=f"avg(int(known_language = {commonest}))",
     )
+    tested = predicted.where("held_out AND known_language IS NOT NULL")
+    lake.table("language_model_quality").replace(tested.selectExpr(*quality))
     return predicted.select("full_name", "held_out", "known_language", "predicted_language")
 
 
@@ -73,17 +68,16 @@ def backtest_stars(lake: Lake, snapshots: DataFrame, test_days: int = 7) -> Data
     ``star_forecast_errors`` gets the mean absolute error beside that of assuming no change.
     """
     test_from = snapshots.agg(F.date_sub(F.max("process_date"), test_days - 1)).first()[0]
-    repository = Window.partitionBy("full_name")
+    repository = "OVER (PARTITION BY full_name)"
     forecasts = checkpoint(
         repository_days(snapshots.where("stars > 0"))
         .withColumn("day", F.datediff("process_date", F.lit(test_from)))
-        .withColumn("past_day", F.expr("if(day < 0, day, NULL)"))
-        .withColumns(
-            {
-                "slope": F.regr_slope("stars", "past_day").over(repository),
-                "last_day": F.max("past_day").over(repository),
-                "last_known_stars": F.max_by("stars", "past_day").over(repository),
-            }
+        .selectExpr("*", "if(day < 0, day, NULL) AS past_day")
+        .selectExpr(
+            "*",
+            f"regr_slope(stars, past_day) {repository} AS slope",
+            f"max(past_day) {repository} AS last_day",
+            f"max_by(stars, past_day) {repository} AS last_known_stars",
         )
         .where("day >= 0 AND slope IS NOT NULL")
         .selectExpr(

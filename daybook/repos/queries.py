@@ -24,7 +24,7 @@ def repos_owner_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def repos_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repository's newest state, after loading the earlier snapshots and merging the latest into them."""
     lake = Lake.fresh(spark, "catalog")
-    for snapshots in backlog_then_latest(tables.repo_snapshots(spark, data_dir)):
+    for snapshots, _ in backlog_then_latest(tables.repo_snapshots(spark, data_dir)):
         history.merge_catalog(lake, snapshots)
     return history.catalog(lake)
 

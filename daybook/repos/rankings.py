@@ -8,157 +8,136 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.numbers import rounded_percent, rounded_ratio
+from daybook.functions.sql import Sql, columns
 from daybook.operators.ranking import top_per_key
 
 DAY = ["process_date"]
 
+# Text is compared with the snapshot's own date, never with the clock, so a past day can be rebuilt.
+_IS_RECENT = "updated_at >= string(process_date)"
+
 
 @dataclass(frozen=True)
 class TrendingScore:
-    """Up to ``star_points`` in proportion to the day's highest star count, plus points for recency.
-
-    A repository is recent if ``updated_at`` is, as text, at least the record's ``process_date``. The
-    clock plays no part, so a past day's ranking can be rebuilt.
-    """
+    """Up to ``star_points`` in proportion to the day's highest star count, plus points for recency."""
 
     star_points: int = 60
     recent_points: int = 40
     stale_points: int = 20
 
-    @staticmethod
-    def is_recent() -> Column:
-        return F.expr("updated_at >= string(process_date)")
+    def __post_init__(self) -> None:
+        if self.star_points <= 0:
+            raise ValueError("the score must rise with the stars")
 
-    def times_maximum(self) -> Column:
+    @property
+    def points(self) -> Sql:
         """The score times column ``max_stars``: a whole number, so that ties are exact."""
-        recency = F.when(self.is_recent(), self.recent_points).otherwise(self.stale_points)
-        return F.expr("cast(stars AS decimal(20))") * self.star_points + F.expr("cast(max_stars AS decimal(20))") * recency
+        recency = f"if({_IS_RECENT}, {self.recent_points:d}BD, {self.stale_points:d}BD)"
+        return f"stars * {self.star_points:d}BD + max_stars * {recency}"
+
+
+USUAL_SCORE = TrendingScore()
 
 
 def most_starred(repositories: DataFrame, limit: int = 10) -> DataFrame:
     """The repositories with the most stars."""
-    starred = repositories.where("stars > 0").select(*DAY, "full_name", "stars", "language", "url")
-    return top_per_key(starred, DAY, [F.desc("stars"), "full_name", "language", "url"], limit)
+    starred = repositories.where("stars > 0").selectExpr(*DAY, "full_name", "stars", "language", "url")
+    return top_per_key(starred, DAY, "stars DESC, full_name, language, url", limit)
 
 
 def most_recent(repositories: DataFrame, limit: int = 10) -> DataFrame:
     """The most recently updated repositories. Times compare as text, so 'yesterday' beats any ISO time."""
-    dated = repositories.where("updated_at != ''").select(*DAY, "full_name", "updated_at", "stars", "language", "url")
-    return top_per_key(dated, DAY, [F.desc("updated_at"), "full_name", "stars", "language", "url"], limit)
+    dated = repositories.where("updated_at != ''")
+    shown = dated.selectExpr(*DAY, "full_name", "updated_at", "stars", "language", "url")
+    return top_per_key(shown, DAY, "updated_at DESC, full_name, stars, language, url", limit)
 
 
-def trending(repositories: DataFrame, limit: int = 10, score: TrendingScore = TrendingScore()) -> DataFrame:
+def trending(repositories: DataFrame, limit: int = 10, score: TrendingScore = USUAL_SCORE) -> DataFrame:
     """The starred, dated repositories with the highest score. Undated ones still set the maximum.
 
     Among equally recent repositories the score rises with the stars. So the leaders by stars of the
     recent, the stale and the undated hold both the winners and the maximum, and one scan is enough.
     """
-    ties = ["full_name", "stars", "language", "updated_at", "url"]
-    starred = repositories.where("stars > 0").select(
-        *DAY, *ties, F.when(F.col("updated_at") != "", score.is_recent()).alias("recent")
-    )
+    shown = ["full_name", "stars", "language", "updated_at"]
+    ties = ", ".join([*shown, "url"])
+    recent = f"if(updated_at != '', {_IS_RECENT}, NULL) AS recent"
+    starred = repositories.where("stars > 0").selectExpr(*DAY, *shown, "url", recent)
     leaders = (
-        top_per_key(starred, [*DAY, "recent"], [F.desc(F.col("stars") * min(score.star_points, 1)), *ties], limit)
-        .drop("place")
-        .withColumn("max_stars", F.max("stars").over(Window.partitionBy(*DAY)))
+        top_per_key(starred, [*DAY, "recent"], f"stars DESC, {ties}", limit)
+        .selectExpr("* EXCEPT (place)", "max(stars) OVER (PARTITION BY process_date) AS max_stars")
         .where("recent IS NOT NULL")
-        .withColumn("points", score.times_maximum())
+        .selectExpr("*", f"{score.points} AS points")
     )
-    return top_per_key(leaders, DAY, [F.desc("points"), *ties], limit).select(
-        *DAY,
-        "place",
-        "full_name",
-        "stars",
-        "language",
-        "updated_at",
-        rounded_ratio(F.col("points"), F.col("max_stars"), 2).alias("trending_score"),
-        "url",
+    return top_per_key(leaders, DAY, f"points DESC, {ties}", limit).selectExpr(
+        *DAY, "place", *shown, f"{rounded_ratio('points', 'max_stars', 2)} AS trending_score", "url"
     )
 
 
 def topic_counts(repositories: DataFrame) -> DataFrame:
     """How often each topic occurs; a topic repeated in one list counts each time."""
-    mentions = repositories.select(*DAY, F.explode_outer("topics").alias("topic")).where("topic != ''")
+    mentions = repositories.selectExpr(*DAY, "explode_outer(topics) AS topic").where("topic != ''")
     return mentions.groupBy(*DAY, "topic").count()
 
 
 def top_topics(repositories: DataFrame, limit: int = 10) -> DataFrame:
     """The most frequent topics."""
-    return top_per_key(topic_counts(repositories), DAY, [F.desc("count"), "topic"], limit)
-
-
-def owner_counts(repositories: DataFrame) -> DataFrame:
-    """The number of records of each known owner."""
-    return repositories.where("owner != ''").groupBy(*DAY, "owner").agg(F.count("*").alias("project_count"))
+    return top_per_key(topic_counts(repositories), DAY, "count DESC, topic", limit)
 
 
 def prolific_owners(repositories: DataFrame, limit: int = 10) -> DataFrame:
-    """The owners with the most records."""
-    return top_per_key(owner_counts(repositories), DAY, [F.desc("project_count"), "owner"], limit)
+    """The known owners with the most records."""
+    owners = repositories.where("owner != ''").groupBy(*DAY, "owner").agg(*columns(project_count="count(*)"))
+    return top_per_key(owners, DAY, "project_count DESC, owner", limit)
 
 
 def _language_counts(repositories: DataFrame) -> DataFrame:
-    return (
-        repositories.where("language != ''")
-        .groupBy(*DAY, "language")
-        .agg(
-            F.expr("count(*) AS projects"),
-            F.expr("count_if(stars > 0) AS starred_projects"),
-            F.expr("sum(cast(greatest(stars, 0) AS decimal(20))) AS stars"),
-        )
-        .withColumn("avg_stars", rounded_ratio(F.col("stars"), F.col("starred_projects"), 2))
-    )
+    """One row per day and language. Languages are few, so a day's rows can be ordered in one task."""
+    counts = columns(projects="count(*)", starred="count_if(stars > 0)", stars="sum(greatest(stars, 0BD))")
+    languages = repositories.where("language != ''").groupBy(*DAY, "language").agg(*counts)
+    return languages.selectExpr("*", f"{rounded_ratio('stars', 'starred', 2)} AS avg_stars")
 
 
-def _place_by(size: Column) -> Column:
-    return F.row_number().over(Window.partitionBy(*DAY).orderBy(size.desc(), "language")).alias("place")
+def _place_by(size: Sql) -> Sql:
+    return f"row_number() OVER (PARTITION BY process_date ORDER BY {size} DESC, language) AS place"
 
 
 def language_distribution(repositories: DataFrame) -> DataFrame:
     """The number of records in each language, largest first."""
-    return _language_counts(repositories).select(
-        *DAY, _place_by(F.col("projects")), "language", F.col("projects").alias("count")
-    )
+    return _language_counts(repositories).selectExpr(*DAY, _place_by("projects"), "language", "projects AS count")
 
 
 def stars_by_language(repositories: DataFrame) -> DataFrame:
     """The mean stars of each language's starred repositories, highest first by the unrounded mean."""
-    return (
-        _language_counts(repositories)
-        .where("starred_projects > 0")
-        .select(
-            *DAY,
-            _place_by(F.expr("stars / starred_projects")),
-            "language",
-            "avg_stars",
-            F.col("starred_projects").alias("project_count"),
-        )
-    )
+    starred = _language_counts(repositories).where("starred > 0")
+    return starred.selectExpr(*DAY, _place_by("stars / starred"), "language", "avg_stars", "starred AS project_count")
 
 
 def language_profile(repositories: DataFrame) -> DataFrame:
     """Each language's records, their share of those with a language, and their mean stars."""
-    counts = _language_counts(repositories).withColumn("all", F.sum("projects").over(Window.partitionBy(*DAY)))
-    share = rounded_percent(F.col("projects"), F.col("all")).alias("share_percent")
-    return counts.select(*DAY, "language", "projects", share, "starred_projects", "avg_stars")
+    share = rounded_percent("projects", "sum(projects) OVER (PARTITION BY process_date)")
+    return _language_counts(repositories).selectExpr(
+        *DAY, "language", "projects", f"{share} AS share_percent", "starred AS starred_projects", "avg_stars"
+    )
 
 
 def project_counts(repositories: DataFrame) -> DataFrame:
     """How many records there are, how many have stars or a description, and the distinct languages and owners."""
-    return repositories.groupBy(*DAY).agg(
-        F.expr("count(*) AS total_projects"),
-        F.expr("count_if(stars > 0) AS projects_with_stars"),
-        F.expr("count_if(description != '') AS projects_with_description"),
-        F.expr("count(DISTINCT nullif(language, '')) AS projects_by_language_count"),
-        F.expr("count(DISTINCT nullif(owner, '')) AS unique_owners"),
+    counts = columns(
+        total_projects="count(*)",
+        projects_with_stars="count_if(stars > 0)",
+        projects_with_description="count_if(description != '')",
+        projects_by_language_count="count(DISTINCT nullif(language, ''))",
+        unique_owners="count(DISTINCT nullif(owner, ''))",
     )
+    return repositories.groupBy(*DAY).agg(*counts)
 
 
 def summary_stats(repositories: DataFrame, topic_cap: int | None = 10) -> DataFrame:
     """``project_counts`` and the distinct topics, which the report counts only up to ``topic_cap``."""
-    topics = topic_counts(repositories).groupBy(*DAY).agg(F.least(F.count("*"), F.lit(topic_cap)).alias("unique_topics"))
-    return project_counts(repositories).join(F.broadcast(topics), DAY, "left").fillna(0)
+    unique_topics = F.least(F.count("*"), F.lit(topic_cap)).alias("unique_topics")
+    daily_topics = topic_counts(repositories).groupBy(*DAY).agg(unique_topics)
+    return project_counts(repositories).join(F.broadcast(daily_topics), DAY, "left").fillna(0)

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from daybook.operators.dates import date_rows
+from daybook.functions.sql import struct
+from daybook.operators.dates import with_blank_days
 from daybook.operators.reports import collect_lists
 from daybook.repos import rankings
 from daybook.repos.cleaning import clean_repositories
@@ -50,10 +50,7 @@ def repository_report(snapshots: DataFrame, dates: Sequence[date] = ()) -> DataF
     """
     repositories = clean_repositories(snapshots)
     counts = rankings.project_counts(repositories)
-    counts = counts.unionByName(date_rows(snapshots.sparkSession, dates), allowMissingColumns=True)
-    summary = F.struct(
-        *[F.expr(f"coalesce(max({name}), 0) AS {name}") for name in counts.drop("process_date").columns],
-        F.count("top_10_topics").alias("unique_topics"),
-    )
+    totals = {name: f"coalesce(max({name}), 0)" for name in counts.columns if name != "process_date"}
+    summary = struct(**totals, unique_topics="count(top_10_topics)")
     lists = {name: ranking(repositories) for name, ranking in _LISTS.items()}
-    return collect_lists(lists, counts, summary.alias("summary_stats"))
+    return collect_lists(lists, with_blank_days(counts, dates), summary_stats=summary)

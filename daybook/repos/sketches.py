@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from daybook.functions.sql import columns, named
 from daybook.operators.merging import MergeRule
 from daybook.repos.cleaning import is_known
 from daybook.sources.lake import Lake
@@ -20,33 +20,24 @@ def store_distinct_sketches(lake: Lake, snapshots: DataFrame) -> None:
 
     Sketches of other dates are kept, so a daily run needs to read only its own snapshot.
     """
-    owner = F.when(is_known("owner"), F.col("owner"))
-    values = F.create_map(
-        F.lit("repositories"), F.array("full_name"), F.lit("owners"), F.array(owner), F.lit("topics"), "topics"
-    )
+    owner = f"if({is_known('owner')}, owner, NULL)"
+    kinds = f"map('repositories', array(full_name), 'owners', array({owner}), 'topics', array_remove(topics, ''))"
+    # Values are hashed first because the sketch would pass over an empty name.
+    sketch = f"hll_sketch_agg(nvl2(item, xxhash64(item), NULL), {_REGISTER_BITS})"
     sketches = (
-        snapshots.select("process_date", F.explode(values).alias("kind", "values"))
-        .select("process_date", "kind", F.explode_outer("values").alias("value"))
-        .withColumn("hash", F.expr("if(value != '' OR kind = 'repositories', xxhash64(value), NULL)"))
+        snapshots.selectExpr("process_date", f"explode({kinds}) AS (kind, items)")
+        .selectExpr("process_date", "kind", "explode_outer(items) AS item")
         .groupBy("process_date", "kind")
-        .agg(F.hll_sketch_agg("hash", _REGISTER_BITS).alias("sketch"))
+        .agg(*columns(sketch=sketch))
     )
     lake.table("distinct_sketches").upsert(sketches, MergeRule(["process_date", "kind"]))
 
 
 def distinct_estimates(lake: Lake) -> DataFrame:
     """Per date and kind, the distinct values on that date and up to it, from the stored sketches alone."""
-    so_far = F.hll_union_agg("sketch").over(Window.partitionBy("kind").orderBy("process_date"))
-    return (
-        lake.table("distinct_sketches")
-        .read()
-        .select(
-            "process_date",
-            "kind",
-            F.hll_sketch_estimate("sketch").alias("on_date"),
-            F.hll_sketch_estimate(so_far).alias("so_far"),
-        )
-    )
+    to_date = "hll_union_agg(sketch) OVER (PARTITION BY kind ORDER BY process_date)"
+    estimates = named(on_date="hll_sketch_estimate(sketch)", so_far=f"hll_sketch_estimate({to_date})")
+    return lake.table("distinct_sketches").read().selectExpr("process_date", "kind", *estimates)
 
 
 def heavy_hitters(snapshots: DataFrame, share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
@@ -63,11 +54,11 @@ def heavy_hitters(snapshots: DataFrame, share: float = 0.005, tolerance: float =
     def leading(kind: str, items: DataFrame) -> DataFrame:
         return (
             items.selectExpr("count(*) AS total", f"approx_top_k(item, {most}, {counters}) AS top")
-            .select("total", F.inline("top"))
-            .where(F.col("count") >= F.col("total") * cut_off)
+            .selectExpr("total", "inline(top)")
+            .where(f"count >= total * {cut_off}D")
             .selectExpr(f"'{kind}' AS kind", "item", "count AS estimate", "total")
         )
 
-    topics = snapshots.select(F.explode("topics").alias("item")).where("item != ''")
-    owners = snapshots.where(is_known("owner")).select(F.col("owner").alias("item"))
+    topics = snapshots.selectExpr("explode(topics) AS item").where("item != ''")
+    owners = snapshots.where(is_known("owner")).selectExpr("owner AS item")
     return leading("topic", topics).unionByName(leading("owner", owners))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.sql import columns
 from daybook.repos.cleaning import blank_if_missing, non_empty
 from daybook.repos.history import latest_repositories, repository_days
 from daybook.repos.models import words
@@ -27,8 +28,9 @@ def assign_themes(repositories: DataFrame, themes: int = 10, passes: int = 15) -
     Themes come from latent Dirichlet allocation over whole descriptions. The model has a fixed size,
     themes times vocabulary. A description without a word of the vocabulary gets ``NO_THEME``.
     """
-    texts = repositories.select("full_name", words(blank_if_missing("description")).alias("all_words"))
-    texts = checkpoint(StopWordsRemover(inputCol="all_words", outputCol="words", locale="en").transform(texts).drop("all_words"))
+    split = repositories.selectExpr("full_name", f"{words(blank_if_missing('description'))} AS all_words")
+    remover = StopWordsRemover(inputCol="all_words", outputCol="words", locale="en")
+    texts = checkpoint(remover.transform(split).drop("all_words"))
     most_descriptions = max(2, int(texts.count() * _COMMONPLACE))
     counter = CountVectorizer(
         inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=2, maxDF=most_descriptions
@@ -57,12 +59,10 @@ def theme_shares(snapshots: DataFrame, themes: int = 10) -> DataFrame:
 
     A repository counts once a day, under the theme of its latest description.
     """
-    listed = repository_days(snapshots).select(
-        "full_name", "process_date", (F.size(non_empty(F.col("topics"))) == 0).alias("no_topics")
-    )
+    listed = repository_days(snapshots).selectExpr("full_name", "process_date", f"size({non_empty('topics')}) AS topics")
     return (
         listed.join(assign_themes(latest_repositories(snapshots), themes), "full_name")
         .groupBy("process_date", "theme", "terms")
-        .agg(F.count("*").alias("projects"), F.count_if("no_topics").alias("projects_without_topics"))
-        .withColumn("share_percent", 100 * F.col("projects") / F.sum("projects").over(Window.partitionBy("process_date")))
+        .agg(*columns(projects="count(*)", projects_without_topics="count_if(topics = 0)"))
+        .selectExpr("*", "100 * projects / sum(projects) OVER (PARTITION BY process_date) AS share_percent")
     )

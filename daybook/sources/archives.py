@@ -7,60 +7,60 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daybook.functions.numbers import DECIMAL_NUMBER, matches, parse_integer
+from daybook.functions.sql import columns
 from daybook.operators.documents import expand_documents, ship_with_tasks
 from daybook.sources import zip_reader
 from daybook.sources.stored_files import read_dated_folders
 
-_CHUNK = "reason string, header array<string>, records_before bigint, records array<array<string>>"
+_CHUNK = "header array<string>, records_before bigint, records array<array<string>>"
 
 ship_with_tasks(zip_reader)
 
 
 def read_archives(spark: SparkSession, folder: str, dates: Sequence[date] | None = None) -> DataFrame:
     """The downloads in ``<folder>/<date>/``, each with an ``archive_id`` made from its date and name."""
-    files = read_dated_folders(spark, folder, dates)
-    return files.select(F.xxhash64("process_date", "file_name").alias("archive_id"), "*")
+    return read_dated_folders(spark, folder, dates).selectExpr("xxhash64(process_date, file_name) AS archive_id", "*")
+
+
+def check_archives(archives: DataFrame, member: str) -> DataFrame:
+    """Replace ``content`` by the ``reason`` why the member cannot be read, which is null if it can.
+
+    This only inflates the member, which costs far less than keeping its records cached would.
+    """
+    check = partial(zip_reader.check_member, member=member)
+    return expand_documents(archives, "content", check, "reason string", batch_rows=10_000)
 
 
 def unpack_csv(archives: DataFrame, member: str) -> DataFrame:
     """Replace ``content`` by the ``header`` and text ``records`` of the member with exactly that name.
 
-    An archive gives one row per thousand records, or a single row with a ``reason`` if it is unusable.
-    Python only inflates and splits the text; values are read in the JVM.
+    An archive gives one row per thousand records, and none if it is unusable. Python only inflates and
+    splits the text; values are read in the JVM.
     """
     return expand_documents(archives, "content", partial(zip_reader.read_member, member=member), _CHUNK, batch_rows=64)
 
 
 def infer_column_types(archives: DataFrame, member: str) -> DataFrame:
     """Per archive and header column, the narrowest of 'bigint', 'double' and 'string' that fits every value."""
-    columns = (
+    width = f"""CASE WHEN {parse_integer("value")} IS NOT NULL THEN 1
+        WHEN {matches("value", DECIMAL_NUMBER)} THEN 2 WHEN value != '' THEN 3 END"""
+    return (
         unpack_csv(archives.select("archive_id", "content"), member)
-        .select("archive_id", "records", F.posexplode("header").alias("position", "column_name"))
+        .selectExpr("archive_id", "records", "posexplode(header) AS (position, column_name)")
         .selectExpr(
             "archive_id",
             "position + 1 AS column_no",
             "column_name",
             "explode_outer(transform(records, record -> coalesce(get(record, position), ''))) AS value",
         )
-    )
-    value = F.col("value")
-    return (
-        columns.groupBy("archive_id", "column_no", "column_name")
+        .groupBy("archive_id", "column_no", "column_name")
         .agg(
-            F.count_if(value != "").alias("filled"),
-            F.count_if(value == "").alias("empty"),
-            F.count(parse_integer(value)).alias("integers"),
-            F.count_if(matches(value, DECIMAL_NUMBER)).alias("numbers"),
-        )
-        .selectExpr(
-            "archive_id",
-            "column_no",
-            "column_name",
-            "decode(filled, 0, 'string', integers, 'bigint', numbers, 'double', 'string') AS inferred_type",
-            "filled",
-            "empty",
+            *columns(
+                inferred_type=f"CASE max({width}) WHEN 1 THEN 'bigint' WHEN 2 THEN 'double' ELSE 'string' END",
+                filled="count_if(value != '')",
+                empty="count_if(value = '')",
+            )
         )
     )

@@ -2,13 +2,17 @@
 
 An element ends at its own end tag, at that of an enclosing element, or with the page; a stray end
 tag is ignored. Its text is its pieces between tags or comments, each stripped, joined with nothing.
+
+Splitting the page with one pattern is several times as fast as ``html.parser``, and it gives the same
+result on every Python version.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import re
+from collections import defaultdict
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 # The elements that HTML defines as having no content.
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -16,63 +20,55 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 # The elements that a card reports, each with the attribute that is of use.
 _REPORTED = {"a": "href", "p": None, "span": "itemprop", "relative-time": "datetime", "time": "datetime"}
 
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_MARKUP = re.compile(
+    rf"""<(?: script(?=[\s>]) {_ATTRIBUTES} (?<!/)> .*? (?:</script\s*>|\Z)
+            | style(?=[\s>]) {_ATTRIBUTES} (?<!/)> .*? (?:</style\s*>|\Z)
+            | (/?[a-z][^\s/>]*+) ({_ATTRIBUTES}) >
+            | !-- .*? (?:-->|\Z)
+            | [a-z!?/] [^>]*+ >? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
-class _ArticleFinder(HTMLParser):
-    def __init__(self) -> None:
-        super().__init__()
-        self.pieces: list[str] = []
-        self.elements: list[tuple[str, str | None, list]] = []
-        self.articles: list[list] = []
-        self._unfinished_piece = ""
-        self._open: list[tuple[str, list]] = []
-        self._open_tags: Counter[str] = Counter()
-
-    def handle_data(self, data: str) -> None:
-        if not self._open or self._open[-1][0] not in ("script", "style"):
-            self._unfinished_piece += data
-
-    def end_piece(self, *_: str) -> None:
-        if piece := self._unfinished_piece.strip():
-            self.pieces.append(piece)
-        self._unfinished_piece = ""
-
-    handle_comment = handle_decl = handle_pi = end_piece
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Read ``<![…]>`` as a comment, as browsers do; the base class raises on unknown ones."""
-        return self.parse_bogus_comment(start, report)
 
-    def _position(self, tag: str) -> int:
-        """Articles span a range of elements, all others a range of text pieces."""
-        return len(self.elements if tag == "article" else self.pieces)
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.end_piece()
-        if tag in _VOID:
-            return
-        span = [self._position(tag), None]
-        self._open.append((tag, span))
-        self._open_tags[tag] += 1
-        if tag == "article":
-            self.articles.append(span)
-        elif tag in _REPORTED:
-            self.elements.append((tag, {name: value or "" for name, value in attrs}.get(_REPORTED[tag]), span))
-
-    def handle_endtag(self, tag: str) -> None:
-        self.end_piece()
-        closed = None
-        while self._open_tags[tag] and closed != tag:
-            closed, span = self._open.pop()
-            self._open_tags[closed] -= 1
-            span[1] = self._position(closed)
+def _attribute(attributes: str, wanted: str | None) -> str | None:
+    for name, double_quoted, single_quoted, bare in reversed(_ATTRIBUTE.findall(attributes)):
+        if name.lower() == wanted:
+            return unescape(double_quoted or single_quoted or bare)
+    return None
 
 
 def read_articles(html: str) -> Iterator[tuple]:
     """Yield each article's position from 1 and its ``(tag, attribute, text)`` elements in document order."""
-    finder = _ArticleFinder()
-    finder.feed(html)
-    finder.close()
-    finder.end_piece()
-    for position, article in enumerate(finder.articles, start=1):
-        inside = finder.elements[slice(*article)]
-        yield position, [(tag, value, "".join(finder.pieces[slice(*span)])) for tag, value, span in inside]
+    pieces, elements, articles = [], [], []
+    # An open element has a [start, end] range: an article over ``elements``, any other over ``pieces``.
+    path, depths = [], defaultdict(int)
+    parts = iter([*_MARKUP.split(html), None, None])
+    for text, tag, attributes in zip(parts, parts, parts, strict=True):
+        if text and not text.isspace():
+            pieces.append(unescape(text).strip())
+        if tag is None or (tag := tag.lower()) in _VOID:
+            continue
+        if tag[0] == "/":
+            tag = tag[1:]
+        else:
+            content = elements if tag == "article" else pieces
+            span = [len(content), None]
+            path.append((tag, span, content))
+            depths[tag] += 1
+            if tag == "article":
+                articles.append(span)
+            elif tag in _REPORTED:
+                elements.append((tag, _attribute(attributes, _REPORTED[tag]), span))
+            # A final slash closes the element, unless it belongs to an unquoted value.
+            if not (attributes.endswith("/") and _ATTRIBUTE.sub("", attributes).endswith("/")):
+                continue
+        closed = None
+        while depths[tag] and closed != tag:
+            closed, span, content = path.pop()
+            depths[closed] -= 1
+            span[1] = len(content)
+
+    for position, (first, last) in enumerate(articles, start=1):
+        yield position, [(tag, value, "".join(pieces[start:end])) for tag, value, (start, end) in elements[first:last]]

@@ -6,11 +6,12 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.schemas import BRONZE, Schema
-from daybook.session import new_workspace
+from daybook.session import in_parallel, new_workspace
 from daybook.sources.filesystem import Folder
 from daybook.sources.stored_table import StoredTable
 
@@ -77,11 +78,6 @@ class Lake:
         """Input that was set aside, with a ``reason`` column."""
         return StoredTable(self.spark, self.path(f"quarantine/{name}"), partition_by=partition_by, run_id=self.run_id)
 
-    def set_aside(self, name: str, rejected: DataFrame, dates: Sequence[date]) -> None:
-        """Make ``rejected`` the content of a quarantine for the given dates."""
-        quarantine = self.quarantine(name)
-        quarantine.replace(quarantine.clustered(rejected), dates)
-
     def table(self, name: str, partition_by: str | None = None) -> StoredTable:
         """A Parquet table that jobs maintain."""
         return StoredTable(self.spark, self.path(f"tables/{name}"), partition_by=partition_by, run_id=self.run_id)
@@ -89,3 +85,15 @@ class Lake:
     def new_model_path(self, name: str) -> str:
         """Where to save a newly fitted model; earlier ones stay."""
         return self.path(f"models/{name}/{uuid.uuid4().hex}")
+
+    def store(
+        self, table: StoredTable, accepted: DataFrame, dates: Sequence[date], *, quarantine: str, rejected: DataFrame
+    ) -> None:
+        """Replace ``dates`` in a table and in its quarantine.
+
+        Both are written side by side. The quarantine is committed first, so a complete date always has it.
+        """
+        aside = self.quarantine(quarantine)
+        writes = [partial(aside.draft, aside.clustered(rejected), dates), partial(table.draft, accepted, dates)]
+        for draft in in_parallel(self.spark, writes):
+            draft.commit()

@@ -10,21 +10,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from daybook.functions.delimited import split_fields, split_rows, unquote
 from daybook.functions.json_values import parse_whole
 from daybook.functions.numbers import matches
+from daybook.functions.sql import Sql, columns, literal, named
 from daybook.operators.layout import evaluate_once
 from daybook.sources.filesystem import Folder
 
-_RECORD = "map<string, variant>"
-_DATE_FOLDER = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+FORMATS = ("json_array", "json_lines", "tsv")
 
 # A column whose name is all digits is the row index of an earlier export.
 INDEX_COLUMN = "[0-9]+"
 
+_RECORD = "map<string, variant>"
+_DATE_FOLDER = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+
 
 def folder_dates(spark: SparkSession, folder: str) -> list[date]:
     """The dates that have a folder in ``folder``, ascending. Fails if it is missing."""
@@ -43,104 +45,90 @@ def read_dated_folders(spark: SparkSession, folder: str, dates: Sequence[date] |
     wanted = stored if dates is None else set(dates)
     if wanted - stored:
         raise FileNotFoundError(f"{folder} has no snapshot of {min(wanted - stored)}")
-    paths = [f"{folder}/{day}" for day in sorted(wanted)]
-    return spark.read.load(paths, "binaryFile").selectExpr(
+    return spark.read.load([f"{folder}/{day}" for day in sorted(wanted)], "binaryFile").selectExpr(
         "date(split_part(path, '/', -2)) AS process_date", "split_part(path, '/', -1) AS file_name", "content"
     )
 
 
-def read_stored_files(
-    spark: SparkSession, folder: str, source: str, dates: Sequence[date] | None = None
-) -> DataFrame:
+def read_stored_files(spark: SparkSession, folder: str, source: str, dates: Sequence[date] | None = None) -> DataFrame:
     """The text files of one source. ``file_id`` is the number in a name such as ``data-17.json``, if any."""
-    return read_dated_folders(spark, f"{folder}/{source}", dates).select(
-        F.regexp_extract("file_name", r"-(-?[0-9]+)", 1).try_cast("bigint").alias("file_id"),
-        F.lit(source).alias("source"),
+    return read_dated_folders(spark, f"{folder}/{source}", dates).selectExpr(
+        "try_cast(regexp_extract(file_name, '-(-?[0-9]+)') AS bigint) AS file_id",
+        f"{literal(source)} AS source",
         "process_date",
-        F.concat_ws("/", F.lit(source), "process_date", "file_name").alias("object_key"),
-        F.col("content").cast("string").alias("content"),
+        f"concat_ws('/', {literal(source)}, process_date, file_name) AS object_key",
+        "string(content) AS content",
     )
 
 
-def detect_format(content: Column) -> Column:
-    """'json_array', 'json_lines', 'tsv' or 'empty', by the first character that is not white space."""
-    first = F.left(F.ltrim(content, F.lit(" \t\r\n")), F.lit(1))
-    return (
-        F.when(first == "[", "json_array").when(first == "{", "json_lines").when(first != "", "tsv").otherwise("empty")
-    )
+def detect_format(content: Sql) -> Sql:
+    """One of ``FORMATS`` or 'empty', by the first character that is not white space."""
+    first = rf"regexp_extract(coalesce({content}, ''), '[^ \t\r\n]', 0)"
+    return f"coalesce(map('', 'empty', '[', 'json_array', '{{', 'json_lines')[{first}], 'tsv')"
 
 
-def _json_lines(content: Column) -> Column:
-    lines = F.filter(F.split(content, "\n"), lambda line: F.ltrim(line, F.lit(" \t\r")) != "")
-    return F.transform(lines, lambda line: parse_whole(line, _RECORD))
+def _json_lines(content: Sql) -> Sql:
+    lines = rf"filter(split({content}, '\n'), line -> line RLIKE '[^ \t\r]')"
+    return f"transform({lines}, line -> {parse_whole('line', _RECORD)})"
 
 
-def _tsv_cells(content: Column) -> Column:
-    """All rows, the header first, each as an array of values."""
-    return F.transform(split_rows(content, "\t"), lambda row: F.transform(split_fields(row, "\t"), unquote))
+def _tsv_rows(content: Sql) -> Sql:
+    """All rows, the header first, each as its values without the leading index."""
+    rows, fields = split_rows(content, "\t"), split_fields("line", "\t")
+    return f"transform({rows}, line -> transform(filter({fields}, (_, index) -> index > 0), cell -> {unquote('cell')}))"
 
 
-def _tsv_records(cells: Column, header: Column) -> Column:
+def _tsv_records(rows: str) -> Sql:
     """Records from the rows after the header. Of columns with the same name, the first counts."""
-    names = F.array_distinct(header)
-
-    def record(row: Column) -> Column:
-        values = F.transform(names, lambda name: F.get(row, F.array_position(header, name).cast("int")))
-        filled = F.transform(values, lambda value: F.when(value != "", value).cast("variant"))
-        return F.map_from_arrays(names, filled)
+    names = f"array_distinct({rows}[0])"
+    value = f"cast(nullif(get(cells, int(array_position({rows}[0], name)) - 1), '') AS variant)"
+    record = f"map_from_entries(transform({names}, name -> struct(name, {value})))"
+    return f"transform(slice({rows}, 2, size({rows})), cells -> {record})"
 
-    return F.transform(F.slice(cells, 2, F.size(cells)), record)
 
+def parse_files(files: DataFrame, formats: Sequence[str] = FORMATS) -> DataFrame:
+    """Add each file's ``format``, and either its ``records`` or the ``reason`` why it is unreadable.
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Add ``format``, ``records`` and ``reason``. Records are null, and there is a reason, if a file is unreadable."""
-    content, file_format, cells = F.col("content"), F.col("format"), F.col("cells")
-    found = (
-        F.when(file_format == "json_array", parse_whole(content, f"array<{_RECORD}>"))
-        .when(file_format == "json_lines", _json_lines(content))
-        .when(file_format == "tsv", _tsv_records(cells, F.col("header")))
-    )
+    A file in none of ``formats`` is unreadable too.
+    """
+    found = f"""CASE format
+        WHEN 'json_array' THEN {parse_whole("content", f"array<{_RECORD}>")}
+        WHEN 'json_lines' THEN {_json_lines("content")}
+        WHEN 'tsv' THEN {_tsv_records("tsv_rows")} END"""
+    reason = f"""CASE
+        WHEN format = 'empty' THEN 'empty_file'
+        WHEN format NOT IN ({", ".join(map(literal, formats))}) THEN 'unexpected_format'
+        WHEN found IS NULL OR exists(found, record -> record IS NULL) THEN 'malformed_json' END"""
     parsed = (
-        files.withColumn("format", detect_format(content))
-        .withColumn("cells", F.when(file_format == "tsv", _tsv_cells(content)))
-        .withColumn("header", F.expr("slice(get(cells, 0), 2, array_size(get(cells, 0)))"))
-        .withColumn("found", found)
-        .withColumn("records", F.expr("if(forall(found, record -> record IS NOT NULL), found, NULL)"))
-        .drop("cells", "header", "found")
+        files.selectExpr("*", f"{detect_format('content')} AS format")
+        .selectExpr("*", f"if(format = 'tsv', {_tsv_rows('content')}, NULL) AS tsv_rows")
+        .selectExpr(*files.columns, "format", f"{found} AS found")
+    )
+    return (
+        evaluate_once(parsed, ["format", "found"])
+        .selectExpr("*", f"{reason} AS reason")
+        .selectExpr("* EXCEPT (found)", "if(reason IS NULL, found, NULL) AS records")
     )
-    reason = F.expr("CASE WHEN format = 'empty' THEN 'empty_file' WHEN records IS NULL THEN 'malformed_json' END")
-    return evaluate_once(parsed, ["format", "records"]).withColumn("reason", reason)
-
 
-def file_records(files: DataFrame, formats: Sequence[str] = ("json_array", "json_lines", "tsv")) -> DataFrame:
-    """One row per ``record`` of each readable file, and one row with a ``reason`` for each other file.
 
-    A file in none of ``formats`` is unreadable. Only unreadable files keep their ``content``.
-    """
-    unexpected = F.when(~F.col("format").isin(*formats), "unexpected_format")
+def file_records(files: DataFrame, formats: Sequence[str] = FORMATS) -> DataFrame:
+    """One row per ``record`` of each readable file, and one with a ``reason`` and ``content`` for each other file."""
     return (
-        parse_files(files)
-        .withColumn("reason", F.coalesce("reason", unexpected))
-        .withColumn("content", F.expr("if(reason IS NULL, NULL, content)"))
-        .select(*files.columns, "reason", F.expr("explode(if(reason IS NULL, records, array(NULL))) AS record"))
+        parse_files(files, formats)
+        .selectExpr("* EXCEPT (content, format)", "if(reason IS NULL, NULL, content) AS content")
+        .selectExpr("* EXCEPT (records)", "explode(coalesce(records, array(NULL))) AS record")
     )
 
 
-def field(name: str) -> Column:
+def field(name: str) -> Sql:
     """A field of a row of ``file_records``, as a variant; null if the record lacks it."""
-    return F.try_element_at("record", F.lit(name))
+    return f"record[{literal(name)}]"
 
 
 def format_detection(files: DataFrame) -> DataFrame:
     """Each file's format, whether it is readable and, if so, how many records it holds."""
-    return parse_files(files).selectExpr(
-        "file_id",
-        "source",
-        "process_date",
-        "format",
-        "reason IS NULL AS readable",
-        "bigint(array_size(records)) AS records",
-    )
+    verdict = named(readable="reason IS NULL", records="bigint(array_size(records))")
+    return parse_files(files).selectExpr("file_id", "source", "process_date", "format", *verdict)
 
 
 def field_inventory(files: DataFrame) -> DataFrame:
@@ -150,14 +138,12 @@ def field_inventory(files: DataFrame) -> DataFrame:
     ``dropped`` marks the fields that cleaning removes from repository records.
     """
     keys = ["source", "process_date", "field"]
-    per_file = (
+    return (
         file_records(files)
-        .select("file_id", "source", "process_date", F.explode("record").alias("field", "value"))
+        .selectExpr("file_id", "source", "process_date", "explode(record) AS (field, value)")
         .groupBy(*keys, "file_id")
-        .agg(F.expr("count(*) AS present"), F.expr("count(value) - count_if(is_variant_null(value)) AS filled"))
-    )
-    return (
-        per_file.groupBy(*keys)
-        .agg(F.count("*").alias("files"), F.sum("present").alias("present"), F.sum("filled").alias("filled"))
-        .withColumn("dropped", (F.col("source") == "web") & matches(F.col("field"), INDEX_COLUMN))
+        .agg(*columns(present="count(*)", filled="count(value) - count_if(is_variant_null(value))"))
+        .groupBy(*keys)
+        .agg(*columns(files="count(*)", present="sum(present)", filled="sum(filled)"))
+        .selectExpr("*", f"source = 'web' AND {matches('field', INDEX_COLUMN)} AS dropped")
     )

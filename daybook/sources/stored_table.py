@@ -19,7 +19,6 @@ from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daybook.schemas import Schema, ddl
 from daybook.session import cached
@@ -27,6 +26,7 @@ from daybook.sources.filesystem import Folder
 from daybook.sources.formats import JSON_WRITE_OPTIONS
 
 _VERSION = "table_version"
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class NotStored(LookupError):
@@ -44,6 +44,19 @@ class Commit:
     progress: dict[str, int | str] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written but that no reader sees yet."""
+
+    folder: Folder
+    state: Commit
+
+    def commit(self, **progress: int | str) -> None:
+        """Make the rows and ``progress`` current together. Fails if another write was committed meanwhile."""
+        self.state.progress.update(progress)
+        self.folder.publish_text(f"_commits/{self.state.number}.json", json.dumps(asdict(self.state)))
+
+
 class StoredTable:
     """A folder of Parquet, JSON or text files, optionally partitioned by a date or an integer.
 
@@ -99,22 +112,15 @@ class StoredTable:
         reader = self.spark.read.schema(ddl(schema))
         if not folders:
             return reader.parquet()
-        return reader.load(folders, self.file_format, basePath=self.folder.path, mode="FAILFAST").select(*schema)
+        return reader.load(folders, self.file_format, basePath=self.folder.path, mode="FAILFAST").selectExpr(*schema)
 
     def replace(self, rows: DataFrame, partitions: Iterable[object] = (), **progress: int | str) -> None:
         """Replace the partitions in which ``rows`` fall, and those named even if no row falls in them."""
-        commit = self.last_commit()
-        version, filled = self.write_uncommitted(rows)
-        versions = {**{str(name): [] for name in partitions}, **{name: [version] for name in filled}}
-        for name in versions.keys() - filled:
-            self.folder.create(f"{self.partition_by}={name}")
-        self._commit(commit, rows, versions, progress)
+        self.draft(rows, partitions).commit(**progress)
 
     def append(self, rows: DataFrame, **progress: int | str) -> None:
         """Add ``rows`` to what their partitions already hold."""
-        commit = self.last_commit()
-        version, filled = self.write_uncommitted(rows)
-        self._commit(commit, rows, {name: [*commit.versions.get(name, ()), version] for name in filled}, progress)
+        self.draft(rows, append=True).commit(**progress)
 
     def upsert(
         self, incoming: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], **progress: int | str
@@ -134,23 +140,31 @@ class StoredTable:
         """Arrange rows so that a small partition becomes one file and a large one evenly sized files."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows.hint("rebalance")
 
-    def write_uncommitted(self, rows: DataFrame) -> tuple[str, set[str]]:
-        """Write a version that no reader sees yet; return its name and the partitions that got rows."""
-        version = f"v{self.last_commit().number + 1}-{uuid.uuid4().hex[:8]}"
-        writer = (
-            rows.select(*(self.schema or rows.columns))
-            .withColumn(_VERSION, F.lit(version))
-            .write.format(self.file_format)
-            .options(**(JSON_WRITE_OPTIONS if self.file_format == "json" else {}))
-            .mode("append")
-        )
+    def draft(self, rows: DataFrame, partitions: Iterable[object] = (), append: bool = False) -> Draft:
+        """Do the writing of ``replace`` or ``append``, and leave the commit to the caller."""
+        state = self.last_commit()
+        state.number += 1
+        state.schema = dict(self.schema or state.schema or rows.dtypes)
+        version = f"v{state.number}-{uuid.uuid4().hex[:8]}"
+        filled = self._write(rows.selectExpr(*state.schema, f"'{version}' AS {_VERSION}"), version)
+        for name in filled | set(map(str, partitions)):
+            kept = state.versions.get(name, []) if append else []
+            state.versions[name] = [*kept, version] if name in filled else kept
+            state.written_by[name] = self.run_id
+            if name not in filled:
+                self.folder.create(f"{self.partition_by}={name}")
+        return Draft(self.folder, state)
+
+    def _write(self, rows: DataFrame, version: str) -> set[str]:
+        """Write a version's files and return the partitions that got any; an unpartitioned table's is ''."""
+        options = {**_NO_SUCCESS_FILE, **(JSON_WRITE_OPTIONS if self.file_format == "json" else {})}
+        folders = [self.partition_by, _VERSION] if self.partition_by else [_VERSION]
+        rows.write.save(self.folder.path, self.file_format, "append", folders, **options)
         if self.partition_by is None:
-            writer.partitionBy(_VERSION).save(self.folder.path)
             self.folder.create(f"{_VERSION}={version}")
-            return version, {""}
-        writer.partitionBy(self.partition_by, _VERSION).save(self.folder.path)
+            return {""}
         written = self.folder.glob(f"{self.partition_by}=*/{_VERSION}={version}")
-        return version, {path.split("/")[-2].partition("=")[2] for path in written}
+        return {path.split("/")[-2].partition("=")[2] for path in written}
 
     def superseded_folders(self) -> list[str]:
         """Version folders that were replaced or never committed. Call this while nothing is writing."""
@@ -166,15 +180,3 @@ class StoredTable:
     def _version_folder(self, partition: str, version: str) -> str:
         parent = f"{self.folder.path}/{self.partition_by}={partition}" if self.partition_by else self.folder.path
         return f"{parent}/{_VERSION}={version}"
-
-    def _commit(
-        self, previous: Commit, rows: DataFrame, versions: dict[str, list[str]], progress: dict[str, int | str]
-    ) -> None:
-        commit = Commit(
-            number=previous.number + 1,
-            schema=dict(self.schema or previous.schema or rows.dtypes),
-            versions={**previous.versions, **versions},
-            written_by={**previous.written_by, **dict.fromkeys(versions, self.run_id)},
-            progress={**previous.progress, **progress},
-        )
-        self.folder.publish_text(f"_commits/{commit.number}.json", json.dumps(asdict(commit)))

@@ -20,32 +20,33 @@ def _open(content: bytes | None, member: str) -> io.TextIOWrapper:
     return io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", newline="")
 
 
-def find_problem(content: bytes | None, member: str) -> str | None:
-    """'unreadable' or 'member_missing', or None if the whole member unpacks to UTF-8 text."""
+def check_member(content: bytes | None, member: str) -> Iterator[tuple]:
+    """Yield ``(reason,)``: 'unreadable', 'member_missing', or None if the whole member unpacks to UTF-8 text."""
+    reason = None
     try:
         with _open(content, member) as text:
             while text.read(_CHARACTERS_PER_READ):
                 pass
     except KeyError:
-        return "member_missing"
+        reason = "member_missing"
     except _DAMAGE:
-        return "unreadable"
-    return None
+        reason = "unreadable"
+    yield (reason,)
 
 
 def read_member(content: bytes | None, member: str) -> Iterator[tuple]:
-    """Yield ``(reason, header, records_before, records)``: chunks of records, or one row with a reason.
+    """Yield ``(header, records_before, records)`` for each chunk of the non-blank rows, at least once.
 
-    The member is checked to its end first, so a damaged archive gives no records, and it is never
-    held unpacked in memory.
+    The member is checked to its end first, so a damaged archive gives nothing, and it is never held
+    unpacked in memory.
     """
-    if reason := find_problem(content, member):
-        yield reason, None, 0, None
+    [(reason,)] = check_member(content, member)
+    if reason:
         return
     csv.field_size_limit(2**31 - 1)
     with _open(content, member) as text:
         rows = (row for row in csv.reader(text) if len(row) > 1 or (row and not row[0].isspace()))
         header, before = next(rows, []), 0
         while (records := list(islice(rows, _RECORDS_PER_CHUNK))) or not before:
-            yield None, header, before, records
+            yield header, before, records
             before += _RECORDS_PER_CHUNK

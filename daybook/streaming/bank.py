@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.bank import figures
 from daybook.bank.history import NEWEST_BY, latest_customers
 from daybook.bank.records import CSV_MEMBER, customers_from_csv
+from daybook.functions.sql import columns, named
 from daybook.operators.layout import spread
 from daybook.operators.merging import MergeRule
 from daybook.operators.tallies import tally
-from daybook.session import cached
-from daybook.sources.archives import unpack_csv
+from daybook.session import cached, in_parallel
+from daybook.sources.archives import check_archives, unpack_csv
 from daybook.sources.lake import Lake
 from daybook.streaming.batches import Batch, start_stream
 
@@ -22,26 +24,25 @@ def ingest_archives(
     lake: Lake, archives: DataFrame, every: str | None = None, member: str = CSV_MEMBER
 ) -> StreamingQuery:
     """Append the customers in a stream of archives to their date's snapshot; quarantine unusable archives."""
+    quarantine, landed = lake.quarantine("archives"), lake.table("landed_archives")
 
     def apply(batch: Batch) -> None:
-        with cached(unpack_csv(spread(batch.rows), member)) as chunks:
-            outcomes = chunks.where("records_before = 0").select("archive_id", "process_date", "file_name", "reason")
-            quarantine, landed = lake.quarantine("archives"), lake.table("landed_archives")
-            batch.append(quarantine, quarantine.clustered(outcomes.where("reason IS NOT NULL")))
-            batch.append(lake.bronze("file"), customers_from_csv(chunks))
-            batch.append(landed, landed.clustered(outcomes.where("reason IS NULL")))
+        arrived = spread(batch.rows)
+        with cached(check_archives(arrived, member)) as checked:
+            writes = [
+                partial(batch.append, lake.bronze("file"), customers_from_csv(unpack_csv(arrived, member))),
+                partial(batch.append, quarantine, quarantine.clustered(checked.where("reason IS NOT NULL"))),
+                partial(batch.append, landed, landed.clustered(checked.where("reason IS NULL"))),
+            ]
+            in_parallel(lake.spark, writes)
 
     return start_stream(lake, "archives", archives, apply, every)
 
 
 def archive_outcomes(lake: Lake) -> DataFrame:
     """What became of each archive, with the number of its records and churned customers found in bronze."""
-    found = (
-        lake.bronze("file")
-        .read()
-        .groupBy("archive_id")
-        .agg(F.count("*").alias("records"), F.expr("count_if(exited = 1) AS churned"))
-    )
+    counts = columns(records="count(*)", churned="count_if(exited = 1)")
+    found = lake.bronze("file").read().groupBy("archive_id").agg(*counts)
     archives = lake.table("landed_archives").read().unionByName(lake.quarantine("archives").read())
     return archives.join(found, "archive_id", "left").selectExpr(
         "archive_id",
@@ -64,7 +65,7 @@ def track_churn(lake: Lake, records: DataFrame, every: str | None = None, bucket
         batch.upsert_by_key(customers, latest, MergeRule(["customer_id"], NEWEST_BY), buckets)
         placed = customers.read().where("geography IS NOT NULL")
         countries = tally(placed, ["geography"], [figures.CUSTOMERS, figures.CHURNED])
-        lake.table("churn_by_geography").replace(countries.select("geography", *figures.churn()))
+        lake.table("churn_by_geography").replace(countries.selectExpr("geography", *named(**figures.CHURN)))
 
     return start_stream(lake, "churn", records, apply, every)
 

@@ -1,24 +1,24 @@
-"""Meter readings as they arrive. Tables are split by month, and a batch rewrites only the months it touches."""
+"""Meter readings as they arrive. Tables are split by time, and a batch rewrites only the parts it touches."""
 
 from __future__ import annotations
 
-from operator import add
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.functions.times import hour_number, month_start, start_of
-from daybook.operators.merging import MergeRule, newest_per_key
+from daybook.functions.sql import columns
+from daybook.functions.times import hour_number, start_of
+from daybook.operators.merging import ADD, LEAST, MergeRule, newest_per_key
 from daybook.power.csv_lines import check_lines, rejected_lines
-from daybook.power.readings import with_derived
+from daybook.power.readings import with_derived, with_month_start
 from daybook.schemas import MEASURES
-from daybook.session import cached
+from daybook.session import cached, in_parallel
 from daybook.sources.lake import Lake
 from daybook.sources.stored_table import StoredTable
 from daybook.streaming.batches import Batch, start_stream
 
-_NEWEST_LINE = MergeRule(["datetime"], ["line_id"], {"deliveries": add, "first_received_at": F.least})
+_NEWEST_LINE = MergeRule(["datetime"], ["line_id"], {"deliveries": ADD, "first_received_at": LEAST})
 
 
 def _delivered(lake: Lake) -> StoredTable:
@@ -31,20 +31,17 @@ def _hours(lake: Lake) -> StoredTable:
 
 def ingest_lines(lake: Lake, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Validate a stream of CSV lines, quarantine the invalid ones and keep the newest version of each reading."""
+    quarantine = lake.quarantine("streamed_meter_lines", partition_by="received_month")
+    totals = {"deliveries": "count(*)", "first_received_at": "min(received_at)"}
 
     def apply(batch: Batch) -> None:
         with cached(check_lines(batch.rows)) as checked:
-            quarantine = lake.quarantine("streamed_meter_lines", partition_by="received_month")
-            batch.append(quarantine, quarantine.clustered(rejected_lines(checked)))
-            readings = newest_per_key(
-                checked.where("reason IS NULL"),
-                "datetime",
-                _NEWEST_LINE.newest_by,
-                list(MEASURES),
-                F.count("*").alias("deliveries"),
-                F.min("received_at").alias("first_received_at"),
-            )
-            batch.upsert(_delivered(lake), readings.withColumn("month_start", month_start(F.col("datetime"))), _NEWEST_LINE)
+            readings = newest_per_key(checked.where("reason IS NULL"), "datetime", ["line_id"], [*MEASURES], **totals)
+            writes = [
+                partial(batch.append, quarantine, quarantine.clustered(rejected_lines(checked))),
+                partial(batch.upsert, _delivered(lake), with_month_start(readings), _NEWEST_LINE),
+            ]
+            in_parallel(lake.spark, writes)
 
     return start_stream(lake, "meter_lines", lines, apply, every)
 
@@ -59,19 +56,18 @@ def track_hourly_load(lake: Lake, readings: DataFrame, every: str | None = None)
 
     Spark's state holds one small row per hour, and each batch stores only the hours that it changed.
     """
+    figures = columns(
+        readings="count(*)",
+        complete_readings="count(total_consumption)",
+        total="sum(total_consumption)",
+        peak="max(total_consumption)",
+        warmest="max(temperature)",
+    )
     hours = (
         with_derived(readings)
-        .groupBy(hour_number(F.col("datetime")).alias("hour_no"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.count("total_consumption").alias("complete_readings"),
-            F.sum("total_consumption").alias("total"),
-            F.max("total_consumption").alias("peak"),
-            F.max("temperature").alias("warmest"),
-        )
-        .withColumn("hour_start", start_of("HOUR", F.col("hour_no")))
-        .withColumn("year", F.year("hour_start"))
-        .drop("hour_no")
+        .groupBy(*columns(hour_no=hour_number("datetime")))
+        .agg(*figures)
+        .selectExpr("* EXCEPT (hour_no)", f"{start_of('HOUR', 'hour_no')} AS hour_start", "year(hour_start) AS year")
     )
 
     def apply(batch: Batch) -> None:

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from operator import add
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.functions.sql import columns
 from daybook.functions.times import month_start
 from daybook.operators.layout import spread
-from daybook.operators.merging import MergeRule, newest_per_key
+from daybook.operators.merging import ADD, LEAST, MergeRule, newest_per_key
 from daybook.operators.ranking import top_per_key
 from daybook.repos.rankings import topic_counts
+from daybook.session import in_parallel
 from daybook.sources.lake import Lake
 from daybook.sources.stored_table import StoredTable
 from daybook.streaming.batches import Batch, start_stream
 from daybook.web.extraction import failed_fetches, sightings
 
 _STATE = ("language", "stars", "updated_at")
-_NEWEST_SIGHTING = MergeRule(["full_name"], ["fetched_at", "page_id"], {"sightings": add, "first_fetched_at": F.least})
+_NEWEST_SIGHTING = MergeRule(["full_name"], ["fetched_at", "page_id"], {"sightings": ADD, "first_fetched_at": LEAST})
 
 
 def _sighted(lake: Lake) -> StoredTable:
@@ -35,28 +36,24 @@ def ingest_pages(lake: Lake, pages: DataFrame, every: str | None = None, buckets
 
     A batch rewrites only the ``buckets`` of repositories that it touches.
     """
+    quarantine = lake.quarantine("streamed_pages")
+    totals = {"sightings": "count(*)", "first_fetched_at": "min(fetched_at)"}
 
     def apply(batch: Batch) -> None:
-        quarantine = lake.quarantine("streamed_pages")
-        batch.append(quarantine, quarantine.clustered(failed_fetches(batch.rows)))
-        seen = newest_per_key(
-            sightings(spread(batch.rows)),
-            "full_name",
-            _NEWEST_SIGHTING.newest_by,
-            _STATE,
-            F.count("*").alias("sightings"),
-            F.min("fetched_at").alias("first_fetched_at"),
-        )
-        batch.upsert_by_key(_sighted(lake), seen, _NEWEST_SIGHTING, buckets)
+        seen = newest_per_key(sightings(spread(batch.rows)), "full_name", _NEWEST_SIGHTING.newest_by, _STATE, **totals)
+        writes = [
+            partial(batch.append, quarantine, quarantine.clustered(failed_fetches(batch.rows))),
+            partial(batch.upsert_by_key, _sighted(lake), seen, _NEWEST_SIGHTING, buckets),
+        ]
+        in_parallel(lake.spark, writes)
 
     return start_stream(lake, "pages", pages, apply, every)
 
 
 def sighted_repositories(lake: Lake) -> DataFrame:
     """Every repository seen, with how often and when, and its state on the most recently fetched page."""
-    return (
-        _sighted(lake).read().selectExpr("full_name", "sightings", "first_fetched_at", "fetched_at AS last_fetched_at", *_STATE)
-    )
+    stored = _sighted(lake).read()
+    return stored.selectExpr("full_name", "sightings", "first_fetched_at", "fetched_at AS last_fetched_at", *_STATE)
 
 
 def track_topics(lake: Lake, records: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -64,11 +61,12 @@ def track_topics(lake: Lake, records: DataFrame, every: str | None = None) -> St
 
     Spark's state remembers the key of every record, since a copy may come at any time.
     """
-    distinct = records.select("full_name", "fetched_at", "process_date", "topics").dropDuplicates(["full_name", "fetched_at"])
+    key = ["full_name", "fetched_at"]
+    distinct = records.select(*key, "process_date", "topics").dropDuplicates(key)
 
     def apply(batch: Batch) -> None:
-        counts = topic_counts(batch.rows).withColumn("month_start", month_start(F.col("process_date")))
-        batch.upsert(_daily_topics(lake), counts, MergeRule(["process_date", "topic"], combine={"count": add}))
+        counts = topic_counts(batch.rows).selectExpr("*", f"{month_start('process_date')} AS month_start")
+        batch.upsert(_daily_topics(lake), counts, MergeRule(["process_date", "topic"], combine={"count": ADD}))
 
     return start_stream(lake, "topics", distinct, apply, every)
 
@@ -78,8 +76,8 @@ def weekly_topics(lake: Lake, limit: int = 10, days: int = 7) -> DataFrame:
     windows = (
         _daily_topics(lake)
         .read()
-        .withColumn("offset", F.expr(f"explode(sequence(0, {days - 1:d}))"))
-        .groupBy(F.expr("date_add(process_date, offset) AS window_end"), "topic")
-        .agg(F.sum("count").alias("count"))
+        .selectExpr("*", f"explode(sequence(0, {days - 1:d})) AS later")
+        .groupBy(*columns(window_end="date_add(process_date, later)"), "topic")
+        .agg(*columns(count="sum(count)"))
     )
-    return top_per_key(windows, ["window_end"], [F.desc("count"), "topic"], limit)
+    return top_per_key(windows, ["window_end"], "count DESC, topic", limit)

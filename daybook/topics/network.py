@@ -9,6 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.sql import columns
 from daybook.operators.graphs import both_ways, connected_components, page_rank
 from daybook.operators.layout import join_hot_keys
 from daybook.repos.history import latest_repositories
@@ -25,9 +26,13 @@ def topic_sets(snapshots: DataFrame) -> DataFrame:
     return checkpoint(sets.where("size(topics) > 0"))
 
 
+def _mentions(sets: DataFrame) -> DataFrame:
+    return sets.selectExpr("full_name", "explode(topics) AS topic")
+
+
 def topic_usage(sets: DataFrame) -> DataFrame:
     """Each ``topic`` with the number of ``repositories`` that have it."""
-    return checkpoint(sets.select(F.explode("topics").alias("topic")).groupBy("topic").agg(F.count("*").alias("repositories")))
+    return checkpoint(_mentions(sets).groupBy("topic").agg(*columns(repositories="count(*)")))
 
 
 def joint_usage(sets: DataFrame, usage: DataFrame, at_least: int) -> DataFrame:
@@ -38,13 +43,8 @@ def joint_usage(sets: DataFrame, usage: DataFrame, at_least: int) -> DataFrame:
     equal lists are combined once. A long list is cut into strips that go to different tasks.
     """
     if at_least > 1:
-        mentions = sets.select("full_name", F.explode("topics").alias("topic"))
-        common = usage.where(F.col("repositories") >= at_least)
-        sets = (
-            join_hot_keys(mentions, common, ["topic"], "semi")
-            .groupBy("full_name")
-            .agg(F.sort_array(F.collect_list("topic")).alias("topics"))
-        )
+        common = join_hot_keys(_mentions(sets), usage.where(f"repositories >= {at_least:d}"), ["topic"], "semi")
+        sets = common.groupBy("full_name").agg(*columns(topics="sort_array(collect_list(topic))"))
     strips = (
         sets.where("size(topics) > 1")
         .selectExpr("topics", f"explode(sequence(1, size(topics) - 1, {_TOPICS_PER_STRIP})) AS start")
@@ -55,8 +55,8 @@ def joint_usage(sets: DataFrame, usage: DataFrame, at_least: int) -> DataFrame:
         strips.selectExpr("*", f"posexplode(slice(topics, 1, {_TOPICS_PER_STRIP})) AS (index, topic_a)")
         .selectExpr("topic_a", "explode(slice(topics, index + 2, size(topics))) AS topic_b", "count")
         .groupBy("topic_a", "topic_b")
-        .agg(F.sum("count").alias("together"))
-        .where(F.col("together") >= at_least)
+        .agg(*columns(together="sum(count)"))
+        .where(f"together >= {at_least:d}")
     )
 
 
@@ -81,7 +81,7 @@ def topic_pairs(snapshots: DataFrame, at_least: int = 2) -> DataFrame:
     )
 
 
-def topic_centrality(snapshots: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+def topic_centrality(snapshots: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Every topic's PageRank, with links weighted by joint use. The scores add up to 1.
 
     An unlinked topic is reached by random jumps only, so its rank is known without iterating.
@@ -117,7 +117,7 @@ def frequent_topic_sets(snapshots: DataFrame, at_least: int = 3, min_support: Fr
     sets = topic_sets(snapshots)
     total = sets.count()
     needed = max(at_least, math.ceil(total * min_support))
-    # FP-growth rounds support × total up to a count; aiming half a repository low makes that exact.
+    # FP-growth takes the ceiling of support × total; aiming half a repository low makes that exact.
     miner = FPGrowth(itemsCol="topics", minSupport=(needed - 0.5) / max(total, needed))
     return (
         miner.fit(sets)

@@ -5,12 +5,12 @@ Python only splits a page into cards and their elements. Every rule about them r
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from daybook.functions.numbers import matches, parse_double, parse_integer
+from daybook.functions.sql import Sql, literal, named
 from daybook.operators.documents import expand_documents, ship_with_tasks
 from daybook.operators.layout import evaluate_once
 from daybook.sources import html_reader
@@ -25,77 +25,57 @@ STARS_MARK = "/stargazers"
 LANGUAGE_PROPERTY = "programmingLanguage"
 LOGIN_PROMPT = "sign in"
 
-FIELDS = ("description", "language", "topics", "stars", "updated_at")
-
 _CARD = "card_pos int, elements array<struct<tag string, attribute string, text string>>"
 
 ship_with_tasks(html_reader)
 
 
-def split_cards(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` by one row per card, with its ``card_pos`` and ``elements``.
+def star_count(text: Sql) -> Sql:
+    """A count as the listing prints it, such as '1,234' or '1.5k'; null for anything else.
 
-    Nested articles are cards too, and their elements also belong to the enclosing card.
+    Thousands are multiplied in double precision and truncated, so '32.3k' is 32299.
     """
-    with_cards = pages.where(F.rlike("html", F.lit("(?i)<article")))
-    return expand_documents(with_cards, "html", html_reader.read_articles, _CARD, batch_rows=2000)
-
-
-def _elements(tag: str, condition: Callable[[Column], Column] | None = None) -> Column:
-    """A card's elements with that tag, optionally only those whose attribute meets a condition."""
-    found = F.expr(f"filter(elements, element -> element.tag = '{tag}')")
-    return F.filter(found, lambda element: condition(element["attribute"])) if condition else found
-
-
-def links() -> Column:
-    """The links that have an ``href``, which is their ``attribute``."""
-    return _elements("a", F.isnotnull)
-
+    compact = f"translate({text}, 'K, ', 'k')"
+    thousands = parse_double(f"left({compact}, length({compact}) - 1)")
+    return f"if(endswith({compact}, 'k'), try_cast({thousands} * 1000 AS bigint), {parse_integer(compact)})"
 
-def paragraphs() -> Column:
-    return _elements("p")["text"]
 
+def _elements(tag: str, condition: Sql = "true") -> Sql:
+    """A card's elements with that tag, or only those for which a condition on ``element`` holds."""
+    return f"filter(elements, element -> element.tag = '{tag}' AND {condition})"
 
-def description() -> Column:
-    """The first non-empty paragraph that is not a prompt to log in."""
-    return F.get(F.filter(paragraphs(), lambda text: (text != "") & ~F.lower(text).contains(LOGIN_PROMPT)), 0)
 
+# A link's attribute is its href.
+LINKS = _elements("a", "element.attribute IS NOT NULL")
+PARAGRAPHS = _elements("p")
 
-def language() -> Column:
-    return F.get(_elements("span", lambda itemprop: itemprop == LANGUAGE_PROPERTY), 0)["text"]
+_DESCRIPTIONS = _elements("p", f"element.text != '' AND NOT contains(lower(element.text), '{LOGIN_PROMPT}')")
+_LANGUAGES = _elements("span", f"element.attribute = '{LANGUAGE_PROPERTY}'")
+_TOPIC_LINKS = _elements("a", f"startswith(element.attribute, '{TOPIC_PREFIX}')")
+_STAR_LINKS = _elements("a", f"contains(element.attribute, '{STARS_MARK}')")
+_TIMES = f"concat({_elements('relative-time')}, {_elements('time')})"
 
+FIELDS = {
+    "description": f"get({_DESCRIPTIONS}, 0).text",
+    "language": f"get({_LANGUAGES}, 0).text",
+    "topics": f"{_TOPIC_LINKS}.text",
+    # The first count that is neither null nor zero, else that of the last link.
+    "stars": f"aggregate({_STAR_LINKS}.text, bigint(NULL), (found, text) -> if(found != 0, found, {star_count('text')}))",
+    "updated_at": f"get(transform({_TIMES}, shown -> if(shown.attribute != '', shown.attribute, shown.text)), 0)",
+}
 
-def topics() -> Column:
-    """The texts of the topic links, in order and with repeats."""
-    return _elements("a", lambda href: href.startswith(TOPIC_PREFIX))["text"]
 
+def split_cards(pages: DataFrame) -> DataFrame:
+    """Replace ``html`` by one row per card, with its ``card_pos`` and ``elements``.
 
-def star_count(text: Column) -> Column:
-    """A count as the listing prints it, such as '1,234' or '1.5k'; null for anything else.
-
-    Thousands are multiplied in double precision and truncated, so '32.3k' is 32299.
+    Nested articles are cards too, and their elements also belong to the enclosing card.
     """
-    compact = F.translate(text, "K, ", "k")
-    thousands = parse_double(F.left(compact, F.length(compact) - 1))
-    return F.when(compact.endswith("k"), (thousands * 1000).try_cast("bigint")).otherwise(parse_integer(compact))
-
-
-def stars() -> Column:
-    """The first count of a stargazers link that is neither null nor zero, else that of the last such link."""
-    counts = F.transform(_elements("a", lambda href: href.contains(STARS_MARK))["text"], star_count)
-    return F.aggregate(counts, F.expr("bigint(NULL)"), lambda so_far, count: F.when(so_far != 0, so_far).otherwise(count))
-
-
-def updated_at() -> Column:
-    """From the first ``relative-time``, else the first ``time``: its ``datetime`` if not empty, else its text."""
-    times = F.concat(_elements("relative-time"), _elements("time"))
-    shown = F.transform(times, lambda time: F.when(time["attribute"] != "", time["attribute"]).otherwise(time["text"]))
-    return F.get(shown, 0)
+    return expand_documents(pages.where("html IS NOT NULL"), "html", html_reader.read_articles, _CARD, batch_rows=2000)
 
 
 def with_fields(cards: DataFrame) -> DataFrame:
     """Add the ``FIELDS``, uncleaned. Each is null if the card lacks it, except that topics are then empty."""
-    return cards.withColumns(dict(zip(FIELDS, [description(), language(), topics(), stars(), updated_at()], strict=True)))
+    return cards.selectExpr("*", *named(**FIELDS))
 
 
 def with_repository(cards: DataFrame, site_words: Sequence[str] = SITE_WORDS) -> DataFrame:
@@ -103,13 +83,10 @@ def with_repository(cards: DataFrame, site_words: Sequence[str] = SITE_WORDS) ->
 
     ``candidates`` are the links shaped like a repository's; the first without a site word is taken.
     """
-    candidates = _elements("a", lambda href: matches(href, REPOSITORY_PATH))["attribute"]
-    words = F.lit(list(site_words)).cast("array<string>")
-    allowed = F.filter("candidates", lambda href: ~F.exists(words, lambda word: F.contains(href, word)))
-    linked = cards.withColumn("candidates", candidates).withColumn("href", F.get(allowed, 0))
-    return evaluate_once(linked, ["candidates", "href"]).selectExpr(
-        "*",
-        "split_part(href, '/', 2) AS owner",
-        "split_part(href, '/', 3) AS name",
-        "substring(href, 2) AS full_name",
+    candidates = _elements("a", matches("element.attribute", REPOSITORY_PATH))
+    has_site_word = " OR ".join(f"contains(path, {literal(word)})" for word in site_words) or "false"
+    linked = cards.selectExpr("*", f"{candidates}.attribute AS candidates").selectExpr(
+        "*", f"get(filter(candidates, path -> NOT ({has_site_word})), 0) AS href"
     )
+    identity = named(owner="split_part(href, '/', 2)", name="split_part(href, '/', 3)", full_name="substring(href, 2)")
+    return evaluate_once(linked, ["candidates", "href"]).selectExpr("*", *identity)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.sql import Sql, columns, literal, named
 from daybook.functions.times import utc_text
 from daybook.operators.ranking import first_per_key
 from daybook.schemas import REPOSITORY_SNAPSHOT
@@ -14,21 +15,18 @@ SITE_URL = "https://code.example.com"
 OPTIONAL_FIELDS = ("description", "language", "stars", "updated_at")
 
 _SUCCEEDED = "http_status BETWEEN 200 AND 299"
+_IS_FIRST_ON_PAGE = "card_pos = min(card_pos) OVER (PARTITION BY page_id, href)"
 
 
 def dated(pages: DataFrame) -> DataFrame:
     """Add ``process_date``: a page belongs to the day on which it was fetched."""
-    return pages.withColumn("process_date", F.col("fetched_at").cast("date"))
+    return pages.withColumn("process_date", F.expr("date(fetched_at)"))
 
 
 def failed_fetches(pages: DataFrame) -> DataFrame:
     """The pages that came with no response or an error status. Any cards on them are not to be trusted."""
-    return (
-        dated(pages)
-        .where(f"({_SUCCEEDED}) IS NOT TRUE")
-        .drop("html")
-        .withColumn("reason", F.expr("if(http_status IS NULL, 'no_response', 'error_status')"))
-    )
+    failed = dated(pages).where(f"({_SUCCEEDED}) IS NOT TRUE")
+    return failed.selectExpr("* EXCEPT (html)", "if(http_status IS NULL, 'no_response', 'error_status') AS reason")
 
 
 def linked_cards(pages: DataFrame) -> DataFrame:
@@ -39,13 +37,13 @@ def linked_cards(pages: DataFrame) -> DataFrame:
 
 def sightings(pages: DataFrame) -> DataFrame:
     """Each repository's first card on each successfully fetched page."""
-    return first_per_key(linked_cards(pages).where("href IS NOT NULL"), ["page_id", "full_name"], ["card_pos"])
+    return first_per_key(linked_cards(pages).where("href IS NOT NULL"), ["page_id", "full_name"], "card_pos")
 
 
 def validated(records: DataFrame) -> DataFrame:
     """Records in their declared types. Computing them fails if any but an optional field is null."""
 
-    def column(name: str, data_type: str) -> str:
+    def column(name: str, data_type: str) -> Sql:
         required = f"coalesce({name}, raise_error('a repository record has no {name}'))"
         return f"cast({name if name in OPTIONAL_FIELDS else required} AS {data_type}) AS {name}"
 
@@ -55,36 +53,34 @@ def validated(records: DataFrame) -> DataFrame:
 def extract_repositories(pages: DataFrame, site_url: str = SITE_URL) -> DataFrame:
     """One uncleaned record per repository and day, from its first card on the page with the lowest id."""
     found = linked_cards(pages).where("href IS NOT NULL")
-    firsts = first_per_key(found, ["process_date", "full_name"], ["page_id", "card_pos"])
-    url = F.concat(F.lit(f"{site_url}/"), "full_name")
-    return validated(firsts.withColumns({"url": url, "fetched_at": utc_text(F.col("fetched_at"))}))
+    firsts = first_per_key(found, ["full_name", "process_date"], "page_id, card_pos")
+    stored_forms = named(url=f"concat({literal(site_url)}, '/', full_name)", fetched_at=utc_text("fetched_at"))
+    return validated(firsts.selectExpr("* EXCEPT (fetched_at)", *stored_forms))
+
+
+def _all_cards(pages: DataFrame) -> DataFrame:
+    return cards.split_cards(pages.select("page_id", "html"))
 
 
 def article_cards(pages: DataFrame) -> DataFrame:
     """The links and paragraphs of every card, whatever its page's status."""
-    return cards.split_cards(pages.select("page_id", "html")).withColumn("links", cards.links()).select(
-        "page_id",
-        "card_pos",
-        F.col("links.attribute").alias("link_hrefs"),
-        F.col("links.text").alias("link_texts"),
-        cards.paragraphs().alias("paragraphs"),
-    )
+    lists = named(link_hrefs="links.attribute", link_texts="links.text", paragraphs=f"{cards.PARAGRAPHS}.text")
+    return _all_cards(pages).selectExpr("*", f"{cards.LINKS} AS links").selectExpr("page_id", "card_pos", *lists)
 
 
 def card_fields(pages: DataFrame) -> DataFrame:
     """Description, language, topics, stars and update time of every card, whatever its page's status."""
-    return cards.with_fields(cards.split_cards(pages.select("page_id", "html"))).drop("elements")
+    return cards.with_fields(_all_cards(pages)).drop("elements")
 
 
 def card_links(pages: DataFrame) -> DataFrame:
     """Every card's repository, and why the card is kept or dropped within its page."""
-    first_pos = F.min("card_pos").over(Window.partitionBy("page_id", "href"))
-    outcome = """CASE WHEN NOT has_candidate THEN 'no_link' WHEN href IS NULL THEN 'excluded'
-        WHEN card_pos > first_pos THEN 'duplicate' ELSE 'kept' END AS outcome"""
+    why_none = "CASE WHEN size(candidates) = 0 THEN 'no_link' WHEN href IS NULL THEN 'excluded' END"
+    outcome = f"coalesce(why_none, if({_IS_FIRST_ON_PAGE}, 'kept', 'duplicate'))"
     return (
-        cards.with_repository(cards.split_cards(pages.select("page_id", "html")))
-        .withColumns({"has_candidate": F.size("candidates") > 0, "first_pos": first_pos})
-        .selectExpr("page_id", "card_pos", "href", "owner", "name", outcome)
+        cards.with_repository(_all_cards(pages))
+        .selectExpr("page_id", "card_pos", "href", "owner", "name", f"{why_none} AS why_none")
+        .selectExpr("* EXCEPT (why_none)", f"{outcome} AS outcome")
     )
 
 
@@ -93,35 +89,22 @@ def extraction_yield(pages: DataFrame) -> DataFrame:
 
     A sudden fall in one of these is the first sign that the site has changed its markup.
     """
-    fetches = dated(pages).groupBy("process_date").agg(
-        F.expr("count(*) AS pages"), F.expr(f"count_if({_SUCCEEDED}) AS fetched_pages")
+    fetches = dated(pages).groupBy("process_date").agg(*columns(pages="count(*)", fetched=f"count_if({_SUCCEEDED})"))
+    found = {f"with_{name}": f"{name} IS NOT NULL" for name in cards.FIELDS} | {"with_topics": "size(topics) > 0"}
+    counts = columns(
+        cards="count(*)",
+        kept_cards="count_if(kept)",
+        repositories="count(DISTINCT href)",
+        fruitful="count(DISTINCT if(kept, page_id, NULL))",
+        **{name: f"count_if(kept AND {name})" for name in found},
     )
-    found = {f"with_{name}": f"size({name}) > 0" if name == "topics" else f"{name} IS NOT NULL" for name in cards.FIELDS}
-    first_pos = F.min("card_pos").over(Window.partitionBy("page_id", "href"))
     yields = (
         linked_cards(pages)
-        .selectExpr("process_date", "page_id", "card_pos", "href", *[f"{has} AS {name}" for name, has in found.items()])
-        .withColumn("kept", F.isnotnull("href") & (F.col("card_pos") == first_pos))
+        .selectExpr("process_date", "page_id", "card_pos", "href", *named(**found))
+        .selectExpr("*", f"href IS NOT NULL AND {_IS_FIRST_ON_PAGE} AS kept")
         .groupBy("process_date")
-        .agg(
-            F.expr("count(*) AS cards"),
-            F.expr("count_if(kept) AS kept_cards"),
-            F.expr("count(DISTINCT href) AS repositories"),
-            F.expr("count(DISTINCT if(kept, page_id, NULL)) AS fruitful_pages"),
-            *[F.expr(f"count_if(kept AND {name}) AS {name}") for name in found],
-        )
-    )
-    return (
-        fetches.join(F.broadcast(yields), "process_date", "left")
-        .fillna(0)
-        .selectExpr(
-            "process_date",
-            "pages",
-            "pages - fetched_pages AS failed_pages",
-            "fetched_pages - fruitful_pages AS barren_pages",
-            "cards",
-            "kept_cards",
-            "repositories",
-            *found,
-        )
+        .agg(*counts)
     )
+    days = fetches.join(F.broadcast(yields), "process_date", "left").fillna(0)
+    losses = named(failed_pages="pages - fetched", barren_pages="fetched - fruitful")
+    return days.selectExpr("process_date", "pages", *losses, "cards", "kept_cards", "repositories", *found)
