@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from daybook.bank.history import latest_customers
 from daybook.functions.numbers import is_finite
 from daybook.functions.sql import array, columns
+from daybook.operators.clustering import cluster
 from daybook.session import checkpoint
 from daybook.sources.lake import Lake
 
@@ -138,11 +138,8 @@ def segment_customers(lake: Lake, snapshots: DataFrame, segments: int = 5) -> Da
     Table ``customer_segments`` gets each segment's size and mean attributes.
     """
     customers = _complete(latest_customers(snapshots), SEGMENT_FEATURES, "customer_id")
-    points = _with_point(customers, SEGMENT_FEATURES)
-    if customers.isEmpty():
-        members = points.withColumn("segment", F.lit(0))
-    else:
-        members = KMeans(k=segments, seed=7, tol=0.01, predictionCol="segment").fit(points).transform(points)
+    clustered, _ = cluster(_with_point(customers, SEGMENT_FEATURES), segments, tol=0.01)
+    members = clustered.withColumnRenamed("cluster", "segment")
 
     axes = range(len(SEGMENT_FEATURES))
     table = lake.table("customer_segments")

@@ -1,0 +1,32 @@
+"""The queries by name. A query takes a session and the folder of input tables, and returns a DataFrame."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MODULES = (
+    "daybook.plans.queries",
+    "daybook.sources.queries",
+    "daybook.web.queries",
+    "daybook.power.queries",
+    "daybook.power.sections",
+    "daybook.bank.queries",
+    "daybook.bank.sections",
+    "daybook.repos.queries",
+    "daybook.repos.sections",
+    "daybook.topics.queries",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules that return a DataFrame."""
+    return {
+        name: function
+        for module in _MODULES
+        for name, function in inspect.getmembers(import_module(module), inspect.isfunction)
+        if function.__module__ == module and name[0] != "_" and function.__annotations__["return"] == "DataFrame"
+    }

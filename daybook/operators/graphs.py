@@ -27,7 +27,7 @@ def both_ways(links: DataFrame, one: str, other: str, *keep: str) -> DataFrame:
 def _walk_one_step(routes: DataFrame, state: DataFrame, damping: float, has_hubs: bool) -> DataFrame:
     """Move every rank past the ``target`` that its neighbours' ranks give it, by the step's ``momentum``."""
     # Without hubs the state stays partitioned as the last step left it, and a step is one shuffle.
-    joined = join_hot_keys(routes, state, ["node"]) if has_hubs else routes.join(state.hint("merge"), "node")
+    joined = join_hot_keys(routes, state, ["node"]) if has_hubs else routes.join(state.hint("shuffle_hash"), "node")
     own = {name: f"max({name}) FILTER (WHERE weight IS NULL)" for name in ("strength", "rank", "earlier", "momentum")}
     return (
         joined.groupBy("neighbour")
@@ -40,7 +40,9 @@ def _walk_one_step(routes: DataFrame, state: DataFrame, damping: float, has_hubs
     )
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, hub_edges: int = _HUB_EDGES) -> DataFrame:
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, hub_edges: int = _HUB_EDGES
+) -> DataFrame:
     """Each linked ``node`` with its number of ``neighbours`` and its weighted PageRank, scaled to average 1.
 
     A walk on an undirected graph has real eigenvalues, so Chebyshev's semi-iteration (Golub and Varga,

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.sql import Sql, array, columns
+from daybook.session import checkpoint
 
-# Bins keep the order of the values and grow with them: each is about 1/2048 of its own magnitude wide.
-_BIN = "rint(signum(double(value)) * log1p(abs(double(value))) * 2048)"
+_SMALL_GROUP = 100_000
 
 
 def position_of(numerator: int, denominator: int, size: Sql = "size") -> Sql:
@@ -18,16 +18,20 @@ def position_of(numerator: int, denominator: int, size: Sql = "size") -> Sql:
     return f"(({size}) * {numerator:d} + {denominator - 1:d}) div {denominator:d}"
 
 
-def values_at(rows: DataFrame, keys: Sequence[str], column: str, positions: Sequence[Sql]) -> DataFrame:
+def values_at(
+    rows: DataFrame, keys: Sequence[str], column: str, positions: Sequence[Sql], bin_width: float = 0.001
+) -> DataFrame:
     """The exact values at given ascending positions of each group, as ``keys``, ``position``, ``value``.
 
     ``positions`` count from 1 and may use ``size``, the group's number of non-null values. Spark's
     exact percentiles hold all of a group's values in one task. Here a first pass counts them in
     narrow bins to learn which bin holds each position, and a second orders the distinct values of
-    those bins only. One row per group and position is broadcast, so ``keys`` must have a fixed,
-    small range; they may be empty.
+    those bins only. A bin spans the fraction ``bin_width`` of its values' magnitude, which affects
+    the work and never the result. One row per group and position is broadcast, so ``keys`` must have
+    a fixed, small range; they may be empty.
     """
-    values = rows.selectExpr(*keys, f"{column} AS value").where("value IS NOT NULL").selectExpr("*", f"{_BIN} AS bin")
+    bin_of_value = f"rint(signum(double(value)) * ln(1 + abs(double(value))) / {bin_width}D) AS bin"
+    values = rows.selectExpr(*keys, f"{column} AS value").where("value IS NOT NULL").selectExpr("*", bin_of_value)
     group = f"PARTITION BY {', '.join(keys)}" if keys else ""
     holds_position = "position > through - count AND position <= through"
     wanted = (
@@ -49,10 +53,17 @@ def values_at(rows: DataFrame, keys: Sequence[str], column: str, positions: Sequ
     )
 
 
-def with_median(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
-    """Add each group's exact median of ``column`` as ``name``. ``keys`` must have a fixed, small range."""
-    middle = values_at(rows, keys, column, [position_of(1, 2), position_of(1, 2, size="size + 1")])
-    medians = middle.groupBy(*keys).agg(F.expr(f"(min(value) + max(value)) * 0.5 AS {name}"))
+def with_median(
+    rows: DataFrame, keys: Sequence[str], column: str, name: str, largest_group: int, bin_width: float = 0.001
+) -> DataFrame:
+    """Add each group's exact median of a double column as ``name``. ``keys`` must have a fixed, small range.
+
+    If even the ``largest_group`` has few rows, one window does it; otherwise no task sees a whole group.
+    """
+    if largest_group <= _SMALL_GROUP:
+        return rows.selectExpr("*", f"median({column}) OVER (PARTITION BY {', '.join(keys)}) AS {name}")
+    middle = values_at(rows, keys, column, [position_of(1, 2), position_of(1, 2, size="size + 1")], bin_width)
+    medians = checkpoint(middle.groupBy(*keys).agg(F.expr(f"(min(value) + max(value)) * 0.5 AS {name}")))
     return rows.join(F.broadcast(medians), list(keys), "left")
 
 

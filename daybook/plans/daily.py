@@ -37,14 +37,15 @@ def run_source(lake: Lake, source: str, delivered: DataFrame, dates: Sequence[da
 
 @dataclass
 class DailyRun:
-    """The run over all sources. ``delivered`` holds the input of each, as for ``run_source``.
+    """The run over all sources. ``inputs`` opens each source's input, anew for every attempt to land it.
 
     What is complete is learnt from the lake alone, so the way to resume a stopped run is to start it
-    again, and starting a finished one again changes nothing.
+    again, and starting a finished one again changes nothing. A step that fails is tried ``attempts``
+    times in all; after that the run fails, and no success is recorded.
     """
 
     lake: Lake
-    delivered: Mapping[str, DataFrame]
+    inputs: Mapping[str, Callable[[], DataFrame]]
     attempts: int = 3
     retry_seconds: float = 10
 
@@ -57,7 +58,7 @@ class DailyRun:
             self._record_success(day)
 
     def land(self, source: str, dates: Sequence[date]) -> None:
-        LANDINGS[source](self.lake, self.delivered[source], dates)
+        LANDINGS[source](self.lake, self.inputs[source](), dates)
 
     def publish(self, source: str, dates: Sequence[date]) -> None:
         publish_reports(self.lake, source, dates)
@@ -67,9 +68,9 @@ class DailyRun:
 
     def _unreported(self, source: str, dates: Sequence[date]) -> list[date]:
         """The dates whose report is missing, or was built from a snapshot that has since been replaced."""
-        built_from = self.lake.silver(source).last_commit().progress
-        current = self.lake.bronze(source).fingerprints(dates)
-        return sorted({day for day in dates if built_from.get(str(day)) != current[str(day)]})
+        silver, snapshots = self.lake.silver(source).last_commit(), self.lake.bronze(source).fingerprints(dates)
+        built_from = {day: silver.progress.get(day) for day, versions in silver.versions.items() if versions}
+        return sorted({day for day in dates if built_from.get(str(day)) != snapshots[str(day)]})
 
     def _stage(self, step: Callable[[str, Sequence[date]], None], pending: Callable[[str], list[date]]) -> None:
         """Run ``step`` for all sources side by side; return when all have finished, or raise."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +28,12 @@ def _page_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated(tables.read_table(spark, data_dir, "listing_pages")).select("process_date")
 
 
-def deliveries(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The input of each source."""
+def table_inputs(spark: SparkSession, data_dir: str) -> dict[str, Callable[[], DataFrame]]:
+    """How the daily run opens each source's table."""
     return {
-        "db": tables.power_consumption(spark, data_dir),
-        "file": tables.bank_archives(spark, data_dir),
-        "web": tables.listing_pages(spark, data_dir),
+        "db": partial(tables.power_consumption, spark, data_dir),
+        "file": partial(tables.bank_archives, spark, data_dir),
+        "web": partial(tables.listing_pages, spark, data_dir),
     }
 
 
@@ -43,7 +45,7 @@ def delivery_dates(spark: SparkSession, data_dir: str) -> list[date]:
 def daily_run_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run for every delivery date, summed up per date and source."""
     lake, dates = Lake.fresh(spark, "daily-run"), delivery_dates(spark, data_dir)
-    daily.DailyRun(lake, deliveries(spark, data_dir)).run(dates)
+    daily.DailyRun(lake, table_inputs(spark, data_dir)).run(dates)
     return daily.run_summary(lake, dates)
 
 

@@ -26,7 +26,9 @@ WEATHER_FORMATS = {TEMPERATURE: ("celsius", 2), HUMIDITY: ("percent", 2), WIND_S
 
 ZONE_SUMS = {f"zone{zone}_kwh": rounded(load.total, 2) for zone, load in ZONE_LOADS.items()}
 ZONE_MEANS = {f"zone{zone}_kwh": load.mean(2) for zone, load in ZONE_LOADS.items()}
-ZONE_SHARES = {f"zone{zone}_percent": rounded_percent(load.total, TOTAL_LOAD.total) for zone, load in ZONE_LOADS.items()}
+ZONE_SHARES = {
+    f"zone{zone}_percent": rounded_percent(load.total, TOTAL_LOAD.total) for zone, load in ZONE_LOADS.items()
+}
 HAS_SHARES = f"{TOTAL_LOAD.total} > 0"
 ALL_ZONES_SUM = rounded(TOTAL_LOAD.total, 2)
 MEAN_LOAD = TOTAL_LOAD.mean(2)

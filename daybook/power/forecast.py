@@ -2,71 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
+from functools import partial
+
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.power.readings import ZONES, by_zone, with_derived
-from daybook.schemas import WEATHER
+from daybook.functions.sql import Sql, array, columns, named
+from daybook.power.readings import ZONES, by_zone
+from daybook.schemas import CONSUMPTION, MEASURES, WEATHER
+from daybook.session import checkpoint, in_parallel
 from daybook.sources.lake import Lake
 
 # The daily load curve is a sum of harmonics. Heating and cooling bend the response to temperature.
 _HARMONICS = range(1, 7)
 _BENDS_CELSIUS = (15, 22)
-_DAY_ANGLE = "2 * pi() * (hour + minute(datetime) / 60) / 24"
-_FEATURES = {
-    **{name: name for name in WEATHER},
-    **{f"{wave}_{n}": f"{wave}({n} * {_DAY_ANGLE})" for n in _HARMONICS for wave in ("sin", "cos")},
-    **{f"above_{degrees}": f"greatest(temperature - {degrees}, 0)" for degrees in _BENDS_CELSIUS},
-    "weekend": "double(weekday(datetime) >= 5)",
-}
+_FEATURES = [
+    *WEATHER,
+    *[f"{wave}({n} * radians(15 * hour + minute / 4))" for n in _HARMONICS for wave in ("sin", "cos")],
+    *[f"greatest(temperature - {degrees}, 0)" for degrees in _BENDS_CELSIUS],
+    "double(weekday(day) >= 5)",
+]
 
 
-def _fit(history: DataFrame, consumption: str) -> Column:
-    """Fit one zone by least squares and return its prediction as an expression over the features."""
-    samples = history.selectExpr(*_FEATURES, f"double({consumption}) AS label").where("label IS NOT NULL")
-    vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(samples)
-    model = LinearRegression(solver="normal", regParam=0.01).fit(vectors)
-    terms = [f"{weight}D * {name}" for name, weight in zip(_FEATURES, model.coefficients, strict=True)]
-    return F.expr(" + ".join([f"{model.intercept}D", *terms]))
+def _fit(hours: DataFrame, consumption: str) -> Sql:
+    """Fit one zone by least squares and return the features' weights, then the intercept; null without history."""
+    features = array_to_vector(F.expr(array(_FEATURES)))
+    samples = hours.where(f"{consumption} IS NOT NULL").withColumn("features", features)
+    if samples.isEmpty():
+        return "cast(NULL AS array<double>)"
+    model = LinearRegression(labelCol=consumption, solver="normal", regParam=0.01).fit(samples)
+    return array(f"{weight}D" for weight in [*model.coefficients, model.intercept])
 
 
 def backtest_load(lake: Lake, readings: DataFrame, test_days: int = 28) -> DataFrame:
     """Predict every zone for the last ``test_days`` dates, learning from earlier readings only.
 
-    Missing weather is taken at its earlier mean. Table ``load_forecast_errors`` gets each zone's mean
-    absolute error beside that of predicting its earlier mean for the hour of the day.
+    One scan reduces those to hourly means, so fitting costs the same however dense they are. Missing
+    weather is taken at its earlier mean. Table ``load_forecast_errors`` gets each zone's mean absolute
+    error beside that of predicting its earlier mean for the hour of the day.
     """
-    test_from = readings.agg(F.date_sub(F.max("datetime").cast("date"), test_days - 1)).first()[0]
+    test_from = readings.selectExpr(f"date_sub(date(max(datetime)), {test_days - 1:d})").first()[0]
     is_test = F.col("datetime") >= F.lit(test_from).cast("timestamp_ntz")
-    known = readings.where(~is_test).agg(
-        *[F.expr(f"coalesce(avg(double({name})), 0) AS {name}") for name in WEATHER],
-        *[F.count(name).alias(name) for name in ZONES.values()],
-    ).first()
-    features = (
-        with_derived(readings)
-        .withColumns({name: F.expr(f"coalesce(double({name}), {known[name]}D)") for name in WEATHER})
-        .withColumns({name: F.expr(feature) for name, feature in _FEATURES.items()})
-    )
-    history = features.where(~is_test)
-    by_zone_models = [_fit(history, name) if known[name] else F.lit(None) for name in ZONES.values()]
-    predictions = by_zone(features.where(is_test)).select(
-        "datetime",
-        "zone",
-        "hour",
-        F.expr("double(kwh) AS actual_kwh"),
-        F.element_at(F.array(*by_zone_models), F.col("zone")).cast("double").alias("predicted_kwh"),
-    )
+    doubles = named(**{name: f"double({name})" for name in MEASURES})
+    clock = named(day="date(datetime)", hour="hour(datetime)", minute="minute(datetime)")
+    timed = readings.selectExpr("datetime", *clock, *doubles)
 
-    usual = by_zone(history).groupBy("zone", "hour").agg(F.expr("avg(double(kwh)) AS usual_kwh"))
-    lake.table("load_forecast_errors").replace(
-        predictions.join(F.broadcast(usual), ["zone", "hour"], "left")
-        .groupBy("zone")
-        .agg(
-            F.expr("count(actual_kwh) AS readings"),
-            F.expr("avg(abs(predicted_kwh - actual_kwh)) AS model_error"),
-            F.expr("avg(abs(usual_kwh - actual_kwh)) AS baseline_error"),
-        )
+    means = {name: f"avg({name})" for name in ["minute", *MEASURES]}
+    counts = array(f"count({name})" for name in CONSUMPTION)
+    hours = checkpoint(timed.where(~is_test).groupBy("day", "hour").agg(*columns(**means, counts=counts)))
+    usual_weather = hours.selectExpr(*[f"coalesce(avg({name}), 0) AS {name}" for name in WEATHER]).first().asDict()
+    models = in_parallel(lake.spark, [partial(_fit, hours.fillna(usual_weather), name) for name in ZONES.values()])
+
+    predicted = " + ".join(f"weights[{index}] * {feature}" for index, feature in enumerate([*_FEATURES, "1"]))
+    predictions = (
+        by_zone(timed.where(is_test).fillna(usual_weather))
+        .selectExpr("*", f"{array(models)}[zone - 1] AS weights")
+        .selectExpr("datetime", "zone", "hour", *named(actual_kwh="kwh", predicted_kwh=predicted))
+    )
+    usual_load = columns(usual_kwh="try_divide(sum(kwh * counts[zone - 1]), sum(counts[zone - 1]))")
+    baseline = by_zone(hours).groupBy("zone", "hour").agg(*usual_load)
+    errors = columns(
+        readings="count(actual_kwh)",
+        model_error="avg(abs(predicted_kwh - actual_kwh))",
+        baseline_error="avg(abs(usual_kwh - actual_kwh))",
     )
+    compared = predictions.join(F.broadcast(baseline), ["zone", "hour"], "left")
+    lake.table("load_forecast_errors").replace(compared.groupBy("zone").agg(*errors))
     return predictions.drop("hour")

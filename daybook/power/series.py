@@ -18,6 +18,8 @@ from daybook.power.profiles import time_of_lowest
 from daybook.power.readings import by_zone, with_derived
 from daybook.schemas import CONSUMPTION
 
+_STEPS_PER_KWH = 100_000
+
 
 def _totals(readings: DataFrame) -> DataFrame:
     return with_derived(readings).selectExpr("datetime", "total_consumption AS kwh")
@@ -172,18 +174,21 @@ def load_anomalies(readings: DataFrame, deviations: int = 6) -> DataFrame:
     which makes 3 × 12 × 24 groups at most. Medians, unlike means, are not moved by the spikes.
     """
     group = ["zone", "month", "hour"]
-    loads = by_zone(with_derived(readings)).where("kwh IS NOT NULL").selectExpr(*group, "id", "datetime", "kwh")
-    centred = with_median(loads, group, "kwh", "median").selectExpr("*", "abs(kwh - median) AS deviation")
+    timed = with_derived(readings)
+    largest = timed.groupBy("month", "hour").count().selectExpr("coalesce(max(count), 0)").first()[0]
+    # Counted in the meter's smallest step, values are whole numbers, whose halves and quarters doubles hold exactly.
+    steps = f"rint(double(kwh) * {_STEPS_PER_KWH}) AS steps"
+    loads = by_zone(timed).where("kwh IS NOT NULL").selectExpr(*group, "id", "datetime", steps)
+    centred = with_median(loads, group, "steps", "median", largest).selectExpr("*", "abs(steps - median) AS deviation")
+    in_kwh = {"kwh": "steps", "median_kwh": "median", "mad_kwh": "mad"}
     return (
-        with_median(centred, group, "deviation", "mad")
+        with_median(centred, group, "deviation", "mad", largest, bin_width=0.02)
         .where(f"mad > 0 AND deviation > {deviations:d} * mad")
         .selectExpr(
             "id",
             "zone",
             "datetime",
-            "double(kwh) AS kwh",
-            "double(median) AS median_kwh",
-            "double(mad) AS mad_kwh",
-            "double(kwh - median) / double(mad) AS score",
+            *[f"{figure} / {_STEPS_PER_KWH} AS {name}" for name, figure in in_kwh.items()],
+            "(steps - median) / mad AS score",
         )
     )

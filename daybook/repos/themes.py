@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import IDF, CountVectorizer, StopWordsRemover
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from daybook.functions.sql import columns
+from daybook.functions.sql import array, columns, literal
+from daybook.operators.clustering import cluster
 from daybook.repos.cleaning import blank_if_missing, non_empty
 from daybook.repos.history import latest_repositories, repository_days
 from daybook.repos.models import words
@@ -16,53 +14,51 @@ from daybook.session import checkpoint
 
 NO_THEME = 0
 
-_VOCABULARY_SIZE = 1 << 14
+_VOCABULARY_SIZE = 1 << 13
 # A word in a larger share of the descriptions than this tells no theme from another.
-_COMMONPLACE = 0.3
+_COMMONPLACE = 0.1
 _WORDS_PER_THEME = 5
 
 
-def assign_themes(repositories: DataFrame, themes: int = 10, passes: int = 15) -> DataFrame:
-    """Each ``full_name`` with the leading ``theme`` of its description, numbered from 1, and that theme's ``terms``.
+def assign_themes(repositories: DataFrame, themes: int = 10) -> DataFrame:
+    """The ``theme`` of each ``full_name``, numbered from 1, and that theme's leading ``terms``.
 
-    Themes come from latent Dirichlet allocation over whole descriptions. The model has a fixed size,
-    themes times vocabulary. A description without a word of the vocabulary gets ``NO_THEME``.
+    Whole descriptions are weighted by TF-IDF and clustered by spherical k-means, which suits texts too
+    short to mix themes. The model has a fixed size, themes times vocabulary. A repository whose
+    description has no word of the vocabulary gets no row.
     """
     split = repositories.selectExpr("full_name", f"{words(blank_if_missing('description'))} AS all_words")
     remover = StopWordsRemover(inputCol="all_words", outputCol="words", locale="en")
     texts = checkpoint(remover.transform(split).drop("all_words"))
-    most_descriptions = max(2, int(texts.count() * _COMMONPLACE))
-    counter = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=2, maxDF=most_descriptions
-    ).fit(texts)
-    if not counter.vocabulary:
-        return texts.selectExpr("full_name", f"{NO_THEME} AS theme", "'' AS terms")
+    most = int(texts.count() * _COMMONPLACE)
+    counting = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_VOCABULARY_SIZE, minDF=2, maxDF=most)
+    counter = counting.fit(texts) if most >= 2 else None
+    vocabulary = counter.vocabulary if counter else []
+    if not vocabulary:
+        return texts.selectExpr("full_name", f"{NO_THEME} AS theme", "'' AS terms").where("false")
 
     counts = counter.transform(texts)
-    model = LDA(k=themes, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=7).fit(counts)
-    vocabulary = counter.vocabulary
-    leading = (-model.topicsMatrix().toArray()).argsort(axis=0, kind="stable")[:_WORDS_PER_THEME]
-    terms = ["", *[" ".join(vocabulary[index] for index in indices) for indices in leading.T]]
-    return (
-        model.transform(counts)
-        .withColumn("weights", vector_to_array("topicDistribution"))
-        .selectExpr(
-            "full_name",
-            f"if(array_max(weights) > 0, int(array_position(weights, array_max(weights))), {NO_THEME}) AS theme",
-        )
-        .withColumn("terms", F.get(F.lit(terms), F.col("theme")))
+    weighted = IDF(inputCol="counts", outputCol="features").fit(counts).transform(counts)
+    telling = weighted.where(f"exists(words, word -> word IN ({', '.join(map(literal, vocabulary))}))")
+    clustered, centres = cluster(
+        checkpoint(telling.select("full_name", "features")), themes, distanceMeasure="cosine", maxIter=15, tol=0.001
     )
+    leading = [(-centre).argsort(kind="stable")[: min(_WORDS_PER_THEME, (centre > 0).sum())] for centre in centres]
+    terms = array(literal(" ".join(vocabulary[index] for index in indices)) for indices in leading)
+    return clustered.selectExpr("full_name", "cluster + 1 AS theme", f"{terms}[cluster] AS terms")
 
 
 def theme_shares(snapshots: DataFrame, themes: int = 10) -> DataFrame:
     """Per day and theme: the listed projects, those among them without topics, and their share of the listing.
 
-    A repository counts once a day, under the theme of its latest description.
+    A repository counts once a day, under the theme of its latest description or else under ``NO_THEME``.
     """
-    listed = repository_days(snapshots).selectExpr("full_name", "process_date", f"size({non_empty('topics')}) AS topics")
+    no_topics = f"size({non_empty('topics')}) = 0 AS no_topics"
     return (
-        listed.join(assign_themes(latest_repositories(snapshots), themes), "full_name")
+        repository_days(snapshots.selectExpr("full_name", "process_date", "fetched_at", no_topics))
+        .join(assign_themes(latest_repositories(snapshots), themes), "full_name", "left")
+        .fillna({"theme": NO_THEME, "terms": ""})
         .groupBy("process_date", "theme", "terms")
-        .agg(*columns(projects="count(*)", projects_without_topics="count_if(topics = 0)"))
+        .agg(*columns(projects="count(*)", projects_without_topics="count_if(no_topics)"))
         .selectExpr("*", "100 * projects / sum(projects) OVER (PARTITION BY process_date) AS share_percent")
     )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,24 @@ from daybook.schemas import Schema, ddl
 from daybook.sources.lake import Lake
 from daybook.sources.stored_table import StoredTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def read_inbox(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream."""
-    return spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The Parquet files that arrive in a folder or below it, as a stream."""
+    reader = spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder, recursiveFileLookup=True)
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB, so it may outgrow the executors' memory."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
 
 
 @dataclass(frozen=True)
@@ -32,7 +47,11 @@ class Batch:
     number: int
 
     def _is_new_to(self, table: StoredTable) -> bool:
-        return self.number > table.last_commit().progress.get(self.stream, -1)
+        is_new = self.number > table.last_commit().progress.get(self.stream, -1)
+        if not is_new:
+            # A stateful stream saves its state only by computing the batch, so that cannot be skipped.
+            self.rows.write.save(format="noop", mode="append")
+        return is_new
 
     def append(self, table: StoredTable, rows: DataFrame) -> None:
         if self._is_new_to(table):

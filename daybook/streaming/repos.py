@@ -16,7 +16,7 @@ from daybook.repos.rankings import topic_counts
 from daybook.session import in_parallel
 from daybook.sources.lake import Lake
 from daybook.sources.stored_table import StoredTable
-from daybook.streaming.batches import Batch, start_stream
+from daybook.streaming.batches import Batch, start_stream, state_on_disk
 from daybook.web.extraction import failed_fetches, sightings
 
 _STATE = ("language", "stars", "updated_at")
@@ -68,14 +68,14 @@ def track_topics(lake: Lake, records: DataFrame, every: str | None = None) -> St
         counts = topic_counts(batch.rows).selectExpr("*", f"{month_start('process_date')} AS month_start")
         batch.upsert(_daily_topics(lake), counts, MergeRule(["process_date", "topic"], combine={"count": ADD}))
 
-    return start_stream(lake, "topics", distinct, apply, every)
+    with state_on_disk(records.sparkSession):
+        return start_stream(lake, "topics", distinct, apply, every)
 
 
 def weekly_topics(lake: Lake, limit: int = 10, days: int = 7) -> DataFrame:
     """The leading topics of every sliding window of ``days`` dates, which is named by its last."""
     windows = (
-        _daily_topics(lake)
-        .read()
+        spread(_daily_topics(lake).read())
         .selectExpr("*", f"explode(sequence(0, {days - 1:d})) AS later")
         .groupBy(*columns(window_end="date_add(process_date, later)"), "topic")
         .agg(*columns(count="sum(count)"))

@@ -60,7 +60,7 @@ FIELDS = {
     "language": f"get({_LANGUAGES}, 0).text",
     "topics": f"{_TOPIC_LINKS}.text",
     # The first count that is neither null nor zero, else that of the last link.
-    "stars": f"aggregate({_STAR_LINKS}.text, bigint(NULL), (found, text) -> if(found != 0, found, {star_count('text')}))",
+    "stars": f"aggregate({_STAR_LINKS}.text, bigint(NULL), (n, text) -> if(n != 0, n, {star_count('text')}))",
     "updated_at": f"get(transform({_TIMES}, shown -> if(shown.attribute != '', shown.attribute, shown.text)), 0)",
 }
 

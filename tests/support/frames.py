@@ -1,11 +1,15 @@
 """Building small tables and comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from daybook.schemas import ddl
 from daybook.sources.tables import TABLES
@@ -53,7 +57,7 @@ def rows_of(result):
 def apply(spark, function, values, data_type="string"):
     """The results of a column function for each of ``values``."""
     inputs = frame(spark, {"value": data_type}, [{"value": value} for value in values])
-    return [row["result"] for row in rows_of(inputs.select(function(inputs["value"]).alias("result")))]
+    return [row["result"] for row in rows_of(inputs.selectExpr(f"{function('value')} AS result"))]
 
 
 def run_sql(sql, data_dir=None, **rows):
@@ -86,3 +90,20 @@ def assert_same_rows(result, expected, tolerance=1e-12):
         assert got.keys() == wanted.keys(), f"{list(got)} != {list(wanted)}"
         assert all(_same(got[name], wanted[name], tolerance) for name in got), f"\n   got {got}\nwanted {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def plan_of(result):
+    """The physical plan as ``explain`` prints it; the final one once the result has been computed."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def files_in(folder):
+    """Every file below a folder with its time of change, to show that a job left it alone."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def failing(rows, column):
+    """The same frame, except that computing the column raises, as when a job dies in the middle."""
+    return rows.withColumn(column, F.expr(f"if(rand() < 2, raise_error('staged failure'), {column})"))

@@ -1,4 +1,4 @@
-"""Slow, obvious, row-by-row versions of the three parsers, against which the Spark jobs are compared."""
+"""Slow, obvious, row-by-row versions of the parsers, against which the Spark jobs are compared."""
 
 import ast
 import csv
@@ -7,6 +7,7 @@ import json
 import math
 import re
 import zipfile
+from contextlib import suppress
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 from html.parser import HTMLParser
@@ -173,7 +174,7 @@ def _records(files, source, formats):
 
 def _measure(value, data_type):
     precision, scale = map(int, re.findall(r"\d+", data_type))
-    if type(value) not in (int, Decimal):
+    if type(value) not in (int, Decimal) or abs(value) > 10**precision:
         return None
     value = Decimal(value).quantize(Decimal(1).scaleb(-scale), ROUND_HALF_UP)
     return value if abs(value) < 10 ** (precision - scale) else None
@@ -223,3 +224,18 @@ def file_repositories(files):
             "topics": _topics(record.get("topics")),
             "stars": (NUMBER.fullmatch(stars) and _in_64_bits(Decimal(stars))) or 0,
         }
+
+
+def valid_lines(lines):
+    """The valid CSV lines with their typed values, in order of line id."""
+    valid = []
+    for line in sorted(lines, key=lambda line: line["line_id"]):
+        time, *values = [field.strip(" ") for field in next(csv.reader([line["line"]], skipinitialspace=True))] or [""]
+        if line["line_no"] == 1 or len(values) != 8 or not re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", time):
+            continue
+        numbers = [Decimal(text) if NUMBER.fullmatch(text) and "e" not in text.lower() else None for text in values]
+        typed = list(map(_measure, numbers, MEASURES.values()))
+        with suppress(ValueError):
+            if typed.count(None) == values.count(""):
+                valid.append({**line, "datetime": datetime.fromisoformat(time), **dict(zip(MEASURES, typed, strict=True))})
+    return valid

@@ -1,23 +1,16 @@
 """Every query that has a SQL file beside it returns what DuckDB makes of that SQL."""
 
-from importlib import import_module
 from pathlib import Path
 
 import pytest
 
 import daybook
+from daybook.catalog import all_queries
 from tests.support.frames import assert_same_rows, run_sql
 
 SQL_FILES = sorted(Path(daybook.__file__).parent.glob("*/sql/*.sql"))
 
 
-def query_of(sql_file):
-    package = sql_file.parent.parent
-    modules = [name for name in ("queries", "sections") if (package / f"{name}.py").exists()]
-    found = [getattr(import_module(f"daybook.{package.name}.{name}"), sql_file.stem, None) for name in modules]
-    return next(filter(None, found))
-
-
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda file: file.stem)
 def test_query_matches_its_sql(spark, data_dir, sql_file):
-    assert_same_rows(query_of(sql_file)(spark, data_dir), run_sql(sql_file.read_text(), data_dir))
+    assert_same_rows(all_queries()[sql_file.stem](spark, data_dir), run_sql(sql_file.read_text(), data_dir))
