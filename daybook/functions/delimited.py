@@ -12,10 +12,10 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
 
 def split_rows(text: Sql, separator: str) -> Sql:
-    """The rows of a whole file, without those that are empty or hold only spaces."""
+    """The rows of a whole file, without the blank ones."""
     field = rf'(?:"{_QUOTED_TEXT})?+[^{separator}\r\n]*+'
     row = literal(f"{field}(?:{separator}{field})*+")
-    return f"filter(regexp_extract_all({text}, {row}, 0), row_text -> trim(row_text) != '')"
+    return rf"filter(regexp_extract_all({text}, {row}, 0), row_text -> row_text RLIKE '[^ \t]')"
 
 
 def split_fields(row: Sql, separator: str, padded: bool = False) -> Sql:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from daybook.functions.numbers import parse_double, parse_integer
+from daybook.functions.numbers import is_finite
 from daybook.functions.sql import Sql
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
@@ -32,10 +32,11 @@ def as_texts(value: Sql) -> Sql:
 
 
 def as_integer(value: Sql) -> Sql:
-    """A variant that is a whole JSON number and fits 64 bits; otherwise null."""
-    return parse_integer(f"to_json({value})")
+    """A variant that is a JSON number without fraction or exponent and fits 64 bits; otherwise null."""
+    return f"if(schema_of_variant({value}) = 'BIGINT', try_variant_get({value}, '$', 'bigint'), NULL)"
 
 
 def as_double(value: Sql) -> Sql:
     """A variant that is a finite JSON number; otherwise null."""
-    return parse_double(f"to_json({value})")
+    number = f"try_variant_get({value}, '$', 'double')"
+    return f"if(schema_of_variant({value}) NOT IN ('STRING', 'BOOLEAN') AND {is_finite(number)}, {number}, NULL)"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.plans.landing import LANDINGS
-from daybook.plans.publishing import publish_reports, report_headlines, report_leaves
+from daybook.plans.publishing import publish_reports, report_headlines
 from daybook.session import in_parallel
 from daybook.sources.filesystem import Folder
 from daybook.sources.lake import Lake
@@ -24,15 +24,13 @@ SOURCES = tuple(LANDINGS)
 log = logging.getLogger(__name__)
 
 
-def run_source(lake: Lake, source: str, delivered: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Take one source through bronze to silver, replacing ``dates``, and return the stored reports' values.
+def run_source(lake: Lake, source: str, delivered: DataFrame, dates: Sequence[date]) -> None:
+    """Take one source through bronze to silver, replacing ``dates`` and keeping all others.
 
     ``delivered`` is the readings table for ``db``, the archives for ``file`` and the pages for ``web``.
-    A date on which there are no archives' customers or no listed repositories gets no report.
     """
     LANDINGS[source](lake, delivered, dates)
-    publish_reports(lake, source, dates, report_empty=source == "db")
-    return report_leaves(lake, source, dates)
+    publish_reports(lake, source, dates)
 
 
 @dataclass

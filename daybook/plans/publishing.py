@@ -61,19 +61,18 @@ def report_documents(source: str, snapshots: DataFrame, dates: Sequence[date] =
     return to_documents(report.build(snapshots, dates), report.optional_section)
 
 
-def publish_reports(lake: Lake, source: str, dates: Sequence[date], report_empty: bool = True) -> None:
+def publish_reports(lake: Lake, source: str, dates: Sequence[date]) -> None:
     """Replace the reports of ``dates`` by ones built from stored bronze; fails if a date has no snapshot.
 
-    Without ``report_empty``, a date whose snapshot is empty is left with no report. Silver notes which
-    snapshot each report was built from, so that a stale one can be told from a current one.
+    An empty snapshot gets a report of zeros, nulls and empty lists. Silver notes which snapshot each
+    report was built from, so that a stale one can be told from a current one.
     """
     bronze = lake.bronze(source)
     built_from, snapshots = bronze.fingerprints(dates), bronze.read(dates)
     # Scans of Parquet read only their own columns, but each scan of JSON would parse all of it again.
     parse_once = lake.bronze_format == "json" and not REPORTS[source].scans_once
     with cached(snapshots) if parse_once else nullcontext():
-        documents = report_documents(source, snapshots, dates if report_empty else ())
-        lake.silver(source).replace(documents, dates, **built_from)
+        lake.silver(source).replace(report_documents(source, snapshots, dates), dates, **built_from)
 
 
 def rebuild_reports(
@@ -95,9 +94,12 @@ def stored_reports(lake: Lake, source: str, dates: Sequence[date] | None = None)
     return from_documents(lake.silver(source).read(dates), REPORTS[source].layout)
 
 
-def report_leaves(lake: Lake, source: str, dates: Sequence[date] | None = None) -> DataFrame:
-    """Reports read back from silver, one row per value. The energy report has no lists and so no ``item``."""
-    values = leaves(stored_reports(lake, source, dates))
+def report_leaves(lake: Lake, source: str, dates: Sequence[date] | None = None, min_records: int = 0) -> DataFrame:
+    """The stored reports that cover at least ``min_records``, one row per value.
+
+    The energy report has no lists and so no ``item`` column.
+    """
+    values = leaves(stored_reports(lake, source, dates).where(f"{REPORTS[source].record_count} >= {min_records:d}"))
     return values.drop("item") if source == "db" else values
 
 

@@ -51,20 +51,23 @@ def daily_run_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def power_daily_report(spark: SparkSession, data_dir: str, process_date: date = DEFAULT_PROCESS_DATE) -> DataFrame:
     """The readings table through bronze to the energy report, one row per value."""
-    readings = tables.power_consumption(spark, data_dir)
-    return daily.run_source(Lake.fresh(spark, "energy-report"), "db", readings, [process_date])
+    lake = Lake.fresh(spark, "energy-report")
+    daily.run_source(lake, "db", tables.power_consumption(spark, data_dir), [process_date])
+    return publishing.report_leaves(lake, "db")
 
 
 def bank_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archives through bronze to each day's customer report, one row per value."""
-    archives, dates = tables.bank_archives(spark, data_dir), list_dates(_archive_dates(spark, data_dir))
-    return daily.run_source(Lake.fresh(spark, "customer-report"), "file", archives, dates)
+    """The archives through bronze to the report of each day that has customers, one row per value."""
+    lake = Lake.fresh(spark, "customer-report")
+    daily.run_source(lake, "file", tables.bank_archives(spark, data_dir), list_dates(_archive_dates(spark, data_dir)))
+    return publishing.report_leaves(lake, "file", min_records=1)
 
 
 def repos_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages through bronze to each day's repository report, one row per value."""
-    pages, dates = tables.listing_pages(spark, data_dir), list_dates(_page_dates(spark, data_dir))
-    return daily.run_source(Lake.fresh(spark, "repository-report"), "web", pages, dates)
+    """The pages through bronze to the report of each day that has repositories, one row per value."""
+    lake = Lake.fresh(spark, "repository-report")
+    daily.run_source(lake, "web", tables.listing_pages(spark, data_dir), list_dates(_page_dates(spark, data_dir)))
+    return publishing.report_leaves(lake, "web", min_records=1)
 
 
 def bank_extract_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from daybook.sources.lake import Lake
 
 # 2**14 registers take about 8 KB and give a standard error of 0.8%.
 _REGISTER_BITS = 14
+_SKETCHES_PER_MERGE = 1000
 
 
 def store_distinct_sketches(lake: Lake, snapshots: DataFrame) -> None:
@@ -41,24 +42,25 @@ def distinct_estimates(lake: Lake) -> DataFrame:
 
 
 def heavy_hitters(snapshots: DataFrame, share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
-    """The topics and owners with at least ``share`` of their kind's occurrences, in one scan.
+    """The topics and owners with at least ``share`` of their kind's occurrences.
 
     Estimates are off by less than ``tolerance`` of the total, and items rarer than ``share`` by more
-    than that never appear. Each task shuffles one frequent-items sketch per kind.
+    than that never appear. Each task shuffles one frequent-items sketch per kind, and these are merged
+    in two steps, so that no task has to take in those of the whole cluster.
     """
     # A sketch of m counters errs by less than 3.5 / m of the total; this keeps that under half the tolerance.
     counters = math.ceil(8 / tolerance)
-    cut_off = share - tolerance / 2
     most = min(counters, math.ceil(1 / (share - tolerance)))
-
-    def leading(kind: str, items: DataFrame) -> DataFrame:
-        return (
-            items.selectExpr("count(*) AS total", f"approx_top_k(item, {most}, {counters}) AS top")
-            .selectExpr("total", "inline(top)")
-            .where(f"count >= total * {cut_off}D")
-            .selectExpr(f"'{kind}' AS kind", "item", "count AS estimate", "total")
-        )
-
-    topics = snapshots.selectExpr("explode(topics) AS item").where("item != ''")
-    owners = snapshots.where(is_known("owner")).selectExpr("owner AS item")
-    return leading("topic", topics).unionByName(leading("owner", owners))
+    topics = snapshots.selectExpr("'topic' AS kind", "explode(topics) AS item").where("item != ''")
+    owners = snapshots.where(is_known("owner")).selectExpr("'owner' AS kind", "owner AS item")
+    return (
+        topics.unionByName(owners)
+        .selectExpr("*", f"spark_partition_id() div {_SKETCHES_PER_MERGE} AS task_group")
+        .groupBy("kind", "task_group")
+        .agg(*columns(total="count(*)", sketch=f"approx_top_k_accumulate(item, {counters})"))
+        .groupBy("kind")
+        .agg(*columns(total="sum(total)", sketch=f"approx_top_k_combine(sketch, {counters})"))
+        .selectExpr("kind", "total", f"inline(approx_top_k_estimate(sketch, {most}))")
+        .where(f"count >= total * {share - tolerance / 2}D")
+        .selectExpr("kind", "item", "count AS estimate", "total")
+    )

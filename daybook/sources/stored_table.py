@@ -1,4 +1,4 @@
-"""Tables that jobs update without ever exposing or destroying anything half-written.
+"""Tables that jobs update without ever exposing a half-written state or destroying the last good one.
 
 Spark's overwrite mode deletes the old files first, so a stop leaves nothing to read. Here every
 write goes to new version folders and counts only once a small commit file names them::
@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.schemas import Schema, ddl
 from daybook.session import cached
@@ -105,17 +106,17 @@ class StoredTable:
         commit = self.last_commit()
         names = list(commit.versions if partitions is None else dict.fromkeys(map(str, partitions)))
         missing = [name for name in names if name not in commit.versions]
-        if missing or not commit.number:
-            raise NotStored(f"{self.folder.path} holds no {', '.join(missing) or 'data'}")
         schema = self.schema or commit.schema
-        folders = [self._version_folder(name, version) for name in names for version in commit.versions[name]]
+        if missing or not schema:
+            raise NotStored(f"{self.folder.path} holds no {', '.join(missing) or 'data'}")
+        folders = [self._path(name, version) for name in names for version in commit.versions[name]]
         reader = self.spark.read.schema(ddl(schema))
         if not folders:
             return reader.parquet()
         return reader.load(folders, self.file_format, basePath=self.folder.path, mode="FAILFAST").selectExpr(*schema)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[object] = (), **progress: int | str) -> None:
-        """Replace the partitions in which ``rows`` fall, and those named even if no row falls in them."""
+    def replace(self, rows: DataFrame, partitions: Iterable[object] | None = None, **progress: int | str) -> None:
+        """Replace exactly the given partitions by their ``rows``, even by none; by default all that get rows."""
         self.draft(rows, partitions).commit(**progress)
 
     def append(self, rows: DataFrame, **progress: int | str) -> None:
@@ -140,29 +141,36 @@ class StoredTable:
         """Arrange rows so that a small partition becomes one file and a large one evenly sized files."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows.hint("rebalance")
 
-    def draft(self, rows: DataFrame, partitions: Iterable[object] = (), append: bool = False) -> Draft:
+    def draft(self, rows: DataFrame, partitions: Iterable[object] | None = None, append: bool = False) -> Draft:
         """Do the writing of ``replace`` or ``append``, and leave the commit to the caller."""
         state = self.last_commit()
         state.number += 1
         state.schema = dict(self.schema or state.schema or rows.dtypes)
         version = f"v{state.number}-{uuid.uuid4().hex[:8]}"
-        filled = self._write(rows.selectExpr(*state.schema, f"'{version}' AS {_VERSION}"), version)
-        for name in filled | set(map(str, partitions)):
+        named = list(dict.fromkeys(partitions or ()))
+        if partitions is not None:
+            rows = rows.where(F.col(self.partition_by).isin(named))
+        filled = self._write(rows.selectExpr(*state.schema), version, list(map(str, named)))
+        for name in filled.union(map(str, named)):
             kept = state.versions.get(name, []) if append else []
             state.versions[name] = [*kept, version] if name in filled else kept
             state.written_by[name] = self.run_id
-            if name not in filled:
-                self.folder.create(f"{self.partition_by}={name}")
         return Draft(self.folder, state)
 
-    def _write(self, rows: DataFrame, version: str) -> set[str]:
+    def _write(self, rows: DataFrame, version: str, named: list[str]) -> set[str]:
         """Write a version's files and return the partitions that got any; an unpartitioned table's is ''."""
         options = {**_NO_SUCCESS_FILE, **(JSON_WRITE_OPTIONS if self.file_format == "json" else {})}
-        folders = [self.partition_by, _VERSION] if self.partition_by else [_VERSION]
-        rows.write.save(self.folder.path, self.file_format, "append", folders, **options)
         if self.partition_by is None:
-            self.folder.create(f"{_VERSION}={version}")
+            rows.write.save(self._path("", version), self.file_format, **options)
             return {""}
+        if len(named) == 1:
+            # With one known folder to fill, tasks need not sort their rows by partition.
+            rows.drop(self.partition_by).write.save(self._path(named[0], version), self.file_format, **options)
+            return set(named)
+        versioned = rows.selectExpr("*", f"'{version}' AS {_VERSION}")
+        versioned.write.save(self.folder.path, self.file_format, "append", [self.partition_by, _VERSION], **options)
+        for name in named:
+            self.folder.create(f"{self.partition_by}={name}")
         written = self.folder.glob(f"{self.partition_by}=*/{_VERSION}={version}")
         return {path.split("/")[-2].partition("=")[2] for path in written}
 
@@ -177,6 +185,6 @@ class StoredTable:
         pattern = f"{self.partition_by}=*/{_VERSION}=*" if self.partition_by else f"{_VERSION}=*"
         return [path for path in self.folder.glob(pattern) if not is_current(path)]
 
-    def _version_folder(self, partition: str, version: str) -> str:
+    def _path(self, partition: str, version: str) -> str:
         parent = f"{self.folder.path}/{self.partition_by}={partition}" if self.partition_by else self.folder.path
         return f"{parent}/{_VERSION}={version}"

@@ -14,11 +14,11 @@ from tests.support.frames import write_tables
 def spark():
     # A zone with daylight saving exposes any clock time that passes through the session's zone.
     settings = {
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
     }
-    os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--driver-memory 6g pyspark-shell")
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

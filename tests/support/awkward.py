@@ -69,7 +69,8 @@ def _csv_lines(pick):
     for _ in range(220):
         time = pick([pick(times)] * 6 + [f' "{pick(times)}" ', pick(odd_times)])
         lines.append(",".join([time, *[pick(values * 12 + odd_values) for _ in range(pick([8] * 12 + [7, 9]))]]))
-    placed = [("header-only.csv", 1, "Time,Temp")] + [(f"f{n % 5}.csv", n // 5 + 2, line) for n, line in enumerate(lines)]
+    placed = [("header-only.csv", 1, "Time,Temp")]
+    placed += [(f"f{n % 5}.csv", n // 5 + 2, line) for n, line in enumerate(lines)]
     placed.append(("f0.csv", 1, "2024-06-01 00:00:00,1,1,1,1,1,1,1,1"))
     return [
         {
@@ -84,13 +85,14 @@ def _csv_lines(pick):
 
 
 def _archives():
-    good = f'{HEADER}\n1,"O\'Neil, ""Jr""",700,North,F,30,1,1.005,1,1,2.675,1\n\n2,"two\nlines",699,North,M,31,2,0,2,0,1e3,0\n'
+    good = f'{HEADER}\n1,"O\'Neil, ""Jr""",700,North,F,30,1,1.005,1,1,2.675,1\n\n'
+    good += '2,"two\nlines",699,North,M,31,2,0,2,0,1e3,0\n'
     many = HEADER + "".join(f"\n{n},S,{600 + n % 200},South,F,40,3,{n}.5,1,{n % 3},10,{n % 2}" for n in range(2000))
     contents = [
         archive(good),
         archive(good),
         archive(many),
-        archive('﻿"Exited",Extra,Surname,CustomerId\r\n1,x, padded\\ ,+7\r\n2,y,"",9223372036854775808,surplus\r\n0\r\n""\r\n'),
+        archive(f'\ufeff"Exited",Extra,Surname,CustomerId\r\n1,x, pad\\ ,+7\r\n2,y,"",{2**63},surplus\r\n0\r\n""\r\n'),
         archive("Age,Balance,EstimatedSalary,Tenure\n12d,\"12,5\",1e999, 3\n4.0,NaN,-.5E+2,٣\n"),
         archive(HEADER),
         archive(""),
@@ -122,7 +124,8 @@ def _customers(pick):
         "estimated_salary": amounts,
         "exited": [None, 0, 0, 0, 1, 2],
     }
-    states = {key: {name: pick(values) for name, values in choices.items()} for key in [None, 2**60, 2**60 + 1, *range(-3, 45)]}
+    ids = [None, 2**60, 2**60 + 1, *range(-3, 45)]
+    states = {key: {name: pick(values) for name, values in choices.items()} for key in ids}
     rows = [{"process_date": DAYS[3]}]
     for day in DAYS[:3] + DAYS[4:]:
         for customer_id, state in states.items():
@@ -141,23 +144,29 @@ def _pages(pick):
     counts = ["1,234", "1 234", "1.5K", "32.3k", "12.5", "1.2m", "k", "", "-3", "+0", "9" * 20, "1e30k", "1d", ".5k"]
     pages = [
         "".join(card(f"/stars/n{number}", stargazers(text)) for number, text in enumerate(counts)),
-        card("/a/b", stargazers("Star", "5")) + card("/a/c", stargazers("0", "Star")) + card("/a/d", stargazers("x", "0")),
+        card("/a/b", stargazers("Star", "5")) + card("/a/c", stargazers("0", "Star")),
+        card("/a/d", stargazers("x", "0")) + card("/a/e", stargazers("0", "7", "8")),
         card("/a/b") + card("/a/b", '<a href="/other/link">x</a>') + card("/A/b") + card("/None/nan", "<p>nan</p>"),
-        card("/x/my-collections") + card("/sponsors/x") + card("/a/b/c") + card("/a/b\n") + card("/é/日本²") + card("/Topics/x"),
-        card("/t/t", '<p></p><p>SIGN IN</p><p>design in Go</p><p>a <b>b</b> &amp; c < d\xa0</p><a href="/topics/x"></a>'),
-        card("/t/u", '<time datetime="late">x</time><relative-time datetime="">May 1</relative-time><a href>y</a><a>z</a>'),
+        card("/x/my-collections") + card("/sponsors/x") + card("/a/b/c"),
+        card("/a/b\n") + card("/é/日本²") + card("/Topics/x"),
+        card("/t/t", '<p></p><p>SIGN IN</p><p>design in Go</p><p>a <b>b</b> &amp; c < d\xa0</p>'),
+        card("/t/u", '<time datetime="late">x</time><relative-time datetime="">May 1</relative-time>'),
+        card("/t/v", '<a href="/topics/x"></a><a href>y</a><a>z</a><a title=">" href=/topics/y/>w</a><a href="/q"/>v'),
         "<DIV><ARTICLE><A HREF='/up/per'>x<article><p>in<p>ner</b> tail</div><p>outside<article/><p>after",
-        "<!-- <article> --><script>'<article>'</script><article><style>p{}</style><p>x<!-- -->y<br>z<![odd]><a href='/cut/off'>t",
+        "<!-- <article> --><script>'<article>'</script><article><style>p{}</style><script/><p>x<!-- -->y<br>z",
+        "<article><p>x<![odd]>y<a href='/cut/off?a=1&amp;b'>t",
         "<p>no cards</p>",
         "",
         None,
     ]
-    fragments = ["<article>"] * 3 + ["</article>", "<p>", "</p>", "<div>", "</div>", "</a>", "<p/>", "<br>", " word ", "&lt;", "7k"]
-    fragments += ['<a href="/r/one">', '<a href="/r/two">', '<a href="/topics/t">', '<a href="/r/one/stargazers">', "<time>"]
+    fragments = ["<article>"] * 3 + ["</article>", "<p>", "</p>", "<div>", "</div>", "</a>", "<p/>", "<br>"]
+    fragments += [" word ", "&lt;", "7k", "<time>"]
+    fragments += ['<a href="/r/one">', '<a href="/r/two">', '<a href="/topics/t">', '<a href="/r/one/stargazers">']
     fragments += ['<span itemprop="programmingLanguage">', "</span>", "<!-- c -->", "<script><p></script>"]
     pages += ["".join(pick(fragments) for _ in range(30)) for _ in range(40)]
     fetches = [(200, datetime(2024, 3, 10, 2, 30, 0, number % 3), html) for number, html in enumerate(pages)]
-    fetches += [(status, datetime(2024, 2, 28, 23, 59), card("/a/b", stargazers(status))) for status in (199, 299, 300, None)]
+    for status in (199, 299, 300, None):
+        fetches.append((status, datetime(2024, 2, 28, 23, 59), card("/a/b", stargazers(status))))
     fetches += [(503, datetime(2024, 3, 11), card("/only/failed"))]
     return [
         {"page_id": (number * 37) % 101, "url": "/explore", "fetched_at": time, "http_status": status, "html": html}
@@ -169,7 +178,8 @@ def _repositories(pick):
     topics = [None, "", "nan", "cli", "CLI", "web", "ｗeb", "𝓌eb", "data", "api"]
     rows = [("lonely", "day", DAYS[3], "x", {"topics": []})]
     for number in range(70):
-        owner, language = pick(["None", "nan", "", "big", "big", "big", "Big", "𝒷ig", f"o{number}"]), pick(["Go"] * 6 + ["C"])
+        owner = pick(["None", "nan", "", "big", "big", "big", "Big", "𝒷ig", f"o{number}"])
+        language, chain = pick(["Go"] * 6 + ["C"]), [f"t{number // 3}", f"t{number // 3 + 1}"]
         for day in DAYS[:3] + DAYS[4:]:
             for fetch in range(pick([0, 1, 1, 1, 2])):
                 updates = [f"{pick(DAYS)}T02:{pick(range(3)):02}:00Z"] * 8 + [None, "", "nan", "yesterday", str(day)]
@@ -177,13 +187,14 @@ def _repositories(pick):
                 fields = {
                     "description": pick([None, "", "None", "nano", "a\ttab and\na break"]),
                     "language": pick([language] * 8 + [None, "", "nan", "go"]),
-                    "topics": [pick(topics) for _ in range(pick(range(4)))] + [f"t{number // 3}", f"t{number // 3 + 1}"],
+                    "topics": [pick(topics) for _ in range(pick(range(4)))] + chain,
                     "stars": pick([None, 0, -1, 1, 100, 100, 200, 200, 300, 300]),
                     "updated_at": pick(updates),
                 }
                 fetched_at = f"{day - timedelta(days=pick([0, 0, 3]))}T0{fetch}:00:{day.day:02}+00:00"
                 rows += [(owner, f"r{number}", day, fetched_at, fields)] * pick([1, 1, 1, 2])
-    rows += [("long", name, DAYS[0], "x", {"topics": [f"t{n}" for n in range(first, first + 70)]}) for name, first in (("a", 20), ("b", 85))]
+    for name, first in (("a", 20), ("b", 85)):
+        rows.append(("long", name, DAYS[0], "x", {"topics": [f"t{n}" for n in range(first, first + 70)]}))
     return [
         {
             "owner": owner,
@@ -199,37 +210,40 @@ def _repositories(pick):
 
 
 def _stored_files():
-    reading = '{"id": 1, "datetime": "2022-03-13T02:30:00.5", "temperature": 1.0005, "humidity": 9999.995, "wind_speed": 1e-3'
+    reading = '{"id": 1, "datetime": "2022-03-13T02:30:00.5", "temperature": 1.0005'
+    reading += ', "humidity": 9999.995, "wind_speed": 1e-3'
     zones = ', "power_consumption_zone1": 1, "power_consumption_zone2": -2.000005, "power_consumption_zone3": 30}'
     broken = [None, "", " \n\t", "[", "[1]", "[null]", '[{"a": 1}] x', '[{"a": 1}],[]', "[{'a': 1}]", '[{"a": NaN}]']
     broken += ['{"a": 1}\n{"a":', '{"a": 1} {"a": 2}', '{"a": 1}\n[]', '{"a": 1}\nnull', '{\n"a": 1\n}']
-    topics = [["a", None, "", "a"], "['a', \"it's\"]", "['a',]", " ['a']", "['a'", "[print('x')]", "[1]", "a,b", None, 3, "[]"]
-    topics += ["['a'] + ['b']", r"['a\xa0b', 'c\\x', 'd\'e']"]
+    topics = [["a", None, "", "a"], "['a', \"it's\"]", "['a',]", " ['a']", "['a'", "[print('x')]", "[1]"]
+    topics += ["a,b", None, 3, "[]", "['a'] + ['b']", r"['a\xa0b', 'c\\x', 'd\'e']"]
     stars = [12, 12.9, -0.5, "12.9", "-3", "1e3", "1k", "1,204", "1d", None, True, 1e30, 2**63 - 1]
     repositories = [
-        {"0": 0, "owner": "None", "name": "nan", "full_name": "a/b", "topics": listed, "stars": count, "fetched_at": "None"}
+        {"0": 0, "owner": "None", "name": "nan", "topics": listed, "stars": count, "fetched_at": "None"}
         for listed, count in zip(topics, stars, strict=True)
     ]
     customers = [
         {"CustomerId": 1, "Surname": "", "Age": 4.5, "Balance": 3, "Exited": "1", "Tenure": True, "Other": []},
+        {"CreditScore": 600.0, "Balance": True, "EstimatedSalary": None, "NumOfProducts": [1]},
         {"CustomerId": 2**63, "Surname": 'Ü"\n', "Balance": "1.5", "EstimatedSalary": 1e-7, "age": 3, "Gender": None},
         {},
     ]
     files = [(source, text) for source in ("db", "file", "web") for text in [*broken, "[]"]] + [
         ("db", f"\n [{reading}{zones},\n{reading}}}]\n"),
         ("db", f'{reading}{zones}\r\n \r\n{{"datetime": null}}\n{{"datetime": "2022-02-30T00:00:00"}}\n'),
-        ("db", '{"datetime": "2022-01-01T00:00:00Z"}\n{"datetime": "2022-01-01T00:00:00", "id": "x", "humidity": true}'),
+        ("db", '{"datetime": "2022-01-01T00:00:00Z"}\n{"datetime": "2022-01-01T00:00:00", "id": "x", "humidity": []}'),
         ("db", "\tdatetime\n0\t2022-01-01T00:00:00\n"),
         ("file", json.dumps(customers, indent=2)),
         ("file", json.dumps(customers[0])),
         ("web", json.dumps(repositories)),
         ("web", "\n".join(map(json.dumps, repositories))),
-        ("web", '\t12\towner\tdescription\tstars\r\n0\t0\tme\t"a\tb\n""c"""\t7\tsurplus\r\n\r\n1\t\t""\n2\t1\t5" disk\t"cut\noff'),
+        ("web", '\t12\towner\tdescription\tstars\r\n0\t0\tme\t"a\tb\n""c"""\t7\tsurplus\r\n\r\n1\t\t""\n'),
+        ("web", '\towner\tdescription\n2\t5" disk\t"cut\noff'),
         ("web", "\towner\tname\n"),
     ]
     dated = [(source, DAYS[0], text) for source, text in files] + [("db", DAYS[1], "["), ("db", DAYS[2], reading + "}")]
     return [
-        {"file_id": number, "source": source, "process_date": day, "object_key": f"{source}/{day}/{number}.json", "content": text}
+        {"file_id": number, "source": source, "process_date": day, "object_key": f"{number}.json", "content": text}
         for number, (source, day, text) in enumerate(dated, start=-2)
     ]
 

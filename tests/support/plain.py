@@ -140,7 +140,8 @@ def page_repositories(pages):
     firsts = {}
     for card in cards(filter(succeeded, pages)):
         if card["href"]:
-            firsts.setdefault((card["process_date"], card["href"]), {**card, "url": "https://code.example.com" + card["href"]})
+            url = "https://code.example.com" + card["href"]
+            firsts.setdefault((card["process_date"], url), {**card, "url": url})
     return [{name: card[name] for name in ["process_date", *REPOSITORY]} for card in firsts.values()]
 
 
@@ -234,8 +235,8 @@ def valid_lines(lines):
         if line["line_no"] == 1 or len(values) != 8 or not re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", time):
             continue
         numbers = [Decimal(text) if NUMBER.fullmatch(text) and "e" not in text.lower() else None for text in values]
-        typed = list(map(_measure, numbers, MEASURES.values()))
+        typed = dict(zip(MEASURES, map(_measure, numbers, MEASURES.values()), strict=True))
         with suppress(ValueError):
-            if typed.count(None) == values.count(""):
-                valid.append({**line, "datetime": datetime.fromisoformat(time), **dict(zip(MEASURES, typed, strict=True))})
+            if list(typed.values()).count(None) == values.count(""):
+                valid.append({**line, "datetime": datetime.fromisoformat(time), **typed})
     return valid

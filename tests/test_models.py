@@ -53,13 +53,16 @@ def test_churn_scores_rank_held_out_leavers_first(spark, lake, sample_dir):
 @pytest.mark.parametrize("data_dir", ["awkward", "empty"], indirect=True)
 def test_every_customer_gets_a_churn_score(spark, lake, data_dir):
     scores = rows_of(bank.predict_churn(lake, tables.bank_snapshots(spark, data_dir)))
-    labels = {key: row["exited"] if row["exited"] in (0, 1) else None for key, row in latest_customers(data_dir).items()}
+    customers = latest_customers(data_dir)
+    labels = {key: row["exited"] if row["exited"] in (0, 1) else None for key, row in customers.items()}
     assert {row["customer_id"]: row["label"] for row in scores} == labels
-    assert all(0 <= row["churn_probability"] <= 1 and row["held_out"] == (row["customer_id"] % 5 == 0) for row in scores)
+    assert all(0 <= row["churn_probability"] <= 1 for row in scores)
+    assert all(row["held_out"] == (row["customer_id"] % 5 == 0) for row in scores)
 
 
 def test_churn_odds_are_at_the_optimum(spark, data_dir):
-    customers = [row for row in complete(latest_customers(data_dir).values(), bank.ODDS_FEATURES) if row["exited"] in (0, 1)]
+    labelled = [row for row in latest_customers(data_dir).values() if row["exited"] in (0, 1)]
+    customers = complete(labelled, bank.ODDS_FEATURES)
     expected = []
     if customers:
         inputs = np.column_stack([np.ones(len(customers)), standardised(customers, bank.ODDS_FEATURES)])
@@ -79,10 +82,12 @@ def test_there_are_no_odds_if_nobody_left(spark, sample_dir):
 
 def test_segments_are_tight_and_distances_are_to_their_means(spark, lake, data_dir):
     customers = complete(latest_customers(data_dir).values(), bank.SEGMENT_FEATURES)
-    found = {row["customer_id"]: row for row in rows_of(bank.segment_customers(lake, tables.bank_snapshots(spark, data_dir)))}
+    members = rows_of(bank.segment_customers(lake, tables.bank_snapshots(spark, data_dir)))
+    found = {row["customer_id"]: row for row in members}
     segments = np.array([found[row["customer_id"]]["segment"] for row in customers])
-    assert len(found) == len(customers)
-    assert {row["segment"]: row["customers"] for row in rows_of(lake.table("customer_segments").read())} == Counter(segments)
+    sizes = {row["segment"]: row["customers"] for row in rows_of(lake.table("customer_segments").read())}
+    assert len(members) == len(customers)
+    assert sizes == Counter(segments)
     if customers:
         points = standardised(customers, bank.SEGMENT_FEATURES)
         means = np.array([points[segments == segment].mean(axis=0) for segment in range(5)])
@@ -140,7 +145,8 @@ def test_languages_beat_the_commonest_one(spark, lake, sample_dir):
     assert lake.table("language_model_quality").read().first()[1:] == pytest.approx((accuracy, baseline))
 
     changed = snapshots.withColumn("language", F.expr("if(length(full_name) % 5 = 0, 'Other', language)"))
-    assert_same_rows(predict_languages(lake, changed).drop("known_language"), rows_of(predictions.drop("known_language")))
+    unchanged = rows_of(predictions.drop("known_language"))
+    assert_same_rows(predict_languages(lake, changed).drop("known_language"), unchanged)
 
 
 @pytest.mark.parametrize("language", ["language", "'Only'", "'nan'"])
@@ -198,8 +204,8 @@ def test_planted_themes_are_found(spark):
 
 
 def test_theme_shares_cover_the_whole_listing(spark, data_dir):
-    listed = Counter(day for _, day in {(row["full_name"], row["process_date"]) for row in read_rows(data_dir, "repo_snapshots")})
-    projects = Counter()
+    listings = {(row["full_name"], row["process_date"]) for row in read_rows(data_dir, "repo_snapshots")}
+    listed, projects = Counter(day for _, day in listings), Counter()
     for row in rows_of(theme_shares(tables.repo_snapshots(spark, data_dir))):
         projects[row["process_date"]] += row["projects"]
         assert row["share_percent"] == pytest.approx(100 * row["projects"] / listed[row["process_date"]])
@@ -209,8 +215,8 @@ def test_theme_shares_cover_the_whole_listing(spark, data_dir):
 
 def test_one_repeated_description_is_one_theme(spark):
     rows = [
-        {"full_name": str(n), "process_date": date(2024, 1, 1), "fetched_at": "", "description": "same" * (n < 3)}
+        {"full_name": str(n), "process_date": date(2024, 1, 1), "fetched_at": "", "description": "parser" * (n < 3)}
         for n in range(40)
     ]
     shares = theme_shares(frame(spark, REPOSITORY_SNAPSHOT, rows))
-    assert {row["terms"]: row["projects"] for row in rows_of(shares)} == {"same": 3, "": 37}
+    assert {row["terms"]: row["projects"] for row in rows_of(shares)} == {"parser": 3, "": 37}

@@ -104,7 +104,8 @@ def test_repository_report(spark):
 
     assert [row["full_name"] for row in report["top_10_most_starred"]] == ["a/x", "b/z", "a/y"]
     assert [row["full_name"] for row in report["top_10_most_recent"]] == ["c/w", "a/y", "b/z"]
-    assert [(row["full_name"], row["trending_score"]) for row in report["top_10_trending"]] == [("a/y", 70), ("b/z", 68)]
+    scores = [(row["full_name"], row["trending_score"]) for row in report["top_10_trending"]]
+    assert scores == [("a/y", 70), ("b/z", 68)]
     assert "".join(row["topic"] for row in report["top_10_topics"]) == "labcdefghi"
     assert report["summary_stats"]["unique_topics"] == 10
     assert rankings.summary_stats(clean_repositories(repositories), topic_cap=None).first().unique_topics == 12

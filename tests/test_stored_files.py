@@ -29,7 +29,8 @@ def test_format_detection(spark, data_dir):
     expected = []
     for file in read_rows(data_dir, "bronze_files"):
         kind, records = plain.parse_file(file)
-        verdict = {"format": kind, "readable": records is not None, "records": None if records is None else len(records)}
+        readable = records is not None
+        verdict = {"format": kind, "readable": readable, "records": len(records) if readable else None}
         expected.append({name: file[name] for name in ("file_id", "source", "process_date")} | verdict)
     assert_same_rows(bronze_format_detection(spark, data_dir), expected)
 

@@ -34,7 +34,7 @@ def ids(rows):
 
 def test_a_rerun_replaces_its_own_date_and_touches_no_file(table, records):
     earlier_view, before = table.read(), files_in(table.folder.path)
-    table.replace(records((TWO, 4)), [TWO])
+    table.replace(records((ONE, 9), (TWO, 4)), [TWO])
 
     assert ids(table.read()) == [1, 4]
     assert ids(earlier_view) == [1, 2, 3]
@@ -42,8 +42,9 @@ def test_a_rerun_replaces_its_own_date_and_touches_no_file(table, records):
     assert [Path(path).parent.name for path in table.superseded_folders()] == [f"process_date={TWO}"]
 
 
-def test_a_rerun_without_rows_leaves_a_readable_empty_snapshot(table, records):
-    table.replace(records(), [ONE])
+@pytest.mark.parametrize("dates", [[ONE], [ONE, TWO]])
+def test_a_rerun_without_rows_leaves_a_readable_empty_snapshot(table, records, dates):
+    table.replace(records((TWO, 4), (TWO, 5)), dates)
     assert ids(table.read([ONE])) == []
     assert {row["process_date"]: row["records"] for row in rows_of(customer_snapshot_sizes(table))} == {ONE: 0, TWO: 2}
 
@@ -93,7 +94,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(table, records):
 
 
 def test_restoring_a_day_keeps_later_snapshots(spark, lake):
-    rows = [{"name": str(day), "topics": ["b", None, "", "b"], "description": "", "process_date": day} for day in (ONE, TWO)]
+    rows = [{"topics": ["b", None, "", "b"], "description": "", "process_date": day} for day in (ONE, TWO)]
     snapshots = frame(spark, REPOSITORY_SNAPSHOT, rows)
     lake.bronze("web").replace(snapshots)
     publish_as_current(lake, "web", TWO)

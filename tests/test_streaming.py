@@ -106,16 +106,16 @@ def test_archives(lake, replay):
 
 
 def test_churn(lake, replay):
-    records = sorted(replay("bank_snapshots", bank.track_churn), key=lambda row: (row["process_date"], row["record_id"]))
+    records = replay("bank_snapshots", bank.track_churn)
+    records.sort(key=lambda row: (row["process_date"], row["record_id"]))
     latest = {row["customer_id"]: row for row in records if row["customer_id"] is not None}
     expected = []
     for geography, customers in grouped(latest.values(), lambda row: row["geography"]):
         churned = sum(row["exited"] == 1 for row in customers)
         rate = (Decimal(100 * churned) / len(customers)).quantize(Decimal("0.01"), ROUND_HALF_UP)
         if geography is not None:
-            expected.append(
-                {"geography": geography, "total_customers": len(customers), "churned": churned, "churn_rate": float(rate)}
-            )
+            figures = {"total_customers": len(customers), "churned": churned, "churn_rate": float(rate)}
+            expected.append({"geography": geography, **figures})
     assert_same_rows(bank.churn_by_geography(lake), expected)
 
 
