@@ -41,6 +41,12 @@ def snapshot_profile(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _amounts(snapshots: DataFrame) -> DataFrame:
+    """One row per record and drift measure whose ``amount`` is neither null nor NaN."""
+    numbers = columns(**{name: f"double({name})" for name in DRIFT_MEASURES})
+    return snapshots.unpivot("process_date", numbers, "measure", "amount").dropna(subset="amount")
+
+
 def snapshot_drift(snapshots: DataFrame, quantiles: int = 10) -> DataFrame:
     """The population stability index of each numeric measure on each day, against the first snapshot.
 
@@ -49,18 +55,16 @@ def snapshot_drift(snapshots: DataFrame, quantiles: int = 10) -> DataFrame:
     """
     first_date = snapshots.agg(F.min("process_date")).first()[0]
     is_baseline = F.col("process_date") == F.lit(first_date)
-    numbers = columns(**{name: f"double({name})" for name in DRIFT_MEASURES})
-    values = snapshots.unpivot("process_date", numbers, "measure", "amount").dropna(subset="amount")
-
     positions = [position_of(step, quantiles) for step in range(1, quantiles)]
-    cut_points = values_at(values.where(is_baseline), ["measure"], "amount", positions)
+    cut_points = values_at(_amounts(snapshots.where(is_baseline)), ["measure"], "amount", positions)
     cuts = cut_points.groupBy("measure").agg(*columns(cuts="collect_set(value)"))
 
     cuts_below = " + ".join(f"if(get(cuts, {index}) < amount, 1, 0)" for index in range(len(positions)))
     counts = array(f"count_if(bin = {number})" for number in range(quantiles))
     terms = "zip_with(shares, baseline, (share, base) -> (share - base) * ln(share / base))"
     return (
-        values.join(F.broadcast(cuts), "measure")
+        _amounts(snapshots)
+        .join(F.broadcast(cuts), "measure")
         .selectExpr("process_date", "measure", "size(cuts) + 1 AS bins", f"{cuts_below} AS bin")
         .groupBy("process_date", "measure", "bins")
         .agg(*columns(value_count="count(*)", counts=counts))

@@ -10,19 +10,33 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
 
-from daybook.catalog import all_queries
 from daybook.plans.daily import SOURCES, DailyRun, run_summary
 from daybook.plans.imports import rebuild_from_files
 from daybook.plans.publishing import rebuild_reports
 from daybook.plans.queries import table_inputs
 from daybook.plans.snapshots import publish_as_current
+from daybook.plans.upkeep import load_meter_files, merge_landed
+from daybook.registry import all_queries
 from daybook.session import build_session
 from daybook.sources.archives import read_archives
 from daybook.sources.database import read_database_table
 from daybook.sources.lake import Lake
+from daybook.sources.tables import TABLES
+from daybook.streaming import bank, power, repos
+from daybook.streaming.batches import read_inbox
 
 _LOGIN_VARIABLES = {"user": "DAYBOOK_DB_USER", "password": "DAYBOOK_DB_PASSWORD"}
 
+# Each stream's job, and the table whose rows arrive in its inbox.
+_STREAMS = {
+    "meter-lines": (power.ingest_lines, "power_csv_lines"),
+    "hourly-load": (power.track_hourly_load, "power_consumption"),
+    "archives": (bank.ingest_archives, "bank_archives"),
+    "churn": (bank.track_churn, "bank_snapshots"),
+    "pages": (repos.ingest_pages, "listing_pages"),
+    "topics": (repos.track_topics, "repo_snapshots"),
+}
+
 
 def _lake(args: Namespace) -> Lake:
     return Lake(build_session(), args.lake, args.bronze_format)
@@ -51,6 +65,22 @@ def _import(args: Namespace) -> None:
     rebuild_from_files(_lake(args), args.folder, args.source, args.date)
 
 
+def _load(args: Namespace) -> None:
+    """Check a folder of meter CSV files and load them into the readings table."""
+    load_meter_files(_lake(args), args.folder)
+
+
+def _merge(args: Namespace) -> None:
+    """Merge landed snapshots into the table of customers and the catalog of repositories."""
+    merge_landed(_lake(args), args.date)
+
+
+def _stream(args: Namespace) -> None:
+    """Apply the Parquet files that arrive in an inbox, carrying on from where the stream last stopped."""
+    lake, (job, table) = _lake(args), _STREAMS[args.name]
+    job(lake, read_inbox(lake.spark, args.inbox, TABLES[table]), args.every).awaitTermination()
+
+
 def _restore(args: Namespace) -> None:
     """Publish one stored day as a source's current data."""
     publish_as_current(_lake(args), args.source, args.date)
@@ -88,7 +118,7 @@ def _parser() -> ArgumentParser:
     tables, lake, source = (ArgumentParser(add_help=False) for _ in range(3))
     tables.add_argument("--tables", required=True, help="folder of the input tables")
     lake.add_argument("--lake", required=True, help="root folder of the lake")
-    lake.add_argument("--bronze-format", choices=["json", "parquet"], default="json")
+    lake.add_argument("--bronze-format", choices=["json", "parquet"], default="json", help="for a new lake")
     source.add_argument("--source", required=True, choices=SOURCES)
 
     def command(name: str, action: Callable[[Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
@@ -111,6 +141,14 @@ def _parser() -> ArgumentParser:
     older.add_argument("--folder", required=True)
     older.add_argument("--date", type=date.fromisoformat, action="append", help="may be repeated; default all")
 
+    command("load", _load, lake).add_argument("--folder", required=True)
+    command("merge", _merge, lake).add_argument("--date", type=date.fromisoformat, action="append", required=True)
+
+    stream = command("stream", _stream, lake)
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("--inbox", required=True)
+    stream.add_argument("--every", help="keep running at an interval such as '1 minute'; default until caught up")
+
     for name, action in (("restore", _restore), ("report", _report)):
         command(name, action, lake, source).add_argument("--date", type=date.fromisoformat, required=True)
 

@@ -70,7 +70,7 @@ def publish_reports(lake: Lake, source: str, dates: Sequence[date]) -> None:
     bronze = lake.bronze(source)
     built_from, snapshots = bronze.fingerprints(dates), bronze.read(dates)
     # Scans of Parquet read only their own columns, but each scan of JSON would parse all of it again.
-    parse_once = lake.bronze_format == "json" and not REPORTS[source].scans_once
+    parse_once = bronze.last_commit().file_format == "json" and not REPORTS[source].scans_once
     with cached(snapshots) if parse_once else nullcontext():
         lake.silver(source).replace(report_documents(source, snapshots, dates), dates, **built_from)
 

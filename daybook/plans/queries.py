@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.dates import list_dates
-from daybook.plans import daily, landing, publishing, snapshots
+from daybook.plans import audits, daily, landing, publishing, snapshots
 from daybook.schemas import REPOSITORY
 from daybook.sources import tables
 from daybook.sources.lake import Lake
@@ -115,3 +115,14 @@ def snapshot_calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.calendar_audit(
         {"file": tables.bank_snapshots(spark, data_dir), "web": tables.repo_snapshots(spark, data_dir)}
     )
+
+
+def delivery_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines, archives, pages and stored files are unusable each day, and why."""
+    deliveries = (tables.power_csv_lines, tables.bank_archives, tables.listing_pages, tables.bronze_files)
+    return audits.rejections(*[read(spark, data_dir) for read in deliveries])
+
+
+def delivery_repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archives and stored files that a snapshot holds more than once, and that so inflate its report."""
+    return audits.repeated_uploads(tables.bank_archives(spark, data_dir), tables.bronze_files(spark, data_dir))

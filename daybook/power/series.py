@@ -116,7 +116,7 @@ def _join_pieces(pieces: DataFrame, block: Sql, max_pause: timedelta) -> DataFra
     finished and is kept apart, so a block passes at most its first and last piece on to the next,
     coarser one.
     """
-    in_order = "PARTITION BY block, finished_at ORDER BY started_at"
+    in_order = "PARTITION BY block, finished_at ORDER BY started_at, high"
     before, after = (f"{shift}(struct(high, started_at, ended_at)) OVER ({in_order})" for shift in ("lag", "lead"))
     pause = interval(max_pause)
     joined = columns(

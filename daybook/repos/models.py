@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +22,12 @@ def words(text: Sql) -> Sql:
     return f"regexp_extract_all(lower({text}), {literal(_WORD)}, 0)"
 
 
-def predict_languages(lake: Lake, snapshots: DataFrame, hashed_terms: int = 1 << 14) -> DataFrame:
+def predict_languages(lake: Lake, snapshots: DataFrame, hashed_terms: int = 1 << 14, answers: int = 1000) -> DataFrame:
     """Predict every repository's language from its topics and description, with naive Bayes.
 
     One repository in five is held out, and table ``language_model_quality`` gets the accuracy on
-    those beside that of always answering the commonest language. Terms are hashed, so the model's
-    size does not depend on the vocabulary.
+    those beside that of always answering the commonest language. The model has a bounded size: terms
+    are hashed, and it chooses among as many of the commonest languages as ``answers`` allows.
     """
     topics = non_empty("topics")
     text = f"concat_ws(' ', {topics}, {blank_if_missing('description')})"
@@ -38,12 +38,13 @@ def predict_languages(lake: Lake, snapshots: DataFrame, hashed_terms: int = 1 <<
     )
     repositories = checkpoint(latest_repositories(snapshots).selectExpr("full_name", *examples))
     training = repositories.where("NOT held_out AND known_language IS NOT NULL")
-    indexer = StringIndexer(inputCol="known_language", outputCol="label").fit(training)
-    languages = indexer.labels
+    by_frequency = training.groupBy("known_language").count().orderBy(F.desc("count"), "known_language")
+    languages = [row.known_language for row in by_frequency.take(answers)]
     commonest = literal(languages[0]) if languages else "string(NULL)"
     if len(languages) < 2:
         predicted = repositories.selectExpr("*", f"{commonest} AS predicted_language")
     else:
+        indexer = StringIndexerModel.from_labels(languages, "known_language", "label", handleInvalid="skip")
         stages = [
             HashingTF(inputCol="terms", outputCol="features", numFeatures=hashed_terms),
             NaiveBayes(smoothing=0.1),

@@ -45,7 +45,8 @@ class Snapshots(StoredTable):
 class Lake:
     """Access to the lake at ``root`` for one run, whose ``run_id`` is recorded with all it writes.
 
-    Bronze is JSON Lines by default, for other tools to read; Parquet is smaller and faster.
+    A source's bronze starts out in ``bronze_format``: JSON Lines, for other tools to read, or Parquet,
+    which is smaller and faster.
     """
 
     spark: SparkSession

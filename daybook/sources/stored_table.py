@@ -39,6 +39,7 @@ class Commit:
     """The state of a table: per partition its current version folders and the run that wrote them."""
 
     number: int = 0
+    file_format: str = ""
     schema: dict[str, str] = field(default_factory=dict)
     versions: dict[str, list[str]] = field(default_factory=dict)
     written_by: dict[str, str] = field(default_factory=dict)
@@ -61,8 +62,8 @@ class Draft:
 class StoredTable:
     """A folder of Parquet, JSON or text files, optionally partitioned by a date or an integer.
 
-    Without a declared ``schema``, that of the first write is kept. Keyword arguments of the writing
-    methods are saved as progress in the same commit as the rows, so both take effect or neither does.
+    The first write fixes the format, and the schema unless one is declared. Keyword arguments of the
+    writing methods are saved as progress in the same commit as the rows: both take effect or neither.
     """
 
     def __init__(
@@ -113,7 +114,7 @@ class StoredTable:
         reader = self.spark.read.schema(ddl(schema))
         if not folders:
             return reader.parquet()
-        return reader.load(folders, self.file_format, basePath=self.folder.path, mode="FAILFAST").selectExpr(*schema)
+        return reader.load(folders, commit.file_format, basePath=self.folder.path, mode="FAILFAST").selectExpr(*schema)
 
     def replace(self, rows: DataFrame, partitions: Iterable[object] | None = None, **progress: int | str) -> None:
         """Replace exactly the given partitions by their ``rows``, even by none; by default all that get rows."""
@@ -145,30 +146,31 @@ class StoredTable:
         """Do the writing of ``replace`` or ``append``, and leave the commit to the caller."""
         state = self.last_commit()
         state.number += 1
+        state.file_format = state.file_format or self.file_format
         state.schema = dict(self.schema or state.schema or rows.dtypes)
         version = f"v{state.number}-{uuid.uuid4().hex[:8]}"
         named = list(dict.fromkeys(partitions or ()))
         if partitions is not None:
             rows = rows.where(F.col(self.partition_by).isin(named))
-        filled = self._write(rows.selectExpr(*state.schema), version, list(map(str, named)))
+        filled = self._write(rows.selectExpr(*state.schema), state.file_format, version, list(map(str, named)))
         for name in filled.union(map(str, named)):
             kept = state.versions.get(name, []) if append else []
             state.versions[name] = [*kept, version] if name in filled else kept
             state.written_by[name] = self.run_id
         return Draft(self.folder, state)
 
-    def _write(self, rows: DataFrame, version: str, named: list[str]) -> set[str]:
+    def _write(self, rows: DataFrame, file_format: str, version: str, named: list[str]) -> set[str]:
         """Write a version's files and return the partitions that got any; an unpartitioned table's is ''."""
-        options = {**_NO_SUCCESS_FILE, **(JSON_WRITE_OPTIONS if self.file_format == "json" else {})}
+        options = {**_NO_SUCCESS_FILE, **(JSON_WRITE_OPTIONS if file_format == "json" else {})}
         if self.partition_by is None:
-            rows.write.save(self._path("", version), self.file_format, **options)
+            rows.write.save(self._path("", version), file_format, **options)
             return {""}
         if len(named) == 1:
             # With one known folder to fill, tasks need not sort their rows by partition.
-            rows.drop(self.partition_by).write.save(self._path(named[0], version), self.file_format, **options)
+            rows.drop(self.partition_by).write.save(self._path(named[0], version), file_format, **options)
             return set(named)
         versioned = rows.selectExpr("*", f"'{version}' AS {_VERSION}")
-        versioned.write.save(self.folder.path, self.file_format, "append", [self.partition_by, _VERSION], **options)
+        versioned.write.save(self.folder.path, file_format, "append", [self.partition_by, _VERSION], **options)
         for name in named:
             self.folder.create(f"{self.partition_by}={name}")
         written = self.folder.glob(f"{self.partition_by}=*/{_VERSION}={version}")

@@ -15,7 +15,11 @@ from daybook.schemas import Schema, ddl
 from daybook.sources.lake import Lake
 from daybook.sources.stored_table import StoredTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int = 1000) -> DataFrame:
@@ -25,14 +29,23 @@ def read_inbox(spark: SparkSession, folder: str, schema: Schema, files_per_batch
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB, so it may outgrow the executors' memory."""
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+def keeping_state(spark: SparkSession, partitions: int, on_disk: bool = False) -> Iterator[None]:
+    """Settings for a stateful stream started in this block; its first start fixes them for good.
+
+    State ``on_disk`` is kept in RocksDB and may outgrow the executors' memory.
+    """
+    settings = {"spark.sql.shuffle.partitions": str(partitions), **(_ROCKSDB if on_disk else {})}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_STATE_STORE, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)
@@ -47,11 +60,13 @@ class Batch:
     number: int
 
     def _is_new_to(self, table: StoredTable) -> bool:
-        is_new = self.number > table.last_commit().progress.get(self.stream, -1)
-        if not is_new:
+        stored = table.last_commit().progress.get(self.stream, -1)
+        if self.number < stored:
+            raise RuntimeError(f"{table.folder.path} is ahead of stream {self.stream}; was its progress lost?")
+        if self.number == stored:
             # A stateful stream saves its state only by computing the batch, so that cannot be skipped.
             self.rows.write.save(format="noop", mode="append")
-        return is_new
+        return self.number > stored
 
     def append(self, table: StoredTable, rows: DataFrame) -> None:
         if self._is_new_to(table):

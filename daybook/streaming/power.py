@@ -16,7 +16,7 @@ from daybook.schemas import MEASURES
 from daybook.session import cached, in_parallel
 from daybook.sources.lake import Lake
 from daybook.sources.stored_table import StoredTable
-from daybook.streaming.batches import Batch, start_stream
+from daybook.streaming.batches import Batch, keeping_state, start_stream
 
 _NEWEST_LINE = MergeRule(["datetime"], ["line_id"], {"deliveries": ADD, "first_received_at": LEAST})
 
@@ -51,10 +51,11 @@ def delivered_readings(lake: Lake) -> DataFrame:
     return _delivered(lake).read().select("datetime", "line_id", *MEASURES, "deliveries", "first_received_at")
 
 
-def track_hourly_load(lake: Lake, readings: DataFrame, every: str | None = None) -> StreamingQuery:
+def track_hourly_load(lake: Lake, readings: DataFrame, every: str | None = None, partitions: int = 4) -> StreamingQuery:
     """Keep figures per clock hour of a stream of readings.
 
-    Spark's state holds one small row per hour, and each batch stores only the hours that it changed.
+    Spark's state holds one small row per hour, so a few ``partitions`` do however dense the readings
+    are. Each batch stores only the hours that it changed.
     """
     figures = columns(
         readings="count(*)",
@@ -73,7 +74,8 @@ def track_hourly_load(lake: Lake, readings: DataFrame, every: str | None = None)
     def apply(batch: Batch) -> None:
         batch.upsert(_hours(lake), batch.rows, MergeRule(["hour_start"]))
 
-    return start_stream(lake, "hourly_load", hours, apply, every)
+    with keeping_state(readings.sparkSession, partitions):
+        return start_stream(lake, "hourly_load", hours, apply, every)
 
 
 def hourly_load(lake: Lake) -> DataFrame:

@@ -16,7 +16,7 @@ from daybook.repos.rankings import topic_counts
 from daybook.session import in_parallel
 from daybook.sources.lake import Lake
 from daybook.sources.stored_table import StoredTable
-from daybook.streaming.batches import Batch, start_stream, state_on_disk
+from daybook.streaming.batches import Batch, keeping_state, start_stream
 from daybook.web.extraction import failed_fetches, sightings
 
 _STATE = ("language", "stars", "updated_at")
@@ -56,10 +56,13 @@ def sighted_repositories(lake: Lake) -> DataFrame:
     return stored.selectExpr("full_name", "sightings", "first_fetched_at", "fetched_at AS last_fetched_at", *_STATE)
 
 
-def track_topics(lake: Lake, records: DataFrame, every: str | None = None) -> StreamingQuery:
+def track_topics(
+    lake: Lake, records: DataFrame, every: str | None = None, partitions: int | None = None
+) -> StreamingQuery:
     """Keep daily counts of the topics in a stream of repository records. Copies of a record count once.
 
-    Spark's state remembers the key of every record, since a copy may come at any time.
+    Spark's state remembers the key of every record, since a copy may come at any time. It is kept on
+    disk, in ``partitions`` parts: by default one per core.
     """
     key = ["full_name", "fetched_at"]
     distinct = records.select(*key, "process_date", "topics").dropDuplicates(key)
@@ -68,7 +71,7 @@ def track_topics(lake: Lake, records: DataFrame, every: str | None = None) -> St
         counts = topic_counts(batch.rows).selectExpr("*", f"{month_start('process_date')} AS month_start")
         batch.upsert(_daily_topics(lake), counts, MergeRule(["process_date", "topic"], combine={"count": ADD}))
 
-    with state_on_disk(records.sparkSession):
+    with keeping_state(records.sparkSession, partitions or lake.spark.sparkContext.defaultParallelism, on_disk=True):
         return start_stream(lake, "topics", distinct, apply, every)
 
 

@@ -23,10 +23,15 @@ def dated(pages: DataFrame) -> DataFrame:
     return pages.withColumn("process_date", F.expr("date(fetched_at)"))
 
 
+def check_fetches(pages: DataFrame) -> DataFrame:
+    """Replace ``html`` by the ``reason`` why the fetch failed, which is null if it did not."""
+    reason = f"CASE WHEN http_status IS NULL THEN 'no_response' WHEN NOT {_SUCCEEDED} THEN 'error_status' END"
+    return dated(pages).selectExpr("* EXCEPT (html)", f"{reason} AS reason")
+
+
 def failed_fetches(pages: DataFrame) -> DataFrame:
-    """The pages that came with no response or an error status. Any cards on them are not to be trusted."""
-    failed = dated(pages).where(f"({_SUCCEEDED}) IS NOT TRUE")
-    return failed.selectExpr("* EXCEPT (html)", "if(http_status IS NULL, 'no_response', 'error_status') AS reason")
+    """The fetches that got no response or an error status. Any cards on their pages are not to be trusted."""
+    return check_fetches(pages).where("reason IS NOT NULL")
 
 
 def linked_cards(pages: DataFrame) -> DataFrame:

@@ -80,6 +80,8 @@ class _Tree(HTMLParser):
     def handle_comment(self, data):
         self.piece = None
 
+    handle_decl = handle_comment
+
     def handle_data(self, data):
         if self.path[-1].tag not in ("script", "style"):
             if self.piece is None:
@@ -87,7 +89,11 @@ class _Tree(HTMLParser):
             self.piece.text = (self.piece.text or "") + data
 
 
-def _text(element):
+def articles(html):
+    return _Tree(html).root.iter("article")
+
+
+def text_of(element):
     return "".join(piece.text.strip() for piece in element.iter("#text"))
 
 
@@ -99,8 +105,8 @@ def _star_count(text):
 
 
 def _card(article):
-    links = [(a.get("href"), _text(a)) for a in article.iter("a") if "href" in a.attrib]
-    paragraphs = [_text(p) for p in article.iter("p")]
+    links = [(a.get("href"), text_of(a)) for a in article.iter("a") if "href" in a.attrib]
+    paragraphs = [text_of(p) for p in article.iter("p")]
     candidates = [href for href, _ in links if re.fullmatch(r"/[\w.-]+/[\w.-]+", href)]
     href = next((href for href in candidates if not re.search("marketplace|topics|trending|collections", href)), None)
     counts = [_star_count(text) for target, text in links if "/stargazers" in target]
@@ -115,10 +121,10 @@ def _card(article):
         "full_name": href and href[1:],
         "outcome": "kept" if href else "excluded" if candidates else "no_link",
         "description": next((text for text in paragraphs if text and "sign in" not in text.lower()), None),
-        "language": next(map(_text, article.iterfind(".//span[@itemprop='programmingLanguage']")), None),
+        "language": next(map(text_of, article.iterfind(".//span[@itemprop='programmingLanguage']")), None),
         "topics": [text for target, text in links if target.startswith("/topics/")],
         "stars": next(filter(None, counts), counts[-1] if counts else None),
-        "updated_at": next((time.get("datetime") or _text(time) for time in times), None),
+        "updated_at": next((time.get("datetime") or text_of(time) for time in times), None),
     }
 
 
@@ -129,7 +135,7 @@ def succeeded(page):
 def cards(pages):
     """Every card with all that is known of it and its page, in order of page id and position."""
     for page in sorted(pages, key=lambda page: page["page_id"]):
-        found = [_card(article) for article in _Tree(page["html"] or "").root.iter("article")]
+        found = [_card(article) for article in articles(page["html"] or "")]
         hrefs = [card["href"] for card in found]
         for index, card in enumerate(found):
             outcome = "duplicate" if card["href"] and card["href"] in hrefs[:index] else card["outcome"]

@@ -10,9 +10,11 @@ from pathlib import Path
 import pytest
 
 from daybook import cli
+from daybook.bank.history import current_customers
 from daybook.plans.daily import DailyRun, output_ledger, run_summary
 from daybook.plans.queries import table_inputs
 from daybook.plans.snapshots import current_data
+from daybook.repos.history import catalog
 from daybook.schemas import CONSUMPTION
 from daybook.sources.lake import Lake
 from tests.support.awkward import archive, card
@@ -93,6 +95,11 @@ def test_a_stored_report_can_be_printed_and_a_day_restored(finished, capsys):
     assert current_data(finished, "web").count() == 2
 
 
+def test_landed_snapshots_feed_the_maintained_tables(finished):
+    cli.main(["merge", "--lake", finished.root, "--date", str(ONE), "--date", str(TWO)])
+    assert (current_customers(finished).count(), catalog(finished).count()) == (3, 2)
+
+
 def test_a_source_that_stays_down_fails_the_run_before_any_report(spark, lake, tables):
     attempts = []
 

@@ -1,10 +1,12 @@
 """Jobs that maintain a table give the same table when they are repeated, reordered or interrupted."""
 
+import os
 from importlib.resources import files
 
 import pytest
 from pyspark.sql import functions as F
 
+from daybook import cli
 from daybook.bank.history import current_customers, merge_customers
 from daybook.plans.incremental import increments, land_new_readings, landed_by_run
 from daybook.power.loading import line_quarantine, merge_readings, readings_table, seed_readings, store_readings
@@ -112,3 +114,19 @@ def test_incremental_runs_land_every_reading_once(spark, lake, awkward_dir):
 
     assert_same_rows(increments(lake).read().drop("run_no"), rows_of(readings))
     assert {(row["run_no"], row["last_id"] <= -7) for row in rows_of(landed_by_run(lake))} == {(2, True), (3, False)}
+
+
+def test_meter_files_are_seeded_and_then_corrected_from_a_folder(lake, tmp_path):
+    folder = tmp_path / "meter"
+    folder.mkdir()
+
+    def deliver(name, text, arrival):
+        (folder / name).write_bytes(text.encode())
+        os.utime(folder / name, (arrival, arrival))
+        cli.main(["load", "--lake", lake.root, "--folder", str(folder)])
+        return {row["datetime"].day: row["temperature"] for row in rows_of(readings_table(lake).read())}
+
+    assert deliver("b.csv", "Time\r\n2024-03-01 00:00:00,1,,,,,,,\r\n\r\n", arrival=60) == {1: 1}
+    assert deliver("a.csv", "Time\n2024-03-01 00:00:00,2,,,,,,,\n2024-03-02 00:00:00,3,,,,,,,", 120) == {1: 2, 2: 3}
+    [blank] = rows_of(line_quarantine(lake).read())
+    assert (blank["file_name"], blank["line_no"], str(blank["received_at"])) == ("b.csv", 3, "1970-01-01 00:01:00")

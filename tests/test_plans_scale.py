@@ -5,9 +5,9 @@ import re
 import pytest
 
 from daybook.bank.report import customer_report
-from daybook.catalog import all_queries
 from daybook.power.csv_lines import check_lines
 from daybook.power.report import energy_report
+from daybook.registry import all_queries
 from daybook.sources import tables
 from daybook.web.extraction import extract_repositories
 from tests.support.frames import plan_of

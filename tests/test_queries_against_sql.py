@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 import daybook
-from daybook.catalog import all_queries
+from daybook.registry import all_queries
 from tests.support.frames import assert_same_rows, run_sql
 
 SQL_FILES = sorted(Path(daybook.__file__).parent.glob("*/sql/*.sql"))

@@ -1,5 +1,6 @@
 """What readers of a stored table see through reruns, stops and competing writers."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -54,6 +55,13 @@ def test_only_the_requested_date_is_read(table):
     assert ids(table.read([ONE, ONE])) == [1]
 
 
+def test_a_table_keeps_the_format_it_started_in(lake, table, records):
+    reopened = replace(lake, bronze_format="parquet").bronze("file", CUSTOMER_SNAPSHOT)
+    reopened.replace(records((THREE, 4)))
+    assert ids(reopened.read()) == [1, 2, 3, 4]
+    assert all(path.endswith(".json") for path in reopened.read().inputFiles())
+
+
 def test_what_was_never_stored_cannot_be_read(lake, table):
     with pytest.raises(NotStored, match=str(THREE)):
         table.read([ONE, THREE])

@@ -1,6 +1,7 @@
 """Streams end in the batch result, through shuffled arrival, a restart and a batch delivered twice."""
 
 import random
+import shutil
 from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from daybook import cli
 from daybook.schemas import CONSUMPTION, MEASURES
 from daybook.sources.tables import TABLES
 from daybook.streaming import bank, batches, power, repos
@@ -143,3 +145,17 @@ def test_weekly_topics(lake, replay):
         for place, (_, topic) in enumerate(sorted((-count, topic) for topic, count in counts.items())[:10], start=1)
     ]
     assert_same_rows(repos.weekly_topics(lake), expected)
+
+
+def test_a_stream_that_lost_its_progress_fails_instead_of_skipping_batches(spark, lake):
+    table, rows = lake.table("numbers"), spark.range(1)
+    batches.Batch(rows, "numbers", 5).append(table, rows)
+    with pytest.raises(RuntimeError, match="progress lost"):
+        batches.Batch(rows, "numbers", 0).append(table, rows)
+
+
+def test_a_stream_runs_from_the_command_line(lake, awkward_dir, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{awkward_dir}/bank_snapshots.parquet", tmp_path / "inbox")
+    cli.main(["stream", "churn", "--lake", lake.root, "--inbox", str(tmp_path / "inbox")])
+    assert not bank.churn_by_geography(lake).isEmpty()
