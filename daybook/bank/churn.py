@@ -22,7 +22,7 @@ def credit_score_segments(snapshots: DataFrame, band_width: int = 50) -> DataFra
     """
     bands = (
         without_nan(latest_customers(snapshots))
-        .groupBy(F.expr(f"credit_score - pmod(credit_score, {band_width:d}) AS band_start"))
+        .groupBy(F.expr(f"try_subtract(credit_score, pmod(credit_score, {band_width:d})) AS band_start"))
         .agg(*columns(**_HEAD_COUNTS, avg_balance="avg(balance)"))
     )
     return (

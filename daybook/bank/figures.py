@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from daybook.functions.numbers import rounded_percent
 from daybook.operators.tallies import Count, UnboundedTally, tally
 
+# The lowest credit score that the report counts as high.
 HIGH_CREDIT_SCORE = 700
+
 AMOUNTS = ("balance", "estimated_salary")
 CATEGORIES = ("geography", "gender", "is_active_member", "exited", "num_of_products")
 

@@ -10,6 +10,7 @@ from daybook.functions.sql import Sql
 from daybook.schemas import CUSTOMER
 from daybook.sources.stored_files import field, file_records
 
+# The name of the customer file inside the bank's archives.
 CSV_MEMBER = "Bank_Churn.csv"
 
 

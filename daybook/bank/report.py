@@ -13,6 +13,7 @@ from daybook.operators.dates import with_blank_days
 from daybook.operators.reports import list_where, value_where
 from daybook.operators.tallies import IS_WHOLE, break_down
 
+# The sections of the stored report, in order, with the field names that its readers rely on.
 LAYOUT = {
     "distribution_by_geography": "array<struct<geography string, count bigint>>",
     "distribution_by_gender": "array<struct<gender string, count bigint>>",

@@ -21,6 +21,7 @@ from daybook.session import build_session
 from daybook.sources.archives import read_archives
 from daybook.sources.database import read_database_table
 from daybook.sources.lake import Lake
+from daybook.sources.stored_table import NotStored
 from daybook.sources.tables import TABLES
 from daybook.streaming import bank, power, repos
 from daybook.streaming.batches import read_inbox
@@ -164,4 +165,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("daybook").setLevel(logging.INFO)
     args = _parser().parse_args(arguments)
-    args.action(args)
+    try:
+        args.action(args)
+    except (NotStored, FileNotFoundError) as missing:
+        raise SystemExit(str(missing)) from missing

@@ -103,7 +103,7 @@ def snapshot_restore_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current repository records after storing every snapshot and going back by one."""
     lake = Lake.fresh(spark, "restore", bronze_format="parquet")
     bronze = lake.bronze("web")
-    bronze.replace(bronze.clustered(tables.repo_snapshots(spark, data_dir)))
+    bronze.replace(tables.repo_snapshots(spark, data_dir))
     last_two = bronze.dates()[-2:]
     for process_date in reversed(last_two):
         snapshots.publish_as_current(lake, "web", process_date)

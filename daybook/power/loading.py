@@ -36,12 +36,15 @@ def quarantine_lines(lake: Lake, checked: DataFrame) -> None:
     line_quarantine(lake).upsert(rejected, lambda stored, new: stored.unionByName(new).dropDuplicates(["line_id"]))
 
 
+def _as_first_load(readings: DataFrame) -> DataFrame:
+    return with_month_start(readings.selectExpr(*READING, "1 AS inserted_in", "int(NULL) AS updated_in"))
+
+
 def store_readings(lake: Lake, readings: DataFrame) -> None:
-    """Create the table from typed readings. A table that exists is left as it is."""
+    """Create the table from typed readings, without a shuffle. A table that exists is left as it is."""
     table = readings_table(lake)
     if not table.exists():
-        rows = readings.selectExpr(*READING, "1 AS inserted_in", "int(NULL) AS updated_in")
-        table.replace(table.clustered(with_month_start(rows)))
+        table.replace(_as_first_load(readings))
 
 
 def _with_new_ids(lines: DataFrame, above: int) -> DataFrame:
@@ -56,11 +59,14 @@ def seed_readings(lake: Lake, lines: DataFrame) -> DataFrame:
     Of lines with the same time the first is loaded. Every line that is not loaded is quarantined.
     Seeding again changes nothing.
     """
-    if not readings_table(lake).exists():
+    table = readings_table(lake)
+    if not table.exists():
         with cached(check_lines(lines)) as checked:
-            quarantine_lines(lake, check_repeats(checked))
-            store_readings(lake, first_per_key(_with_new_ids(checked, above=0), ["datetime"], "id"))
-    return readings_table(lake).read().select(*READING)
+            firsts = _as_first_load(first_per_key(_with_new_ids(checked, above=0), ["datetime"], "id"))
+            load = partial(table.draft, table.clustered(firsts))
+            loaded, _ = in_parallel(lake.spark, [load, partial(quarantine_lines, lake, check_repeats(checked))])
+            loaded.commit()
+    return table.read().selectExpr(*READING)
 
 
 def merge_readings(lake: Lake, lines: DataFrame) -> DataFrame:

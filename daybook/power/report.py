@@ -13,6 +13,7 @@ from daybook.operators.reports import list_where, value_where
 from daybook.operators.tallies import IS_WHOLE, break_down
 from daybook.power import figures
 
+# The sections of the stored report, in order, with the field names that its readers rely on.
 LAYOUT = {
     "total_energy_per_zone": "struct<zone1_kwh double, zone2_kwh double, zone3_kwh double>",
     "total_energy_all_zones": "double",

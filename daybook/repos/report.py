@@ -13,6 +13,7 @@ from daybook.operators.reports import collect_lists
 from daybook.repos import rankings
 from daybook.repos.cleaning import clean_repositories
 
+# The sections of the stored report, in order, with the field names that its readers rely on.
 LAYOUT = {
     "top_10_most_starred": "array<struct<full_name string, stars bigint, language string, url string>>",
     "top_10_most_recent": (

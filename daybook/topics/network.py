@@ -9,7 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.sql import columns
+from daybook.functions.sql import columns, named
 from daybook.operators.graphs import both_ways, connected_components, page_rank
 from daybook.operators.layout import join_hot_keys
 from daybook.repos.history import latest_repositories
@@ -117,15 +117,10 @@ def frequent_topic_sets(snapshots: DataFrame, at_least: int = 3, min_support: Fr
     sets = topic_sets(snapshots)
     total = sets.count()
     needed = max(at_least, math.ceil(total * min_support))
+    tasks = max(sets.rdd.getNumPartitions(), sets.sparkSession.sparkContext.defaultParallelism)
     # FP-growth takes the ceiling of support × total; aiming half a repository low makes that exact.
-    miner = FPGrowth(itemsCol="topics", minSupport=(needed - 0.5) / max(total, needed))
-    return (
-        miner.fit(sets)
-        .freqItemsets.where(F.col("freq") >= needed)
-        .selectExpr(
-            "sort_array(items) AS topic_set",
-            "size(items) AS set_size",
-            "freq AS repositories",
-            f"freq / {total} AS support",
-        )
+    miner = FPGrowth(itemsCol="topics", minSupport=(needed - 0.5) / max(total, needed), numPartitions=tasks)
+    # No support can ask for more repositories than there are, so in that case none is mined.
+    return miner.fit(sets if total >= needed else sets.limit(0)).freqItemsets.selectExpr(
+        *named(topic_set="sort_array(items)", set_size="size(items)", repositories="freq", support=f"freq / {total}")
     )

@@ -93,6 +93,8 @@ def test_a_stored_report_can_be_printed_and_a_day_restored(finished, capsys):
     assert json.loads(capsys.readouterr().out)["top_10_prolific_owners"] == [{"owner": "a", "project_count": 2}]
     cli.main(["restore", *where])
     assert current_data(finished, "web").count() == 2
+    with pytest.raises(SystemExit, match="holds no 2020-01-01"):
+        cli.main(["restore", *where, "--date", "2020-01-01"])
 
 
 def test_landed_snapshots_feed_the_maintained_tables(finished):
