@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from daybook.bank.history import latest_customers
 from daybook.functions.numbers import is_finite
-from daybook.functions.sql import array, columns
+from daybook.functions.sql import array, columns, named
 from daybook.operators.clustering import cluster
 from daybook.session import checkpoint
 from daybook.sources.lake import Lake
@@ -42,10 +42,10 @@ def _churn_estimator() -> Pipeline:
         },
         **{f"{name}_input": f"lower(trim(string({name})))" for name in _CATEGORIES},
     }
-    columns = ", ".join(f"{value} AS {name}" for name, value in inputs.items())
+    prepared = ", ".join(named(**inputs))
     return Pipeline(
         stages=[
-            SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
+            SQLTransformer(statement=f"SELECT *, {prepared} FROM __THIS__"),
             # Hashing needs no list of categories, so unseen and null ones are scored like any other.
             FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=2048),
             LogisticRegression(family="binomial", regParam=0.02, maxIter=50, tol=1e-5),
@@ -147,6 +147,7 @@ def segment_customers(lake: Lake, snapshots: DataFrame, segments: int = 5) -> Da
     centre = array(f"avg(point[{axis}])" for axis in axes)
     table.replace(members.groupBy("segment").agg(*columns(customers="count(*)", **means, centre=centre)))
     squares = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in axes)
+    # The table has one row per segment.
     return members.join(F.broadcast(table.read()), "segment").selectExpr(
         "customer_id", "segment", f"sqrt({squares}) AS distance"
     )

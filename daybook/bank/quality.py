@@ -57,6 +57,7 @@ def snapshot_drift(snapshots: DataFrame, quantiles: int = 10) -> DataFrame:
     is_baseline = F.col("process_date") == F.lit(first_date)
     positions = [position_of(step, quantiles) for step in range(1, quantiles)]
     cut_points = values_at(_amounts(snapshots.where(is_baseline)), ["measure"], "amount", positions)
+    # One row per measure, which bounds the broadcast.
     cuts = cut_points.groupBy("measure").agg(*columns(cuts="collect_set(value)"))
 
     cuts_below = " + ".join(f"if(get(cuts, {index}) < amount, 1, 0)" for index in range(len(positions)))

@@ -100,6 +100,7 @@ def run_summary(lake: Lake, dates: Sequence[date]) -> DataFrame:
     records = [lake.bronze(name).read(dates).selectExpr("process_date", f"'{name}' AS source") for name in SOURCES]
     counts = reduce(DataFrame.unionByName, records).groupBy("process_date", "source").count()
     reports = reduce(DataFrame.unionByName, [report_headlines(lake, source, dates) for source in SOURCES])
+    # Both sides have three rows per date.
     return reports.join(F.broadcast(counts), ["process_date", "source"], "left").selectExpr(
         "process_date", "source", "coalesce(count, 0) AS bronze_records", "reported_records", "sections", "headline"
     )

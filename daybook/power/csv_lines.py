@@ -14,6 +14,7 @@ from daybook.functions.sql import Sql, array, columns, literal, struct
 from daybook.functions.times import SPACED_TIME, month_start, parse_time
 from daybook.operators.layout import evaluate_once
 from daybook.schemas import CSV_LINE, MEASURES
+from daybook.session import checkpoint
 
 _FIELDS = ["datetime", *MEASURES]
 
@@ -74,7 +75,9 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 def load_checks(lines: DataFrame) -> DataFrame:
     """Per file and rule, how many lines break it and which is the first. Clean files are listed too."""
-    flagged = check_repeats(check_lines(lines)).selectExpr("file_name", "line_no", *RULES)
+    # Finding repeats takes two looks at the verdicts, and storing them costs less than parsing twice.
+    verdicts = check_lines(lines).selectExpr("line_id", "file_name", "line_no", "datetime", "reason", *_LINE_RULES)
+    flagged = check_repeats(checkpoint(verdicts))
     headers = lines.where("line_no = 1").select("file_name")
     rules = array(
         struct(rule=literal(rule), violations=f"count_if({rule})", first_line_no=f"min(line_no) FILTER (WHERE {rule})")

@@ -62,6 +62,7 @@ def backtest_load(lake: Lake, readings: DataFrame, test_days: int = 28) -> DataF
         .selectExpr("datetime", "zone", "hour", *named(actual_kwh="kwh", predicted_kwh=predicted))
     )
     usual_load = columns(usual_kwh="try_divide(sum(kwh * counts[zone - 1]), sum(counts[zone - 1]))")
+    # At most 3 × 24 rows, which bounds the broadcast.
     baseline = by_zone(hours).groupBy("zone", "hour").agg(*usual_load)
     errors = columns(
         readings="count(actual_kwh)",

@@ -160,6 +160,7 @@ def trending_by_language(snapshots: DataFrame, limit: int = 10, score: TrendingS
     """
     chart = ["process_date", "language"]
     days = checkpoint(repository_days(snapshots).selectExpr(*chart, "full_name", "stars", "updated_at"))
+    # One row per day, which bounds the broadcast.
     maxima = checkpoint(days.groupBy("process_date").agg(*columns(max_stars="max(stars)")))
     scored = (
         days.where(f"stars > 0 AND {is_known('language')} AND {is_known('updated_at')}")

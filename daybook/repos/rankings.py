@@ -140,4 +140,5 @@ def summary_stats(repositories: DataFrame, topic_cap: int | None = 10) -> DataFr
     """``project_counts`` and the distinct topics, which the report counts only up to ``topic_cap``."""
     unique_topics = F.least(F.count("*"), F.lit(topic_cap)).alias("unique_topics")
     daily_topics = topic_counts(repositories).groupBy(*DAY).agg(unique_topics)
+    # Both sides have one row per day.
     return project_counts(repositories).join(F.broadcast(daily_topics), DAY, "left").fillna(0)

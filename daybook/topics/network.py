@@ -106,7 +106,7 @@ def topic_groups(snapshots: DataFrame, at_least: int = 2, min_jaccard: Fraction
         f"together * {min_jaccard.denominator} >= either * {min_jaccard.numerator}"
     )
     members = connected_components(both_ways(strong, "topic_a", "topic_b")).withColumnRenamed("node", "topic")
-    groups = members.groupBy("component").agg(F.min("topic").alias("name"), F.count("*").alias("size"))
+    groups = members.groupBy("component").agg(*columns(name="min(topic)", size="count(*)"))
     return usage.join(join_hot_keys(members, groups, ["component"]), "topic", "left").selectExpr(
         "topic", "repositories", "coalesce(name, topic) AS group_name", "coalesce(size, 1) AS group_size"
     )

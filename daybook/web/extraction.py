@@ -110,6 +110,7 @@ def extraction_yield(pages: DataFrame) -> DataFrame:
         .groupBy("process_date")
         .agg(*counts)
     )
+    # Both sides have one row per day.
     days = fetches.join(F.broadcast(yields), "process_date", "left").fillna(0)
     losses = named(failed_pages="pages - fetched", barren_pages="fetched - fruitful")
     return days.selectExpr("process_date", "pages", *losses, "cards", "kept_cards", "repositories", *found)
