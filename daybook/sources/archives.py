@@ -37,9 +37,11 @@ def unpack_csv(archives: DataFrame, member: str) -> DataFrame:
     """Replace ``content`` by the ``header`` and text ``records`` of the member with exactly that name.
 
     An archive gives one row per thousand records, and none if it is unusable. Python only inflates and
-    splits the text; values are read in the JVM.
+    splits the text. The rows are then dealt out evenly, so that reading and storing the values of one
+    huge archive is not left to the task that inflated it.
     """
-    return expand_documents(archives, "content", partial(zip_reader.read_member, member=member), _CHUNK, batch_rows=64)
+    read = partial(zip_reader.read_member, member=member)
+    return expand_documents(archives, "content", read, _CHUNK, batch_rows=64).hint("rebalance")
 
 
 def infer_column_types(archives: DataFrame, member: str) -> DataFrame:
