@@ -138,7 +138,7 @@ def segment_customers(lake: Lake, snapshots: DataFrame, segments: int = 5) -> Da
     Table ``customer_segments`` gets each segment's size and mean attributes.
     """
     customers = _complete(latest_customers(snapshots), SEGMENT_FEATURES, "customer_id")
-    clustered, _ = cluster(_with_point(customers, SEGMENT_FEATURES), segments, tol=0.01)
+    clustered, _ = cluster(_with_point(customers, SEGMENT_FEATURES), segments, starts=3, tol=0.01)
     members = clustered.withColumnRenamed("cluster", "segment")
 
     axes = range(len(SEGMENT_FEATURES))

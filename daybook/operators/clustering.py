@@ -1,19 +1,31 @@
-"""K-means that also takes inputs with fewer distinct points than clusters."""
+"""K-means with restarts, which also takes inputs with fewer distinct points than clusters."""
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
+from daybook.session import in_parallel
+
+_SEED = 7
+
 
-def cluster(points: DataFrame, clusters: int, **settings: float | str) -> tuple[DataFrame, list[np.ndarray]]:
+def cluster(
+    points: DataFrame, clusters: int, starts: int = 1, **settings: float | str
+) -> tuple[DataFrame, list[np.ndarray]]:
     """``points`` with the ``cluster`` of their ``features``, numbered from 0, and the clusters' centres.
 
-    ``settings`` go to MLlib's ``KMeans``, which fails unless it has at least two distinct points.
+    K-means ends in a local optimum, so the tightest result of several ``starts`` is kept. ``settings``
+    go to MLlib's ``KMeans``, which fails unless it has at least two distinct points.
     """
     some_distinct = points.select("features").distinct().take(clusters)
     if len(some_distinct) < 2:
         return points.selectExpr("*", "0 AS cluster"), [row.features.toArray() for row in some_distinct]
-    model = KMeans(k=len(some_distinct), seed=7, predictionCol="cluster", **settings).fit(points)
-    return model.transform(points), model.clusterCenters()
+    estimator = partial(KMeans, k=len(some_distinct), predictionCol="cluster", **settings)
+    fits = [partial(estimator(seed=_SEED + start).fit, points) for start in range(starts)]
+    models = in_parallel(points.sparkSession, fits)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(points), best.clusterCenters()

@@ -138,6 +138,12 @@ class StoredTable:
                 stored = self.read(touched & self.last_commit().versions.keys())
                 self.replace(self.clustered(merge(stored, incoming)), **progress)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have left in several versions, each as one."""
+        scattered = [name for name, versions in self.last_commit().versions.items() if len(versions) > 1]
+        if scattered:
+            self.replace(self.clustered(self.read(scattered)))
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange rows so that a small partition becomes one file and a large one evenly sized files."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows.hint("rebalance")

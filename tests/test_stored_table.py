@@ -101,6 +101,14 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(table, records):
     assert table.fingerprints([ONE]) == untouched
 
 
+def test_compaction_gathers_appended_files_and_keeps_progress(table, records):
+    untouched = table.fingerprints([ONE])
+    table.append(records((TWO, 4)), mark=1)
+    table.compact()
+    assert (ids(table.read()), len(table.read([TWO]).inputFiles())) == ([1, 2, 3, 4], 1)
+    assert (table.fingerprints([ONE]), table.last_commit().progress) == (untouched, {"mark": 1})
+
+
 def test_restoring_a_day_keeps_later_snapshots(spark, lake):
     rows = [{"topics": ["b", None, "", "b"], "description": "", "process_date": day} for day in (ONE, TWO)]
     snapshots = frame(spark, REPOSITORY_SNAPSHOT, rows)
