@@ -30,10 +30,10 @@ def _walk_one_step(routes: DataFrame, state: DataFrame, damping: float, has_hubs
     joined = join_hot_keys(routes, state, ["node"]) if has_hubs else routes.join(state.hint("shuffle_hash"), "node")
     own = {name: f"max({name}) FILTER (WHERE weight IS NULL)" for name in ("strength", "rank", "earlier", "momentum")}
     return (
-        joined.groupBy("neighbour")
+        joined.groupBy("receiver")
         .agg(*columns(target=f"1 - {damping}D + {damping}D * sum(rank * weight / strength)", **own))
         .selectExpr(
-            *named(node="neighbour", strength="strength", target="target"),
+            *named(node="receiver", strength="strength", target="target"),
             *named(rank="earlier + momentum * (target - earlier)", earlier="rank"),
             f"1 / (1 - {damping**2}D * if(momentum = 1, 2, momentum) / 4) AS momentum",
         )
@@ -45,6 +45,7 @@ def page_rank(
 ) -> DataFrame:
     """Each linked ``node`` with its number of ``neighbours`` and its weighted PageRank, scaled to average 1.
 
+    Edges have a ``weight`` and a number of ``copies``: the interchangeable nodes that ``neighbour`` stands for.
     A walk on an undirected graph has real eigenvalues, so Chebyshev's semi-iteration (Golub and Varga,
     1961) applies; at the usual damping it needs under a third of the steps of plain iteration. It
     stops once the residuals prove that every rank is within ``tolerance`` of its limit, relatively.
@@ -52,10 +53,11 @@ def page_rank(
     if not (0 < damping < 1 and tolerance >= 1e-9):
         raise ValueError("damping must lie between 0 and 1, and the tolerance within the reach of doubles")
     edges = checkpoint(edges)
-    nodes = checkpoint(edges.groupBy("node").agg(*columns(neighbours="count(*)", strength="sum(weight)")))
+    nodes = checkpoint(edges.groupBy("node").agg(*columns(neighbours="sum(copies)", strength="sum(weight * copies)")))
     most_neighbours, mean_strength = nodes.selectExpr("nvl(max(neighbours), 0)", "nvl(avg(strength), 1)").first()
+    inflows = edges.selectExpr("neighbour AS node", "node AS receiver", "weight * copies AS weight")
     # A loop carries a node's own state into the next step, so that each step reads the last only once.
-    routes = edges.unionByName(nodes.selectExpr("node", "node AS neighbour"), allowMissingColumns=True)
+    routes = inflows.unionByName(nodes.selectExpr("node", "node AS receiver"), allowMissingColumns=True)
     guess = f"1 - {damping}D + {damping}D * strength / {mean_strength}D"
     state = nodes.selectExpr("node", "strength", *named(rank=guess, earlier=guess, momentum="1D"))
 

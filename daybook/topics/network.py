@@ -9,7 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.sql import columns, named
+from daybook.functions.sql import columns, named, struct
 from daybook.operators.graphs import both_ways, connected_components, page_rank
 from daybook.operators.layout import join_hot_keys
 from daybook.repos.history import latest_repositories
@@ -35,16 +35,22 @@ def topic_usage(sets: DataFrame) -> DataFrame:
     return checkpoint(_mentions(sets).groupBy("topic").agg(*columns(repositories="count(*)")))
 
 
-def joint_usage(sets: DataFrame, usage: DataFrame, at_least: int) -> DataFrame:
-    """The topics ``topic_a`` < ``topic_b`` that ``at_least`` repositories have ``together``.
+def split_off_rare(sets: DataFrame, usage: DataFrame, at_least: int) -> DataFrame:
+    """Per repository, the ``topics`` that ``at_least`` repositories have, ascending, and its other, ``rare`` ones."""
+    lists = columns(
+        topics=f"sort_array(collect_list(topic) FILTER (WHERE repositories >= {at_least:d}))",
+        rare=f"collect_list(topic) FILTER (WHERE repositories < {at_least:d})",
+    )
+    return join_hot_keys(_mentions(sets), usage, ["topic"]).groupBy("full_name").agg(*lists)
+
+
+def joint_usage(sets: DataFrame) -> DataFrame:
+    """The topics ``topic_a`` < ``topic_b`` with the number of repositories that have them ``together``.
 
     Only topics of the same repository are ever combined, never the repositories of a topic, so a
-    very common topic costs no more than any other. Topics too rare to qualify are removed first and
-    equal lists are combined once. A long list is cut into strips that go to different tasks.
+    very common topic costs no more than any other. Equal lists are combined once, and a long list is
+    cut into strips that go to different tasks.
     """
-    if at_least > 1:
-        common = join_hot_keys(_mentions(sets), usage.where(f"repositories >= {at_least:d}"), ["topic"], "semi")
-        sets = common.groupBy("full_name").agg(*columns(topics="sort_array(collect_list(topic))"))
     strips = (
         sets.where("size(topics) > 1")
         .selectExpr("topics", f"explode(sequence(1, size(topics) - 1, {_TOPICS_PER_STRIP})) AS start")
@@ -56,11 +62,12 @@ def joint_usage(sets: DataFrame, usage: DataFrame, at_least: int) -> DataFrame:
         .selectExpr("topic_a", "explode(slice(topics, index + 2, size(topics))) AS topic_b", "count")
         .groupBy("topic_a", "topic_b")
         .agg(*columns(together="sum(count)"))
-        .where(f"together >= {at_least:d}")
     )
 
 
-def _with_usage(pairs: DataFrame, usage: DataFrame) -> DataFrame:
+def _shared_pairs(sets: DataFrame, usage: DataFrame, at_least: int) -> DataFrame:
+    """The pairs that ``at_least`` repositories have. Rarer topics can be in none and are never combined."""
+    pairs = joint_usage(split_off_rare(sets, usage, at_least)).where(f"together >= {at_least:d}")
     for side in "ab":
         pairs = join_hot_keys(pairs, usage.toDF(f"topic_{side}", f"count_{side}"), [f"topic_{side}"])
     return pairs.withColumn("either", F.expr("count_a + count_b - together"))
@@ -69,8 +76,7 @@ def _with_usage(pairs: DataFrame, usage: DataFrame) -> DataFrame:
 def topic_pairs(snapshots: DataFrame, at_least: int = 2) -> DataFrame:
     """The topics that ``at_least`` repositories share, with their Jaccard similarity and lift."""
     sets = topic_sets(snapshots)
-    usage = topic_usage(sets)
-    return _with_usage(joint_usage(sets, usage, at_least), usage).selectExpr(
+    return _shared_pairs(sets, topic_usage(sets), at_least).selectExpr(
         "topic_a",
         "topic_b",
         "together",
@@ -84,14 +90,26 @@ def topic_pairs(snapshots: DataFrame, at_least: int = 2) -> DataFrame:
 def topic_centrality(snapshots: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Every topic's PageRank, with links weighted by joint use. The scores add up to 1.
 
-    An unlinked topic is reached by random jumps only, so its rank is known without iterating.
+    The topics that only one repository has are interchangeable, so they walk as one ``bundle``, and a
+    repository stuffed with them adds one node rather than all their pairs. An unlinked topic is
+    reached by random jumps only, so its rank is known without iterating.
     """
     sets = topic_sets(snapshots)
     usage = topic_usage(sets)
-    links = joint_usage(sets, usage, at_least=1)
-    linked = page_rank(both_ways(links, "topic_a", "topic_b", "together AS weight"), damping, tolerance)
-    ranks = usage.join(linked.withColumnRenamed("node", "topic"), "topic", "left")
-    ranks = ranks.fillna({"neighbours": 0, "rank": 1 - damping})
+    split = checkpoint(split_off_rare(sets, usage, at_least=2))
+    bundles = split.where("size(rare) > 0").selectExpr("*", "array_min(rare) AS bundle", "size(rare) AS members")
+
+    shared = both_ways(joint_usage(split), "topic_a", "topic_b", "together AS weight", "1 AS copies")
+    outward = struct(node="bundle", neighbour="topic", weight="1", copies="1")
+    inward = struct(node="topic", neighbour="bundle", weight="1", copies="members")
+    spokes = bundles.selectExpr("*", "explode(topics) AS topic").selectExpr(f"inline(array({outward}, {inward}))")
+    within = bundles.where("members > 1").selectExpr("bundle", "bundle", "1", "members - 1")
+    # Half of the tolerance is left for the error of the sum by which the ranks are divided.
+    linked = page_rank(shared.union(spokes).union(within), damping, tolerance / 2)
+
+    nodes = usage.where("repositories > 1").selectExpr("topic", "topic AS node")
+    nodes = nodes.union(bundles.selectExpr("explode(rare)", "bundle"))
+    ranks = join_hot_keys(nodes, linked, ["node"], "left").fillna({"neighbours": 0, "rank": 1 - damping})
     return ranks.select("topic", "neighbours", (F.col("rank") / ranks.agg(F.sum("rank")).scalar()).alias("score"))
 
 
@@ -102,7 +120,7 @@ def topic_groups(snapshots: DataFrame, at_least: int = 2, min_jaccard: Fraction
     """
     sets = topic_sets(snapshots)
     usage = topic_usage(sets)
-    strong = _with_usage(joint_usage(sets, usage, at_least), usage).where(
+    strong = _shared_pairs(sets, usage, at_least).where(
         f"together * {min_jaccard.denominator} >= either * {min_jaccard.numerator}"
     )
     members = connected_components(both_ways(strong, "topic_a", "topic_b")).withColumnRenamed("node", "topic")

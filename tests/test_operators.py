@@ -73,7 +73,8 @@ def test_the_newer_row_wins_whole_and_totals_are_combined(spark):
 
 def edges_of(spark, links):
     schema = {"a": "bigint", "b": "bigint", "weight": "bigint"}
-    return both_ways(frame(spark, schema, [dict(zip(schema, link, strict=True)) for link in links]), "a", "b", "weight")
+    rows = [dict(zip(schema, link, strict=True)) for link in links]
+    return both_ways(frame(spark, schema, rows), "a", "b", "weight", "1 AS copies")
 
 
 @pytest.mark.parametrize("hub_edges", [10, 10**6])

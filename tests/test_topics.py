@@ -1,8 +1,10 @@
 """Topic lists that are far longer than usual."""
 
+import pytest
+
 from daybook.schemas import REPOSITORY_SNAPSHOT
-from daybook.topics.network import frequent_topic_sets, topic_pairs
-from tests.support.frames import frame
+from daybook.topics.network import frequent_topic_sets, topic_centrality, topic_pairs
+from tests.support.frames import frame, rows_of
 
 
 def repositories(spark, *lists):
@@ -19,3 +21,13 @@ def test_topics_that_nobody_shares_are_never_paired(spark):
     stuffed = [f"t{number}" for number in range(100_000)]
     [pair] = topic_pairs(repositories(spark, stuffed, ["t7", "t3"])).collect()
     assert pair[:3] == ("t3", "t7", 2)
+
+
+def test_a_stuffed_repository_is_ranked_without_pairing_its_topics(spark):
+    stuffed = [f"t{number}" for number in range(100_000)]
+    ranked = topic_centrality(repositories(spark, stuffed, ["t7", "t3"], ["alone"], ["twin", "other twin"]))
+    found = {row["topic"]: row for row in rows_of(ranked)}
+
+    assert [found[topic]["neighbours"] for topic in ("t0", "t7", "alone", "twin")] == [99_999, 99_999, 0, 1]
+    ranks = [found[topic]["score"] * 100_002.15 for topic in ("t0", "alone", "twin")]
+    assert ranks == pytest.approx([1, 0.15, 1], rel=1e-3)
