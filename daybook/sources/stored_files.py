@@ -72,18 +72,21 @@ def _json_lines(content: Sql) -> Sql:
     return f"transform({lines}, line -> {parse_whole('line', _RECORD)})"
 
 
-def _tsv_rows(content: Sql) -> Sql:
-    """All rows, the header first, each as its values without the leading index."""
-    rows, fields = split_rows(content, "\t"), split_fields("line", "\t")
-    return f"transform({rows}, line -> transform(filter({fields}, (_, index) -> index > 0), cell -> {unquote('cell')}))"
+def _with_tsv_records(files: DataFrame) -> DataFrame:
+    """Add ``tsv_records`` for the files of that format: their rows after the header, without the index column.
 
-
-def _tsv_records(rows: str) -> Sql:
-    """Records from the rows after the header. Of columns with the same name, the first counts."""
-    names = f"array_distinct({rows}[0])"
-    value = f"cast(nullif(get(cells, int(array_position({rows}[0], name)) - 1), '') AS variant)"
-    record = f"map_from_entries(transform({names}, name -> struct(name, {value})))"
-    return f"transform(slice({rows}, 2, size({rows})), cells -> {record})"
+    An empty or missing cell is null. Of columns with the same name, the first counts.
+    """
+    rows, fields = split_rows("content", "\t"), split_fields("line", "\t")
+    cells = f"transform({rows}, line -> transform({fields}, cell -> {unquote('cell')}))"
+    values = "transform(positions, position -> cast(nullif(get(line, position), '') AS variant))"
+    records = f"transform(slice(cells, 2, size(cells)), line -> map_from_arrays(names, {values}))"
+    return (
+        files.selectExpr("*", f"if(format = 'tsv', {cells}, NULL) AS cells")
+        .selectExpr("*", "slice(cells[0], 2, array_size(cells[0])) AS header", "array_distinct(header) AS names")
+        .selectExpr("*", "transform(names, name -> int(array_position(header, name))) AS positions")
+        .selectExpr(*files.columns, f"{records} AS tsv_records")
+    )
 
 
 def parse_files(files: DataFrame, formats: Sequence[str] = FORMATS) -> DataFrame:
@@ -94,16 +97,13 @@ def parse_files(files: DataFrame, formats: Sequence[str] = FORMATS) -> DataFrame
     found = f"""CASE format
         WHEN 'json_array' THEN {parse_whole("content", f"array<{_RECORD}>")}
         WHEN 'json_lines' THEN {_json_lines("content")}
-        WHEN 'tsv' THEN {_tsv_records("tsv_rows")} END"""
+        WHEN 'tsv' THEN tsv_records END"""
     reason = f"""CASE
         WHEN format = 'empty' THEN 'empty_file'
         WHEN format NOT IN ({", ".join(map(literal, formats))}) THEN 'unexpected_format'
         WHEN found IS NULL OR exists(found, record -> record IS NULL) THEN 'malformed_json' END"""
-    parsed = (
-        files.selectExpr("*", f"{detect_format('content')} AS format")
-        .selectExpr("*", f"if(format = 'tsv', {_tsv_rows('content')}, NULL) AS tsv_rows")
-        .selectExpr(*files.columns, "format", f"{found} AS found")
-    )
+    labelled = files.selectExpr("*", f"{detect_format('content')} AS format")
+    parsed = _with_tsv_records(labelled).selectExpr("* EXCEPT (tsv_records)", f"{found} AS found")
     return (
         evaluate_once(parsed, ["format", "found"])
         .selectExpr("*", f"{reason} AS reason")
@@ -112,11 +112,15 @@ def parse_files(files: DataFrame, formats: Sequence[str] = FORMATS) -> DataFrame
 
 
 def file_records(files: DataFrame, formats: Sequence[str] = FORMATS) -> DataFrame:
-    """One row per ``record`` of each readable file, and one with a ``reason`` and ``content`` for each other file."""
+    """One row per ``record`` of each readable file, and one with a ``reason`` and ``content`` for each other file.
+
+    The rows are dealt out evenly, so that later work is not left to the task that read one huge file.
+    """
     return (
         parse_files(files, formats)
         .selectExpr("* EXCEPT (content, format)", "if(reason IS NULL, NULL, content) AS content")
         .selectExpr("* EXCEPT (records)", "explode(coalesce(records, array(NULL))) AS record")
+        .hint("rebalance")
     )
 
 
@@ -139,7 +143,8 @@ def field_inventory(files: DataFrame) -> DataFrame:
     """
     keys = ["source", "process_date", "field"]
     return (
-        file_records(files)
+        parse_files(files)
+        .selectExpr("*", "explode_outer(records) AS record")
         .selectExpr("file_id", "source", "process_date", "explode(record) AS (field, value)")
         .groupBy(*keys, "file_id")
         .agg(*columns(present="count(*)", filled="count(value) - count_if(is_variant_null(value))"))

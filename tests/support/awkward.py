@@ -240,6 +240,7 @@ def _stored_files():
         ("web", '\t12\towner\tdescription\tstars\r\n0\t0\tme\t"a\tb\n""c"""\t7\tsurplus\r\n\r\n1\t\t""\n'),
         ("web", '\towner\tdescription\n2\t5" disk\t"cut\noff'),
         ("web", "\towner\tname\n"),
+        ("web", "only an index\n0\n1\n"),
     ]
     dated = [(source, DAYS[0], text) for source, text in files] + [("db", DAYS[1], "["), ("db", DAYS[2], reading + "}")]
     return [

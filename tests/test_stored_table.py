@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from daybook.plans.snapshots import current_data, customer_snapshot_sizes, publish_as_current
 from daybook.schemas import CUSTOMER_SNAPSHOT, REPOSITORY_SNAPSHOT
@@ -79,6 +80,17 @@ def test_failed_and_uncommitted_writes_are_never_seen(table, records):
     assert ids(table.read()) == [1, 2, 3, 4]
 
 
+def test_tasks_that_die_and_are_retried_write_nothing_twice(table, records):
+    def die_after_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("staged loss of a task")
+
+    rows = records((TWO, 4), (THREE, 5))
+    table.append(rows.mapInArrow(die_after_the_first_attempt, rows.schema))
+    assert ids(table.read()) == [1, 2, 3, 4, 5]
+
+
 def test_the_slower_of_two_writers_fails(table, records):
     slower = table.draft(records((ONE, 8)))
     table.replace(records((ONE, 9)))
