@@ -13,6 +13,7 @@ from daybook.operators.layout import join_hot_keys
 from daybook.session import checkpoint
 
 _STEPS_PER_CHECKPOINT = 5
+_MOST_STEPS = 500
 
 # A node with more edges than this is too much for one task.
 _HUB_EDGES = 1_000_000
@@ -46,6 +47,7 @@ def page_rank(
     """Each linked ``node`` with its number of ``neighbours`` and its weighted PageRank, scaled to average 1.
 
     Edges have a ``weight`` and a number of ``copies``: the interchangeable nodes that ``neighbour`` stands for.
+
     A walk on an undirected graph has real eigenvalues, so Chebyshev's semi-iteration (Golub and Varga,
     1961) applies; at the usual damping it needs under a third of the steps of plain iteration. It
     stops once the residuals prove that every rank is within ``tolerance`` of its limit, relatively.
@@ -65,12 +67,13 @@ def page_rank(
     # the ranks, or of the strengths. Either gives a bound.
     residual = "abs(target - earlier)"
     error = f"least(max({residual}), max({residual} / strength) * max(strength / abs(target))) / (1 - {damping}D)"
-    while True:
+    for _ in range(_MOST_STEPS // _STEPS_PER_CHECKPOINT):
         for _ in range(_STEPS_PER_CHECKPOINT):
             state = _walk_one_step(routes, state, damping, has_hubs=most_neighbours > hub_edges)
         state = checkpoint(state)
         if state.selectExpr(f"nvl({error}, 0)").first()[0] <= tolerance:
             return nodes.join(state, "node").selectExpr("node", "neighbours", "target AS rank")
+    raise RuntimeError(f"PageRank did not converge in {_MOST_STEPS} steps; are the edges' weights positive and mutual?")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from daybook.session import checkpoint
 
 _FIELDS = ["datetime", *MEASURES]
 
-# What breaks each rule that can be judged on one line. A line of the wrong length has no values.
+# What breaks each rule that concerns one line alone. A line of the wrong length has no values.
 _LINE_RULES = {
     "field_count": "fields IS NULL",
     "datetime_missing": "datetime_text = ''",
