@@ -18,6 +18,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's absolute path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._at("")).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
@@ -37,11 +41,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all. An existing file is never replaced."""
         draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists(name) or not self._files.rename(draft, self._at(name)):
