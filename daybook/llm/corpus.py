@@ -13,6 +13,8 @@ from daybook.session import checkpoint, new_workspace
 # So many rows of an id and a number or two make a broadcast of some tens of megabytes.
 BROADCAST_ROWS = 2_000_000
 
+_ID = ("doc_id",)
+
 
 def quoted(name: str) -> Sql:
     """A reference to a column, whatever characters its name has."""
@@ -32,33 +34,32 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     return narrow.hint("broadcast" if narrow.count() <= BROADCAST_ROWS else "merge")
 
 
-def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is among ``ids``."""
-    return _filter_by_id(docs, ids, "left_semi")
+def only(docs: DataFrame, ids: DataFrame, key: Sequence[str] = _ID) -> DataFrame:
+    """The documents whose id is among ``ids``."""
+    return _filter_by_id(docs, ids, key, "left_semi")
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not among ``ids``."""
-    return _filter_by_id(docs, ids, "left_anti")
+def without(docs: DataFrame, ids: DataFrame, key: Sequence[str] = _ID) -> DataFrame:
+    """The documents whose id is not among ``ids``."""
+    return _filter_by_id(docs, ids, key, "left_anti")
 
 
-def _filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    return docs.join(broadcast_if_small(ids.select("doc_id")), "doc_id", how).select(*map(quoted, docs.columns))
+def _filter_by_id(docs: DataFrame, ids: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    return docs.join(broadcast_if_small(ids.select(*key)), list(key), how).select(*map(quoted, docs.columns))
 
 
-def identified(docs: DataFrame) -> DataFrame:
-    """One row per ``doc_id``, with all its columns. Every operator on documents starts from this.
+def identified(docs: DataFrame, key: Sequence[str] = _ID) -> DataFrame:
+    """One row per id, with all its columns. Every operator starts from this.
 
     A row without an id is left out, as no result could name it. Of rows that share an id, the one with
     the greatest text stays. Only the ids are read to find such rows, and only such rows are shuffled.
     """
-    docs = docs.where("doc_id IS NOT NULL")
-    repeated = docs.groupBy("doc_id").count().where("count > 1")
+    docs = docs.dropna(subset=list(key))
+    repeated = docs.groupBy(*key).count().where("count > 1")
     if repeated.isEmpty():
         return docs
-    row = F.struct(*map(quoted, docs.columns))
-    chosen = F.max_by(row, F.struct("text", F.to_json(row))).alias("row")
-    return without(docs, repeated).union(only(docs, repeated).groupBy("doc_id").agg(chosen).select("row.*"))
+    chosen = columns(row="max_by(struct(*), struct(text, to_json(struct(*))))")
+    return without(docs, repeated, key).union(only(docs, repeated, key).groupBy(*key).agg(*chosen).select("row.*"))
 
 
 def texts_of(docs: DataFrame) -> DataFrame:

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.functions.sql import named
-from daybook.llm import credentials, quality, sharding, tables, token_files
+from daybook.llm import (
+    credentials,
+    decontamination,
+    jaccard,
+    licenses,
+    packing,
+    quality,
+    sharding,
+    surrogates,
+    tables,
+    token_files,
+)
 from daybook.llm.tokens import tokenizer_file
 from daybook.session import new_workspace
 
@@ -38,3 +49,45 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdicts = quality.judge_quality(tables.documents(spark, data_dir), tables.labels(spark, data_dir))
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+def piece_checksums(docs: DataFrame) -> DataFrame:
+    """Pack ``docs`` into sequences of 2,048 tokens, and add a checksum to the ids of each piece."""
+    return packing.pack_by_retrieval(docs, tokenizer_file(), end_id=1).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "* EXCEPT (doc_id, start, length, ids)", "ids"
+    )
+
+
+def retrieval_packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences that are filled with lexical neighbours."""
+    return piece_checksums(tables.documents(spark, data_dir)).drop("ids")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat 13 words of a benchmark item, and of which items."""
+    found = decontamination.find_contamination(tables.documents(spark, data_dir), tables.benchmark(spark, data_dir))
+    items = named(n_items="bigint(size(item_ids))", items_sha256="sha2(concat_ws(',', item_ids), 256)")
+    return found.selectExpr("doc_id", "n_words", "n_hit", *items, "contaminated")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, among those that share four fifths of their five-word shingles."""
+    return jaccard.similarity_components(tables.documents(spark, data_dir))
+
+
+def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with their personal data replaced by look-alikes, and how much of which kinds was."""
+    docs = tables.documents(spark, data_dir)
+    kinds = "concat_ws(',', array_sort(array_distinct(replaced.kind)))"
+    return surrogates.replace_personal_data(docs, surrogates.session_key(spark), report="replaced").selectExpr(
+        "doc_id", "text", *named(n_replaced="bigint(size(replaced))", kinds=kinds)
+    )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and the words at which it does."""
+    spans = "transform(notices, notice -> concat_ws(':', notice.license, notice.start, notice.end))"
+    return licenses.find_licenses(tables.documents(spark, data_dir)).selectExpr(
+        *named(doc_id="doc_id", n_licenses="bigint(size(licenses))", licenses="concat_ws(',', licenses)"),
+        *named(spans=f"concat_ws(',', {spans})", containment="array_max(notices.containment)"),
+    )

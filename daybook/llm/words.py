@@ -51,10 +51,14 @@ class Words:
         return bounds_of(self.counts)
 
     @cached_property
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same in every task."""
+    def vocabulary_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each distinct word, the same in every task."""
         spellings = self.vocabulary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return self.vocabulary_hashes[self.codes]
 
     def hash_runs(self, starts: np.ndarray, width: int) -> np.ndarray:
         """A 64-bit hash of the ``width`` words from each of ``starts``."""
