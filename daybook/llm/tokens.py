@@ -83,6 +83,8 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[gaps] = _OPENS_VISIBLE[data[gaps + 1]]
         is_cut[marks] = _LETTER[data[marks - 1]]
+        # White space that ends a text has no word after it, whatever the next text begins with.
+        is_cut[bounds - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
