@@ -133,7 +133,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, report: str | None = None
         only(docs, edits)
         .selectExpr("doc_id", "struct(*) AS old")
         .join(edits, "doc_id")
-        .withColumn("text", rewrite("old.text", "edits"))
+        .withColumn("text", rewrite(F.make_valid_utf8("old.text"), "edits"))
         .select(
             *(
                 F.expr(fresh.get(field.name, f"old.{quoted(field.name)}")).cast(field.dataType).alias(field.name)
