@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.numbers import rounded_percent
-from daybook.operators.tallies import Count, UnboundedTally, tally
+from daybook.functions.sql import Sql
+from daybook.operators.tallies import AmountTally, Count, IntegerTally, tally
 
 # The lowest credit score that the report counts as high.
 HIGH_CREDIT_SCORE = 700
@@ -21,8 +22,8 @@ CATEGORIES = ("geography", "gender", "is_active_member", "exited", "num_of_produ
 CUSTOMERS = Count("customers")
 CHURNED = Count("churned", "exited = 1")
 HIGH_SCORES = Count("high_scores", f"credit_score >= {HIGH_CREDIT_SCORE}")
-AGE, TENURE, CREDIT_SCORE = (UnboundedTally(name, "bigint") for name in ("age", "tenure", "credit_score"))
-BALANCE, SALARY = (UnboundedTally(name, "decimal(38, 18)") for name in AMOUNTS)
+AGE, TENURE, CREDIT_SCORE = (IntegerTally(name) for name in ("age", "tenure", "credit_score"))
+BALANCE, SALARY = (AmountTally(name) for name in AMOUNTS)
 TALLIES = [CUSTOMERS, CHURNED, HIGH_SCORES, AGE, TENURE, CREDIT_SCORE, BALANCE, SALARY]
 
 HEAD_COUNT = {"count": CUSTOMERS.count}
@@ -50,6 +51,11 @@ BALANCES = {
 }
 
 
+def place_by(order: Sql) -> Sql:
+    """The position of an entry in its day's list."""
+    return f"row_number() OVER (PARTITION BY process_date ORDER BY {order}) AS place"
+
+
 def without_nan(records: DataFrame) -> DataFrame:
     """Treat an amount that is NaN as missing."""
     return records.withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in AMOUNTS})

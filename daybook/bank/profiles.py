@@ -61,8 +61,9 @@ def churn_analysis(snapshots: DataFrame) -> DataFrame:
     overall_rate = rounded_percent(f"sum({figures.CHURNED.count}) {day}", f"sum({figures.CUSTOMERS.count}) {day}")
     return (
         figures.tally_customers(snapshots, "exited")
-        .selectExpr("process_date", *named(**figures.EXIT_COUNTS, churn_rate=overall_rate))
-        .where("exited IS NOT NULL")
+        .selectExpr("process_date", *named(flag="exited", **figures.EXIT_COUNTS, churn_rate=overall_rate))
+        .where("flag IS NOT NULL")
+        .selectExpr("process_date", figures.place_by("flag DESC"), "* EXCEPT (process_date)")
     )
 
 

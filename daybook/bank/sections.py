@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.bank import figures, profiles
-from daybook.functions.sql import named
+from daybook.functions.sql import Sql, named
 from daybook.sources import tables
 
 
@@ -17,19 +17,26 @@ def _by(spark: SparkSession, data_dir: str, attribute: str) -> DataFrame:
     return figures.tally_by(tables.bank_snapshots(spark, data_dir), attribute)
 
 
+def _listed(tallies: DataFrame, order: Sql, *shown: str, **fields: Sql) -> DataFrame:
+    """A list of the report: each day's few entries, numbered by ``place``."""
+    entries = tallies.selectExpr("process_date", *shown, *named(**fields))
+    return entries.selectExpr("process_date", figures.place_by(order), *shown, *fields)
+
+
 def bank_distribution_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers per country."""
-    return _by(spark, data_dir, "geography").selectExpr("process_date", "geography", *named(**figures.HEAD_COUNT))
+    """Customers per country, largest first."""
+    return _listed(_by(spark, data_dir, "geography"), "count DESC, geography", "geography", **figures.HEAD_COUNT)
 
 
 def bank_distribution_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers per gender."""
-    return _by(spark, data_dir, "gender").selectExpr("process_date", "gender", *named(**figures.HEAD_COUNT))
+    """Customers per gender, largest first."""
+    return _listed(_by(spark, data_dir, "gender"), "count DESC, gender", "gender", **figures.HEAD_COUNT)
 
 
 def bank_active_vs_inactive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers per value of the activity flag."""
-    return _by(spark, data_dir, "is_active_member").selectExpr("process_date", *named(**figures.ACTIVITY_COUNTS))
+    """Customers per stored value of the activity flag, highest first."""
+    flags = _by(spark, data_dir, "is_active_member")
+    return _listed(flags, "flag DESC", flag="is_active_member", **figures.ACTIVITY_COUNTS)
 
 
 def bank_high_credit_score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,25 +45,25 @@ def bank_high_credit_score_customers(spark: SparkSession, data_dir: str) -> Data
 
 
 def bank_churn_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers per value of the exit flag, beside the overall churn rate."""
+    """Customers per stored value of the exit flag, beside the overall churn rate."""
     return profiles.churn_analysis(tables.bank_snapshots(spark, data_dir))
 
 
 def bank_avg_salary_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean salary in each country that has any."""
+    """The mean salary in each country that has any, highest first."""
     countries = _by(spark, data_dir, "geography").where(f"{figures.SALARY.count} > 0")
-    return countries.selectExpr("process_date", "geography", *named(**figures.SALARIES))
+    return _listed(countries, "avg_salary DESC, geography", "geography", **figures.SALARIES)
 
 
 def bank_avg_age_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean age in each country that has any."""
+    """The mean age in each country that has any, highest first."""
     countries = _by(spark, data_dir, "geography").where(f"{figures.AGE.count} > 0")
-    return countries.selectExpr("process_date", "geography", *named(**figures.AGES))
+    return _listed(countries, "avg_age DESC, geography", "geography", **figures.AGES)
 
 
 def bank_customer_segmentation_by_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per number of products."""
-    return _by(spark, data_dir, "num_of_products").selectExpr("process_date", *named(**figures.PRODUCT_COUNTS))
+    return _listed(_by(spark, data_dir, "num_of_products"), "num_products", **figures.PRODUCT_COUNTS)
 
 
 def bank_balance_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,5 +78,5 @@ def bank_tenure_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bank_churn_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers and churn per country."""
-    return _by(spark, data_dir, "geography").selectExpr("process_date", "geography", *named(**figures.CHURN))
+    """Customers and churn per country, by the number who left."""
+    return _listed(_by(spark, data_dir, "geography"), "churned DESC, geography", "geography", **figures.CHURN)

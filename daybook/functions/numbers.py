@@ -9,9 +9,6 @@ INTEGER = r"[+-]?[0-9]++"
 PLAIN_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 DECIMAL_NUMBER = PLAIN_DECIMAL + r"(?:[eE][+-]?[0-9]++)?"
 
-# From here on a double has no digits left in the places that reports are rounded to.
-_COARSE_DOUBLES = "1e14"
-
 
 def matches(text: Sql, pattern: str) -> Sql:
     """Whether the whole text, final line break included, matches ``pattern``."""
@@ -37,9 +34,10 @@ def parse_double(text: Sql) -> Sql:
 
 def parse_decimal(text: Sql, data_type: str) -> Sql:
     """A decimal number rounded half away from zero to ``data_type``; null if it is none or too large."""
-    # An exponent in the millions would have the cast write out that many digits.
-    number = PLAIN_DECIMAL + r"(?:[eE][+-]?0*[0-9]{1,4})?"
-    return f"if({matches(text, number)}, try_cast({text} AS {data_type}), NULL)"
+    # An exponent in the millions would have the cast write out that many digits, so the size is judged first.
+    size = f"abs(try_cast({text} AS double))"
+    number = f"try_cast(CASE WHEN {size} < 1e-39 THEN '0' WHEN {size} < 1e39 THEN {text} END AS {data_type})"
+    return f"if({matches(text, DECIMAL_NUMBER)}, {number}, NULL)"
 
 
 def rounded(number: Sql, places: int) -> Sql:
@@ -54,9 +52,8 @@ def rounded_ratio(numerator: Sql, denominator: Sql, places: int) -> Sql:
     0.01. Cutting the quotient off one place later keeps the digit that decides.
     """
     unit = f"0.{'0' * places}1BD"
-    cut_off = f"(({numerator}) div (({denominator}) * {unit})) * {unit}"
-    approximate = f"try_divide(double({numerator}), {denominator})"
-    return f"if(abs({approximate}) < {_COARSE_DOUBLES}, {rounded(cut_off, places)}, {approximate})"
+    remainder = f"try_mod({numerator}, ({denominator}) * {unit})"
+    return rounded(f"(({numerator}) - {remainder}) / nullif({denominator}, 0)", places)
 
 
 def rounded_percent(part: Sql, whole: Sql) -> Sql:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from daybook.functions.numbers import rounded_ratio
+from daybook.functions.numbers import is_finite, rounded_ratio
 from daybook.functions.sql import Sql, array, columns
 
 # True in the row of ``break_down`` that covers its whole key.
@@ -51,24 +51,36 @@ class Tally(Extremes):
         return rounded_ratio(f"{self.column}_sum", self.count, places)
 
 
-class UnboundedTally(Tally):
-    """A tally of a bigint or double column, summed exactly as ``exact_type``.
+class IntegerTally(Tally):
+    """A tally of a bigint column, whose sum may pass the range of that type."""
 
-    A double counts as the decimal it prints as, so a mean does not depend on the order of the rows.
-    Values too large for the exact type make the mean fall back on floating point instead of failing.
+    def __init__(self, column: str) -> None:
+        super().__init__(column)
+        self.parts[f"{column}_sum"] = (f"sum(cast({column} AS decimal(22, 0)))", "sum({})")
+
+
+class AmountTally(Extremes):
+    """The extremes and the exact mean of a double column without NaN.
+
+    A double counts as the decimal it prints as, to 18 places, so a mean does not depend on the order of the
+    rows. Large amounts print with few places and small ones have small sums, so each kind is summed in a
+    decimal that suits it. A finite amount or a sum of 1e28 or more fails the job.
     """
 
-    def __init__(self, column: str, exact_type: str) -> None:
+    def __init__(self, column: str) -> None:
         super().__init__(column)
-        self.exact_type = exact_type
-        self.parts[f"{column}_sum"] = (f"try_sum(try_cast({column} AS {exact_type}))", "try_sum({})")
-        self.parts[f"{column}_rough"] = (f"sum(double({column}))", "sum({})")
+        for part, condition, places in (("large", ">= 1e7", 10), ("small", "< 1e7", 18)):
+            amount = f"if(abs({column}) {condition} AND {is_finite(column)}, {column}, NULL)"
+            self.parts[f"{column}_{part}"] = (f"sum(cast({amount} AS decimal(38, {places})))", "sum({})")
 
     def mean(self, places: int) -> Sql:
-        largest = f"greatest(abs(double({self.lowest})), abs(double({self.highest})))"
-        fits = f"try_cast(2 * {largest} * {self.count} AS {self.exact_type}) IS NOT NULL"
-        rough = f"round(try_divide({self.column}_rough, {self.count}), {places:d})"
-        return f"if({fits}, {super().mean(places)}, {rough})"
+        """The exact mean rounded half away from zero: null without values, and infinite or NaN with infinite ones."""
+        large, small = (f"coalesce({self.column}_{part}, 0)" for part in ("large", "small"))
+        # A total that is cut off toward zero, well past the places wanted, rounds as the whole total would.
+        below, above = (f"{large} + {cut}({small}, 9)" for cut in ("floor", "ceil"))
+        exact = rounded_ratio(f"greatest({below}, least({above}, 0))", self.count, places)
+        extremes = f"{self.lowest} + {self.highest}"
+        return f"if({is_finite(extremes)}, {exact}, {extremes})"
 
 
 def tally(rows: DataFrame, keys: Sequence[str], tallies: Sequence[Count]) -> DataFrame:

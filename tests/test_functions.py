@@ -39,7 +39,8 @@ def test_numbers_are_read_strictly(spark):
     junk = dict.fromkeys(["", " 1", "1\n", "12d", "12,5", "NaN", "Infinity", "0x10", "٣", ".", None])
     check(spark, numbers.parse_integer, {"+7": 7, "-007": -7, "1.0": None, str(2**63): None, **junk})
     check(spark, numbers.parse_double, {"1.": 1.0, "-.5E+2": -50.0, "1e999": None, **junk})
-    decimals = {"1.005": Decimal("1.01"), "-1005e-3": Decimal("-1.01"), "99.995": None, "1e-999999999": None}
+    decimals = {"1.005": Decimal("1.01"), "-1005e-3": Decimal("-1.01"), "99.995": None, "1e999999999": None}
+    decimals |= {"1e-999999999": 0, "0e99999": 0, "1e-10000": 0, "25e-00001": Decimal("2.5")}
     check(spark, partial(numbers.parse_decimal, data_type="decimal(4,2)"), {**decimals, **junk})
 
 
