@@ -15,9 +15,6 @@ from daybook.session import checkpoint
 _STEPS_PER_CHECKPOINT = 5
 _MOST_STEPS = 500
 
-# A node with more edges than this is too much for one task.
-_HUB_EDGES = 1_000_000
-
 
 def both_ways(links: DataFrame, one: str, other: str, *keep: str) -> DataFrame:
     """Links between columns ``one`` and ``other`` as edges from ``node`` to ``neighbour``."""
@@ -25,13 +22,12 @@ def both_ways(links: DataFrame, one: str, other: str, *keep: str) -> DataFrame:
     return links.selectExpr(f"inline({ends})", *keep)
 
 
-def _walk_one_step(routes: DataFrame, state: DataFrame, damping: float, has_hubs: bool) -> DataFrame:
+def _walk_one_step(routes: DataFrame, state: DataFrame, damping: float) -> DataFrame:
     """Move every rank past the ``target`` that its neighbours' ranks give it, by the step's ``momentum``."""
-    # Without hubs the state stays partitioned as the last step left it, and a step is one shuffle.
-    joined = join_hot_keys(routes, state, ["node"]) if has_hubs else routes.join(state.hint("shuffle_hash"), "node")
     own = {name: f"max({name}) FILTER (WHERE weight IS NULL)" for name in ("strength", "rank", "earlier", "momentum")}
     return (
-        joined.groupBy("receiver")
+        join_hot_keys(routes, state, ["node"])
+        .groupBy("receiver")
         .agg(*columns(target=f"1 - {damping}D + {damping}D * sum(rank * weight / strength)", **own))
         .selectExpr(
             *named(node="receiver", strength="strength", target="target"),
@@ -41,9 +37,7 @@ def _walk_one_step(routes: DataFrame, state: DataFrame, damping: float, has_hubs
     )
 
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, hub_edges: int = _HUB_EDGES
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """Each linked ``node`` with its number of ``neighbours`` and its weighted PageRank, scaled to average 1.
 
     Edges have a ``weight`` and a number of ``copies``: the interchangeable nodes that ``neighbour`` stands for.
@@ -56,7 +50,7 @@ def page_rank(
         raise ValueError("damping must lie between 0 and 1, and the tolerance within the reach of doubles")
     edges = checkpoint(edges)
     nodes = checkpoint(edges.groupBy("node").agg(*columns(neighbours="sum(copies)", strength="sum(weight * copies)")))
-    most_neighbours, mean_strength = nodes.selectExpr("nvl(max(neighbours), 0)", "nvl(avg(strength), 1)").first()
+    mean_strength = nodes.selectExpr("nvl(avg(strength), 1)").first()[0]
     inflows = edges.selectExpr("neighbour AS node", "node AS receiver", "weight * copies AS weight")
     # A loop carries a node's own state into the next step, so that each step reads the last only once.
     routes = inflows.unionByName(nodes.selectExpr("node", "node AS receiver"), allowMissingColumns=True)
@@ -69,7 +63,7 @@ def page_rank(
     error = f"least(max({residual}), max({residual} / strength) * max(strength / abs(target))) / (1 - {damping}D)"
     for _ in range(_MOST_STEPS // _STEPS_PER_CHECKPOINT):
         for _ in range(_STEPS_PER_CHECKPOINT):
-            state = _walk_one_step(routes, state, damping, has_hubs=most_neighbours > hub_edges)
+            state = _walk_one_step(routes, state, damping)
         state = checkpoint(state)
         if state.selectExpr(f"nvl({error}, 0)").first()[0] <= tolerance:
             return nodes.join(state, "node").selectExpr("node", "neighbours", "target AS rank")

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from daybook.functions.sql import Sql, array, columns
 from daybook.session import checkpoint
 
-_SMALL_GROUP = 100_000
-
 
 def position_of(numerator: int, denominator: int, size: Sql = "size") -> Sql:
     """The lowest position that has at least the given fraction of a group's values at or before it."""
@@ -53,15 +51,11 @@ def values_at(
     )
 
 
-def with_median(
-    rows: DataFrame, keys: Sequence[str], column: str, name: str, largest_group: int, bin_width: float = 0.001
-) -> DataFrame:
+def with_median(rows: DataFrame, keys: Sequence[str], column: str, name: str, bin_width: float = 0.001) -> DataFrame:
     """Add each group's exact median of a double column as ``name``. ``keys`` must have a fixed, small range.
 
-    If even the ``largest_group`` has few rows, one window does it; otherwise no task sees a whole group.
+    No task sees a whole group.
     """
-    if largest_group <= _SMALL_GROUP:
-        return rows.selectExpr("*", f"median({column}) OVER (PARTITION BY {', '.join(keys)}) AS {name}")
     middle = values_at(rows, keys, column, [position_of(1, 2), position_of(1, 2, size="size + 1")], bin_width)
     medians = checkpoint(middle.groupBy(*keys).agg(F.expr(f"(min(value) + max(value)) * 0.5 AS {name}")))
     return rows.join(F.broadcast(medians), list(keys), "left")

@@ -17,6 +17,7 @@ from daybook.operators.quantiles import position_of, values_at, with_median
 from daybook.power.profiles import time_of_lowest
 from daybook.power.readings import by_zone, with_derived
 from daybook.schemas import CONSUMPTION
+from daybook.session import checkpoint
 
 _STEPS_PER_KWH = 100_000
 
@@ -83,7 +84,7 @@ def reading_gaps(readings: DataFrame, longer_than: timedelta = timedelta(hours=3
     if longer_than < timedelta(hours=1):
         raise ValueError("gaps must be at least one hour long")
     next_report = "lead(first_at) OVER (PARTITION BY zone ORDER BY hour_no)"
-    gaps = (
+    gaps = checkpoint(
         by_zone(readings.selectExpr("*", f"{hour_number('datetime')} AS hour_no"))
         .where("kwh IS NOT NULL")
         .groupBy("zone", "hour_no")
@@ -174,15 +175,13 @@ def load_anomalies(readings: DataFrame, deviations: int = 6) -> DataFrame:
     which makes 3 × 12 × 24 groups at most. Medians, unlike means, are not moved by the spikes.
     """
     group = ["zone", "month", "hour"]
-    timed = with_derived(readings)
-    largest = timed.groupBy("month", "hour").count().selectExpr("coalesce(max(count), 0)").first()[0]
     # Counted in the meter's smallest step, values are whole numbers, whose halves and quarters doubles hold exactly.
     steps = f"rint(double(kwh) * {_STEPS_PER_KWH}) AS steps"
-    loads = by_zone(timed).where("kwh IS NOT NULL").selectExpr(*group, "id", "datetime", steps)
-    centred = with_median(loads, group, "steps", "median", largest).selectExpr("*", "abs(steps - median) AS deviation")
+    loads = by_zone(with_derived(readings)).where("kwh IS NOT NULL").selectExpr(*group, "id", "datetime", steps)
+    centred = with_median(loads, group, "steps", "median").selectExpr("*", "abs(steps - median) AS deviation")
     in_kwh = {"kwh": "steps", "median_kwh": "median", "mad_kwh": "mad"}
     return (
-        with_median(centred, group, "deviation", "mad", largest, bin_width=0.02)
+        with_median(centred, group, "deviation", "mad", bin_width=0.02)
         .where(f"mad > 0 AND deviation > {deviations:d} * mad")
         .selectExpr(
             "id",

@@ -41,9 +41,8 @@ def test_values_at_positions_are_exact(spark, groups, bin_width):
     assert_same_rows(found, expected, tolerance=0)
 
 
-@pytest.mark.parametrize("largest_group", [500, 10**9])
-def test_medians_are_exact(spark, groups, largest_group):
-    found = with_median(as_frame(spark, groups), ["name"], "x", "middle", largest_group).drop("x").distinct()
+def test_medians_are_exact(spark, groups):
+    found = with_median(as_frame(spark, groups), ["name"], "x", "middle").drop("x").distinct()
     assert_same_rows(found, [{"name": name, "middle": statistics.median(values)} for name, values in groups.items()])
 
 
@@ -77,8 +76,7 @@ def edges_of(spark, links):
     return both_ways(frame(spark, schema, rows), "a", "b", "weight", "1 AS copies")
 
 
-@pytest.mark.parametrize("hub_edges", [10, 10**6])
-def test_page_rank_converges_on_stars_chains_and_cliques(spark, hub_edges):
+def test_page_rank_converges_on_stars_chains_and_cliques(spark):
     links = [(0, leaf, 1) for leaf in range(1, 200)] + [(n, n + 1, 1 + n % 3) for n in range(199, 240)]
     links += [(a, b, 500) for a in range(240, 245) for b in range(a + 1, 245)] + [(245, 246, 1)]
     weights = np.zeros((247, 247))
@@ -86,7 +84,7 @@ def test_page_rank_converges_on_stars_chains_and_cliques(spark, hub_edges):
         weights[a, b] = weights[b, a] = weight
     exact = np.linalg.solve(np.eye(247) - 0.85 * weights / weights.sum(axis=0), np.full(247, 0.15))
 
-    ranks = rows_of(page_rank(edges_of(spark, links), tolerance=1e-3, hub_edges=hub_edges).orderBy("node"))
+    ranks = rows_of(page_rank(edges_of(spark, links), tolerance=1e-3).orderBy("node"))
 
     assert [row["rank"] for row in ranks] == pytest.approx(exact, rel=1e-3)
     assert [row["neighbours"] for row in ranks] == list(np.count_nonzero(weights, axis=0))
