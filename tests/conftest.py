@@ -1,13 +1,14 @@
-"""The session and the three sets of tables on which whole queries are tested."""
+"""The session and the four sets of tables on which whole queries are tested."""
 
 import os
+from contextlib import nullcontext
 
 import pytest
 
 from daybook.session import build_session
 from daybook.sources.lake import Lake
 from tests.support import awkward
-from tests.support.frames import write_tables
+from tests.support.frames import without_coalescing, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +46,13 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
-def data_dir(request):
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="session")
+def scattered_dir(tmp_path_factory):
+    """The awkward tables in uneven files, one of them empty."""
+    return write_tables(tmp_path_factory.mktemp("scattered"), cuts=(0.02, 0.3, 0.3, 0.45), **awkward.tables())
+
+
+@pytest.fixture(params=["sample", "awkward", "scattered", "empty"])
+def data_dir(request, spark):
+    with without_coalescing(spark) if request.param == "scattered" else nullcontext():
+        yield request.getfixturevalue(f"{request.param}_dir")

@@ -215,6 +215,7 @@ def _stored_files():
     zones = ', "power_consumption_zone1": 1, "power_consumption_zone2": -2.000005, "power_consumption_zone3": 30}'
     broken = [None, "", " \n\t", "[", "[1]", "[null]", '[{"a": 1}] x', '[{"a": 1}],[]', "[{'a': 1}]", '[{"a": NaN}]']
     broken += ['{"a": 1}\n{"a":', '{"a": 1} {"a": 2}', '{"a": 1}\n[]', '{"a": 1}\nnull', '{\n"a": 1\n}']
+    broken += ['[{"c":1}],null]} trailing junk', '{"d":1},null]} junk', '[{"c":1}]],"found":[[{"d":1}]']
     topics = [["a", None, "", "a"], "['a', \"it's\"]", "['a',]", " ['a']", "['a'", "[print('x')]", "[1]"]
     topics += ["a,b", None, 3, "[]", "['a'] + ['b']", r"['a\xa0b', 'c\\x', 'd\'e']"]
     stars = [12, 12.9, -0.5, "12.9", "-3", "1e3", "1k", "1,204", "1d", None, True, 1e30, 2**63 - 1]
@@ -240,6 +241,8 @@ def _stored_files():
         ("web", '\t12\towner\tdescription\tstars\r\n0\t0\tme\t"a\tb\n""c"""\t7\tsurplus\r\n\r\n1\t\t""\n'),
         ("web", '\towner\tdescription\n2\t5" disk\t"cut\noff'),
         ("web", "\towner\tname\n"),
+        ("web", '[{"b":{"x":1,"x":2}}]'),
+        ("web", '{"a":1,"a":2}'),
         ("web", "only an index\n0\n1\n"),
     ]
     dated = [(source, DAYS[0], text) for source, text in files] + [("db", DAYS[1], "["), ("db", DAYS[2], reading + "}")]

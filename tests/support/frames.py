@@ -2,8 +2,9 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -23,6 +24,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<string>": pa.list_(pa.string()),
+    "map<string,string>": pa.map_(pa.string(), pa.string()),
 }
 
 
@@ -39,13 +41,34 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, rows), ddl(schema))
 
 
-def write_tables(folder, **rows):
-    """A folder with all input tables; those not given are empty."""
+def write_tables(folder, cuts=(), **rows):
+    """A folder with all input tables; those not given are empty. ``cuts`` are the shares at which a new file starts."""
     for name, schema in TABLES.items():
-        pq.write_table(arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet")
+        table, path = arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet"
+        if not cuts:
+            pq.write_table(table, path)
+            continue
+        path.mkdir()
+        for number, (start, end) in enumerate(pairwise(round(share * len(table)) for share in (0, *cuts, 1))):
+            pq.write_table(table[start:end], path / f"{number}.parquet")
     return str(folder)
 
 
+@contextmanager
+def setting(spark, name, value):
+    """Change a setting of the session for a while."""
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
+def without_coalescing(spark):
+    """Keep every shuffle in several tasks, as it would be on a cluster."""
+    return setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
 def read_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -67,7 +90,8 @@ def run_sql(sql, data_dir=None, **rows):
             if name in rows:
                 database.register(name, arrow_table(schema, rows[name]))
             elif data_dir:
-                database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+                path = Path(data_dir, f"{name}.parquet")
+                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         result = database.sql(sql)
         return [dict(zip(result.columns, values, strict=True)) for values in result.fetchall()]
 

@@ -1,14 +1,15 @@
 """Every query that has a SQL file beside it returns what DuckDB makes of that SQL."""
 
+import inspect
 from pathlib import Path
 
 import pytest
 
-import daybook
 from daybook.registry import all_queries
 from tests.support.frames import assert_same_rows, run_sql
 
-SQL_FILES = sorted(Path(daybook.__file__).parent.glob("*/sql/*.sql"))
+PACKAGES = {Path(inspect.getfile(query)).parent for query in all_queries().values()}
+SQL_FILES = sorted(file for package in PACKAGES for file in package.glob("sql/*.sql"))
 
 
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda file: file.stem)
