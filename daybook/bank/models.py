@@ -28,9 +28,9 @@ _PLAUSIBLE = {
     "credit_score": (300, 900, 650),
     "age": (16, 110, 40),
     "tenure": (0, 80, 5),
-    "balance": (-50_000, 500_000, 0),
-    "estimated_salary": (0, 500_000, 100_000),
 }
+# Amounts of any size are believed. In these units they count in proportion at first, then by their logarithm.
+_AMOUNT_UNITS = {"balance": 50_000, "estimated_salary": 50_000}
 _CATEGORIES = ("geography", "gender", "num_of_products", "is_active_member")
 
 
@@ -40,6 +40,9 @@ def _churn_estimator() -> Pipeline:
             f"{name}_input": f"double(if({name} BETWEEN {low} AND {high}, {name}, {usual}))"
             for name, (low, high, usual) in _PLAUSIBLE.items()
         },
+        **{
+            f"{name}_input": f"if({is_finite(name)}, asinh({name} / {unit}), 1)" for name, unit in _AMOUNT_UNITS.items()
+        },
         **{f"{name}_input": f"lower(trim(string({name})))" for name in _CATEGORIES},
     }
     prepared = ", ".join(named(**inputs))
@@ -77,6 +80,7 @@ def predict_churn(lake: Lake, snapshots: DataFrame) -> DataFrame:
             "customer_id % 5 = 0 AS held_out",
             "int(if(exited IN (0, 1), exited, NULL)) AS label",
             *_PLAUSIBLE,
+            *_AMOUNT_UNITS,
             *_CATEGORIES,
         )
     )
@@ -103,7 +107,9 @@ def _complete(customers: DataFrame, features: Sequence[str], *keep: str) -> Data
 
 def _with_point(customers: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the standardised features as array ``point`` and vector ``features``; a constant one becomes 0."""
-    moments = customers.selectExpr(*[f"array(avg({name}), stddev_pop({name}))" for name in features]).first()
+    # Merged moments of a constant leave a deviation that is not quite 0, so the extremes decide.
+    spreads = [f"array(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0))" for name in features]
+    moments = customers.selectExpr(*spreads).first()
     scores = [
         f"({name} - {mean}D) / {deviation}D" if deviation else "0D"
         for name, (mean, deviation) in zip(features, moments, strict=True)

@@ -6,7 +6,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from daybook.functions.sql import array, columns, literal, named, struct
+from daybook.functions.sql import Sql, array, columns, literal, named, struct
 from daybook.power.readings import by_zone, with_derived
 from daybook.schemas import MEASURES, WEATHER
 
@@ -14,6 +14,11 @@ from daybook.schemas import MEASURES, WEATHER
 _COLLINEAR = 1e-12
 
 
+def _varies(value: Sql) -> Sql:
+    """Aggregate: whether the values differ. Merged moments of a constant leave a deviation that is not quite 0."""
+    return f"min({value}) < max({value})"
+
+
 def weather_correlation(readings: DataFrame) -> DataFrame:
     """Pearson's coefficient of every zone with every weather measure, over the readings that have both.
 
@@ -26,6 +31,7 @@ def weather_correlation(readings: DataFrame) -> DataFrame:
         struct(
             measure=literal(name),
             pairs=f"regr_count(kwh, {name})",
+            varied=f"{_varies(f'nvl2(kwh, {name}, NULL)')} AND {_varies(f'nvl2({name}, kwh, NULL)')}",
             r=f"try_divide(regr_sxy(kwh, {name}), sqrt(regr_sxx(kwh, {name}) * regr_syy(kwh, {name})))",
         )
         for name in WEATHER
@@ -35,7 +41,7 @@ def weather_correlation(readings: DataFrame) -> DataFrame:
         .groupBy("zone")
         .agg(*columns(measures=measures))
         .selectExpr("zone", "inline(measures)")
-        .selectExpr("zone", "measure", "pairs", "if(abs(r) > 1, signum(r), r) AS correlation")
+        .selectExpr("zone", "measure", "pairs", "if(varied, if(abs(r) > 1, signum(r), r), NULL) AS correlation")
     )
 
 
@@ -53,12 +59,13 @@ def weather_regression(readings: DataFrame, min_readings: int = 10) -> DataFrame
     }
     means = {f"mean_{a}": f"avg({a})" for a in "thwy"}
     deviations = {f"sd_{a}": f"stddev_pop({a})" for a in "thwy"}
+    varied = " AND ".join(map(_varies, "thwy"))
     moments = (
         samples.dropna(subset=list("thwy"))
         .groupBy("zone", "hour")
-        .agg(*columns(readings="count(*)", **means, **deviations, **correlations))
+        .agg(*columns(readings="count(*)", varied=varied, **means, **deviations, **correlations))
     )
-    solvable = f"readings >= {min_readings:d} AND volume > {_COLLINEAR}"
+    solvable = f"readings >= {min_readings:d} AND varied AND volume > {_COLLINEAR}"
     return (
         moments.selectExpr("*", "1 + 2 * th * tw * hw - th * th - tw * tw - hw * hw AS volume")
         .selectExpr("*", f"if({solvable}, volume, NULL) AS determinant")
