@@ -21,10 +21,9 @@ def cluster(
     K-means ends in a local optimum, so the tightest result of several ``starts`` is kept. ``settings``
     go to MLlib's ``KMeans``, which fails unless it has at least two distinct points.
     """
-    some_distinct = points.select("features").distinct().take(clusters)
-    if len(some_distinct) < 2:
-        return points.selectExpr("*", "0 AS cluster"), [row.features.toArray() for row in some_distinct]
-    estimator = partial(KMeans, k=len(some_distinct), predictionCol="cluster", **settings)
+    if not points.selectExpr("min(xxhash64(features)) < max(xxhash64(features))").first()[0]:
+        return points.selectExpr("*", "0 AS cluster"), [row.features.toArray() for row in points.take(1)]
+    estimator = partial(KMeans, k=clusters, predictionCol="cluster", **settings)
     fits = [partial(estimator(seed=_SEED + start).fit, points) for start in range(starts)]
     models = in_parallel(points.sparkSession, fits)
     best = min(models, key=lambda model: model.summary.trainingCost)

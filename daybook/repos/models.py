@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.sql import Sql, literal, named
+from daybook.functions.sql import Sql, columns, literal, named
+from daybook.operators.layout import join_hot_keys
+from daybook.operators.ranking import first_per_key
 from daybook.repos.cleaning import blank_if_missing, is_known, non_empty
 from daybook.repos.history import latest_repositories, repository_days
 from daybook.session import checkpoint
@@ -22,35 +21,55 @@ def words(text: Sql) -> Sql:
     return f"regexp_extract_all(lower({text}), {literal(_WORD)}, 0)"
 
 
-def predict_languages(lake: Lake, snapshots: DataFrame, hashed_terms: int = 1 << 14, answers: int = 1000) -> DataFrame:
+def _term_evidence(training: DataFrame, languages: DataFrame, smoothing: float) -> DataFrame:
+    """Per term and language that has it: the logarithm of how much likelier that makes the language.
+
+    A language's frequencies of terms are mixed with those of all repositories (Jelinek and Mercer, 1980), so a
+    term that it lacks counts exactly 0 and needs no row. Millionths are whole, which makes their sums exact.
+    """
+    all_terms = languages.selectExpr("coalesce(sum(n_terms), 0)").first()[0]
+    counts = training.selectExpr("known_language", "explode(terms) AS term").groupBy("term", "known_language").count()
+    shares = counts.selectExpr("*", "count / sum(count) OVER (PARTITION BY term) AS share")
+    evidence = f"bigint(1e6 * log1p({(1 - smoothing) / smoothing}D * share * {all_terms} / n_terms))"
+    return join_hot_keys(shares, languages, ["known_language"]).selectExpr(
+        *named(term="term", language="known_language", prior="bigint(1e6 * ln(repositories))", evidence=evidence)
+    )
+
+
+def predict_languages(lake: Lake, snapshots: DataFrame, smoothing: float = 0.7) -> DataFrame:
     """Predict every repository's language from its topics and description, with naive Bayes.
 
     One repository in five is held out, and table ``language_model_quality`` gets the accuracy on
-    those beside that of always answering the commonest language. The model has a bounded size: terms
-    are hashed, and it chooses among as many of the commonest languages as ``answers`` allows.
+    those beside that of always answering the commonest language. The model is a table of terms and
+    languages that is joined to the repositories, so it holds any number of either.
     """
     topics = non_empty("topics")
     text = f"concat_ws(' ', {topics}, {blank_if_missing('description')})"
     examples = named(
         held_out="length(full_name) % 5 = 0",
         known_language=f"if({is_known('language')}, language, NULL)",
-        terms=f"concat(transform({topics}, topic -> concat('#', lower(topic))), {words(text)})",
+        terms=f"array_union(transform({topics}, topic -> concat('#', lower(topic))), {words(text)})",
     )
     repositories = checkpoint(latest_repositories(snapshots).selectExpr("full_name", *examples))
     training = repositories.where("NOT held_out AND known_language IS NOT NULL")
-    by_frequency = training.groupBy("known_language").count().orderBy(F.desc("count"), "known_language")
-    languages = [row.known_language for row in by_frequency.take(answers)]
-    commonest = literal(languages[0]) if languages else "string(NULL)"
-    if len(languages) < 2:
-        predicted = repositories.selectExpr("*", f"{commonest} AS predicted_language")
-    else:
-        indexer = StringIndexerModel.from_labels(languages, "known_language", "label", handleInvalid="skip")
-        stages = [
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=hashed_terms),
-            NaiveBayes(smoothing=0.1),
-            IndexToString(inputCol="prediction", outputCol="predicted_language", labels=languages),
-        ]
-        predicted = Pipeline(stages=stages).fit(indexer.transform(training)).transform(repositories)
+    sizes = columns(repositories="count(*)", n_terms="sum(size(terms))")
+    languages = checkpoint(training.groupBy("known_language").agg(*sizes))
+    leader = languages.orderBy(F.desc("repositories"), "known_language").first()
+    commonest, most = (literal(leader.known_language), leader.repositories) if leader else ("string(NULL)", 1)
+
+    terms = repositories.selectExpr("full_name", "explode(terms) AS term")
+    scores = (
+        join_hot_keys(terms, _term_evidence(training, languages, smoothing), ["term"])
+        .groupBy("full_name", "language")
+        .agg(*columns(score="max(prior) + sum(evidence)"))
+    )
+    # Among the languages that have none of a repository's terms, the commonest scores best.
+    best = first_per_key(scores.where(f"score > 1e6 * ln({most})"), ["full_name"], "score DESC, language")
+    predicted = checkpoint(
+        repositories.join(best, "full_name", "left").selectExpr(
+            "full_name", "held_out", "known_language", f"coalesce(language, {commonest}) AS predicted_language"
+        )
+    )
 
     quality = named(
         repositories="count(*)",
@@ -59,7 +78,7 @@ def predict_languages(lake: Lake, snapshots: DataFrame, hashed_terms: int = 1 <<
     )
     tested = predicted.where("held_out AND known_language IS NOT NULL")
     lake.table("language_model_quality").replace(tested.selectExpr(*quality))
-    return predicted.select("full_name", "held_out", "known_language", "predicted_language")
+    return predicted
 
 
 def backtest_stars(lake: Lake, snapshots: DataFrame, test_days: int = 7) -> DataFrame:

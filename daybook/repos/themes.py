@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import IDF, CountVectorizer, StopWordsRemover
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame
 
-from daybook.functions.sql import array, columns, literal
+from daybook.functions.sql import columns
 from daybook.operators.clustering import cluster
+from daybook.operators.ranking import top_per_key
 from daybook.repos.cleaning import blank_if_missing, non_empty
 from daybook.repos.history import latest_repositories, repository_days
 from daybook.repos.models import words
@@ -14,38 +15,39 @@ from daybook.session import checkpoint
 
 NO_THEME = 0
 
-_VOCABULARY_SIZE = 1 << 13
-# A word in a larger share of the descriptions than this tells no theme from another.
-_COMMONPLACE = 0.1
 _WORDS_PER_THEME = 5
+# Even a word that every description has keeps some weight, as cosines need vectors that are not zero.
+_LEAST_WEIGHT = 0.01
 
 
-def assign_themes(repositories: DataFrame, themes: int = 10) -> DataFrame:
-    """The ``theme`` of each ``full_name``, numbered from 1, and that theme's leading ``terms``.
+def _theme_terms(members: DataFrame) -> DataFrame:
+    """Each theme's leading words: those that many of its descriptions have, weighted by their rarity."""
+    rarity = f"ln({members.count()} / sum(count) OVER (PARTITION BY word)) + {_LEAST_WEIGHT}"
+    typical = f"count * ({rarity}) AS typical"
+    counts = members.selectExpr("theme", "explode(array_distinct(words)) AS word").groupBy("theme", "word").count()
+    leading = top_per_key(counts.selectExpr("*", typical), ["theme"], "typical DESC, word", _WORDS_PER_THEME)
+    in_order = "array_join(array_sort(collect_list(struct(place, word))).word, ' ')"
+    return leading.groupBy("theme").agg(*columns(terms=in_order))
 
-    Whole descriptions are weighted by TF-IDF and clustered by spherical k-means, which suits texts too
-    short to mix themes. The model has a fixed size, themes times vocabulary. A repository whose
-    description has no word of the vocabulary gets no row.
+
+def assign_themes(repositories: DataFrame, themes: int = 10, hashed_words: int = 1 << 15) -> DataFrame:
+    """The ``theme`` of each ``full_name`` that has a word in its description, from 1, with the theme's ``terms``.
+
+    All words are hashed, weighted by TF-IDF and clustered by spherical k-means, which suits texts too
+    short to mix themes. The model has a fixed size, ``themes`` times ``hashed_words``.
     """
-    split = repositories.selectExpr("full_name", f"{words(blank_if_missing('description'))} AS all_words")
-    remover = StopWordsRemover(inputCol="all_words", outputCol="words", locale="en")
-    texts = checkpoint(remover.transform(split).drop("all_words"))
-    most = int(texts.count() * _COMMONPLACE)
-    counting = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_VOCABULARY_SIZE, minDF=2, maxDF=most)
-    counter = counting.fit(texts) if most >= 2 else None
-    vocabulary = counter.vocabulary if counter else []
-    if not vocabulary:
-        return texts.selectExpr("full_name", f"{NO_THEME} AS theme", "'' AS terms").where("false")
+    split = repositories.selectExpr("full_name", f"{words(blank_if_missing('description'))} AS words")
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=hashed_words)
+    counts = hashing.transform(checkpoint(split.where("size(words) > 0")))
+    if counts.isEmpty():
+        return counts.selectExpr("full_name", f"{NO_THEME} AS theme", "'' AS terms")
 
-    counts = counter.transform(texts)
-    weighted = IDF(inputCol="counts", outputCol="features").fit(counts).transform(counts)
-    telling = weighted.where(f"exists(words, word -> word IN ({', '.join(map(literal, vocabulary))}))")
-    clustered, centres = cluster(
-        checkpoint(telling.select("full_name", "features")), themes, distanceMeasure="cosine", maxIter=15, tol=0.001
-    )
-    leading = [(-centre).argsort(kind="stable")[: min(_WORDS_PER_THEME, (centre > 0).sum())] for centre in centres]
-    terms = array(literal(" ".join(vocabulary[index] for index in indices)) for indices in leading)
-    return clustered.selectExpr("full_name", "cluster + 1 AS theme", f"{terms}[cluster] AS terms")
+    weights = IDF(inputCol="counts").fit(counts).idf + _LEAST_WEIGHT
+    weighted = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features").transform(counts)
+    clustered, _ = cluster(weighted, themes, distanceMeasure="cosine", maxIter=15, tol=0.001)
+    members = checkpoint(clustered.selectExpr("full_name", "cluster + 1 AS theme", "words"))
+    # There is one row of terms per theme.
+    return members.join(_theme_terms(members).hint("broadcast"), "theme").select("full_name", "theme", "terms")
 
 
 def theme_shares(snapshots: DataFrame, themes: int = 10) -> DataFrame:

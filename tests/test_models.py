@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from daybook.bank import models as bank
 from daybook.power.forecast import backtest_load
 from daybook.repos.models import backtest_stars, predict_languages
-from daybook.repos.themes import NO_THEME, theme_shares
+from daybook.repos.themes import NO_THEME, assign_themes, theme_shares
 from daybook.schemas import CONSUMPTION, CUSTOMER_SNAPSHOT, REPOSITORY_SNAPSHOT
 from daybook.sources import tables
 from tests.support.frames import assert_same_rows, frame, read_rows, rows_of, run_sql
@@ -196,7 +196,7 @@ def test_planted_themes_are_found(spark):
     ]
     rows = [
         {"full_name": str(n), "process_date": date(2024, 1, 1), "fetched_at": "", "topics": [], "description": text}
-        for n, text in enumerate([*texts, None, "nan", "unheard"])
+        for n, text in enumerate([*texts, None, "nan", "?!"])
     ]
     shares = rows_of(theme_shares(frame(spark, REPOSITORY_SNAPSHOT, rows), themes=3))
     found = {frozenset(word[:4] for word in row["terms"].split()): row["projects_without_topics"] for row in shares}
@@ -220,3 +220,29 @@ def test_one_repeated_description_is_one_theme(spark):
     ]
     shares = theme_shares(frame(spark, REPOSITORY_SNAPSHOT, rows))
     assert {row["terms"]: row["projects"] for row in rows_of(shares)} == {"parser": 3, "": 37}
+
+
+def test_the_rarest_words_and_the_commonest_shape_themes(spark):
+    ten_thousand = " ".join(f"common{n}" for n in range(10_000))
+    texts = [ten_thousand] * 3 + ["rare words"] * 2 + ["unheard"]
+    rows = [{"full_name": str(n), "description": text} for n, text in enumerate(texts)]
+    themes = assign_themes(frame(spark, REPOSITORY_SNAPSHOT, rows), themes=3)
+    found = {row["full_name"]: row["terms"] for row in rows_of(themes)}
+    assert (len(found), found["3"], found["5"]) == (6, "rare words", "unheard")
+
+
+def test_any_number_of_languages_can_be_predicted(spark, lake):
+    # Names of five characters are held out.
+    rows = [
+        {"full_name": f"{n:04}{suffix}", "fetched_at": "", "language": f"L{n}", "topics": [f"t{n}"]}
+        for n in range(1200)
+        for suffix in ("", "h", "aa", "bb")[: 4 if n < 1000 else 2]
+    ]
+    predicted = predict_languages(lake, frame(spark, REPOSITORY_SNAPSHOT, rows))
+    assert predicted.where("held_out AND predicted_language = known_language").count() == 1200
+
+
+def test_a_constant_attribute_has_no_effect_however_the_rows_are_split(spark, sample_dir):
+    customers = tables.bank_snapshots(spark, sample_dir).withColumn("estimated_salary", F.expr("3.3D + 0 * rand()"))
+    standardised = bank._with_point(customers.repartition(7, "record_id"), ["estimated_salary"])
+    assert standardised.select("point").distinct().collect() == [([0.0],)]
