@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators.dates import backlog_then_latest
 from daybook.repos import history, models, rankings, sketches, themes
-from daybook.repos.cleaning import clean_repositories
 from daybook.sources import tables
 from daybook.sources.lake import Lake
 
 
 def repos_language_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projects, share and mean stars of each language, day by day."""
-    return rankings.language_profile(clean_repositories(tables.repo_snapshots(spark, data_dir)))
+    return rankings.language_profile(tables.repo_snapshots(spark, data_dir))
 
 
 def repos_owner_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

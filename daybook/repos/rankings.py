@@ -1,7 +1,8 @@
-"""Each day's rankings and counts over cleaned repository records.
+"""Each day's rankings and counts over repository records, cleaned or not.
 
 Every record counts, so a repository that was fetched twice can take two places. Ties are broken by
-the other output columns, which makes each list the same on every run.
+the other output columns, which makes each list the same on every run. Records are filtered
+before they are cleaned, so that the filters reach the scan.
 """
 
 from __future__ import annotations
@@ -12,14 +13,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.numbers import rounded_percent, rounded_ratio
-from daybook.functions.sql import Sql, columns
+from daybook.functions.sql import Sql, columns, named
 from daybook.operators.ranking import top_per_key
+from daybook.repos.cleaning import clean_repositories, is_known
 
 DAY = ["process_date"]
 
 # Text is compared with the snapshot's own date, never with the clock, so a past day can be rebuilt.
 _IS_RECENT = "updated_at >= string(process_date)"
 
+_TRENDING_SHOWS = ("full_name", "stars", "language", "updated_at")
+
+# A day's figures, as aggregates over its ``language_counts``.
+PROJECT_TOTALS = {
+    "total_projects": "coalesce(sum(projects), 0)",
+    "projects_with_stars": "coalesce(sum(starred), 0)",
+    "projects_with_description": "coalesce(sum(described), 0)",
+    "projects_by_language_count": f"count_if({is_known('language')})",
+}
+
 
 @dataclass(frozen=True)
 class TrendingScore:
@@ -43,40 +55,53 @@ class TrendingScore:
 USUAL_SCORE = TrendingScore()
 
 
+def _place_by(order: Sql, within: Sql = "process_date") -> Sql:
+    return f"row_number() OVER (PARTITION BY {within} ORDER BY {order}) AS place"
+
+
+def _starred(repositories: DataFrame) -> DataFrame:
+    return clean_repositories(repositories.where("stars > 0"))
+
+
 def most_starred(repositories: DataFrame, limit: int = 10) -> DataFrame:
     """The repositories with the most stars."""
-    starred = repositories.where("stars > 0").selectExpr(*DAY, "full_name", "stars", "language", "url")
+    starred = _starred(repositories).selectExpr(*DAY, "full_name", "stars", "language", "url")
     return top_per_key(starred, DAY, "stars DESC, full_name, language, url", limit)
 
 
 def most_recent(repositories: DataFrame, limit: int = 10) -> DataFrame:
     """The most recently updated repositories. Times compare as text, so 'yesterday' beats any ISO time."""
-    dated = repositories.where("updated_at != ''")
+    dated = clean_repositories(repositories.where(is_known("updated_at")))
     shown = dated.selectExpr(*DAY, "full_name", "updated_at", "stars", "language", "url")
     return top_per_key(shown, DAY, "updated_at DESC, full_name, stars, language, url", limit)
 
 
-def trending(repositories: DataFrame, limit: int = 10, score: TrendingScore = USUAL_SCORE) -> DataFrame:
-    """The starred, dated repositories with the highest score. Undated ones still set the maximum.
+def star_rankings(repositories: DataFrame, limit: int = 10, score: TrendingScore = USUAL_SCORE) -> DataFrame:
+    """The lists of ``trending`` and ``most_starred`` from one scan, told apart by ``is_trending``.
 
-    Among equally recent repositories the score rises with the stars. So the leaders by stars of the
-    recent, the stale and the undated hold both the winners and the maximum, and one scan is enough.
+    Among equally recent repositories the score rises with the stars. So the leaders by stars of the recent and
+    of the stale hold the winners, and the leaders of all repositories hold the maximum that the score needs.
     """
-    shown = ["full_name", "stars", "language", "updated_at"]
-    ties = ", ".join([*shown, "url"])
-    recent = f"if(updated_at != '', {_IS_RECENT}, NULL) AS recent"
-    starred = repositories.where("stars > 0").selectExpr(*DAY, *shown, "url", recent)
-    leaders = (
-        top_per_key(starred, [*DAY, "recent"], f"stars DESC, {ties}", limit)
+    contests = f"if(updated_at = '', array('all'), array('all', if({_IS_RECENT}, 'recent', 'stale')))"
+    ties = "full_name, stars, language, if(is_trending, updated_at, ''), url"
+    entrants = _starred(repositories).selectExpr(*DAY, *_TRENDING_SHOWS, "url", f"explode({contests}) AS contest")
+    entrants = entrants.selectExpr("*", "contest != 'all' AS is_trending")
+    return (
+        top_per_key(entrants, [*DAY, "contest"], f"stars DESC, {ties}", limit)
         .selectExpr("* EXCEPT (place)", "max(stars) OVER (PARTITION BY process_date) AS max_stars")
-        .where("recent IS NOT NULL")
-        .selectExpr("*", f"{score.points} AS points")
-    )
-    return top_per_key(leaders, DAY, f"points DESC, {ties}", limit).selectExpr(
-        *DAY, "place", *shown, f"{rounded_ratio('points', 'max_stars', 2)} AS trending_score", "url"
+        .selectExpr("*", f"if(is_trending, {score.points}, stars) AS points")
+        .selectExpr("*", _place_by(f"points DESC, {ties}", within="process_date, is_trending"))
+        .where(f"place <= {limit:d}")
+        .selectExpr("*", f"{rounded_ratio('points', 'max_stars', 2)} AS trending_score")
     )
 
 
+def trending(repositories: DataFrame, limit: int = 10, score: TrendingScore = USUAL_SCORE) -> DataFrame:
+    """The starred, dated repositories with the highest score. Undated ones still set the maximum."""
+    leaders = star_rankings(repositories, limit, score).where("is_trending")
+    return leaders.selectExpr(*DAY, "place", *_TRENDING_SHOWS, "trending_score", "url")
+
+
 def topic_counts(repositories: DataFrame) -> DataFrame:
     """How often each topic occurs; a topic repeated in one list counts each time."""
     mentions = repositories.selectExpr(*DAY, "explode_outer(topics) AS topic").where("topic != ''")
@@ -88,57 +113,69 @@ def top_topics(repositories: DataFrame, limit: int = 10) -> DataFrame:
     return top_per_key(topic_counts(repositories), DAY, "count DESC, topic", limit)
 
 
+def owner_counts(repositories: DataFrame) -> DataFrame:
+    """The number of records of each known owner."""
+    return repositories.where(is_known("owner")).groupBy(*DAY, "owner").agg(*columns(project_count="count(*)"))
+
+
 def prolific_owners(repositories: DataFrame, limit: int = 10) -> DataFrame:
     """The known owners with the most records."""
-    owners = repositories.where("owner != ''").groupBy(*DAY, "owner").agg(*columns(project_count="count(*)"))
-    return top_per_key(owners, DAY, "project_count DESC, owner", limit)
+    return top_per_key(owner_counts(repositories), DAY, "project_count DESC, owner", limit)
+
+
+def unique_owners(repositories: DataFrame) -> DataFrame:
+    """The number of known owners. As it reads their counts, one plan shares its shuffle with ``prolific_owners``."""
+    return owner_counts(repositories).groupBy(*DAY).agg(*columns(unique_owners="count_if(project_count > 0)"))
 
 
-def _language_counts(repositories: DataFrame) -> DataFrame:
-    """One row per day and language. Languages are few, so a day's rows can be ordered in one task."""
-    counts = columns(projects="count(*)", starred="count_if(stars > 0)", stars="sum(greatest(stars, 0BD))")
-    languages = repositories.where("language != ''").groupBy(*DAY, "language").agg(*counts)
+def with_described(repositories: DataFrame) -> DataFrame:
+    """Replace the description, which no figure shows, by whether there is one."""
+    if "described" in repositories.columns:
+        return repositories
+    return repositories.selectExpr("* EXCEPT (description)", f"{is_known('description')} AS described")
+
+
+def language_counts(repositories: DataFrame) -> DataFrame:
+    """One row per day and language, known or not. Languages are few, so a day's rows can be ordered in one task."""
+    counts = columns(
+        projects="count(*)",
+        starred="count_if(stars > 0)",
+        described="count_if(described)",
+        stars="sum(greatest(stars, 0BD))",
+    )
+    languages = with_described(repositories).groupBy(*DAY, "language").agg(*counts)
     return languages.selectExpr("*", f"{rounded_ratio('stars', 'starred', 2)} AS avg_stars")
 
 
-def _place_by(size: Sql) -> Sql:
-    return f"row_number() OVER (PARTITION BY process_date ORDER BY {size} DESC, language) AS place"
+def _known_languages(repositories: DataFrame) -> DataFrame:
+    return language_counts(repositories.where(is_known("language")))
 
 
 def language_distribution(repositories: DataFrame) -> DataFrame:
     """The number of records in each language, largest first."""
-    return _language_counts(repositories).selectExpr(*DAY, _place_by("projects"), "language", "projects AS count")
+    shown = named(language="language", count="projects")
+    return _known_languages(repositories).selectExpr(*DAY, _place_by("projects DESC, language"), *shown)
 
 
 def stars_by_language(repositories: DataFrame) -> DataFrame:
     """The mean stars of each language's starred repositories, highest first by the unrounded mean."""
-    starred = _language_counts(repositories).where("starred > 0")
-    return starred.selectExpr(*DAY, _place_by("stars / starred"), "language", "avg_stars", "starred AS project_count")
+    shown = named(language="language", avg_stars="avg_stars", project_count="starred")
+    starred = _known_languages(repositories.where("stars > 0"))
+    return starred.selectExpr(*DAY, _place_by("stars / starred DESC, language"), *shown)
 
 
 def language_profile(repositories: DataFrame) -> DataFrame:
     """Each language's records, their share of those with a language, and their mean stars."""
     share = rounded_percent("projects", "sum(projects) OVER (PARTITION BY process_date)")
-    return _language_counts(repositories).selectExpr(
+    return _known_languages(repositories).selectExpr(
         *DAY, "language", "projects", f"{share} AS share_percent", "starred AS starred_projects", "avg_stars"
     )
 
 
-def project_counts(repositories: DataFrame) -> DataFrame:
-    """How many records there are, how many have stars or a description, and the distinct languages and owners."""
-    counts = columns(
-        total_projects="count(*)",
-        projects_with_stars="count_if(stars > 0)",
-        projects_with_description="count_if(description != '')",
-        projects_by_language_count="count(DISTINCT nullif(language, ''))",
-        unique_owners="count(DISTINCT nullif(owner, ''))",
-    )
-    return repositories.groupBy(*DAY).agg(*counts)
-
-
-def summary_stats(repositories: DataFrame, topic_cap: int | None = 10) -> DataFrame:
-    """``project_counts`` and the distinct topics, which the report counts only up to ``topic_cap``."""
-    unique_topics = F.least(F.count("*"), F.lit(topic_cap)).alias("unique_topics")
-    daily_topics = topic_counts(repositories).groupBy(*DAY).agg(unique_topics)
-    # Both sides have one row per day.
-    return project_counts(repositories).join(F.broadcast(daily_topics), DAY, "left").fillna(0)
+def summary_stats(repositories: DataFrame, listed_topics: int = 10) -> DataFrame:
+    """The report's summary, and all ``distinct_topics``. Its ``unique_topics`` counts only those that it lists."""
+    topics = columns(unique_topics=f"least(count(*), {listed_topics:d})", distinct_topics="count(*)")
+    summary = language_counts(repositories).groupBy(*DAY).agg(*columns(**PROJECT_TOTALS))
+    for one_row_per_day in (unique_owners(repositories), topic_counts(repositories).groupBy(*DAY).agg(*topics)):
+        summary = summary.join(F.broadcast(one_row_per_day), DAY, "left")
+    return summary.fillna(0)

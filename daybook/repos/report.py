@@ -7,11 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from daybook.functions.sql import struct
+from daybook.functions.sql import Sql, columns, named, struct
 from daybook.operators.dates import with_blank_days
-from daybook.operators.reports import collect_lists
+from daybook.operators.reports import list_where
 from daybook.repos import rankings
-from daybook.repos.cleaning import clean_repositories
+from daybook.repos.cleaning import is_known
 
 # The sections of the stored report, in order, with the field names that its readers rely on.
 LAYOUT = {
@@ -33,25 +33,52 @@ LAYOUT = {
     ),
 }
 
-_LISTS = {
-    "top_10_most_starred": rankings.most_starred,
-    "top_10_most_recent": rankings.most_recent,
-    "distribution_by_language": rankings.language_distribution,
-    "top_10_topics": rankings.top_topics,
-    "avg_stars_by_language": rankings.stars_by_language,
-    "top_10_trending": rankings.trending,
-    "top_10_prolific_owners": rankings.prolific_owners,
+
+def _by_place(section: str) -> Sql:
+    return list_where(f"{section} IS NOT NULL", "place", section)
+
+
+def _by_language(size: Sql, **fields: Sql) -> Sql:
+    entry = struct(language="language", **fields)
+    return list_where(f"{is_known('language')} AND {size} IS NOT NULL", f"-{size}, language", entry)
+
+
+_SECTIONS = {section: _by_place(section) for section in LAYOUT} | {
+    "distribution_by_language": _by_language("projects", count="projects"),
+    "avg_stars_by_language": _by_language("try_divide(stars, starred)", avg_stars="avg_stars", project_count="starred"),
+    "summary_stats": struct(
+        **rankings.PROJECT_TOTALS, unique_owners="coalesce(max(unique_owners), 0)", unique_topics="count(top_10_topics)"
+    ),
 }
 
 
+def report_columns(snapshots: DataFrame) -> DataFrame:
+    """All that the report reads of the records."""
+    shown = ["owner", "full_name", "url", "language", "topics", "stars", "updated_at"]
+    return rankings.with_described(snapshots).selectExpr("process_date", "described", *shown)
+
+
 def repository_report(snapshots: DataFrame, dates: Sequence[date] = ()) -> DataFrame:
-    """One report per ``process_date`` of the uncleaned records, and per date in ``dates`` even without any.
+    """One report per ``process_date`` of the records, and per date in ``dates`` even without any.
 
+    Five scans of a few columns each are cut down to some rows per day, which one shuffle gathers.
     ``unique_topics`` is the length of the list of leading topics, and so at most ten.
     """
-    repositories = clean_repositories(snapshots)
-    counts = rankings.project_counts(repositories)
-    totals = {name: f"coalesce(max({name}), 0)" for name in counts.columns if name != "process_date"}
-    summary = struct(**totals, unique_topics="count(top_10_topics)")
-    lists = {name: ranking(repositories) for name, ranking in _LISTS.items()}
-    return collect_lists(lists, with_blank_days(counts, dates), summary_stats=summary)
+    by_stars = named(
+        top_10_most_starred="if(is_trending, NULL, struct(full_name, stars, language, url))",
+        top_10_trending="if(is_trending, struct(full_name, stars, language, updated_at, trending_score, url), NULL)",
+    )
+    lists = {
+        "top_10_most_recent": rankings.most_recent(snapshots),
+        "top_10_topics": rankings.top_topics(snapshots),
+        "top_10_prolific_owners": rankings.prolific_owners(snapshots),
+    }
+    entry = "struct(* EXCEPT (process_date, place))"
+    stacked = with_blank_days(rankings.language_counts(snapshots), dates)
+    for part in (
+        rankings.unique_owners(snapshots),
+        rankings.star_rankings(snapshots).selectExpr("process_date", "place", *by_stars),
+        *(listed.selectExpr("process_date", "place", f"{entry} AS {name}") for name, listed in lists.items()),
+    ):
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    return stacked.groupBy("process_date").agg(*columns(**_SECTIONS))

@@ -5,49 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.repos import rankings
-from daybook.repos.cleaning import clean_repositories
 from daybook.sources import tables
 
 
-def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_repositories(tables.repo_snapshots(spark, data_dir))
-
-
 def repos_top_10_most_starred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most starred repositories."""
-    return rankings.most_starred(_cleaned(spark, data_dir))
+    return rankings.most_starred(tables.repo_snapshots(spark, data_dir))
 
 
 def repos_top_10_most_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most recently updated repositories."""
-    return rankings.most_recent(_cleaned(spark, data_dir))
+    return rankings.most_recent(tables.repo_snapshots(spark, data_dir))
 
 
 def repos_distribution_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projects per language."""
-    return rankings.language_distribution(_cleaned(spark, data_dir))
+    return rankings.language_distribution(tables.repo_snapshots(spark, data_dir))
 
 
 def repos_top_10_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent topics."""
-    return rankings.top_topics(_cleaned(spark, data_dir))
+    return rankings.top_topics(tables.repo_snapshots(spark, data_dir))
 
 
 def repos_avg_stars_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean stars of each language's starred projects."""
-    return rankings.stars_by_language(_cleaned(spark, data_dir))
+    return rankings.stars_by_language(tables.repo_snapshots(spark, data_dir))
 
 
 def repos_top_10_trending(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten trending repositories, scored 40% on recency and 60% on stars."""
-    return rankings.trending(_cleaned(spark, data_dir))
+    return rankings.trending(tables.repo_snapshots(spark, data_dir))
 
 
 def repos_top_10_prolific_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten owners with the most projects."""
-    return rankings.prolific_owners(_cleaned(spark, data_dir))
+    return rankings.prolific_owners(tables.repo_snapshots(spark, data_dir))
 
 
 def repos_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of projects, languages, owners and leading topics."""
-    return rankings.summary_stats(_cleaned(spark, data_dir))
+    """Counts of projects, languages, owners and topics."""
+    return rankings.summary_stats(tables.repo_snapshots(spark, data_dir))

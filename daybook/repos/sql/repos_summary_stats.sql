@@ -4,6 +4,7 @@ SELECT process_date,
        count(*) FILTER (description NOT IN ('', 'None', 'nan')) AS projects_with_description,
        count(DISTINCT language) FILTER (language NOT IN ('', 'None', 'nan')) AS projects_by_language_count,
        count(DISTINCT owner) FILTER (owner NOT IN ('', 'None', 'nan')) AS unique_owners,
-       least(10, len(list_distinct([topic FOR topic IN flatten(list(topics)) IF topic <> '']))) AS unique_topics
+       len(list_distinct([topic FOR topic IN flatten(list(topics)) IF topic <> ''])) AS distinct_topics,
+       least(10, distinct_topics) AS unique_topics
 FROM repo_snapshots
 GROUP BY process_date

@@ -6,11 +6,12 @@ from decimal import Decimal
 
 import pytest
 
+from daybook.bank import sections
 from daybook.bank.profiles import summary_stats
 from daybook.plans.publishing import REPORTS, rebuild_reports, report_documents, stored_reports
 from daybook.repos import rankings
-from daybook.repos.cleaning import clean_repositories
 from daybook.schemas import BRONZE, CONSUMPTION, ddl
+from daybook.sources.tables import bank_snapshots
 from tests.support.frames import files_in, frame, rows_of
 
 DAY = date(2024, 3, 28)
@@ -84,10 +85,39 @@ def test_customer_report(spark):
     assert report["avg_age_by_geography"] == []
 
 
-def test_means_of_enormous_values_do_not_fail(spark):
-    rows = [(2**63 - 1, 1e300, float("inf")), (2**63 - 1, 0.0, 1.0)]
-    [day] = rows_of(summary_stats(records(spark, "file", ["age", "balance", "estimated_salary"], *rows)))
-    assert (day["avg_age"], day["avg_balance"], day["avg_salary"]) == (2.0**63, 5e299, float("inf"))
+@pytest.mark.parametrize(
+    ("balances", "mean"),
+    [
+        ([3.015, 1e20, -1e20], 1.01),
+        ([-3.015, 1e27, -1e27], -1.01),
+        ([2e7, -1.99, -1e-15, 0.01], 4999999.50),
+        ([-2e7, 1.99, 1e-15, -0.01], -4999999.50),
+        ([3e14, 0.0, 0.12], 100000000000000.04),
+        ([float("inf"), 1.0], float("inf")),
+    ],
+)
+def test_means_are_exact_at_any_magnitude(spark, balances, mean):
+    customers = records(spark, "file", ["age", "balance"], *[(2**63 - 1, balance) for balance in balances])
+    [day] = rows_of(summary_stats(customers))
+    assert (day["avg_age"], day["avg_balance"]) == (2.0**63, mean)
+
+
+def test_an_amount_beyond_the_exact_range_fails_loudly(spark):
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        rows_of(summary_stats(records(spark, "file", ["balance"], [1e300])))
+
+
+def test_entries_of_a_customer_list_have_their_place_and_stored_flag(spark, awkward_dir):
+    built = REPORTS["file"].build(bank_snapshots(spark, awkward_dir), [])
+    reports = {row["process_date"]: row for row in rows_of(built)}
+    for section, layout in REPORTS["file"].layout.items():
+        if layout.startswith("array"):
+            entries = rows_of(getattr(sections, f"bank_{section}")(spark, awkward_dir))
+            assert len({(row["process_date"], row["place"]) for row in entries}) == len(entries) > 0
+            for row in entries:
+                assert reports[row["process_date"]][section][row["place"] - 1].items() <= row.items()
+    flags = rows_of(sections.bank_active_vs_inactive(spark, awkward_dir))
+    assert len({(row["process_date"], row["flag"]) for row in flags}) == len(flags)
 
 
 def test_repository_report(spark):
@@ -108,7 +138,7 @@ def test_repository_report(spark):
     assert scores == [("a/y", 70), ("b/z", 68)]
     assert "".join(row["topic"] for row in report["top_10_topics"]) == "labcdefghi"
     assert report["summary_stats"]["unique_topics"] == 10
-    assert rankings.summary_stats(clean_repositories(repositories), topic_cap=None).first().unique_topics == 12
+    assert rankings.summary_stats(repositories).select("unique_topics", "distinct_topics").first() == (10, 12)
 
 
 def test_a_rebuild_replaces_reports_in_its_range_and_leaves_bronze_alone(spark, lake):
