@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from daybook.functions.json_values import as_double, as_integer, as_text
 from daybook.functions.numbers import parse_double, parse_integer
-from daybook.functions.sql import Sql
+from daybook.functions.sql import Sql, array, literal
 from daybook.schemas import CUSTOMER
-from daybook.sources.stored_files import field, file_records
+from daybook.sources.stored_files import field
 
 # The name of the customer file inside the bank's archives.
 CSV_MEMBER = "Bank_Churn.csv"
@@ -28,31 +28,43 @@ _FROM_JSON = {"string": as_text, "bigint": as_integer, "double": as_double}
 
 
 def customers_from_csv(chunks: DataFrame) -> DataFrame:
-    """One typed row per record of unpacked archives, numbered within its archive by ``record_no``.
+    """The rows of unpacked archives: ``record_no`` 0 for each archive, with its ``reason``, then its typed records.
 
-    Columns are found by header name, in any order. A missing column, an empty field and a value that
-    is not of its column's type are null. Text is not trimmed.
+    Columns are found by header name, in any order; of equal names the first counts. A missing column, an
+    empty field and a value that is not of its column's type are null. Text is not trimmed. Columns with other
+    names are kept as text in the map ``extra_columns``.
     """
     positions = [f"int(array_position(header, '{source_name(name)}')) - 1 AS {name}_at" for name in CUSTOMER]
+    unknown = f"array_except(header, {array(literal(source_name(name)) for name in CUSTOMER)})"
+    extra = f"transform(unknown, name -> {_non_empty('get(record, int(array_position(header, name)) - 1)')})"
     return (
-        chunks.selectExpr("*", *positions)
-        .selectExpr("*", "posexplode(records) AS (position, record)")
+        chunks.selectExpr("*", *positions, f"{unknown} AS unknown")
+        .selectExpr("*", "posexplode(coalesce(records, array(NULL))) AS (position, record)")
         .selectExpr(
             "archive_id",
-            "records_before + position + 1 AS record_no",
+            "nvl(records_before + position + 1, 0) AS record_no",
             "process_date",
+            "file_name",
+            "reason",
             *[f"{_FROM_CSV[kind](f'get(record, {name}_at)')} AS {name}" for name, kind in CUSTOMER.items()],
+            f"if(size(unknown) > 0, map_from_arrays(unknown, {extra}), NULL) AS extra_columns",
         )
     )
 
 
-def parse_customer_files(files: DataFrame) -> DataFrame:
-    """Typed customers from JSON array files, in the form of ``file_records``.
+def records_and_archives(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The customers among the rows of ``customers_from_csv``, and the archives."""
+    archives = rows.where("record_no = 0").select("archive_id", "process_date", "file_name", "reason")
+    return rows.where("record_no > 0"), archives
+
+
+def typed_customers(records: DataFrame) -> DataFrame:
+    """Replace the ``record`` of stored files by the columns of a customer.
 
     A numeric column is null unless its value is a JSON number of that type.
     """
     typed = [f"{_FROM_JSON[kind](field(source_name(name)))} AS {name}" for name, kind in CUSTOMER.items()]
-    return file_records(files, formats=["json_array"]).selectExpr("* EXCEPT (record)", *typed)
+    return records.selectExpr("* EXCEPT (record)", *typed)
 
 
 def in_landing_order(landed: DataFrame) -> DataFrame:

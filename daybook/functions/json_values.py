@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import uuid
+
 from daybook.functions.numbers import is_finite
 from daybook.functions.sql import Sql
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
+_SEAL = f"seal{uuid.uuid4().hex}"
 
 
-def parse_whole(text: Sql, data_type: str) -> Sql:
-    """``text`` as one well-formed JSON value of ``data_type``, or null.
+def parse_whole(text: Sql, is_list: bool) -> Sql:
+    """``text`` as one well-formed JSON record, or list of records, or else null. A record is a map of variants.
 
-    ``from_json`` alone stops at the end of the first value and keeps what it could read of a broken
-    one. Inside an envelope, trailing text is an error too, and every error is reported.
+    ``from_json`` alone stops at the end of the first value and keeps what it could read of a broken one. Inside
+    an envelope, trailing text is an error too, and every error is reported. The envelope's name and its last
+    element are a seal that the text cannot know, so the text can neither close the envelope nor open another.
     """
-    envelope = f"""concat('{{"found":[', {text}, ',null]}}')"""
-    parsed = f"from_json({envelope}, 'found array<{data_type}>, broken string', {_STRICT})"
-    only_value = "if(parsed.broken IS NULL AND size(parsed.found) = 2, parsed.found[0], NULL)"
+    record, seal = "map<string, variant>", f'{{"{_SEAL}":0}}'
+    data_type, last = (f"array<{record}>", f"[{seal}]") if is_list else (record, seal)
+    envelope = f"""concat('{{"{_SEAL}":[', {text}, ',{last}]}}')"""
+    parsed = f"from_json({envelope}, '{_SEAL} array<{data_type}>, broken string', {_STRICT})"
+    second = f"get(get(parsed.{_SEAL}, 1), 0)" if is_list else f"get(parsed.{_SEAL}, 1)"
+    only_value = f"if(parsed.broken IS NULL AND map_contains_key({second}, '{_SEAL}'), parsed.{_SEAL}[0], NULL)"
     # Binding the result to a lambda variable parses the text once rather than once per use.
     return f"transform(array({parsed}), parsed -> {only_value})[0]"
 

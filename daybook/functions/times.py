@@ -6,6 +6,8 @@ times that fall in a daylight-saving gap. The expressions here do not.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from datetime import timedelta
 
 from daybook.functions.numbers import matches
@@ -15,11 +17,11 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-SPACED_TIME = f"{_DATE} {_TIME}"
 ISO_LOCAL_TIME = rf"{_DATE}T{_TIME}(?:\.[0-9]+)?"
 ISO_UTC_TIME = f"{_DATE}T{_TIME}Z"
 
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+SPACED_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def parse_time(text: Sql, pattern: str) -> Sql:
@@ -27,6 +29,30 @@ def parse_time(text: Sql, pattern: str) -> Sql:
     return f"if({matches(text, pattern)}, try_cast({text} AS timestamp_ntz), NULL)"
 
 
+def _parse_format(text: Sql, time_format: str) -> Sql:
+    pattern, groups = "", {}
+    for field, quoted, other in re.findall(r"(yyyy|MM?|dd?|HH?|mm|ss)|'([^']*)'|(.)", time_format):
+        if other.isalpha() or field[:1] in groups:
+            raise ValueError(f"{time_format!r} repeats a field, or has one other than yyyy, M, d, H, mm and ss")
+        if field:
+            groups[field[0]] = f"${len(groups) + 1}"
+        digits = {1: "([0-9]{1,2})", 2: "([0-9]{2})", 4: "(?!0000)([0-9]{4})"}
+        pattern += digits[len(field)] if field else re.escape(quoted + other)
+    if not groups.keys() >= set("yMd"):
+        raise ValueError(f"{time_format!r} lacks a part of the date")
+    spaced = "{y}-{M}-{d} {H}:{m}:{s}".format(**dict.fromkeys("Hms", "00") | groups)
+    rewritten = f"regexp_replace({text}, {literal(f'^{pattern}$')}, {literal(spaced)})"
+    return f"if({matches(text, pattern)}, try_cast({rewritten} AS timestamp_ntz), NULL)"
+
+
+def parse_formatted_time(text: Sql, time_formats: Sequence[str]) -> Sql:
+    """The clock time in ``text`` by the first of the formats in which it is a real time, else null.
+
+    Formats are written as for Spark, from yyyy, MM, dd, HH, mm and ss; M, d and H also take unpadded numbers.
+    """
+    return f"coalesce({', '.join(_parse_format(text, time_format) for time_format in time_formats)})"
+
+
 def interval(length: timedelta) -> Sql:
     return f"INTERVAL '{length.total_seconds():f}' SECOND"
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StructType
 
-from daybook.functions.sql import Sql, array, columns, literal, struct
+from daybook.functions.sql import Sql, array, literal, struct
 from daybook.schemas import Schema, ddl
 
 
@@ -21,19 +21,6 @@ def list_where(condition: Sql, order: Sql, entry: Sql) -> Sql:
     return f"sort_array(collect_list(struct(struct({order}), {entry} AS entry)) FILTER (WHERE {condition})).entry"
 
 
-def collect_lists(tables: Mapping[str, DataFrame], days: DataFrame, **others: Sql) -> DataFrame:
-    """Turn tables with ``process_date`` and ``place`` into one ordered list each, in a single shuffle.
-
-    Every date of ``days`` gets a row, and ``others`` are further aggregates over its columns or the lists.
-    """
-    stacked = days
-    for name, table in tables.items():
-        entries = table.selectExpr("process_date", "place", f"struct(* EXCEPT (process_date, place)) AS {name}")
-        stacked = stacked.unionByName(entries, allowMissingColumns=True)
-    lists = {name: list_where(f"{name} IS NOT NULL", "place", name) for name in tables}
-    return stacked.groupBy("process_date").agg(*columns(**lists, **others))
-
-
 def to_documents(reports: DataFrame, optional: str | None = None) -> DataFrame:
     """Each report as one JSON object in column ``report``.
 
@@ -55,11 +42,12 @@ def from_documents(documents: DataFrame, layout: Schema) -> DataFrame:
     return documents.selectExpr("process_date", f"inline(array({parsed}))")
 
 
-def leaves(reports: DataFrame) -> DataFrame:
+def leaves(reports: DataFrame, with_entries: bool = False) -> DataFrame:
     """Flatten reports to one row per value, for comparing days or loading into a dashboard.
 
     ``item`` is the position in a list, otherwise 0, and ``field`` is '' for a section that is a bare
-    value. Numbers fill ``num_value``; text and flags fill ``text_value``.
+    value. Numbers fill ``num_value``; text and flags fill ``text_value``. ``with_entries`` adds ``entry``,
+    which names an element of a list by its first field and is otherwise ''.
     """
     sections = array(
         struct(section=literal(section.name), leaves=_leaves_of(section.name, section.dataType))
@@ -67,19 +55,24 @@ def leaves(reports: DataFrame) -> DataFrame:
         if section.name != "process_date"
     )
     by_section = reports.selectExpr("process_date", f"inline({sections})")
-    return by_section.selectExpr("process_date", "section", "inline(leaves)")
+    values = by_section.selectExpr("process_date", "section", "inline(leaves)")
+    return values if with_entries else values.drop("entry")
 
 
-def _leaves_of(value: Sql, data_type: DataType, field: Sql = "''", item: Sql = "0") -> Sql:
+def _leaves_of(value: Sql, data_type: DataType, field: Sql = "''", item: Sql = "0", entry: Sql = "''") -> Sql:
     """The array of leaves below ``value``."""
     if isinstance(data_type, StructType):
-        below = [_leaves_of(f"{value}.{each.name}", each.dataType, literal(each.name), item) for each in data_type]
+        below = [
+            _leaves_of(f"{value}.{each.name}", each.dataType, literal(each.name), item, entry) for each in data_type
+        ]
         return f"if({value} IS NULL, array(), concat({', '.join(below)}))"
     if isinstance(data_type, ArrayType):
-        entry = _leaves_of("entry", data_type.elementType, field, "index + 1")
-        return f"flatten(transform({value}, (entry, index) -> {entry}))"
+        name = f"string(element.{data_type.elementType.names[0]})"
+        element = _leaves_of("element", data_type.elementType, field, "index + 1", name)
+        return f"flatten(transform({value}, (element, index) -> {element}))"
     if isinstance(data_type, MapType):
-        entry = _leaves_of("pair.value", data_type.valueType, "pair.key", item)
-        return f"flatten(transform(map_entries({value}), pair -> {entry}))"
+        pair = _leaves_of("pair.value", data_type.valueType, "pair.key", item)
+        return f"flatten(transform(map_entries({value}), pair -> {pair}))"
     number, text = (value, "NULL") if isinstance(data_type, NumericType) else ("NULL", value)
-    return array([struct(item=item, field=field, num_value=f"double({number})", text_value=f"string({text})")])
+    values = {"num_value": f"double({number})", "text_value": f"string({text})"}
+    return array([struct(item=item, entry=entry, field=field, **values)])

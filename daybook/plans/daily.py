@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.plans.landing import LANDINGS
-from daybook.plans.publishing import publish_reports, report_headlines
+from daybook.plans.publishing import headline_columns, publish_reports, stale_dates
 from daybook.session import in_parallel
 from daybook.sources.filesystem import Folder
 from daybook.sources.lake import Lake
@@ -51,7 +51,7 @@ class DailyRun:
         """Bring ``dates`` to completion. With ``extract_again``, their snapshots are replaced too."""
         self.lake.create_areas()
         self._stage(self.land, lambda source: list(dates) if extract_again else self._unlanded(source, dates))
-        self._stage(self.publish, lambda source: self._unreported(source, dates))
+        self._stage(self.publish, lambda source: stale_dates(self.lake, source, dates))
         for day in dates:
             self._record_success(day)
 
@@ -64,12 +64,6 @@ class DailyRun:
     def _unlanded(self, source: str, dates: Sequence[date]) -> list[date]:
         return sorted(set(dates) - set(self.lake.bronze(source).dates()))
 
-    def _unreported(self, source: str, dates: Sequence[date]) -> list[date]:
-        """The dates whose report is missing, or was built from a snapshot that has since been replaced."""
-        silver, snapshots = self.lake.silver(source).last_commit(), self.lake.bronze(source).fingerprints(dates)
-        built_from = {day: silver.progress.get(day) for day, versions in silver.versions.items() if versions}
-        return sorted({day for day in dates if built_from.get(str(day)) != snapshots[str(day)]})
-
     def _stage(self, step: Callable[[str, Sequence[date]], None], pending: Callable[[str], list[date]]) -> None:
         """Run ``step`` for all sources side by side; return when all have finished, or raise."""
         in_parallel(self.lake.spark, [partial(self._attempt, step, source, pending) for source in SOURCES])
@@ -89,19 +83,33 @@ class DailyRun:
                 time.sleep(self.retry_seconds)
 
     def _record_success(self, day: date) -> None:
-        runs = Folder(self.lake.spark, self.lake.path("runs"))
-        if not runs.exists(f"{day}.json"):
-            runs.publish_text(f"{day}.json", json.dumps({"process_date": str(day), "run_id": self.lake.run_id}))
+        if not has_succeeded(self.lake, day):
+            note = json.dumps({"process_date": str(day), "run_id": self.lake.run_id})
+            Folder(self.lake.spark, self.lake.root).publish_text(_success_file(self.lake, day), note)
             log.info("all reports of %s are published", day)
 
 
-def run_summary(lake: Lake, dates: Sequence[date]) -> DataFrame:
+def _success_file(lake: Lake, day: date) -> str:
+    landings = (f"{source}{lake.bronze(source).landings([day]).get(str(day), 0)}" for source in SOURCES)
+    return f"runs/{day}/{'-'.join(landings)}.json"
+
+
+def has_succeeded(lake: Lake, day: date) -> bool:
+    """Whether a run has finished for the snapshots that the date has now. Landing one again undoes a success."""
+    return Folder(lake.spark, lake.root).exists(_success_file(lake, day))
+
+
+def run_summary(lake: Lake, dates: Sequence[date] | None = None, sources: Sequence[str] = SOURCES) -> DataFrame:
     """Per date and source, read back from the lake: the snapshot's records beside what its report says."""
-    records = [lake.bronze(name).read(dates).selectExpr("process_date", f"'{name}' AS source") for name in SOURCES]
+    records = [lake.bronze(name).read(dates).selectExpr("process_date", f"'{name}' AS source") for name in sources]
     counts = reduce(DataFrame.unionByName, records).groupBy("process_date", "source").count()
-    reports = reduce(DataFrame.unionByName, [report_headlines(lake, source, dates) for source in SOURCES])
-    # Both sides have three rows per date.
-    return reports.join(F.broadcast(counts), ["process_date", "source"], "left").selectExpr(
+    reports = [
+        lake.silver(name).read(dates).selectExpr("process_date", f"'{name}' AS source", *headline_columns(name))
+        for name in sources
+    ]
+    # Both sides have one row per date and source.
+    both = reduce(DataFrame.unionByName, reports).join(F.broadcast(counts), ["process_date", "source"], "left")
+    return both.selectExpr(
         "process_date", "source", "coalesce(count, 0) AS bronze_records", "reported_records", "sections", "headline"
     )
 

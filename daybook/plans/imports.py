@@ -1,48 +1,110 @@
 """Bringing older snapshots, kept as unlabelled text files at ``<source>/<date>/<name>``, into the lake.
 
-The files themselves are only read.
+The files themselves are only read, and each is either loaded or quarantined. By default every date in the
+folder is taken; a missing folder or requested date fails the job.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from daybook.bank.records import parse_customer_files
-from daybook.plans.publishing import report_documents
-from daybook.power.exports import parse_reading_files
-from daybook.repos.cleaning import parse_repository_files
-from daybook.schemas import CUSTOMER, READING, REPOSITORY, STORED_FILE
-from daybook.session import cached
+from daybook.bank import records as bank
+from daybook.functions.sql import columns, named
+from daybook.operators.dates import with_blank_days
+from daybook.plans.daily import SOURCES, run_summary
+from daybook.plans.publishing import publish_reports, report_documents
+from daybook.power import exports as power
+from daybook.repos import cleaning as repos
+from daybook.schemas import BRONZE, SOURCE_FIELDS, STORED_FILE
+from daybook.session import cached, in_parallel
 from daybook.sources.lake import Lake
-from daybook.sources.stored_files import folder_dates, read_stored_files
+from daybook.sources.listing import dated_folders, folder_dates
+from daybook.sources.stored_files import FORMATS, StoredFiles
+from daybook.sources.stored_table import StoredTable
 
-_PARSERS = {
-    "db": (parse_reading_files, READING),
-    "file": (parse_customer_files, CUSTOMER),
-    "web": (parse_repository_files, REPOSITORY),
+# Per source: the formats it was ever kept in, and how its records are typed.
+_SOURCES = {
+    "db": (("json_array", "json_lines"), power.typed_readings),
+    "file": (("json_array",), bank.typed_customers),
+    "web": (FORMATS, repos.typed_repositories),
 }
 
+# In bronze, a stored file of customers stands in for the archive that they once came in.
+_AS_LANDED = named(
+    archive_id="coalesce(file_id, xxhash64(object_key))", extra_columns="CAST(NULL AS map<string, string>)"
+)
+
+
+def _store(
+    lake: Lake, folder: str, source: str, dates: Sequence[date], table: StoredTable, shown: Sequence[str]
+) -> None:
+    """Replace ``dates`` in a table by the files' records, and note per date how many files were set aside."""
+    formats, typed = _SOURCES[source]
+    files = StoredFiles(lake.spark, source, dated_folders(lake.spark, f"{folder}/{source}", dates))
+    with cached(typed(files.records(formats)).selectExpr("*", *_AS_LANDED)) as parsed:
+        records = table.clustered(parsed.where("reason IS NULL").select(*shown))
+        rejected = parsed.where("reason IS NOT NULL")
+        unreadable = rejected.where("record_no IS NULL").select("process_date", "reason")
+        entries = with_blank_days(files.names().unionByName(unreadable, allowMissingColumns=True), dates)
+        totals = columns(files="count(object_key)", quarantined_files="count(reason)")
+        counts = entries.groupBy("process_date").agg(*totals)
+        aside = rejected.select(*STORED_FILE, "reason")
+        store = partial(lake.store, table, records, dates, quarantine=f"files/{source}", rejected=aside)
+        _, counted = in_parallel(lake.spark, [store, partial(_file_counts(lake, source).draft, counts, dates)])
+        counted.commit()
+
+
+def _file_counts(lake: Lake, source: str) -> StoredTable:
+    return lake.table(f"imported_files/{source}", partition_by="process_date")
+
+
+def _dates(lake: Lake, folder: str, source: str, dates: Sequence[date] | None) -> Sequence[date]:
+    return folder_dates(lake.spark, f"{folder}/{source}") if dates is None else dates
+
 
 def import_files(lake: Lake, folder: str, source: str, dates: Sequence[date] | None = None) -> DataFrame:
     """Turn a source's many small files into one typed Parquet table split by date, and return its rows.
 
-    Unreadable files and rejected records are quarantined. By default every date in the folder is
-    taken; a missing folder or requested date fails the job.
+    Bronze is left alone. Unreadable files and rejected records are quarantined.
     """
-    parse, schema = _PARSERS[source]
-    dates = folder_dates(lake.spark, f"{folder}/{source}") if dates is None else dates
-    table = lake.table(f"imported/{source}", partition_by="process_date")
-    with cached(parse(read_stored_files(lake.spark, folder, source, dates))) as parsed:
-        records = table.clustered(parsed.where("reason IS NULL").selectExpr("file_id", "process_date", *schema))
-        rejected = parsed.where("reason IS NOT NULL").selectExpr(*STORED_FILE, "reason")
-        lake.store(table, records, dates, quarantine=f"files/{source}", rejected=rejected)
+    dates, table = _dates(lake, folder, source, dates), lake.table(f"imported/{source}", partition_by="process_date")
+    _store(lake, folder, source, dates, table, ["file_id", "process_date", *SOURCE_FIELDS[source]])
     return table.read(dates)
 
 
 def rebuild_from_files(lake: Lake, folder: str, source: str, dates: Sequence[date] | None = None) -> None:
     """Replace the source's reports by ones built from the files. A date without records gets none."""
-    dates = folder_dates(lake.spark, f"{folder}/{source}") if dates is None else dates
+    dates = _dates(lake, folder, source, dates)
     lake.silver(source).replace(report_documents(source, import_files(lake, folder, source, dates)), dates)
+
+
+def import_history(
+    lake: Lake, folder: str, sources: Sequence[str] = SOURCES, dates: Sequence[date] | None = None
+) -> None:
+    """Adopt the files as ordinary snapshots, which replace their own dates in bronze, and publish their reports."""
+
+    def adopt(source: str) -> None:
+        own_dates = _dates(lake, folder, source, dates)
+        _store(lake, folder, source, own_dates, lake.bronze(source), list(BRONZE[source]))
+        publish_reports(lake, source, own_dates)
+
+    in_parallel(lake.spark, [partial(adopt, source) for source in sources])
+
+
+def import_summary(lake: Lake) -> DataFrame:
+    """Per source and imported date, read back from the lake: files, snapshot, report and current records."""
+
+    def of_all_sources(tables: dict[str, StoredTable], *shown: str) -> list[DataFrame]:
+        stored = {source: table for source, table in tables.items() if table.exists()}
+        return [table.read().selectExpr(f"'{source}' AS source", *shown) for source, table in stored.items()]
+
+    key = ["source", "process_date"]
+    files = of_all_sources({source: _file_counts(lake, source) for source in SOURCES}, "*")
+    current = of_all_sources({source: lake.table(f"current/{source}") for source in SOURCES}, "process_date")
+    summary = reduce(DataFrame.union, files).join(run_summary(lake), key)
+    counts = reduce(DataFrame.union, current, summary.select(*key).limit(0)).groupBy(*key).count()
+    return summary.join(counts, key, "left").selectExpr("* EXCEPT (count)", "coalesce(count, 0) AS current_records")

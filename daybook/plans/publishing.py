@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from daybook.bank import report as bank
-from daybook.functions.sql import literal, named
+from daybook.functions.sql import Sql, named
 from daybook.operators.reports import from_documents, leaves, to_documents
 from daybook.power import report as power
 from daybook.repos import report as repos
@@ -21,14 +21,17 @@ from daybook.sources.lake import Lake
 
 @dataclass(frozen=True)
 class Report:
-    """How a source's report is built and laid out, and where it states its record count and main figure."""
+    """How a source's report is built and laid out, and where it states its record count and main figure.
+
+    A report that takes several scans names the columns it needs as ``rescanned``.
+    """
 
     build: Callable[[DataFrame, Sequence[date]], DataFrame]
     layout: Schema
     record_count: str
     headline: str
     optional_section: str | None = None
-    scans_once: bool = True
+    rescanned: Callable[[DataFrame], DataFrame] | None = None
 
 
 REPORTS = {
@@ -50,7 +53,7 @@ REPORTS = {
         repos.LAYOUT,
         record_count="summary_stats.total_projects",
         headline="summary_stats.unique_owners",
-        scans_once=False,
+        rescanned=repos.report_columns,
     ),
 }
 
@@ -64,15 +67,22 @@ def report_documents(source: str, snapshots: DataFrame, dates: Sequence[date] =
 def publish_reports(lake: Lake, source: str, dates: Sequence[date]) -> None:
     """Replace the reports of ``dates`` by ones built from stored bronze; fails if a date has no snapshot.
 
-    An empty snapshot gets a report of zeros, nulls and empty lists. Silver notes which snapshot each
+    An empty snapshot gets a report of zeros, nulls and empty lists. Silver notes which landing each
     report was built from, so that a stale one can be told from a current one.
     """
     bronze = lake.bronze(source)
-    built_from, snapshots = bronze.fingerprints(dates), bronze.read(dates)
+    built_from, snapshots = bronze.landings(dates), bronze.read(dates)
     # Scans of Parquet read only their own columns, but each scan of JSON would parse all of it again.
-    parse_once = bronze.last_commit().file_format == "json" and not REPORTS[source].scans_once
-    with cached(snapshots) if parse_once else nullcontext():
-        lake.silver(source).replace(report_documents(source, snapshots, dates), dates, **built_from)
+    narrow = REPORTS[source].rescanned if bronze.last_commit().file_format == "json" else None
+    with cached(narrow(snapshots)) if narrow else nullcontext(snapshots) as records:
+        lake.silver(source).replace(report_documents(source, records, dates), dates, **built_from)
+
+
+def stale_dates(lake: Lake, source: str, dates: Sequence[date]) -> list[date]:
+    """The dates whose report is missing, or was not built from the current landing of their snapshot."""
+    silver, landings = lake.silver(source).last_commit(), lake.bronze(source).landings(dates)
+    built_from = {day: silver.progress.get(day) for day, versions in silver.versions.items() if versions}
+    return sorted({day for day in dates if built_from.get(str(day), 0) != landings.get(str(day), -1)})
 
 
 def rebuild_reports(
@@ -103,13 +113,11 @@ def report_leaves(lake: Lake, source: str, dates: Sequence[date] | None = None,
     return values.drop("item") if source == "db" else values
 
 
-def report_headlines(lake: Lake, source: str, dates: Sequence[date]) -> DataFrame:
-    """Per stored report, the records it covers, its number of sections and its main figure."""
+def headline_columns(source: str) -> list[Sql]:
+    """What a stored ``report`` says in brief: the records it covers, its number of sections and its main figure."""
     report = REPORTS[source]
-    headlines = named(
-        source=literal(source),
+    return named(
         reported_records=f"bigint(get_json_object(report, '$.{report.record_count}'))",
         sections="size(json_object_keys(report))",
         headline=f"double(get_json_object(report, '$.{report.headline}'))",
     )
-    return lake.silver(source).read(dates).selectExpr("process_date", *headlines)

@@ -28,6 +28,12 @@ def _page_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated(tables.read_table(spark, data_dir, "listing_pages")).select("process_date")
 
 
+def _landed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = Lake.fresh(spark, "land-archives")
+    landing.land_archives(lake, tables.bank_archives(spark, data_dir), list_dates(_archive_dates(spark, data_dir)))
+    return lake.bronze("file").read()
+
+
 def table_inputs(spark: SparkSession, data_dir: str) -> dict[str, Callable[[], DataFrame]]:
     """How the daily run opens each source's table."""
     return {
@@ -72,9 +78,13 @@ def repos_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_extract_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer records that the archives land in bronze."""
-    lake = Lake.fresh(spark, "land-archives")
-    landing.land_archives(lake, tables.bank_archives(spark, data_dir), list_dates(_archive_dates(spark, data_dir)))
-    return lake.bronze("file").read().drop("record_no")
+    return _landed_customers(spark, data_dir).drop("record_no", "extra_columns")
+
+
+def bank_bronze_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that bronze keeps of columns which the customer schema does not know."""
+    extras = "explode_outer(extra_columns) AS (column_name, value)"
+    return _landed_customers(spark, data_dir).selectExpr("archive_id", "process_date", "customer_id", extras)
 
 
 def web_extract_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

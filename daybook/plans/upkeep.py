@@ -7,16 +7,32 @@ from datetime import date
 
 from daybook.bank.history import merge_customers
 from daybook.bank.records import in_landing_order
+from daybook.functions.times import SPACED_FORMAT
 from daybook.power.loading import merge_readings, readings_table, seed_readings
 from daybook.repos.history import merge_catalog
 from daybook.sources.deliveries import read_delivered_lines
 from daybook.sources.lake import Lake
+from daybook.sources.listing import list_files
 
 
-def load_meter_files(lake: Lake, folder: str) -> None:
-    """Seed the readings table from the CSV files in a folder, or merge them into it if it exists."""
-    load = merge_readings if readings_table(lake).exists() else seed_readings
-    load(lake, read_delivered_lines(lake.spark, folder))
+def load_meter_files(lake: Lake, folder: str, time_formats: Sequence[str] = (SPACED_FORMAT,)) -> None:
+    """Seed the readings table from the CSV files in a folder, or merge the files that are new into it.
+
+    Table ``meter_files`` lists the files of each load, with a ``reason`` for those that Spark does not read.
+    They count as loaded once the readings are committed with that load's number, so a run may stop at any point
+    or be repeated. A file that was loaded is not read again, even if it changes.
+    """
+    readings, ledger = readings_table(lake), lake.table("meter_files", partition_by="load_no")
+    progress = readings.last_commit().progress
+    load_no, files = progress.get("loads", 0) + 1, list_files(lake.spark, [folder])
+    if load_no > 1:
+        files = files.subtract(ledger.read(range(1, load_no)).select(*files.columns))
+    if files.isEmpty():
+        return
+    ledger.replace(files.selectExpr("*", f"{load_no} AS load_no"), [load_no])
+    uris = [file.uri for file in ledger.read([load_no]).where("reason IS NULL").collect()]
+    lines = read_delivered_lines(lake.spark, folder, uris, above=progress.get("highest_line_id", 0))
+    (merge_readings if readings.exists() else seed_readings)(lake, lines, time_formats, loads=load_no)
 
 
 def merge_landed(lake: Lake, dates: Sequence[date]) -> None:

@@ -6,12 +6,14 @@ spaces around a value are ignored, and an empty measure is null.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from daybook.functions.delimited import split_fields
 from daybook.functions.numbers import PLAIN_DECIMAL, matches
 from daybook.functions.sql import Sql, array, columns, literal, struct
-from daybook.functions.times import SPACED_TIME, month_start, parse_time
+from daybook.functions.times import SPACED_FORMAT, month_start, parse_formatted_time
 from daybook.operators.layout import evaluate_once
 from daybook.schemas import CSV_LINE, MEASURES
 from daybook.session import checkpoint
@@ -34,20 +36,21 @@ def _value(position: int) -> Sql:
     return f"""if({field} LIKE '"%"', trim(substring({field}, 2, length({field}) - 2)), {field})"""
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, time_formats: Sequence[str] = (SPACED_FORMAT,)) -> DataFrame:
     """All lines but the headers, with their typed values and a flag for each rule that they break.
 
     ``reason`` names the first broken rule and is null for a valid line. Works on streams too.
     """
     typed = [f"if({name}_numeric, try_cast({name}_text AS {kind}), NULL) AS {name}" for name, kind in MEASURES.items()]
+    flags = [f"({broken}) IS TRUE AS {rule}" for rule, broken in _LINE_RULES.items()]
     flagged = (
         lines.where("line_no != 1")
         .selectExpr("*", f"{split_fields('line', ',', padded=True)} AS found")
         .selectExpr("*", f"if(size(found) = {len(_FIELDS)}, found, NULL) AS fields")
         .selectExpr("*", *[f"{_value(position)} AS {name}_text" for position, name in enumerate(_FIELDS)])
         .selectExpr("*", *[f"{matches(f'{name}_text', PLAIN_DECIMAL)} AS {name}_numeric" for name in MEASURES])
-        .selectExpr("*", f"{parse_time('datetime_text', SPACED_TIME)} AS datetime", *typed)
-        .selectExpr(*CSV_LINE, *_FIELDS, *[f"({broken}) IS TRUE AS {rule}" for rule, broken in _LINE_RULES.items()])
+        .selectExpr("*", f"{parse_formatted_time('datetime_text', time_formats)} AS datetime", *typed)
+        .selectExpr(*CSV_LINE, "datetime_text AS time_text", *_FIELDS, *flags)
     )
     first_broken = " ".join(f"WHEN {rule} THEN '{rule}'" for rule in _LINE_RULES)
     return evaluate_once(flagged, [*_FIELDS, *_LINE_RULES]).selectExpr("*", f"CASE {first_broken} END AS reason")

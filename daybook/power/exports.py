@@ -8,11 +8,11 @@ from daybook.functions.json_values import as_text
 from daybook.functions.numbers import parse_decimal, parse_integer
 from daybook.functions.times import ISO_LOCAL_TIME, parse_time
 from daybook.schemas import MEASURES, READING
-from daybook.sources.stored_files import field, file_records
+from daybook.sources.stored_files import field
 
 
-def parse_reading_files(files: DataFrame) -> DataFrame:
-    """Typed readings from JSON arrays or JSON Lines, in the form of ``file_records``.
+def typed_readings(records: DataFrame) -> DataFrame:
+    """Replace the ``record`` of stored files by the columns of a reading.
 
     A value that is missing, no number or too large for its column is null. A record without a real
     time gets a ``reason``, and itself as ``content``.
@@ -20,8 +20,7 @@ def parse_reading_files(files: DataFrame) -> DataFrame:
     texts = [f"{as_text(field(name))} AS {name}_text" for name in READING]
     timeless = "reason IS NULL AND datetime IS NULL"
     return (
-        file_records(files, formats=["json_array", "json_lines"])
-        .selectExpr("*", *texts)
+        records.selectExpr("*", *texts)
         .selectExpr(
             "*",
             f"{parse_integer('id_text')} AS id",
@@ -29,7 +28,7 @@ def parse_reading_files(files: DataFrame) -> DataFrame:
             *[f"{parse_decimal(f'{name}_text', data_type)} AS {name}" for name, data_type in MEASURES.items()],
         )
         .selectExpr(
-            *[name for name in files.columns if name != "content"],
+            *[name for name in records.columns if name not in ("record", "content", "reason")],
             f"if({timeless}, to_json(record), content) AS content",
             f"if({timeless}, 'datetime_invalid', reason) AS reason",
             *READING,

@@ -6,11 +6,14 @@ ids are derived from line ids, which needs no sequence and gives the same ids wh
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.sql import named
+from daybook.functions.times import SPACED_FORMAT
 from daybook.operators.ranking import first_per_key
 from daybook.power.csv_lines import check_lines, check_repeats, rejected_lines
 from daybook.power.readings import with_month_start
@@ -19,9 +22,14 @@ from daybook.session import cached, in_parallel
 from daybook.sources.lake import Lake
 from daybook.sources.stored_table import StoredTable
 
+_ORIGIN = ("line_id", "time_text")
+
 
 def readings_table(lake: Lake) -> StoredTable:
-    """Readings, unique by ``datetime``, with the commit numbers ``inserted_in`` and ``updated_in``."""
+    """Readings, unique by ``datetime``, with the commit numbers ``inserted_in`` and ``updated_in``.
+
+    One that a CSV line inserted has that ``line_id``, and the time as the line wrote it as ``time_text``.
+    """
     return lake.table("readings", partition_by="month_start")
 
 
@@ -37,39 +45,45 @@ def quarantine_lines(lake: Lake, checked: DataFrame) -> None:
 
 
 def _as_first_load(readings: DataFrame) -> DataFrame:
-    return with_month_start(readings.selectExpr(*READING, "1 AS inserted_in", "int(NULL) AS updated_in"))
+    return with_month_start(readings.selectExpr(*READING, *_ORIGIN, "1 AS inserted_in", "int(NULL) AS updated_in"))
 
 
 def store_readings(lake: Lake, readings: DataFrame) -> None:
     """Create the table from typed readings, without a shuffle. A table that exists is left as it is."""
     table = readings_table(lake)
     if not table.exists():
-        table.replace(_as_first_load(readings))
+        unsourced = readings.selectExpr(*READING, "bigint(NULL) AS line_id", "string(NULL) AS time_text")
+        table.replace(_as_first_load(unsourced))
 
 
-def _with_new_ids(lines: DataFrame, above: int) -> DataFrame:
-    """The valid lines, with ids that rise with their line ids."""
-    first_line = lines.agg(F.min("line_id")).first()[0] or 0
-    return lines.where("reason IS NULL").selectExpr("*", f"line_id + {above + 1 - first_line} AS id")
+def _with_new_ids(lines: DataFrame, above: int) -> tuple[DataFrame, dict[str, int]]:
+    """The valid lines with ids that rise with their line ids, and the highest of both, for the next load to pass."""
+    first, last = lines.selectExpr("coalesce(min(line_id), 1)", "coalesce(max(line_id), 0)").first()
+    numbered = lines.where("reason IS NULL").selectExpr("*", f"line_id + {above + 1 - first} AS id")
+    return numbered, {"highest_id": above + 1 + last - first, "highest_line_id": last} if first <= last else {}
 
 
-def seed_readings(lake: Lake, lines: DataFrame) -> DataFrame:
-    """Fill the empty table from CSV lines and return its readings.
+def seed_readings(
+    lake: Lake, lines: DataFrame, time_formats: Sequence[str] = (SPACED_FORMAT,), **progress: int
+) -> DataFrame:
+    """Fill the empty table from CSV lines, whose times may be in any of ``time_formats``, and return its readings.
 
     Of lines with the same time the first is loaded. Every line that is not loaded is quarantined.
-    Seeding again changes nothing.
+    Seeding again changes nothing. ``progress`` is committed together with the readings.
     """
     table = readings_table(lake)
     if not table.exists():
-        with cached(check_lines(lines)) as checked:
-            firsts = _as_first_load(first_per_key(_with_new_ids(checked, above=0), ["datetime"], "id"))
-            load = partial(table.draft, table.clustered(firsts))
+        with cached(check_lines(lines, time_formats)) as checked:
+            numbered, highest = _with_new_ids(checked, above=0)
+            load = partial(table.draft, table.clustered(_as_first_load(first_per_key(numbered, ["datetime"], "id"))))
             loaded, _ = in_parallel(lake.spark, [load, partial(quarantine_lines, lake, check_repeats(checked))])
-            loaded.commit()
+            loaded.commit(**highest, **progress)
     return table.read().selectExpr(*READING)
 
 
-def merge_readings(lake: Lake, lines: DataFrame) -> DataFrame:
+def merge_readings(
+    lake: Lake, lines: DataFrame, time_formats: Sequence[str] = (SPACED_FORMAT,), **progress: int
+) -> DataFrame:
     """Merge CSV lines into the table by time; of lines with the same time the last wins.
 
     A line replaces all eight measures, nulls included, or is inserted with a new id. Returns the
@@ -77,14 +91,14 @@ def merge_readings(lake: Lake, lines: DataFrame) -> DataFrame:
     """
     table = readings_table(lake)
     this_merge = table.last_commit().number + 1
-    highest_id = table.read().agg(F.max("id")).first()[0] or 0
-    measures = f"struct({', '.join(MEASURES)})"
+    highest_id = table.last_commit().progress.get("highest_id") or table.read().agg(F.max("id")).first()[0] or 0
+    origin, measures = f"struct(id, {', '.join(_ORIGIN)})", f"struct({', '.join(MEASURES)})"
 
     def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        old = stored.selectExpr("datetime", "id", "inserted_in", "updated_in", f"{measures} AS old")
-        new = incoming.selectExpr("datetime", "id AS new_id", f"{measures} AS new")
+        old = stored.selectExpr("datetime", "inserted_in", "updated_in", *named(old_origin=origin, old=measures))
+        new = incoming.selectExpr("datetime", *named(new_origin=origin, new=measures))
         merged = old.join(new, "datetime", "full").selectExpr(
-            "coalesce(id, new_id) AS id",
+            *[f"coalesce(old_origin, new_origin).{name} AS {name}" for name in ("id", *_ORIGIN)],
             "datetime",
             *[f"coalesce(new, old).{name} AS {name}" for name in MEASURES],
             f"coalesce(inserted_in, {this_merge}) AS inserted_in",
@@ -92,10 +106,11 @@ def merge_readings(lake: Lake, lines: DataFrame) -> DataFrame:
         )
         return with_month_start(merged)
 
-    with cached(check_lines(lines)) as checked:
-        winners = first_per_key(_with_new_ids(checked, above=highest_id), ["datetime"], "id DESC").selectExpr(*READING)
-        writes = [partial(quarantine_lines, lake, checked), partial(table.upsert, with_month_start(winners), merge)]
-        in_parallel(lake.spark, writes)
+    with cached(check_lines(lines, time_formats)) as checked:
+        numbered, highest = _with_new_ids(checked, above=highest_id)
+        winners = first_per_key(numbered, ["datetime"], "id DESC").selectExpr(*READING, *_ORIGIN)
+        quarantine_lines(lake, checked)
+        table.upsert(with_month_start(winners), merge, **highest, **progress)
 
     action = f"CASE {this_merge} WHEN inserted_in THEN 'inserted' WHEN updated_in THEN 'updated' ELSE 'unchanged' END"
     return table.read().selectExpr(

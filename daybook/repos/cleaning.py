@@ -11,7 +11,7 @@ from daybook.functions.json_values import as_text, as_texts
 from daybook.functions.numbers import matches, parse_decimal
 from daybook.functions.sql import Sql, literal, named
 from daybook.schemas import REPOSITORY
-from daybook.sources.stored_files import INDEX_COLUMN, field, file_records
+from daybook.sources.stored_files import INDEX_COLUMN, field
 
 # What earlier exports wrote in place of a missing value, and the columns in which it is removed.
 MISSING_MARKERS = "'None', 'nan'"
@@ -68,11 +68,11 @@ def clean_repositories(records: DataFrame) -> DataFrame:
     return drop_index_columns(records).withColumns({name: F.expr(cleaned[name]) for name in cleaned if name in types})
 
 
-def parse_repository_files(files: DataFrame) -> DataFrame:
-    """Cleaned repositories from JSON arrays, JSON Lines or tab-separated files, in the form of ``file_records``.
+def typed_repositories(records: DataFrame) -> DataFrame:
+    """Replace the ``record`` of stored files by the cleaned columns of a repository.
 
     Only the declared fields are taken, which leaves any index column behind.
     """
     fields = {name: as_text(field(name)) for name in REPOSITORY}
     fields["topics"] = f"coalesce({as_texts(field('topics'))}, {topics_from_text(fields['topics'])})"
-    return clean_repositories(file_records(files).selectExpr("* EXCEPT (record)", *named(**fields)))
+    return clean_repositories(records.selectExpr("* EXCEPT (record)", *named(**fields)))

@@ -52,10 +52,19 @@ REPOSITORY = {
 CUSTOMER_SNAPSHOT = {"record_id": "bigint", "process_date": "date", **CUSTOMER}
 REPOSITORY_SNAPSHOT = {**REPOSITORY, "process_date": "date"}
 
+# The fields of a record at each source.
+SOURCE_FIELDS = {"db": READING, "file": CUSTOMER, "web": REPOSITORY}
+
 # What each source lands in the bronze layer.
 BRONZE = {
     "db": {"process_date": "date", **READING},
-    "file": {"archive_id": "bigint", "record_no": "bigint", "process_date": "date", **CUSTOMER},
+    "file": {
+        "archive_id": "bigint",
+        "record_no": "bigint",
+        "process_date": "date",
+        **CUSTOMER,
+        "extra_columns": "map<string,string>",
+    },
     "web": REPOSITORY_SNAPSHOT,
 }
 

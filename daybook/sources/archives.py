@@ -9,26 +9,30 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.functions.numbers import DECIMAL_NUMBER, matches, parse_integer
-from daybook.functions.sql import columns
+from daybook.functions.sql import columns, named
 from daybook.operators.documents import expand_documents, ship_with_tasks
 from daybook.sources import zip_reader
-from daybook.sources.stored_files import read_dated_folders
+from daybook.sources.listing import FILE_NAME, FOLDER_DATE, dated_folders, list_files
 
-_CHUNK = "header array<string>, records_before bigint, records array<array<string>>"
+_CHUNK = "reason string, header array<string>, records_before bigint, records array<array<string>>"
 
 ship_with_tasks(zip_reader)
 
 
 def read_archives(spark: SparkSession, folder: str, dates: Sequence[date] | None = None) -> DataFrame:
-    """The downloads in ``<folder>/<date>/``, each with an ``archive_id`` made from its date and name."""
-    return read_dated_folders(spark, folder, dates).selectExpr("xxhash64(process_date, file_name) AS archive_id", "*")
+    """The downloads in ``<folder>/<date>/``, each with an ``archive_id`` made from its date and name.
 
+    A file that Spark does not read, being empty or hidden, has no ``content`` and so ends in the quarantine.
+    """
+    folders = dated_folders(spark, folder, dates)
+    unread = list_files(spark, folders).where("reason IS NOT NULL").select("path")
+    files = spark.read.load(folders, "binaryFile").unionByName(unread, allowMissingColumns=True)
+    names = named(archive_id=f"xxhash64({FOLDER_DATE}, {FILE_NAME})", process_date=FOLDER_DATE, file_name=FILE_NAME)
+    return files.selectExpr(*names, "content")
 
-def check_archives(archives: DataFrame, member: str) -> DataFrame:
-    """Replace ``content`` by the ``reason`` why the member cannot be read, which is null if it can.
 
-    This only inflates the member, which costs far less than keeping its records cached would.
-    """
+def check_archives(archives: DataFrame, member: str) -> DataFrame:
+    """Replace ``content`` by the ``reason`` why the member cannot be read, which is null if it can."""
     check = partial(zip_reader.check_member, member=member)
     return expand_documents(archives, "content", check, "reason string", batch_rows=10_000)
 
@@ -36,12 +40,10 @@ def check_archives(archives: DataFrame, member: str) -> DataFrame:
 def unpack_csv(archives: DataFrame, member: str) -> DataFrame:
     """Replace ``content`` by the ``header`` and text ``records`` of the member with exactly that name.
 
-    An archive gives one row per thousand records, and none if it is unusable. Python only inflates and
-    splits the text. The rows are then dealt out evenly, so that reading and storing the values of one
-    huge archive is not left to the task that inflated it.
+    Every archive gives one row without records, whose ``reason`` is that of ``check_archives``, and a usable
+    one a further row per thousand records. Python only inflates and splits the text.
     """
-    read = partial(zip_reader.read_member, member=member)
-    return expand_documents(archives, "content", read, _CHUNK, batch_rows=64).hint("rebalance")
+    return expand_documents(archives, "content", partial(zip_reader.read_member, member=member), _CHUNK, batch_rows=64)
 
 
 def infer_column_types(archives: DataFrame, member: str) -> DataFrame:

@@ -2,28 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.functions.sql import named
 from daybook.functions.times import start_of
+from daybook.sources.listing import FILE_NAME, FILE_PATH, is_one_of
 
 
-def read_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the files in a folder, in the form of the ``power_csv_lines`` table.
+def read_delivered_lines(spark: SparkSession, folder: str, uris: Sequence[str], above: int = 0) -> DataFrame:
+    """Every line of the given files of a folder, in the form of the ``power_csv_lines`` table.
 
-    ``line_id`` rises with a file's time of arrival, given in UTC, and then with the position in the
-    file. Ids stay the same as long as files are only added. Only the list of names is put in order.
+    ``line_id`` counts on from ``above``, by a file's time of arrival, given in UTC, and then by the position
+    in the file. A large file is read in splits, and only one count per split is put in order in a single task.
     """
-    files = spark.read.load(folder, "binaryFile")
-    arrivals = files.selectExpr("path", "row_number() OVER (ORDER BY modificationTime, path) AS file_no")
-    lines = r"split(regexp_replace(string(content), '\r?\n\\z', ''), '\r?\n')"
+    split = ["arrived", "path", "split_start"]
+    lines = (
+        spark.read.text(folder, lineSep="\n")
+        .where(is_one_of(uris))
+        .selectExpr(
+            *named(arrived="_metadata.file_modification_time", path=FILE_PATH),
+            "_metadata.file_block_start AS split_start",
+            r"regexp_replace(value, '\r\\z', '') AS line",
+        )
+    )
+    lines_before = named(
+        in_delivery=f"sum(count) OVER (ORDER BY {', '.join(split)}) - count",
+        in_file="sum(count) OVER (PARTITION BY path ORDER BY split_start) - count",
+    )
     return (
-        files.join(arrivals, "path")
-        .selectExpr("file_no", "path", "modificationTime", f"posexplode({lines}) AS (index, line)")
+        lines.selectExpr("*", "monotonically_increasing_id() AS read_as")
+        .selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(split)} ORDER BY read_as) AS in_split")
+        .join(lines.groupBy(*split).count().selectExpr(*split, *lines_before), split)
         .selectExpr(
-            "shiftleft(bigint(file_no), 31) + index AS line_id",
-            "split_part(path, '/', -1) AS file_name",
-            "index + 1L AS line_no",
-            f"{start_of('SECOND', 'unix_seconds(modificationTime)')} AS received_at",
-            "line",
+            *named(line_id=f"{above:d} + in_delivery + in_split", file_name=FILE_NAME, line_no="in_file + in_split"),
+            *named(received_at=start_of("SECOND", "unix_seconds(arrived)"), line="line"),
         )
     )

@@ -12,7 +12,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str):
@@ -31,7 +32,12 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The full paths that match ``pattern``."""
-        return [found.getPath().toString() for found in self._files.globStatus(self._at(pattern)) or ()]
+        found = self._files.globStatus(self._at(pattern))
+        if not found:
+            return []
+        # One call to the JVM fetches them all, however many they are.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))

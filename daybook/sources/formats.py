@@ -6,6 +6,8 @@ formats are mixed and files may be broken, see ``daybook.sources.stored_files``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.functions.times import ISO_FORMAT
@@ -48,3 +50,13 @@ def read_json_lines(spark: SparkSession, path: str, schema: Schema) -> DataFrame
 def write_json_records(records: DataFrame, path: str) -> None:
     """Write JSON Lines with ISO timestamps and explicit nulls to a folder that does not exist yet."""
     records.write.options(**JSON_WRITE_OPTIONS).json(path)
+
+
+# Each reader by the name of its format. The last two take their columns from the header, not from the schema.
+READERS: dict[str, Callable[[SparkSession, str, Schema], DataFrame]] = {
+    "json-lines": read_json_lines,
+    "json-array": read_json_arrays,
+    "positional-csv": read_typed_csv,
+    "csv": lambda spark, path, _: read_inferred_csv(spark, path),
+    "indexed-tsv": lambda spark, path, _: read_indexed_tsv(spark, path),
+}

@@ -35,10 +35,10 @@ class Snapshots(StoredTable):
         """The dates with a complete snapshot, empty ones included, ascending."""
         return sorted(map(date.fromisoformat, self.last_commit().versions))
 
-    def fingerprints(self, dates: Sequence[date]) -> dict[str, str]:
-        """Per stored date, a text that changes whenever its snapshot does."""
-        versions = self.last_commit().versions
-        return {day: " ".join(versions[day]) for day in map(str, dates) if day in versions}
+    def landings(self, dates: Sequence[date]) -> dict[str, int]:
+        """Per stored date, how often it has been written, even if with the same records or none."""
+        writes = self.last_commit().writes
+        return {day: writes[day] for day in map(str, dates) if day in writes}
 
 
 @dataclass(frozen=True)

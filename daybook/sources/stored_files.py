@@ -1,14 +1,14 @@
 """Snapshots kept as plain text files at ``<source>/<date>/<name>``, with no schema or format label.
 
-Whether a file is readable depends on all of its text, so each file is one row and the files are
-spread over the tasks. All parsing happens in the JVM. A record is a map from field name to variant,
-which keeps the difference between a missing field, a null, a number and text.
+A JSON array or a tab-separated file can only be read from its start, so each is one row of one task.
+JSON Lines are read in splits. All parsing happens in the JVM. A record is a map from field name to
+variant, which keeps the difference between a missing field, a null, a number and text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,48 +17,19 @@ from daybook.functions.json_values import parse_whole
 from daybook.functions.numbers import matches
 from daybook.functions.sql import Sql, columns, literal, named
 from daybook.operators.layout import evaluate_once
-from daybook.sources.filesystem import Folder
+from daybook.sources.listing import FILE_NAME, FILE_PATH, FILE_URI, FOLDER_DATE, is_one_of, list_files
 
 FORMATS = ("json_array", "json_lines", "tsv")
 
 # A column whose name is all digits is the row index of an earlier export.
 INDEX_COLUMN = "[0-9]+"
 
-_RECORD = "map<string, variant>"
-_DATE_FOLDER = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+_NOT_BLANK = r"RLIKE '[^ \t\r]'"
 
 
-def folder_dates(spark: SparkSession, folder: str) -> list[date]:
-    """The dates that have a folder in ``folder``, ascending. Fails if it is missing."""
-    root = Folder(spark, folder)
-    if not root.exists():
-        raise FileNotFoundError(f"{root.path} does not exist")
-    return sorted(date.fromisoformat(path.rpartition("/")[2]) for path in root.glob(_DATE_FOLDER))
-
-
-def read_dated_folders(spark: SparkSession, folder: str, dates: Sequence[date] | None = None) -> DataFrame:
-    """Every file in ``<folder>/<date>/`` as ``process_date``, ``file_name`` and binary ``content``.
-
-    Fails if the folder or a requested date is missing. Spark passes over files of zero bytes.
-    """
-    stored = set(folder_dates(spark, folder))
-    wanted = stored if dates is None else set(dates)
-    if wanted - stored:
-        raise FileNotFoundError(f"{folder} has no snapshot of {min(wanted - stored)}")
-    return spark.read.load([f"{folder}/{day}" for day in sorted(wanted)], "binaryFile").selectExpr(
-        "date(split_part(path, '/', -2)) AS process_date", "split_part(path, '/', -1) AS file_name", "content"
-    )
-
-
-def read_stored_files(spark: SparkSession, folder: str, source: str, dates: Sequence[date] | None = None) -> DataFrame:
-    """The text files of one source. ``file_id`` is the number in a name such as ``data-17.json``, if any."""
-    return read_dated_folders(spark, f"{folder}/{source}", dates).selectExpr(
-        "try_cast(regexp_extract(file_name, '-(-?[0-9]+)') AS bigint) AS file_id",
-        f"{literal(source)} AS source",
-        "process_date",
-        f"concat_ws('/', {literal(source)}, process_date, file_name) AS object_key",
-        "string(content) AS content",
-    )
+def _allow_repeated_keys(spark: SparkSession) -> None:
+    """JSON lets an object repeat a key, but variants do only with this setting of the session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def detect_format(content: Sql) -> Sql:
@@ -68,8 +39,8 @@ def detect_format(content: Sql) -> Sql:
 
 
 def _json_lines(content: Sql) -> Sql:
-    lines = rf"filter(split({content}, '\n'), line -> line RLIKE '[^ \t\r]')"
-    return f"transform({lines}, line -> {parse_whole('line', _RECORD)})"
+    lines = rf"filter(split({content}, '\n'), line -> line {_NOT_BLANK})"
+    return f"transform({lines}, line -> {parse_whole('line', is_list=False)})"
 
 
 def _with_tsv_records(files: DataFrame) -> DataFrame:
@@ -94,8 +65,9 @@ def parse_files(files: DataFrame, formats: Sequence[str] = FORMATS) -> DataFrame
 
     A file in none of ``formats`` is unreadable too.
     """
+    _allow_repeated_keys(files.sparkSession)
     found = f"""CASE format
-        WHEN 'json_array' THEN {parse_whole("content", f"array<{_RECORD}>")}
+        WHEN 'json_array' THEN {parse_whole("content", is_list=True)}
         WHEN 'json_lines' THEN {_json_lines("content")}
         WHEN 'tsv' THEN tsv_records END"""
     reason = f"""CASE
@@ -111,21 +83,61 @@ def parse_files(files: DataFrame, formats: Sequence[str] = FORMATS) -> DataFrame
     )
 
 
-def file_records(files: DataFrame, formats: Sequence[str] = FORMATS) -> DataFrame:
-    """One row per ``record`` of each readable file, and one with a ``reason`` and ``content`` for each other file.
-
-    The rows are dealt out evenly, so that later work is not left to the task that read one huge file.
-    """
-    return (
-        parse_files(files, formats)
-        .selectExpr("* EXCEPT (content, format)", "if(reason IS NULL, NULL, content) AS content")
-        .selectExpr("* EXCEPT (records)", "explode(coalesce(records, array(NULL))) AS record")
-        .hint("rebalance")
-    )
+class StoredFiles:
+    """The files of one source in some folders that are named after their dates."""
+
+    def __init__(self, spark: SparkSession, source: str, folders: Sequence[str]) -> None:
+        _allow_repeated_keys(spark)
+        self._listed = list_files(spark, folders)
+        self._whole = spark.read.load(list(folders), "binaryFile")
+        self._lines = spark.read.text(list(folders), lineSep="\n").where(f"value {_NOT_BLANK}")
+        self._names = named(
+            file_id=f"try_cast(regexp_extract({FILE_NAME}, '-(-?[0-9]+)') AS bigint)",
+            source=literal(source),
+            process_date=FOLDER_DATE,
+            object_key=f"concat_ws('/', {literal(source)}, {FOLDER_DATE}, {FILE_NAME})",
+        )
+
+    def names(self) -> DataFrame:
+        """One row per file. ``file_id`` is the number in a name such as ``data-17.json``, if any."""
+        return self._listed.selectExpr(*self._names)
+
+    def records(self, formats: Sequence[str] = FORMATS) -> DataFrame:
+        """One row per ``record`` of each readable file, and one with a ``reason`` for every other file.
+
+        ``record_no`` is the position in a file that is read whole, 0 in JSON Lines and null for an unreadable file,
+        which has its ``content`` if it was read whole. No record is shuffled, and only a verdict per file is collected.
+        """
+        sound, broken = self._judge_json_lines() if "json_lines" in formats else ([], [])
+        from_lines = self._lines.where(is_one_of(sound)).selectExpr(
+            *named(path=FILE_PATH, record=parse_whole("value", is_list=False), record_no="0L")
+        )
+        others = self._whole.where(f"NOT {is_one_of(sound + broken)}").selectExpr("path", "string(content) AS content")
+        from_whole = (
+            parse_files(others, formats)
+            .selectExpr("path", "reason", "if(reason IS NULL, NULL, content) AS content", "records")
+            .selectExpr("* EXCEPT (records)", "posexplode(coalesce(records, array(NULL))) AS (position, record)")
+            .selectExpr("* EXCEPT (position)", "if(reason IS NULL, position + 1L, NULL) AS record_no")
+        )
+        reason = f"if({is_one_of(broken, 'uri')}, 'malformed_json', reason) AS reason"
+        unread = self._listed.selectExpr("path", reason).where("reason IS NOT NULL")
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [from_lines, from_whole, unread])
+        return rows.selectExpr(*self._names, "* EXCEPT (path)")
+
+    def _judge_json_lines(self) -> tuple[list[str], list[str]]:
+        """The files of JSON Lines in which every line is a record, and those in which some line is not."""
+        lines = self._lines.selectExpr(
+            *named(uri=FILE_URI, place="struct(_metadata.file_block_start, monotonically_increasing_id())"),
+            f"{detect_format('value')} = 'json_lines' AS opens_record",
+            f"opens_record AND {parse_whole('value', is_list=False)} IS NOT NULL AS is_record",
+        )
+        files = lines.groupBy("uri").agg(*columns(is_lines="min_by(opens_record, place)", sound="every(is_record)"))
+        verdicts = files.where("is_lines").collect()
+        return [file.uri for file in verdicts if file.sound], [file.uri for file in verdicts if not file.sound]
 
 
 def field(name: str) -> Sql:
-    """A field of a row of ``file_records``, as a variant; null if the record lacks it."""
+    """A field of a row of ``StoredFiles.records``, as a variant; null if the record lacks it."""
     return f"record[{literal(name)}]"
 
 
@@ -145,7 +157,8 @@ def field_inventory(files: DataFrame) -> DataFrame:
     return (
         parse_files(files)
         .selectExpr("*", "explode_outer(records) AS record")
-        .selectExpr("file_id", "source", "process_date", "explode(record) AS (field, value)")
+        .selectExpr("file_id", "source", "process_date", "record", "explode(array_distinct(map_keys(record))) AS field")
+        .selectExpr("*", "record[field] AS value")
         .groupBy(*keys, "file_id")
         .agg(*columns(present="count(*)", filled="count(value) - count_if(is_variant_null(value))"))
         .groupBy(*keys)

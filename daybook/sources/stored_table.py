@@ -36,15 +36,19 @@ class NotStored(LookupError):
 
 @dataclass
 class Commit:
-    """The state of a table: per partition its current version folders and the run that wrote them."""
+    """The state of a table: per partition its current version folders, its last writer and its number of writes."""
 
     number: int = 0
     file_format: str = ""
     schema: dict[str, str] = field(default_factory=dict)
     versions: dict[str, list[str]] = field(default_factory=dict)
     written_by: dict[str, str] = field(default_factory=dict)
+    writes: dict[str, int] = field(default_factory=dict)
     progress: dict[str, int | str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        self.writes = dict.fromkeys(self.versions, 1) | self.writes
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -138,11 +142,11 @@ class StoredTable:
                 stored = self.read(touched & self.last_commit().versions.keys())
                 self.replace(self.clustered(merge(stored, incoming)), **progress)
 
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have left in several versions, each as one."""
+    def compact(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the partitions that appends have left in several versions, each as one, through ``fold``."""
         scattered = [name for name, versions in self.last_commit().versions.items() if len(versions) > 1]
         if scattered:
-            self.replace(self.clustered(self.read(scattered)))
+            self.replace(self.clustered(fold(self.read(scattered))))
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange rows so that a small partition becomes one file and a large one evenly sized files."""
@@ -163,6 +167,7 @@ class StoredTable:
             kept = state.versions.get(name, []) if append else []
             state.versions[name] = [*kept, version] if name in filled else kept
             state.written_by[name] = self.run_id
+            state.writes[name] = state.writes.get(name, 0) + 1
         return Draft(self.folder, state)
 
     def _write(self, rows: DataFrame, file_format: str, version: str, named: list[str]) -> set[str]:

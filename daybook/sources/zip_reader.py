@@ -35,18 +35,20 @@ def check_member(content: bytes | None, member: str) -> Iterator[tuple]:
 
 
 def read_member(content: bytes | None, member: str) -> Iterator[tuple]:
-    """Yield ``(header, records_before, records)`` for each chunk of the non-blank rows, at least once.
+    """Yield ``(reason, header, records_before, records)``: once without records, then for each chunk of them.
 
-    The member is checked to its end first, so a damaged archive gives nothing, and it is never held
-    unpacked in memory.
+    The member is checked to its end first, so a damaged archive gives no records, and it is never held
+    unpacked in memory. Blank rows are no records.
     """
     [(reason,)] = check_member(content, member)
     if reason:
+        yield reason, None, None, None
         return
     csv.field_size_limit(2**31 - 1)
     with _open(content, member) as text:
         rows = (row for row in csv.reader(text) if len(row) > 1 or (row and not row[0].isspace()))
         header, before = next(rows, []), 0
-        while (records := list(islice(rows, _RECORDS_PER_CHUNK))) or not before:
-            yield header, before, records
-            before += _RECORDS_PER_CHUNK
+        yield None, header, None, None
+        while records := list(islice(rows, _RECORDS_PER_CHUNK)):
+            yield None, header, before, records
+            before += len(records)

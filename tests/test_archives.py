@@ -3,12 +3,14 @@
 from datetime import date
 from importlib.resources import files
 
+from pyspark.sql import functions as F
+
 from daybook.bank.history import latest_customers
 from daybook.bank.queries import bank_csv_infer_types
-from daybook.bank.records import in_landing_order
+from daybook.bank.records import in_landing_order, source_name
 from daybook.plans.landing import land_archives
-from daybook.plans.queries import bank_daily_report, bank_extract_to_bronze
-from daybook.schemas import ARCHIVE
+from daybook.plans.queries import bank_bronze_extra_columns, bank_daily_report, bank_extract_to_bronze
+from daybook.schemas import ARCHIVE, CUSTOMER
 from daybook.sources.archives import read_archives
 from tests.support import plain
 from tests.support.awkward import archive
@@ -22,6 +24,30 @@ def test_landed_customers(spark, data_dir):
     assert_same_rows(bank_extract_to_bronze(spark, data_dir), expected)
 
 
+def test_unknown_columns_are_kept(spark, data_dir):
+    expected, known = [], {source_name(name) for name in CUSTOMER}
+    for download in read_rows(data_dir, "bank_archives"):
+        header, *records = plain.unzip(download)[1] or [[]]
+        for record, customer in zip(records, plain.archive_customers([download]), strict=True):
+            extras = {name: [*record, *[""] * len(header)][header.index(name)] or None for name in set(header) - known}
+            origin = {name: customer[name] for name in ("archive_id", "process_date", "customer_id")}
+            pairs = extras.items() or [(None, None)]
+            expected += [origin | {"column_name": name, "value": value} for name, value in pairs]
+    assert_same_rows(bank_bronze_extra_columns(spark, data_dir), expected)
+
+
+def test_landing_reads_each_archive_once_and_keeps_unknown_text_as_it_is(spark, lake):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda content: reads.add(1) or content, "binary")
+    download = {"archive_id": 1, "process_date": DAY, "content": archive("age,Age,Code,Code\n 1,2,007,8,9\n,3\n")}
+    land_archives(lake, frame(spark, ARCHIVE, [download]).withColumn("content", counted("content")), [DAY])
+    assert reads.value == 1
+    assert [row.extra_columns for row in lake.bronze("file").read().orderBy("record_no").collect()] == [
+        {"age": " 1", "Code": "007"},
+        {"age": None, "Code": None},
+    ]
+
+
 def test_report_from_archives(spark, data_dir):
     records = plain.archive_customers(read_rows(data_dir, "bank_archives"))
     sql = files("daybook.plans").joinpath("sql/bank_silver_rebuild.sql").read_text()
@@ -59,6 +85,7 @@ def test_downloads_land_from_a_folder_and_unusable_ones_are_quarantined(spark, l
         "good.zip": archive("CustomerId\n1\n"),
         "other.zip": archive("CustomerId\n2\n", member="Other.csv"),
         "cut.zip": archive("CustomerId\n3\n")[:40],
+        "empty.zip": b"",
         "latin.zip": archive("Surname\nÜ\n".encode("latin-1")),
     }
     folder = tmp_path / "downloads" / str(DAY)
@@ -70,7 +97,8 @@ def test_downloads_land_from_a_folder_and_unusable_ones_are_quarantined(spark, l
 
     assert [row["customer_id"] for row in rows_of(lake.bronze("file").read())] == [1]
     reasons = {row["file_name"]: row["reason"] for row in rows_of(lake.quarantine("archives").read())}
-    assert reasons == {"other.zip": "member_missing", "cut.zip": "unreadable", "latin.zip": "unreadable"}
+    unreadable = dict.fromkeys(["cut.zip", "empty.zip", "latin.zip"], "unreadable")
+    assert reasons == {"other.zip": "member_missing", **unreadable}
 
 
 def test_history_jobs_see_landed_records_in_order(spark, lake):

@@ -6,6 +6,8 @@ from decimal import Decimal
 from fractions import Fraction
 from functools import partial
 
+import pytest
+
 from daybook.functions import delimited, numbers, times
 from daybook.functions.sql import literal
 from daybook.repos.cleaning import clean_repositories
@@ -47,7 +49,16 @@ def test_numbers_are_read_strictly(spark):
 def test_times_must_exist_and_be_written_in_full(spark):
     unreal = ["2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-01-01 00:00:60", "0000-01-01 00:00:00", "2024-01-01"]
     cases = {"2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30), **dict.fromkeys(unreal)}
-    check(spark, partial(times.parse_time, pattern=times.SPACED_TIME), cases)
+    check(spark, partial(times.parse_formatted_time, time_formats=[times.SPACED_FORMAT]), cases)
+
+
+def test_times_may_come_in_several_formats(spark):
+    cases = {"3/10/2024 2:30": datetime(2024, 3, 10, 2, 30), "03/04/2024 00:00": datetime(2024, 3, 4)}
+    cases |= {"04.03.2024": datetime(2024, 3, 4), **dict.fromkeys(["13/1/2024 0:00", "1/1/2024 0:0", "04x03x2024"])}
+    check(spark, partial(times.parse_formatted_time, time_formats=["M/d/yyyy H:mm", "dd.MM.yyyy"]), cases)
+    for unknown in ("MMM d yyyy", "yy-MM-dd", "HH:mm"):
+        with pytest.raises(ValueError, match=unknown):
+            times.parse_formatted_time("value", [unknown])
 
 
 def test_clock_times_ignore_the_session_zone(spark):

@@ -14,9 +14,11 @@ from daybook.power.queries import power_seed_load, power_upsert_readings
 from daybook.repos.history import catalog, merge_catalog
 from daybook.schemas import MEASURES, READING
 from daybook.sources import tables
+from daybook.sources.deliveries import read_delivered_lines
+from daybook.sources.listing import list_files
 from tests.support import plain
 from tests.support.awkward import DAYS
-from tests.support.frames import assert_same_rows, failing, read_rows, rows_of, run_sql
+from tests.support.frames import assert_same_rows, failing, files_in, read_rows, rows_of, run_sql, setting
 
 # Out of order, and with the latest and an old date twice.
 BATCHES = [DAYS[3:], DAYS[:2], [DAYS[0], DAYS[2], DAYS[5]]]
@@ -130,3 +132,28 @@ def test_meter_files_are_seeded_and_then_corrected_from_a_folder(lake, tmp_path)
     assert deliver("a.csv", "Time\n2024-03-01 00:00:00,2,,,,,,,\n2024-03-02 00:00:00,3,,,,,,,", 120) == {1: 2, 2: 3}
     [blank] = rows_of(line_quarantine(lake).read())
     assert (blank["file_name"], blank["line_no"], str(blank["received_at"])) == ("b.csv", 3, "1970-01-01 00:01:00")
+
+
+def test_loading_a_folder_again_changes_nothing(lake, tmp_path):
+    folder = tmp_path / "meter"
+    folder.mkdir()
+    (folder / "a.csv").write_text("Time\n1/2/2017 0:00,1,,,,,,,\n2017-01-02 00:00:00,2,,,,,,,\n13/1/2017 0:00,3,,,,,,,")
+    (folder / "_b.csv").write_text("Time\n")
+    load = ["load", "--lake", lake.root, "--folder", str(folder), "--time-format", "M/d/yyyy H:mm"]
+    cli.main([*load, "--time-format", "yyyy-MM-dd HH:mm:ss"])
+    before = files_in(lake.root)
+    cli.main(load)
+
+    assert files_in(lake.root) == before
+    [reading] = rows_of(readings_table(lake).read())
+    assert (str(reading["datetime"]), reading["temperature"]) == ("2017-01-02 00:00:00", 1)
+    reasons = {row["line_no"]: row["reason"] for row in rows_of(line_quarantine(lake).read())}
+    assert reasons == {3: "datetime_repeated", 4: "datetime_invalid"}
+    assert {row["reason"] for row in rows_of(lake.table("meter_files", "load_no").read())} == {None, "hidden_name"}
+
+
+def test_lines_of_a_file_read_in_splits_keep_their_numbers(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("".join(f"{number}\r\n" for number in range(1, 3001)))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        lines = read_delivered_lines(spark, str(tmp_path), [list_files(spark, [str(tmp_path)]).first().uri], above=10)
+        assert lines.where("line = string(line_no) AND line_id = line_no + 10").count() == 3000

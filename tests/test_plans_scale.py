@@ -5,9 +5,11 @@ import re
 import pytest
 
 from daybook.bank.report import customer_report
+from daybook.plans.publishing import REPORTS
 from daybook.power.csv_lines import check_lines
 from daybook.power.report import energy_report
 from daybook.registry import all_queries
+from daybook.repos.report import repository_report
 from daybook.sources import tables
 from daybook.web.extraction import extract_repositories
 from tests.support.frames import plan_of
@@ -50,6 +52,27 @@ def test_energy_and_customer_reports_scan_once(spark, sample_dir):
         assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
 
 
+def test_the_repository_report_scans_five_times(spark, sample_dir):
+    snapshots = tables.repo_snapshots(spark, sample_dir)
+    report = repository_report(snapshots)
+    report.collect()
+    assert plan_of(report).partition("== Initial Plan ==")[0].count("FileScan") == 5
+    assert "description" not in REPORTS["web"].rescanned(snapshots).columns
+
+
+@pytest.mark.parametrize(
+    ("name", "pushed"),
+    [
+        ("repos_top_10_most_starred", "GreaterThan(stars,0)"),
+        ("repos_top_10_trending", "GreaterThan(stars,0)"),
+        ("repos_top_10_most_recent", "Not(In(updated_at"),
+        ("repos_language_profile", "Not(In(language"),
+    ],
+)
+def test_filters_reach_the_scan(spark, sample_dir, name, pushed):
+    assert pushed in plan_of(all_queries()[name](spark, sample_dir)).partition("PushedFilters")[2]
+
+
 def test_text_is_parsed_once_despite_later_filters(spark, sample_dir):
     valid = check_lines(tables.power_csv_lines(spark, sample_dir)).where("reason IS NULL")
     assert plan_of(valid).count("regexp_extract_all") == 1

@@ -6,18 +6,21 @@ from importlib.resources import files
 
 import pytest
 
-from daybook.plans.imports import import_files, rebuild_from_files
+from daybook import cli
+from daybook.bank.history import current_customers
+from daybook.plans.imports import import_files, import_summary, rebuild_from_files
 from daybook.plans.publishing import report_leaves
 from daybook.sources.queries import bronze_field_inventory, bronze_format_detection
+from daybook.sources.stored_files import StoredFiles
 from tests.support import plain
-from tests.support.frames import assert_same_rows, read_rows, rows_of, run_sql
+from tests.support.frames import assert_same_rows, read_rows, rows_of, run_sql, setting
 
 DAY = date(2024, 3, 1)
 
 
 def lay_out(folder, stored):
     for source in ("db", "file", "web"):
-        (folder / source).mkdir(parents=True)
+        (folder / source).mkdir(parents=True, exist_ok=True)
     for file in stored:
         path = folder / file["source"] / str(file["process_date"]) / f"data-{file['file_id']}.json"
         path.parent.mkdir(exist_ok=True)
@@ -95,6 +98,58 @@ def test_unreadable_files_and_timeless_records_are_quarantined(lake, tmp_path):
     }
 
 
+def test_every_file_is_loaded_or_quarantined(lake, tmp_path):
+    # The broken contents are made up for the test.
+    record = '{"datetime": "2022-01-01T00:00:00"}\n'
+    files = {"a b+%20.json": record, "_data-3.json": record, "empty.json": "", "cut.json": record + "{", "in/x": "[]"}
+    folder = tmp_path / "old files" / "db" / str(DAY)
+    (folder / "in").mkdir(parents=True)
+    for name, content in files.items():
+        (folder / name).write_text(content)
+
+    assert import_files(lake, str(tmp_path / "old files"), "db").count() == 1
+    set_aside = {row["object_key"].split("/")[-1]: row["reason"] for row in rows_of(lake.quarantine("files/db").read())}
+    assert set_aside == {
+        "_data-3.json": "hidden_name",
+        "empty.json": "empty_file",
+        "cut.json": "malformed_json",
+        "in": "nested_folder",
+    }
+
+
+def test_a_large_file_of_json_lines_is_read_by_several_tasks_and_never_whole(spark, tmp_path):
+    (tmp_path / str(DAY)).mkdir()
+    (tmp_path / str(DAY) / "data.json").write_text('{"id": 1}\n' * 5000)
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", "10000"),
+        setting(spark, "spark.sql.sources.binaryFile.maxLength", "10000"),
+    ):
+        records = StoredFiles(spark, "db", [str(tmp_path / str(DAY))]).records()
+        tasks = records.selectExpr("spark_partition_id() AS task", "record").groupBy("task").agg({"record": "count"})
+        counts = [count for _, count in tasks.collect()]
+    assert (sum(counts), len(counts)) == (5000, 5)
+
+
+def test_imported_days_are_ordinary_snapshots(lake, tmp_path):
+    customers = '[{"CustomerId": 7, "Age": 1}, {"CustomerId": 7, "Age": 2}]'
+    texts = {"db": "[", "file": customers, "web": '{"full_name": "a/b"}'}
+    stored = [{"file_id": 1, "source": source, "process_date": DAY, "content": text} for source, text in texts.items()]
+    where = ["--lake", lake.root]
+    for _ in range(2):
+        cli.main(["import", *where, "--folder", lay_out(tmp_path / "old", stored)])
+    cli.main(["rebuild", *where, "--source", "file"])
+    cli.main(["restore", *where, "--source", "file", "--date", str(DAY)])
+    cli.main(["merge", *where, "--date", str(DAY)])
+
+    assert [row["age"] for row in rows_of(current_customers(lake))] == [2]
+    counts = ["source", "files", "quarantined_files", "bronze_records", "reported_records", "current_records"]
+    assert sorted(map(tuple, import_summary(lake).select(*counts).collect())) == [
+        ("db", 1, 1, 0, 0, 0),
+        ("file", 1, 0, 2, 2, 2),
+        ("web", 1, 0, 1, 1, 0),
+    ]
+
+
 def test_many_small_files_become_one_per_date(lake, tmp_path):
     stored = [{"file_id": n, "source": "file", "process_date": DAY, "content": '[{"Age": 1}]'} for n in range(40)]
     compacted = import_files(lake, lay_out(tmp_path / "old", stored), "file")

@@ -107,18 +107,18 @@ def test_progress_is_found_after_any_number_of_commits(table, records):
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(table, records):
-    untouched = table.fingerprints([ONE])
+    untouched = table.landings([ONE])
     table.upsert(records((TWO, 4), (THREE, 5)), lambda stored, incoming: stored.unionByName(incoming))
     assert ids(table.read()) == [1, 2, 3, 4, 5]
-    assert table.fingerprints([ONE]) == untouched
+    assert table.landings([ONE]) == untouched
 
 
 def test_compaction_gathers_appended_files_and_keeps_progress(table, records):
-    untouched = table.fingerprints([ONE])
+    untouched = table.landings([ONE])
     table.append(records((TWO, 4)), mark=1)
     table.compact()
     assert (ids(table.read()), len(table.read([TWO]).inputFiles())) == ([1, 2, 3, 4], 1)
-    assert (table.fingerprints([ONE]), table.last_commit().progress) == (untouched, {"mark": 1})
+    assert (table.landings([ONE]), table.last_commit().progress) == (untouched, {"mark": 1})
 
 
 def test_restoring_a_day_keeps_later_snapshots(spark, lake):
