@@ -11,7 +11,6 @@ from daybook.functions.sql import Sql, columns
 
 # Ways to combine a stored and an incoming value.
 ADD = "{old} + {new}"
-LEAST = "least({old}, {new})"
 UNION = "array_union({old}, {new})"
 
 

@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.bank import figures
-from daybook.bank.history import NEWEST_BY, latest_customers
-from daybook.bank.records import CSV_MEMBER, customers_from_csv
+from daybook.bank.records import CSV_MEMBER, customers_from_csv, records_and_archives
 from daybook.functions.sql import columns, named
+from daybook.operators.documents import ship_with_tasks
 from daybook.operators.layout import spread
-from daybook.operators.merging import MergeRule
-from daybook.operators.tallies import tally
+from daybook.operators.merging import ADD, MergeRule
 from daybook.session import cached, in_parallel
-from daybook.sources.archives import check_archives, unpack_csv
+from daybook.sources.archives import unpack_csv
 from daybook.sources.lake import Lake
-from daybook.streaming.batches import Batch, start_stream
+from daybook.streaming import customer_state
+from daybook.streaming.batches import Batch, keeping_state, start_stream
+
+ship_with_tasks(customer_state)
 
 
 def ingest_archives(
@@ -27,12 +29,12 @@ def ingest_archives(
     quarantine, landed = lake.quarantine("archives"), lake.table("landed_archives")
 
     def apply(batch: Batch) -> None:
-        arrived = spread(batch.rows)
-        with cached(check_archives(arrived, member)) as checked:
+        with cached(customers_from_csv(unpack_csv(spread(batch.rows), member))) as unpacked:
+            customers, outcomes = records_and_archives(unpacked)
             writes = [
-                partial(batch.append, lake.bronze("file"), customers_from_csv(unpack_csv(arrived, member))),
-                partial(batch.append, quarantine, quarantine.clustered(checked.where("reason IS NOT NULL"))),
-                partial(batch.append, landed, landed.clustered(checked.where("reason IS NULL"))),
+                partial(batch.append, lake.bronze("file"), customers),
+                partial(batch.append, quarantine, quarantine.clustered(outcomes.where("reason IS NOT NULL"))),
+                partial(batch.append, landed, landed.clustered(outcomes.where("reason IS NULL"))),
             ]
             in_parallel(lake.spark, writes)
 
@@ -53,23 +55,33 @@ def archive_outcomes(lake: Lake) -> DataFrame:
     )
 
 
-def track_churn(lake: Lake, records: DataFrame, every: str | None = None, buckets: int = 4) -> StreamingQuery:
-    """Keep every customer's latest country and exit flag, and the churn per country that follows from them.
+def track_churn(
+    lake: Lake, records: DataFrame, every: str | None = None, partitions: int | None = None
+) -> StreamingQuery:
+    """Keep the churn per country current, counting each customer where they were last seen.
 
-    A batch rewrites only the ``buckets`` of customers that it touches.
+    Spark's state holds every customer's latest country and exit flag on disk, in ``partitions`` parts: by default
+    one per core. A batch looks up only its own customers, and adds the differences they make to the totals.
     """
-    customers = lake.table("customer_countries", partition_by="bucket")
+    arrivals = records.where("customer_id IS NOT NULL").selectExpr(
+        *named(customer_id="customer_id", day="unix_date(process_date)", record_id="record_id"),
+        *named(geography="geography", churned="exited <=> 1"),
+        f"customer_id DIV {customer_state.IDS_PER_KEY} AS neighbours",
+    )
+    changes = arrivals.groupBy("neighbours").applyInPandasWithState(
+        customer_state.changes, customer_state.CHANGE, customer_state.STATE, "update", "NoTimeout"
+    )
+    differences = columns(customers="sum(sign)", churned="sum(if(churned, sign, 0))")
 
     def apply(batch: Batch) -> None:
-        latest = latest_customers(batch.rows).select("customer_id", *NEWEST_BY, "geography", "exited")
-        batch.upsert_by_key(customers, latest, MergeRule(["customer_id"], NEWEST_BY), buckets)
-        placed = customers.read().where("geography IS NOT NULL")
-        countries = tally(placed, ["geography"], [figures.CUSTOMERS, figures.CHURNED])
-        lake.table("churn_by_geography").replace(countries.selectExpr("geography", *named(**figures.CHURN)))
+        moved = batch.rows.where("geography IS NOT NULL").groupBy("geography").agg(*differences)
+        added_up = MergeRule(["geography"], combine={"customers": ADD, "churned": ADD})
+        batch.upsert(lake.table("churn_totals"), moved, added_up)
 
-    return start_stream(lake, "churn", records, apply, every)
+    with keeping_state(records.sparkSession, partitions or lake.spark.sparkContext.defaultParallelism, on_disk=True):
+        return start_stream(lake, "customer_churn", changes, apply, every)
 
 
 def churn_by_geography(lake: Lake) -> DataFrame:
-    """Customers and churn per country, counting each customer once, where they were last seen."""
-    return lake.table("churn_by_geography").read()
+    """Customers and churn in each country that has any."""
+    return lake.table("churn_totals").read().where("customers > 0").selectExpr("geography", *named(**figures.CHURN))

@@ -7,10 +7,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.operators.merging import MergeRule
 from daybook.schemas import Schema, ddl
 from daybook.sources.lake import Lake
 from daybook.sources.stored_table import StoredTable
@@ -76,12 +74,27 @@ class Batch:
         if self._is_new_to(table):
             table.upsert(rows, merge, **{self.stream: self.number})
 
-    def upsert_by_key(self, table: StoredTable, rows: DataFrame, rule: MergeRule, buckets: int) -> None:
-        """Upsert into a table partitioned by ``bucket``, a hash of the key. Its first write fixes their number."""
-        if self._is_new_to(table):
-            buckets = table.last_commit().progress.get("buckets", buckets)
-            bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(*rule.keys), F.lit(buckets)))
-            table.upsert(bucketed, rule, buckets=buckets, **{self.stream: self.number})
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """A keyed table that a stream keeps by appending each batch's own rows, whatever the size of the table.
+
+    ``fold`` reduces any rows of a key to one with the same columns, in any order and any number of steps.
+    """
+
+    table: StoredTable
+    fold: Callable[[DataFrame], DataFrame]
+
+    def add(self, batch: Batch, rows: DataFrame) -> None:
+        batch.append(self.table, self.fold(rows))
+
+    def read(self) -> DataFrame:
+        """One current row per key."""
+        return self.fold(self.table.read())
+
+    def compact(self) -> None:
+        """Fold what has piled up, so that readers need not. Call this while the stream is stopped."""
+        self.table.compact(self.fold)
 
 
 def start_stream(

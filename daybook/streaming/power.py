@@ -1,4 +1,4 @@
-"""Meter readings as they arrive. Tables are split by time, and a batch rewrites only the parts it touches."""
+"""Meter readings as they arrive."""
 
 from __future__ import annotations
 
@@ -7,22 +7,25 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.functions.sql import columns
+from daybook.functions.sql import columns, named
 from daybook.functions.times import hour_number, start_of
-from daybook.operators.merging import ADD, LEAST, MergeRule, newest_per_key
+from daybook.operators.merging import MergeRule, newest_per_key
 from daybook.power.csv_lines import check_lines, rejected_lines
 from daybook.power.readings import with_derived, with_month_start
 from daybook.schemas import MEASURES
 from daybook.session import cached, in_parallel
 from daybook.sources.lake import Lake
 from daybook.sources.stored_table import StoredTable
-from daybook.streaming.batches import Batch, keeping_state, start_stream
+from daybook.streaming.batches import Batch, ChangeLog, keeping_state, start_stream
 
-_NEWEST_LINE = MergeRule(["datetime"], ["line_id"], {"deliveries": ADD, "first_received_at": LEAST})
 
-
-def _delivered(lake: Lake) -> StoredTable:
-    return lake.table("delivered_readings", partition_by="month_start")
+def delivery_log(lake: Lake) -> ChangeLog:
+    """The stored readings by ``datetime``."""
+    totals = {"deliveries": "sum(deliveries)", "first_received_at": "min(first_received_at)"}
+    return ChangeLog(
+        lake.table("delivered_readings", partition_by="month_start"),
+        lambda rows: with_month_start(newest_per_key(rows, "datetime", ["line_id"], [*MEASURES], **totals)),
+    )
 
 
 def _hours(lake: Lake) -> StoredTable:
@@ -32,14 +35,14 @@ def _hours(lake: Lake) -> StoredTable:
 def ingest_lines(lake: Lake, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Validate a stream of CSV lines, quarantine the invalid ones and keep the newest version of each reading."""
     quarantine = lake.quarantine("streamed_meter_lines", partition_by="received_month")
-    totals = {"deliveries": "count(*)", "first_received_at": "min(received_at)"}
 
     def apply(batch: Batch) -> None:
         with cached(check_lines(batch.rows)) as checked:
-            readings = newest_per_key(checked.where("reason IS NULL"), "datetime", ["line_id"], [*MEASURES], **totals)
+            once = named(deliveries="1", first_received_at="received_at")
+            readings = checked.where("reason IS NULL").selectExpr("*", *once)
             writes = [
                 partial(batch.append, quarantine, quarantine.clustered(rejected_lines(checked))),
-                partial(batch.upsert, _delivered(lake), with_month_start(readings), _NEWEST_LINE),
+                partial(delivery_log(lake).add, batch, readings),
             ]
             in_parallel(lake.spark, writes)
 
@@ -48,7 +51,7 @@ def ingest_lines(lake: Lake, lines: DataFrame, every: str | None = None) -> Stre
 
 def delivered_readings(lake: Lake) -> DataFrame:
     """Each reading as its newest valid line gave it, with how often it was delivered and when first."""
-    return _delivered(lake).read().select("datetime", "line_id", *MEASURES, "deliveries", "first_received_at")
+    return delivery_log(lake).read().select("datetime", "line_id", *MEASURES, "deliveries", "first_received_at")
 
 
 def track_hourly_load(lake: Lake, readings: DataFrame, every: str | None = None, partitions: int = 4) -> StreamingQuery:

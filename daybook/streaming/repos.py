@@ -10,40 +10,44 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook.functions.sql import columns
 from daybook.functions.times import month_start
 from daybook.operators.layout import spread
-from daybook.operators.merging import ADD, LEAST, MergeRule, newest_per_key
+from daybook.operators.merging import newest_per_key
 from daybook.operators.ranking import top_per_key
 from daybook.repos.rankings import topic_counts
 from daybook.session import in_parallel
 from daybook.sources.lake import Lake
-from daybook.sources.stored_table import StoredTable
-from daybook.streaming.batches import Batch, keeping_state, start_stream
+from daybook.streaming.batches import Batch, ChangeLog, keeping_state, start_stream
 from daybook.web.extraction import failed_fetches, sightings
 
 _STATE = ("language", "stars", "updated_at")
-_NEWEST_SIGHTING = MergeRule(["full_name"], ["fetched_at", "page_id"], {"sightings": ADD, "first_fetched_at": LEAST})
 
 
-def _sighted(lake: Lake) -> StoredTable:
-    return lake.table("sighted_repositories", partition_by="bucket")
-
+def sighting_log(lake: Lake) -> ChangeLog:
+    """The stored catalog by ``full_name``."""
+    totals = {"sightings": "sum(sightings)", "first_fetched_at": "min(first_fetched_at)"}
+    return ChangeLog(
+        lake.table("repository_sightings"),
+        lambda rows: newest_per_key(rows, "full_name", ["fetched_at", "page_id"], _STATE, **totals),
+    )
 
-def _daily_topics(lake: Lake) -> StoredTable:
-    return lake.table("daily_topic_counts", partition_by="month_start")
 
+def topic_log(lake: Lake) -> ChangeLog:
+    """The stored counts by ``process_date`` and ``topic``."""
+    key = columns(process_date="process_date", topic="topic", month_start=month_start("process_date"))
+    return ChangeLog(
+        lake.table("daily_topic_counts", partition_by="month_start"),
+        lambda rows: rows.groupBy(*key).agg(*columns(count="sum(count)")),
+    )
 
-def ingest_pages(lake: Lake, pages: DataFrame, every: str | None = None, buckets: int = 4) -> StreamingQuery:
-    """Keep the newest state of every repository on a stream of pages; set failed fetches aside.
 
-    A batch rewrites only the ``buckets`` of repositories that it touches.
-    """
+def ingest_pages(lake: Lake, pages: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep the newest state of every repository on a stream of pages; set failed fetches aside."""
     quarantine = lake.quarantine("streamed_pages")
-    totals = {"sightings": "count(*)", "first_fetched_at": "min(fetched_at)"}
 
     def apply(batch: Batch) -> None:
-        seen = newest_per_key(sightings(spread(batch.rows)), "full_name", _NEWEST_SIGHTING.newest_by, _STATE, **totals)
+        seen = sightings(spread(batch.rows)).selectExpr("*", "1 AS sightings", "fetched_at AS first_fetched_at")
         writes = [
             partial(batch.append, quarantine, quarantine.clustered(failed_fetches(batch.rows))),
-            partial(batch.upsert_by_key, _sighted(lake), seen, _NEWEST_SIGHTING, buckets),
+            partial(sighting_log(lake).add, batch, seen),
         ]
         in_parallel(lake.spark, writes)
 
@@ -52,7 +56,7 @@ def ingest_pages(lake: Lake, pages: DataFrame, every: str | None = None, buckets
 
 def sighted_repositories(lake: Lake) -> DataFrame:
     """Every repository seen, with how often and when, and its state on the most recently fetched page."""
-    stored = _sighted(lake).read()
+    stored = sighting_log(lake).read()
     return stored.selectExpr("full_name", "sightings", "first_fetched_at", "fetched_at AS last_fetched_at", *_STATE)
 
 
@@ -68,8 +72,7 @@ def track_topics(
     distinct = records.select(*key, "process_date", "topics").dropDuplicates(key)
 
     def apply(batch: Batch) -> None:
-        counts = topic_counts(batch.rows).selectExpr("*", f"{month_start('process_date')} AS month_start")
-        batch.upsert(_daily_topics(lake), counts, MergeRule(["process_date", "topic"], combine={"count": ADD}))
+        topic_log(lake).add(batch, topic_counts(batch.rows))
 
     with keeping_state(records.sparkSession, partitions or lake.spark.sparkContext.defaultParallelism, on_disk=True):
         return start_stream(lake, "topics", distinct, apply, every)
@@ -78,7 +81,7 @@ def track_topics(
 def weekly_topics(lake: Lake, limit: int = 10, days: int = 7) -> DataFrame:
     """The leading topics of every sliding window of ``days`` dates, which is named by its last."""
     windows = (
-        spread(_daily_topics(lake).read())
+        spread(topic_log(lake).table.read())
         .selectExpr("*", f"explode(sequence(0, {days - 1:d})) AS later")
         .groupBy(*columns(window_end="date_add(process_date, later)"), "topic")
         .agg(*columns(count="sum(count)"))

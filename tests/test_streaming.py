@@ -16,7 +16,8 @@ from daybook.schemas import CONSUMPTION, MEASURES
 from daybook.sources.tables import TABLES
 from daybook.streaming import bank, batches, power, repos
 from tests.support import plain
-from tests.support.frames import arrow_table, assert_same_rows, read_rows
+from tests.support.awkward import card
+from tests.support.frames import arrow_table, assert_same_rows, files_in, read_rows, rows_of
 
 
 @pytest.fixture
@@ -93,7 +94,8 @@ def test_hourly_load(lake, replay):
 
 def test_archives(lake, replay):
     archives = replay("bank_archives", bank.ingest_archives)
-    assert_same_rows(lake.bronze("file").read().drop("record_no"), list(plain.archive_customers(archives)))
+    landed = lake.bronze("file").read().drop("record_no", "extra_columns")
+    assert_same_rows(landed, list(plain.archive_customers(archives)))
     expected = [
         {
             "archive_id": archive["archive_id"],
@@ -147,6 +149,38 @@ def test_weekly_topics(lake, replay):
     assert_same_rows(repos.weekly_topics(lake), expected)
 
 
+@pytest.mark.parametrize(
+    ("table", "job", "changed", "result"),
+    [
+        ("power_csv_lines", power.ingest_lines, {"line_id": 10**9}, power.delivered_readings),
+        ("bank_snapshots", bank.track_churn, {"customer_id": -1, "geography": "New"}, bank.churn_by_geography),
+        ("listing_pages", repos.ingest_pages, {"http_status": 200, "html": card("/a/b")}, repos.sighted_repositories),
+        ("repo_snapshots", repos.track_topics, {"full_name": "a/b", "topics": ["new"] * 10**4}, repos.weekly_topics),
+    ],
+)
+def test_a_small_batch_writes_only_its_own_rows(spark, lake, sample_dir, tmp_path, table, job, changed, result):
+    rows, inbox = read_rows(sample_dir, table), tmp_path / "inbox"
+    inbox.mkdir()
+
+    def deliver(name, delivered):
+        before = files_in(lake.path("tables"))
+        pq.write_table(arrow_table(TABLES[table], delivered), inbox / name)
+        query = job(lake, batches.read_inbox(spark, str(inbox), TABLES[table]))
+        query.awaitTermination()
+        added = [path for path in files_in(lake.path("tables")).keys() - before.keys() if path.suffix == ".parquet"]
+        in_state = sum(state.numRowsUpdated for batch in query.recentProgress for state in batch.stateOperators)
+        return sum(pq.read_metadata(path).num_rows for path in added), in_state, rows_of(result(lake))
+
+    *_, at_first = deliver("large.parquet", rows)
+    written, in_state, afterwards = deliver("small.parquet", [rows[-1] | changed])
+    # The totals of churn are one row per country.
+    assert written <= (2 * len(afterwards) if job is bank.track_churn else 1) and in_state <= 1
+    assert sorted(map(repr, afterwards)) != sorted(map(repr, at_first))
+
+    cli.main(["compact", "--lake", lake.root])
+    assert_same_rows(result(lake), afterwards)
+
+
 def test_a_stream_that_lost_its_progress_fails_instead_of_skipping_batches(spark, lake):
     table, rows = lake.table("numbers"), spark.range(1)
     batches.Batch(rows, "numbers", 5).append(table, rows)
