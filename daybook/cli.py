@@ -10,16 +10,21 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
 
-from daybook.plans.daily import SOURCES, DailyRun, run_summary
-from daybook.plans.imports import rebuild_from_files
+from daybook.functions.times import SPACED_FORMAT
+from daybook.plans.daily import SOURCES, DailyRun, has_succeeded, run_summary
+from daybook.plans.exporting import export_json
+from daybook.plans.imports import import_history, rebuild_from_files
+from daybook.plans.landing import land_trusted_files
 from daybook.plans.publishing import rebuild_reports
 from daybook.plans.queries import table_inputs
+from daybook.plans.report_history import refresh_reports, report_changes
 from daybook.plans.snapshots import publish_as_current
 from daybook.plans.upkeep import load_meter_files, merge_landed
 from daybook.registry import all_queries
 from daybook.session import build_session
 from daybook.sources.archives import read_archives
 from daybook.sources.database import read_database_table
+from daybook.sources.formats import READERS, write_json_records
 from daybook.sources.lake import Lake
 from daybook.sources.stored_table import NotStored
 from daybook.sources.tables import TABLES
@@ -56,19 +61,57 @@ def _run(args: Namespace) -> None:
     run_summary(lake, dates).orderBy("process_date", "source").show(len(dates) * len(SOURCES))
 
 
+def _status(args: Namespace) -> None:
+    """Exit with 0 if a run has finished for the snapshots that a date has now, and with 1 otherwise."""
+    if not has_succeeded(_lake(args), args.date):
+        raise SystemExit(f"no run has finished for the current snapshots of {args.date}")
+
+
 def _rebuild(args: Namespace) -> None:
-    """Rebuild a source's reports from its stored snapshots."""
-    rebuild_reports(_lake(args), args.source, first=args.first, last=args.last)
+    """Rebuild a source's reports from its stored snapshots, or from older files without adopting them."""
+    if args.folder:
+        rebuild_from_files(_lake(args), args.folder, args.source)
+    else:
+        rebuild_reports(_lake(args), args.source, first=args.first, last=args.last)
+
+
+def _refresh(args: Namespace) -> None:
+    """Publish the reports that are missing or stale, and note in the audit trail what each was built from."""
+    refresh_reports(_lake(args))
+
+
+def _changes(args: Namespace) -> None:
+    """Print the report values that moved on a date, as JSON Lines."""
+    changes = report_changes(_lake(args)).where(f"process_date = DATE '{args.date}'")
+    for change in changes.orderBy(*changes.columns).selectExpr("to_json(struct(*))").toLocalIterator():
+        print(change[0])
 
 
 def _import(args: Namespace) -> None:
-    """Bring in older snapshots kept as <folder>/<source>/<date>/<file>, and publish their reports."""
-    rebuild_from_files(_lake(args), args.folder, args.source, args.date)
+    """Adopt older snapshots kept as <folder>/<source>/<date>/<file>, and publish their reports."""
+    import_history(_lake(args), args.folder, args.source or SOURCES, args.date)
+
+
+def _land(args: Namespace) -> None:
+    """Store trusted files of a known format as one day's snapshot."""
+    land_trusted_files(_lake(args), args.source, args.path, args.format, args.date)
+
+
+def _export(args: Namespace) -> None:
+    """Publish snapshots and reports as plain JSON at <folder>/<layer>/<source>/<date>/."""
+    export_json(_lake(args), args.folder, args.date)
 
 
 def _load(args: Namespace) -> None:
-    """Check a folder of meter CSV files and load them into the readings table."""
-    load_meter_files(_lake(args), args.folder)
+    """Check the new meter CSV files of a folder and load them into the readings table."""
+    load_meter_files(_lake(args), args.folder, args.time_format or [SPACED_FORMAT])
+
+
+def _compact(args: Namespace) -> None:
+    """Fold the rows that streams have appended into one per key. The streams must be stopped."""
+    lake = _lake(args)
+    for log in (power.delivery_log(lake), repos.sighting_log(lake), repos.topic_log(lake)):
+        log.compact()
 
 
 def _merge(args: Namespace) -> None:
@@ -101,7 +144,9 @@ def _query(args: Namespace) -> None:
     if args.name not in queries:
         raise SystemExit(f"there is no query named {args.name}; see the command 'list'")
     result = queries[args.name](build_session(), args.tables)
-    if args.output:
+    if args.output and args.format == "json":
+        write_json_records(result, args.output)
+    elif args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=40)
@@ -116,11 +161,12 @@ def _list(_: Namespace) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="daybook", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    tables, lake, source = (ArgumentParser(add_help=False) for _ in range(3))
+    tables, lake, source, day = (ArgumentParser(add_help=False) for _ in range(4))
     tables.add_argument("--tables", required=True, help="folder of the input tables")
     lake.add_argument("--lake", required=True, help="root folder of the lake")
     lake.add_argument("--bronze-format", choices=["json", "parquet"], default="json", help="for a new lake")
     source.add_argument("--source", required=True, choices=SOURCES)
+    day.add_argument("--date", type=date.fromisoformat, required=True)
 
     def command(name: str, action: Callable[[Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__, parents=shared)
@@ -137,12 +183,22 @@ def _parser() -> ArgumentParser:
     rebuild = command("rebuild", _rebuild, lake, source)
     rebuild.add_argument("--first", type=date.fromisoformat, default=date.min)
     rebuild.add_argument("--last", type=date.fromisoformat, default=date.max)
+    rebuild.add_argument("--folder", help="take every date of <folder>/<source>/ instead")
+
+    older = command("import", _import, lake)
+    older.add_argument("--source", choices=SOURCES, action="append", help="may be repeated; default all")
+    for each in (older, command("export", _export, lake)):
+        each.add_argument("--folder", required=True)
+        each.add_argument("--date", type=date.fromisoformat, action="append", help="may be repeated; default all")
+
+    land = command("land", _land, lake, source, day)
+    land.add_argument("--path", required=True, help="a file or a folder of files")
+    land.add_argument("--format", required=True, choices=READERS)
 
-    older = command("import", _import, lake, source)
-    older.add_argument("--folder", required=True)
-    older.add_argument("--date", type=date.fromisoformat, action="append", help="may be repeated; default all")
+    load = command("load", _load, lake)
+    load.add_argument("--folder", required=True)
+    load.add_argument("--time-format", action="append", help=f"such as 'M/d/yyyy H:mm'; default '{SPACED_FORMAT}'")
 
-    command("load", _load, lake).add_argument("--folder", required=True)
     command("merge", _merge, lake).add_argument("--date", type=date.fromisoformat, action="append", required=True)
 
     stream = command("stream", _stream, lake)
@@ -150,12 +206,17 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--inbox", required=True)
     stream.add_argument("--every", help="keep running at an interval such as '1 minute'; default until caught up")
 
-    for name, action in (("restore", _restore), ("report", _report)):
-        command(name, action, lake, source).add_argument("--date", type=date.fromisoformat, required=True)
+    command("compact", _compact, lake)
+    command("refresh", _refresh, lake)
+    command("status", _status, lake, day)
+    command("changes", _changes, lake, day)
+    command("restore", _restore, lake, source, day)
+    command("report", _report, lake, source, day)
 
     query = command("query", _query, tables)
     query.add_argument("name")
-    query.add_argument("--output", help="a new folder for the result, as Parquet")
+    query.add_argument("--output", help="a new folder for the result")
+    query.add_argument("--format", choices=["parquet", "json"], default="parquet", help="of the output")
 
     command("list", _list)
     return parser

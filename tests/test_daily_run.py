@@ -1,6 +1,7 @@
 """The daily run from end to end: what it stores, and how it retries, stops and resumes."""
 
 import json
+import shutil
 from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
@@ -11,14 +12,17 @@ import pytest
 
 from daybook import cli
 from daybook.bank.history import current_customers
-from daybook.plans.daily import DailyRun, output_ledger, run_summary
+from daybook.plans.daily import DailyRun, has_succeeded, output_ledger, run_summary
+from daybook.plans.exporting import export_json
 from daybook.plans.queries import table_inputs
+from daybook.plans.report_history import audit_trail
 from daybook.plans.snapshots import current_data
 from daybook.repos.history import catalog
 from daybook.schemas import CONSUMPTION
 from daybook.sources.lake import Lake
+from daybook.sources.stored_table import NotStored
 from tests.support.awkward import archive, card
-from tests.support.frames import files_in, rows_of, write_tables
+from tests.support.frames import assert_same_rows, files_in, rows_of, write_tables
 
 ONE, TWO = DATES = [date(2024, 3, 9), date(2024, 3, 10)]
 SUMMARY = {
@@ -50,6 +54,12 @@ def finished(spark, tables, tmp_path_factory):
     return Lake(spark, root)
 
 
+@pytest.fixture
+def own_copy(finished, lake):
+    shutil.copytree(finished.root, lake.root)
+    return lake
+
+
 def summary_of(lake):
     return {tuple(row.values()) for row in rows_of(run_summary(lake, DATES))}
 
@@ -60,7 +70,7 @@ def stored_json(lake, table, day):
 
 
 def successes(lake):
-    return sorted(path.stem for path in Path(lake.path("runs")).glob("*.json"))
+    return [str(day) for day in DATES if has_succeeded(lake, day)]
 
 
 def test_every_source_gets_a_snapshot_and_a_report_for_every_date(finished):
@@ -148,6 +158,85 @@ def test_a_restart_finishes_only_what_is_missing_or_stale(spark, lake, tables):
     assert successes(lake) == [str(ONE), str(TWO)]
 
 
+def test_a_rerun_that_fails_after_landing_shows_no_success(spark, own_copy, tables):
+    class UnpublishedRun(DailyRun):
+        def publish(self, source, dates):
+            raise OSError("storage is away")
+
+    with pytest.raises(OSError, match="away"):
+        UnpublishedRun(own_copy, table_inputs(spark, tables), attempts=1).run([TWO], extract_again=True)
+    assert successes(own_copy) == [str(ONE)]
+    with pytest.raises(SystemExit, match="no run has finished"):
+        cli.main(["status", "--lake", own_copy.root, "--date", str(TWO)])
+    with pytest.raises(NotStored, match="no current report"):
+        export_json(own_copy, f"{own_copy.root}-export")
+
+    cli.main(["refresh", "--lake", own_copy.root])
+    assert {(row["process_date"], row["landing_no"]) for row in rows_of(audit_trail(own_copy))} == {(ONE, 1), (TWO, 2)}
+    DailyRun(own_copy, inputs={}).run(DATES)
+    assert successes(own_copy) == [str(ONE), str(TWO)]
+
+
+def test_an_export_holds_only_current_data_at_fixed_paths(own_copy, tmp_path):
+    folder, bronze = tmp_path / "plain export", own_copy.bronze("file")
+
+    def exported(path):
+        return [json.loads(line) for file in (folder / path).glob("*.json") for line in file.read_text().splitlines()]
+
+    before = files_in(own_copy.root)
+    export_json(own_copy, str(folder), records_per_file=1)
+    assert files_in(own_copy.root) == before
+    assert {row["CustomerId"]: row["Exited"] for row in exported(f"bronze/file/{ONE}")} == {1: 1, 2: 0, 3: None}
+    assert exported(f"bronze/db/{TWO}")[0]["datetime"] == "2024-03-10T02:30:00.000250"
+
+    other_day = files_in(folder / "bronze" / "db" / str(TWO))
+    bronze.replace(bronze.read().where("customer_id = 2").fillna({"balance": float("inf")}), [ONE])
+    cli.main(["rebuild", "--lake", own_copy.root, "--source", "file"])
+    cli.main(["export", "--lake", own_copy.root, "--folder", str(folder), "--date", str(ONE)])
+    assert [(record["CustomerId"], record["Balance"]) for record in exported(f"bronze/file/{ONE}")] == [(2, None)]
+    assert json.loads((folder / f"silver/file/{ONE}/data.json").read_text())["summary_stats"]["total_customers"] == 1
+    assert files_in(folder / "bronze" / "db" / str(TWO)) == other_day
+
+    with pytest.raises(NotStored, match="2020-01-01"):
+        export_json(own_copy, str(folder), [date(2020, 1, 1)])
+    (folder / f"bronze/file/{ONE}/mine.json").write_text("{}")
+    with pytest.raises(FileExistsError, match="mine.json"):
+        export_json(own_copy, str(folder), [ONE])
+
+
+def test_an_exported_day_can_be_landed_in_another_lake(finished, lake, tmp_path):
+    export_json(finished, str(tmp_path / "export"), [TWO])
+    for source in ("db", "web"):
+        path = str(tmp_path / "export" / "bronze" / source / str(TWO))
+        where = ["--lake", lake.root, "--source", source, "--date", str(TWO)]
+        cli.main(["land", *where, "--path", path, "--format", "json-lines"])
+        assert_same_rows(lake.bronze(source).read(), rows_of(finished.bronze(source).read([TWO])))
+
+
+@pytest.mark.parametrize(
+    ("source", "file_format", "text", "expected"),
+    [
+        ("db", "positional-csv", "a,b,c,d,e,f,g,h,i,j\n4,2024-03-10 02:30:00,9,,,,,,,", {"id": 4, "temperature": 9}),
+        ("file", "csv", "Age,Surname,Other\n40,Quill,x", {"age": 40, "surname": "Quill", "balance": None}),
+        ("file", "json-array", '[{"NumOfProducts": 2}]', {"num_of_products": 2, "record_no": 1}),
+        ("web", "indexed-tsv", "\tstars\ttopics\n0\t7\t['a', 'b']", {"stars": 7, "topics": ["a", "b"]}),
+    ],
+)
+def test_trusted_files_land_as_a_snapshot(lake, tmp_path, source, file_format, text, expected):
+    (tmp_path / "delivery").write_text(text)
+    where = ["--lake", lake.root, "--source", source, "--date", str(ONE)]
+    cli.main(["land", *where, "--path", str(tmp_path / "delivery"), "--format", file_format])
+    [record] = rows_of(lake.bronze(source).read([ONE]))
+    assert {name: record[name] for name in expected} == expected
+
+
+def test_changed_report_values_can_be_printed(finished, capsys):
+    cli.main(["changes", "--lake", finished.root, "--date", str(TWO)])
+    changes = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert {change["source"] for change in changes} == {"file", "web"}
+    assert [change["change_percent"] for change in changes if change["field"] == "total_customers"] == [-100]
+
+
 def test_queries_can_be_listed_and_run_from_the_command_line(spark, tables, tmp_path, capsys):
     cli.main(["list"])
     assert "power_zone_totals" in capsys.readouterr().out
