@@ -34,10 +34,8 @@ _SHINGLES_PER_SHARD = 1_000_000
 _SHINGLES_PER_BLOCK = 300_000
 _LEAST_WEIGHT_IN_BLOCK = 200
 
-# A slice sends at most so many holders of one signature to the signature's shard.
-_CROWD = 32
-
-_HOLDER = np.dtype([("tag", "<u4"), ("doc_id", "<i8"), ("spare", "<i4"), ("upper", "?")])
+# A document that has a signature. It is ``one_of_several`` if its own task has met another.
+_HOLDER = np.dtype([("tag", "<u4"), ("doc_id", "<i8"), ("spare", "<i4"), ("upper", "?"), ("one_of_several", "?")])
 
 
 def _fingerprints(width: int, doc_ids: np.ndarray, texts: pa.Array) -> Columns:
@@ -56,57 +54,65 @@ def _with_representatives(texts: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _parcels(scheme: PartEnum, width: int, shards: int, doc_ids: np.ndarray, texts: pa.Array) -> Columns:
-    """A slice's signatures, packed into one row per shard. A signature is its shard and a 32-bit tag.
+class _Parcels:
+    """Packs the signatures of a task's slices into one row per shard. A signature is its shard and a 32-bit tag.
 
-    The surplus of a crowd is known to be shared already, and takes another route than to its one shard.
+    The shard is to find out which signatures are shared. Once a task sees that for itself, it sends further
+    holders on a detour that changes with every slice, so a signature of any frequency overloads no shard.
     """
-    signed = scheme.sign(*Words.of(texts, SPACED_LOWER).shingle_sets(width))
-    signatures = (signed.hashes % np.uint64(shards << 32)).astype(np.int64)
-    order = np.argsort(signatures)
-    surplus = np.zeros(len(order), bool)
-    surplus[_CROWD:] = signatures[order[_CROWD:]] == signatures[order[:-_CROWD]]
-    order, surplus = np.concatenate([order[~surplus], order[surplus]]), np.sort(surplus)
-
-    fields = [signatures.astype(np.uint32), doc_ids[signed.sets], signed.spare, signed.upper]
-    holders = np.rec.fromarrays([field[order] for field in fields], dtype=_HOLDER)
-    shard = signatures[order] >> 32
-    starts, lengths = runs(surplus, shard)
-    detour = int(mix(doc_ids[:1].astype(np.uint64))[0]) % shards
-    return {
-        "route": (shard[starts] + surplus[starts] * detour) % shards,
-        "shard": shard[starts],
-        "surplus": surplus[starts],
-        "holders": binary_cells(holders, bounds_of(lengths)),
-    }
+
+    def __init__(self, scheme: PartEnum, width: int, shards: int) -> None:
+        self.scheme, self.width, self.shards = scheme, width, shards
+        self._repeated = np.array([shards << 32])
+
+    def __call__(self, doc_ids: np.ndarray, texts: pa.Array) -> Columns:
+        signed = self.scheme.sign(*Words.of(texts, SPACED_LOWER).shingle_sets(self.width))
+        signatures = (signed.hashes % np.uint64(self.shards << 32)).astype(np.int64)
+        order = np.argsort(signatures)
+        signatures = signatures[order]
+        firsts, counts = runs(signatures)
+        known = self._repeated[np.searchsorted(self._repeated, signatures[firsts])] == signatures[firsts]
+        self._repeated = np.sort(np.concatenate([self._repeated, signatures[firsts[~known & (counts > 1)]]]))
+        detoured = order != np.repeat(np.where(known, -1, np.minimum.reduceat(order, firsts)), counts)
+
+        own = [field[order] for field in (doc_ids[signed.sets], signed.spare, signed.upper)]
+        fields = [signatures.astype(np.uint32), *own, np.repeat(known | (counts > 1), counts)]
+        by_route = np.argsort(detoured, kind="stable")
+        holders = np.rec.fromarrays([field[by_route] for field in fields], dtype=_HOLDER)
+        shard, detoured = signatures[by_route] >> 32, detoured[by_route]
+        starts, lengths = runs(detoured, shard)
+        detour = int(mix(doc_ids[:1].astype(np.uint64))[0]) % self.shards
+        route = (shard[starts] + detoured[starts] * detour) % self.shards
+        return {"route": route, "shard": shard[starts], "holders": binary_cells(holders, bounds_of(lengths))}
 
 
 def _shared_in_parcels(parcels: pa.RecordBatch) -> Columns:
+    """The holders of each shared signature on one route, and whether other routes may have ``more``."""
     data, bounds = bytes_of(parcels["holders"])
-    holders, lengths = data.view(_HOLDER), np.diff(bounds) // _HOLDER.itemsize
-    signatures = np.repeat(parcels["shard"].to_numpy(), lengths) << 32 | holders["tag"]
+    holders = data.view(_HOLDER)
+    signatures = np.repeat(parcels["shard"].to_numpy(), np.diff(bounds) // _HOLDER.itemsize) << 32 | holders["tag"]
     order = np.argsort(signatures)
-    _, sizes = runs(signatures[order])
-    counts = np.empty(len(order), np.int64)
-    counts[order] = np.repeat(np.minimum(sizes, _CROWD), sizes)
-    counts[np.repeat(parcels["surplus"].to_numpy(zero_copy_only=False), lengths)] = _CROWD
-    shared = np.flatnonzero(counts > 1)
-    kept = {name: holders[name][shared] for name in ("doc_id", "upper", "spare")}
-    return kept | {"signature": signatures[shared], "holders": counts[shared]}
+    firsts, counts = runs(signatures[order])
+    more = np.logical_or.reduceat(holders["one_of_several"][order], firsts)
+    shared = more | (counts > 1)
+    kept, names = holders[order[ranges(firsts[shared], counts[shared])]], ["doc_id", "upper", "spare"]
+    listed = list_cells(pa.StructArray.from_arrays([kept[name] for name in names], names), bounds_of(counts[shared]))
+    return {"signature": signatures[order[firsts[shared]]], "more": more[shared], "holders": listed}
 
 
 def _probes(texts: DataFrame, scheme: PartEnum, width: int, shards: int) -> DataFrame:
     """The shared signatures of each document, without the commonest ones that it can spare."""
-    parcel = "route bigint, shard bigint, surplus boolean, holders binary"
-    holding = "doc_id bigint, upper boolean, spare int, signature bigint, holders bigint"
-    parcels = map_texts(texts, partial(_parcels, scheme, width, shards), parcel)
-    shared = stored(map_groups(parcels, ["route"], _shared_in_parcels, holding), "shared-signatures")
-    crowds = shared.where(f"holders = {_CROWD}").drop("holders")
-    counted = join_hot_keys(crowds, crowds.groupBy("signature").agg(*columns(holders="count(*)")), ["signature"])
+    # Routes depend on the order of the rows, and a task that is run again must choose the same ones.
+    in_order = texts.sortWithinPartitions("doc_id")
+    parcels = map_texts(in_order, _Parcels(scheme, width, shards), "route bigint, shard bigint, holders binary")
+    schema = "signature bigint, more boolean, holders array<struct<doc_id: bigint, upper: boolean, spare: int>>"
+    shared = stored(map_groups(parcels, ["route"], _shared_in_parcels, schema), "shared-signatures")
+    on_one_route = shared.where("NOT more").selectExpr("*", "size(holders) AS frequency")
+    on_several = shared.where("more").selectExpr("*", "sum(size(holders)) OVER (PARTITION BY signature) AS frequency")
     return (
-        shared.where(f"holders < {_CROWD}")
-        .unionByName(counted)
-        .selectExpr("*", "row_number() OVER (PARTITION BY doc_id, upper ORDER BY holders DESC, signature) AS place")
+        on_one_route.union(on_several)
+        .selectExpr("signature", "frequency", "inline(holders)")
+        .selectExpr("*", "row_number() OVER (PARTITION BY doc_id, upper ORDER BY frequency DESC, signature) AS place")
         .where("place > spare")
         .selectExpr("doc_id", "signature AS bucket")
     )
@@ -146,9 +152,16 @@ def _with_stars(pivots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _with_blocks(candidates: DataFrame) -> DataFrame:
-    """Deal the candidates into blocks of bounded weight. Any deal is right; one that keeps families together is fast."""
-    above = candidates.selectExpr("doc_id AS pivot", "pivot AS family")
-    members = join_hot_keys(candidates, above, ["pivot"]).selectExpr("*", "star = family AS core")
+    """Deal the candidates into blocks of bounded weight. Any deal is right; one that keeps families together is fast.
+
+    A star whose centre is in another star becomes part of that one.
+    """
+    above = candidates.selectExpr("doc_id AS pivot", "pivot AS family", "star AS pivot_star")
+    members = (
+        join_hot_keys(candidates, above, ["pivot"])
+        .selectExpr("doc_id", "family", "weight", "if(star = pivot, pivot_star, star) AS star")
+        .selectExpr("*", "star = family AS core")
+    )
     pieces = members.groupBy("family", "core").agg(*columns(pieces=f"ceil(sum(weight) / {_SHINGLES_PER_BLOCK})"))
     return join_hot_keys(members, pieces, ["family", "core"]).selectExpr(
         "doc_id", "star", "xxhash64(family, core, pmod(xxhash64(doc_id), pieces)) AS block"
@@ -158,25 +171,31 @@ def _with_blocks(candidates: DataFrame) -> DataFrame:
 def _tiles(memberships: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each document once per tile, a pair of blocks, in which it may meet a bucket mate from another star.
 
-    Of two such mates at least one is a stranger to the bucket's largest star. So that star's members, who may
-    be very many, go only to the blocks that hold a stranger.
+    Of two such mates at least one is a stranger to the bucket's largest star. So blocks that hold only that
+    star's members, of whom there may be very many, never meet each other.
     """
-    members = checkpoint(memberships.drop("size").join(blocks, "doc_id"))
-    unsettled = (
-        members.groupBy("bucket", "star")
-        .count()
-        .groupBy("bucket")
-        .agg(*columns(stars="count(*)", largest="max(struct(count, star)).star"))
-        .where("stars > 1")
+    members = checkpoint(memberships.groupBy("doc_id").agg(*columns(own="collect_list(bucket)")).join(blocks, "doc_id"))
+    seats = (
+        members.selectExpr("explode(own) AS bucket", "block", "star")
+        .groupBy("bucket", "block")
+        .agg(*columns(size="count(*)", only_star="if(min(star) = max(star), min(star), NULL)"))
+        .repartition("bucket")
+        .selectExpr("*", "sum(nvl2(only_star, size, 0)) OVER (PARTITION BY bucket, only_star) AS star_size")
+        .selectExpr("*", "max(struct(star_size, only_star)) OVER (PARTITION BY bucket) AS largest")
+        .selectExpr("bucket", "block", "nvl(only_star != largest.only_star, true) AS has_stranger")
+    )
+    seats = checkpoint(seats)
+    wanted = "explode(if(has_stranger, array(true, false), array(true))) AS has_stranger"
+    visits = (
+        seats.selectExpr("bucket", "block", wanted)
+        .join(seats.withColumnRenamed("block", "host"), ["bucket", "has_stranger"])
+        .groupBy("block", "host")
+        .agg(*columns(common="collect_list(bucket)"))
     )
-    members = join_hot_keys(members, unsettled, ["bucket"])
-    members = checkpoint(members.selectExpr("bucket", "doc_id", "star", "block", "star != largest AS stranger"))
-    hosts = members.groupBy("bucket", "block").agg(*columns(open="bool_or(stranger)")).toDF("bucket", "host", "open")
-    guests = members.selectExpr("*", "explode(if(stranger, array(true, false), array(true))) AS open")
     return (
-        join_hot_keys(guests, hosts, ["bucket", "open"])
-        .groupBy("doc_id", "star", "block", "host")
-        .agg(*columns(buckets="collect_list(bucket)"))
+        members.join(visits, "block")
+        .selectExpr("* EXCEPT (own, common)", "array_intersect(common, own) AS buckets")
+        .where("size(buckets) > 0")
         .selectExpr("*", *named(first_block="least(block, host)", second_block="greatest(block, host)"))
     )
 
