@@ -4,6 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+
+ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_SHORT_SPAN = 32
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -13,6 +19,19 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, the same in every task. Short spans are read eight bytes at a time."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=1)
+    hashes, unread = lengths.astype(np.uint64) * ODD_MULTIPLIER, slice(None)
+    for offset in range(0, _SHORT_SPAN, 8):
+        content = eights[offset:][starts[unread]] & _FIRST_BYTES.take(lengths[unread] - offset, mode="clip")
+        hashes[unread] = mix(hashes[unread] ^ content)
+        unread = np.flatnonzero(lengths > offset + 8)
+    for place in unread.tolist():
+        hashes[place] = xxhash.xxh3_64_intdigest(data[starts[place] : starts[place] + lengths[place]])
+    return hashes
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each list starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

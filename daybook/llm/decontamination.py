@@ -58,8 +58,7 @@ def _sites_in_slice(bloom: Broadcast, widths: list[int], margin: int, doc_ids: n
     owners, starts, ends = np.concatenate(sites, axis=1)
 
     def words_between(firsts: np.ndarray, lasts: np.ndarray) -> pa.Array:
-        spelled = words.vocabulary.take(words.codes[ranges(firsts, lasts - firsts)])
-        return list_cells(spelled.cast(pa.binary()).view(pa.string()), bounds_of(lasts - firsts))
+        return list_cells(words.spelled(ranges(firsts, lasts - firsts)), bounds_of(lasts - firsts))
 
     margins, doc_starts = margin * (ends > starts), words.bounds[owners]
     context_starts = np.maximum(starts - margins, doc_starts)

@@ -70,7 +70,7 @@ def _count_repeated_words(words: Words) -> np.ndarray:
     owned = hashes + mix(np.arange(len(words.counts), dtype=np.uint64))[words.owners[starts]]
     ordered = np.sort(owned)
     repeated = pc.is_in(pa.array(owned), pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
-    inside = np.zeros(len(words.codes), bool)
+    inside = np.zeros(len(words.starts), bool)
     inside[starts[repeated.to_numpy(zero_copy_only=False), None] + np.arange(_REPEAT_WIDTH)] = True
     return sums(inside, words.bounds)
 

@@ -4,20 +4,20 @@ from __future__ import annotations
 
 import os
 import string
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from daybook.llm.arrays import binary_cells, bounds_of, bytes_of, ranges
+from daybook.llm.arrays import binary_cells, bounds_of, bytes_of, hash_spans, list_cells
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_PIECES = 600_000
-_REMEMBERED_PIECE_BYTES = 40
-_PIECES_PER_CALL = 2048
+_MEMORY_BYTES = 64 << 20
+_PIECES_PER_CALL = 256
 
 
 def _byte_class(members: bytes) -> np.ndarray:
@@ -47,6 +47,37 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     )
 
 
+class _PieceMemory:
+    """The ids of the pieces of text met so far. A piece is looked up by its hash and then compared in full."""
+
+    def __init__(self, tokenize: Callable[[pa.Array], pa.Array]) -> None:
+        self._tokenize = tokenize
+        self._forget()
+
+    def _forget(self) -> None:
+        self._pieces, self._ids = pa.array([b""], pa.large_binary()), pa.array([[]], pa.list_(pa.uint32()))
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def ids_of(self, distinct: pa.Array) -> pa.Array:
+        if self._pieces.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            self._forget()
+        data, bounds = bytes_of(distinct)
+        hashes = hash_spans(data, bounds[:-1], np.diff(bounds))
+        order, places = np.argsort(hashes), np.empty(len(hashes), np.int32)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        places[order] = self._places[slots]
+        is_new = pc.not_equal(self._pieces.take(places), distinct).to_numpy(zero_copy_only=False)[order]
+        new = order[is_new]
+        places[new] = len(self._pieces) + np.arange(len(new))
+        unknown = distinct.take(new)
+        calls = (unknown.slice(first, _PIECES_PER_CALL) for first in range(0, len(new), _PIECES_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, calls)])
+        self._pieces = pa.concat_arrays([self._pieces, unknown])
+        self._hashes = np.insert(self._hashes, slots[is_new], hashes[new])
+        self._places = np.insert(self._places, slots[is_new], places[new])
+        return self._ids.take(places)
+
+
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
@@ -64,7 +95,7 @@ class Encoder:
         self.vocabulary_size = tokenizer.get_vocab_size()
         self._by_pieces = _is_plain_byte_level(tokenizer)
         self._token_bytes = np.array([len(tokenizer.id_to_token(id_) or "") for id_ in range(self.vocabulary_size)])
-        self._known: dict[bytes, bytes] = {}
+        self._memory = _PieceMemory(self._tokenize)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, each text followed by ``end_id``, and the bounds of each text."""
@@ -89,36 +120,14 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
 
         pieces = binary_cells(data, cuts).dictionary_encode()
-        encoded = self._recall(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        codes = pieces.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[ranges(bounds_of(sizes)[codes], sizes[codes])]
-        return ids, bounds_of(sizes[codes])[np.searchsorted(cuts, bounds)]
-
-    def _recall(self, pieces: list[bytes]) -> list[bytes]:
-        """The packed ids of each piece, from memory or else from the tokenizer."""
-        if len(self._known) > _REMEMBERED_PIECES:
-            # Common pieces are met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_PIECES // 2))
-        encoded = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), _PIECES_PER_CALL):
-            places = missing[first : first + _PIECES_PER_CALL]
-            unknown = [pieces[place] for place in places]
-            for place, piece, ids in zip(places, unknown, self._tokenize(unknown), strict=True):
-                encoded[place] = ids
-                if len(piece) <= _REMEMBERED_PIECE_BYTES:
-                    self._known[piece] = ids
-        return encoded
-
-    def _tokenize(self, pieces: list[bytes]) -> list[bytes]:
-        spellings = [piece.decode(errors="replace") for piece in pieces]
+        encoded = self._memory.ids_of(pieces.dictionary).take(pieces.indices)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+
+    def _tokenize(self, pieces: pa.Array) -> pa.Array:
+        spellings = pieces.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         [result] = self._tokenizer.encode_batch_fast([spellings], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(result.ids, ID_TYPE)
-        piece_bounds = bounds_of([len(spelling.encode()) for spelling in spellings])
-        cuts = np.searchsorted(bounds_of(self._token_bytes[ids]), piece_bounds) * ID_TYPE.itemsize
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in pairwise(cuts.tolist())]
+        return list_cells(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bytes_of(pieces)[1]))
 
 
 @lru_cache(maxsize=1)

@@ -7,10 +7,8 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 
-from daybook.llm.arrays import binary_cells, bounds_of, bytes_of, mix, runs
+from daybook.llm.arrays import ODD_MULTIPLIER, binary_cells, bounds_of, bytes_of, hash_spans, mix, owners_of, ranges, runs
 
 
 def _word_rule(separators: bytes, fold_case: bool) -> bytes:
@@ -24,64 +22,67 @@ SPACED = _word_rule(_WHITE_SPACE, fold_case=False)
 SPACED_LOWER = _word_rule(_WHITE_SPACE, fold_case=True)
 ALPHANUMERIC_LOWER = _word_rule(bytes(byte for byte in range(128) if not chr(byte).isalnum()), fold_case=True)
 
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
 
 @dataclass
 class Words:
-    """All words of some texts in reading order: each is a code into ``vocabulary`` and has an owning text."""
+    """All words of some texts in reading order, as spans of ``data``. ``bounds`` tells each text's first word."""
 
-    vocabulary: pa.Array
-    codes: np.ndarray
-    owners: np.ndarray
-    counts: np.ndarray
+    data: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    bounds: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, rule: bytes) -> Words:
-        data, bounds = bytes_of(texts)
-        pieces = pc.split_pattern(binary_cells(np.frombuffer(data.tobytes().translate(rule), np.uint8), bounds), " ")
-        coded = pieces.flatten().dictionary_encode()
-        codes = coded.indices.to_numpy()
-        real = (pc.binary_length(coded.dictionary).to_numpy() > 0)[codes]
-        owners = pc.list_parent_indices(pieces).to_numpy()[real]
-        return cls(coded.dictionary, codes[real], owners, np.bincount(owners, minlength=len(texts)))
+        data, text_bounds = bytes_of(texts)
+        data = np.frombuffer(data.tobytes().translate(rule), np.uint8)
+        inside = data != ord(" ")
+        is_edge = np.ones(len(data) + 1, bool)
+        is_edge[1:-1] = inside[1:] != inside[:-1]
+        is_edge[text_bounds] = True
+        starts, lasts = np.flatnonzero(inside & is_edge[:-1]), np.flatnonzero(inside & is_edge[1:])
+        return cls(data, starts, lasts - starts + 1, np.searchsorted(starts, text_bounds))
 
     @cached_property
-    def bounds(self) -> np.ndarray:
-        return bounds_of(self.counts)
+    def counts(self) -> np.ndarray:
+        return np.diff(self.bounds)
 
     @cached_property
-    def vocabulary_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word, the same in every task."""
-        spellings = self.vocabulary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    def owners(self) -> np.ndarray:
+        return owners_of(self.counts)
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        return self.vocabulary_hashes[self.codes]
-
-    def hash_runs(self, starts: np.ndarray, width: int) -> np.ndarray:
-        """A 64-bit hash of the ``width`` words from each of ``starts``."""
-        combined = np.zeros(len(starts), np.uint64)
-        for step in range(width):
-            combined *= _ODD_MULTIPLIER
-            combined += self.hashes[step:][starts]
-        return mix(combined)
+        return hash_spans(self.data, self.starts, self.lengths)
+
+    def spelled(self, places: np.ndarray) -> pa.Array:
+        """The words at the given places, as strings."""
+        lengths = self.lengths[places]
+        return binary_cells(self.data[ranges(self.starts[places], lengths)], bounds_of(lengths)).cast(pa.string())
+
+    def _run_hashes(self, width: int) -> np.ndarray:
+        """For each word, a hash of the ``width`` words from there on, even across texts."""
+        count = max(len(self.hashes) - width + 1, 0)
+        combined = self.hashes[:count].copy()
+        for step in range(1, width):
+            combined *= ODD_MULTIPLIER
+            combined += self.hashes[step : step + count]
+        return combined
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Start and hash of every ``width`` consecutive words within one text."""
+        """First word and 64-bit hash of every ``width`` consecutive words within one text."""
         lasts = self.owners[width - 1 :]
-        starts = np.flatnonzero(self.owners[: len(lasts)] == lasts)
-        return starts, self.hash_runs(starts, width)
+        firsts = np.flatnonzero(self.owners[: len(lasts)] == lasts)
+        return firsts, mix(self._run_hashes(width)[firsts])
 
     def shingle_sets(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingle hashes of each text end to end, and their numbers. A shorter text is one shingle."""
         starts, hashes = self.shingles(width)
         owners = self.owners[starts]
-        for length in range(1, width):
+        for length in np.intersect1d(self.counts, range(1, width)).tolist():
             short = np.flatnonzero(self.counts == length)
             places = np.searchsorted(owners, short)
-            hashes = np.insert(hashes, places, self.hash_runs(self.bounds[short], length))
+            hashes = np.insert(hashes, places, mix(self._run_hashes(length)[self.bounds[short]]))
             owners = np.insert(owners, places, short)
         for own in np.split(hashes, runs(owners)[0]):
             own.sort()

@@ -28,11 +28,11 @@ def unpacked(ids):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_gives_the_ids_of_the_tokenizer(name, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_PIECES", 500)
+    monkeypatch.setattr(tokens, "_MEMORY_BYTES", 300_000)
     atoms = [*" \n\t\r\x0b\x1c\x85\xa0   　", " ", " ", "  ", "\n\n", "'s", "'ll", "'", "'T"]
     atoms += [*"ab.,!-_09é¿я日😀\x00́", "the", "Hello", "<|endoftext|>"]
     draw, encoder = random.Random(0), Encoder(tokenizer_file(name))
-    for _ in range(3):
+    for _ in range(5):
         texts = ["".join(draw.choices(atoms, k=draw.randrange(25))) for _ in range(2000)]
         ids, bounds = encoder.encode(pa.array(["skipped", *texts]).slice(1), 7)
         assert [each.tolist() for each in np.split(ids, bounds[1:-1])] == plain_ids(texts, 7, name)
