@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daybook.functions.sql import columns, named
 from daybook.llm.arrays import bytes_of, mix, sums
@@ -104,14 +103,11 @@ def fit_quality_rules(statistics: DataFrame, labels: DataFrame, most_examples: i
     the fixed rules reject anyway take no part. A null label is none, and of several labels the lowest counts.
     """
     verdicts = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(*columns(is_junk="min(quality) = 0"))
-    examples = (
-        statistics.where(f"NOT ({_TOO_SHORT_OR_REPETITIVE})")
-        .join(verdicts, "doc_id")
-        .select("doc_id", "is_junk", *STATISTICS)
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(most_examples)
-        .toArrow()
-    )
+    labelled = statistics.where(f"NOT ({_TOO_SHORT_OR_REPETITIVE})").join(verdicts, "doc_id")
+    labelled = checkpoint(labelled.select("doc_id", "is_junk", *STATISTICS))
+    # Without the first cut, every task would send a whole sample of its own.
+    drawn = labelled.selectExpr("*", f"pmod(xxhash64(doc_id), {labelled.count() + 1}) AS lot")
+    examples = drawn.where(f"lot <= {most_examples:d}").orderBy("lot", "doc_id").limit(most_examples).toArrow()
     return learn_decision_list({name: examples[name].to_numpy() for name in STATISTICS}, examples["is_junk"].to_numpy())
 
 

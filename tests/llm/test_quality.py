@@ -6,7 +6,7 @@ import numpy as np
 
 from daybook.llm import queries, tables
 from daybook.llm.decision_lists import learn_decision_list
-from daybook.llm.quality import drop_junk, judge_quality
+from daybook.llm.quality import drop_junk, fit_quality_rules, judge_quality, text_statistics
 from tests.llm.support import ODD_TEXTS, by_id, documents, no_documents, odd_documents, prose
 from tests.support.frames import frame, read_rows
 
@@ -87,3 +87,9 @@ def test_odd_rows_and_empty_table(spark):
     assert kept.columns == docs.columns
     assert by_id(kept).keys() == {doc_id for doc_id, text in ODD_TEXTS.items() if not plain_counts(text)["base_failed"]}
     assert drop_junk(no_documents(spark), odd_labels).isEmpty()
+
+
+def test_learning_takes_no_more_examples_than_allowed(spark, sample_dir):
+    statistics, known = text_statistics(tables.documents(spark, sample_dir)), tables.labels(spark, sample_dir)
+    [from_all], [from_some] = (fit_quality_rules(statistics, known, most).rules for most in (10**6, 150))
+    assert 0 < from_some.right < 0.7 * from_all.right
