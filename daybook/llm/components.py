@@ -21,7 +21,7 @@ _ROOTS = "node bigint, root bigint"
 def _local_roots(links: pa.RecordBatch) -> dict[str, np.ndarray]:
     """For each node of some links, the first in hash order of the nodes that these links connect it to."""
     ends, turns = (
-        np.concatenate([links[f"low{suffix}"].to_numpy(), links[f"high{suffix}"].to_numpy()]) for suffix in ("", "_turn")
+        np.concatenate([links[f"{end}{suffix}"].to_numpy() for end in ("low", "high")]) for suffix in ("", "_turn")
     )
     _, firsts, numbers = np.unique(turns, return_index=True, return_inverse=True)
     low, high = numbers.reshape(2, -1)
@@ -63,7 +63,8 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     supply_library(links.sparkSession)
     passes = [checkpoint(_contract(links))]
     while not (split := passes[-1].where("size(roots) > 1")).isEmpty():
-        passes.append(checkpoint(_contract(split.selectExpr("root AS one", "explode(array_remove(roots, root)) AS other"))))
+        between_roots = split.selectExpr("root AS one", "explode(array_remove(roots, root)) AS other")
+        passes.append(checkpoint(_contract(between_roots)))
 
     rooted = passes.pop().select("node", "root")
     for earlier in reversed(passes):

@@ -1,11 +1,10 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles, by PartEnum signatures.
 
 1. Documents with equal sets are reduced to one representative.
-2. Signatures that a single set has are discarded, and so are the commonest ones that each set can spare.
-   Boilerplate thus makes no candidates. The sets that still share a signature form a bucket.
+2. Representatives that share a signature form a bucket (``signatures``, ``buckets``).
 3. Each candidate is compared with the most central member of its buckets. That settles a family of near
    copies, however large, with one comparison per member.
-4. Members of a bucket that are still apart are compared in tiles of bounded size, which return only the
+4. Members of a bucket that are still apart are compared in ``tiles`` of bounded size, which return only the
    links that connect something new.
 
 Shingles are compared by 64-bit hashes.
@@ -13,29 +12,35 @@ Shingles are compared by 64-bit hashes.
 
 from __future__ import annotations
 
-import math
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from daybook.functions.sql import columns, named
-from daybook.llm.arrays import binary_cells, bounds_of, bytes_of, list_cells, mix, owners_of, ranges, runs, sums
+from daybook.llm.arrays import bounds_of, list_cells, mix, sums
+from daybook.llm.buckets import bucket_memberships
 from daybook.llm.components import smallest_connected
 from daybook.llm.corpus import identified, only, stored, texts_of, without
 from daybook.llm.signatures import PartEnum
-from daybook.llm.tasks import Columns, map_groups, map_texts
+from daybook.llm.tasks import Columns, map_texts
+from daybook.llm.tiles import bridges, lay_tiles, partner_counts
 from daybook.llm.words import SPACED_LOWER, Words
 from daybook.operators.layout import join_hot_keys
 from daybook.session import checkpoint
 
-_SHINGLES_PER_SHARD = 1_000_000
-_SHINGLES_PER_BLOCK = 300_000
-_LEAST_WEIGHT_IN_BLOCK = 200
+FOUR_FIFTHS = PartEnum(percent=80)
 
-# A document that has a signature. It is ``one_of_several`` if its own task has met another.
-_HOLDER = np.dtype([("tag", "<u4"), ("doc_id", "<i8"), ("spare", "<i4"), ("upper", "?"), ("one_of_several", "?")])
+
+class _Search(NamedTuple):
+    """All ``documents`` with their representatives, and the buckets, pivots and shingle sets of the candidates."""
+
+    documents: DataFrame
+    memberships: DataFrame
+    pivots: DataFrame
+    sets: DataFrame
 
 
 def _fingerprints(width: int, doc_ids: np.ndarray, texts: pa.Array) -> Columns:
@@ -54,82 +59,6 @@ def _with_representatives(texts: DataFrame, width: int) -> DataFrame:
     )
 
 
-class _Parcels:
-    """Packs the signatures of a task's slices into one row per shard. A signature is its shard and a 32-bit tag.
-
-    The shard is to find out which signatures are shared. Once a task sees that for itself, it sends further
-    holders on a detour that changes with every slice, so a signature of any frequency overloads no shard.
-    """
-
-    def __init__(self, scheme: PartEnum, width: int, shards: int) -> None:
-        self.scheme, self.width, self.shards = scheme, width, shards
-        self._repeated = np.array([shards << 32])
-
-    def __call__(self, doc_ids: np.ndarray, texts: pa.Array) -> Columns:
-        signed = self.scheme.sign(*Words.of(texts, SPACED_LOWER).shingle_sets(self.width))
-        signatures = (signed.hashes % np.uint64(self.shards << 32)).astype(np.int64)
-        order = np.argsort(signatures)
-        signatures = signatures[order]
-        firsts, counts = runs(signatures)
-        known = self._repeated[np.searchsorted(self._repeated, signatures[firsts])] == signatures[firsts]
-        self._repeated = np.sort(np.concatenate([self._repeated, signatures[firsts[~known & (counts > 1)]]]))
-        detoured = order != np.repeat(np.where(known, -1, np.minimum.reduceat(order, firsts)), counts)
-
-        own = [field[order] for field in (doc_ids[signed.sets], signed.spare, signed.upper)]
-        fields = [signatures.astype(np.uint32), *own, np.repeat(known | (counts > 1), counts)]
-        by_route = np.argsort(detoured, kind="stable")
-        holders = np.rec.fromarrays([field[by_route] for field in fields], dtype=_HOLDER)
-        shard, detoured = signatures[by_route] >> 32, detoured[by_route]
-        starts, lengths = runs(detoured, shard)
-        detour = int(mix(doc_ids[:1].astype(np.uint64))[0]) % self.shards
-        route = (shard[starts] + detoured[starts] * detour) % self.shards
-        return {"route": route, "shard": shard[starts], "holders": binary_cells(holders, bounds_of(lengths))}
-
-
-def _shared_in_parcels(parcels: pa.RecordBatch) -> Columns:
-    """The holders of each shared signature on one route, and whether other routes may have ``more``."""
-    data, bounds = bytes_of(parcels["holders"])
-    holders = data.view(_HOLDER)
-    signatures = np.repeat(parcels["shard"].to_numpy(), np.diff(bounds) // _HOLDER.itemsize) << 32 | holders["tag"]
-    order = np.argsort(signatures)
-    firsts, counts = runs(signatures[order])
-    more = np.logical_or.reduceat(holders["one_of_several"][order], firsts)
-    shared = more | (counts > 1)
-    kept, names = holders[order[ranges(firsts[shared], counts[shared])]], ["doc_id", "upper", "spare"]
-    listed = list_cells(pa.StructArray.from_arrays([kept[name] for name in names], names), bounds_of(counts[shared]))
-    return {"signature": signatures[order[firsts[shared]]], "more": more[shared], "holders": listed}
-
-
-def _probes(texts: DataFrame, scheme: PartEnum, width: int, shards: int) -> DataFrame:
-    """The shared signatures of each document, without the commonest ones that it can spare."""
-    # Routes depend on the order of the rows, and a task that is run again must choose the same ones.
-    in_order = texts.sortWithinPartitions("doc_id")
-    parcels = map_texts(in_order, _Parcels(scheme, width, shards), "route bigint, shard bigint, holders binary")
-    schema = "signature bigint, more boolean, holders array<struct<doc_id: bigint, upper: boolean, spare: int>>"
-    shared = stored(map_groups(parcels, ["route"], _shared_in_parcels, schema), "shared-signatures")
-    on_one_route = shared.where("NOT more").selectExpr("*", "size(holders) AS frequency")
-    on_several = shared.where("more").selectExpr("*", "sum(size(holders)) OVER (PARTITION BY signature) AS frequency")
-    return (
-        on_one_route.union(on_several)
-        .selectExpr("signature", "frequency", "inline(holders)")
-        .selectExpr("*", "row_number() OVER (PARTITION BY doc_id, upper ORDER BY frequency DESC, signature) AS place")
-        .where("place > spare")
-        .selectExpr("doc_id", "signature AS bucket")
-    )
-
-
-def _memberships(probes: DataFrame) -> DataFrame:
-    """The members and ``size`` of each bucket of several documents. Of buckets with equal members, one stays."""
-    buckets = (
-        probes.groupBy("bucket")
-        .agg(*columns(size="count(*)", parity="bit_xor(xxhash64(doc_id))", total="sum(hash(doc_id))"))
-        .where("size > 1")
-        .groupBy("size", "parity", "total")
-        .agg(*columns(bucket="min(bucket)"))
-    )
-    return probes.join(buckets.select("bucket", "size"), "bucket")
-
-
 def _pivots(memberships: DataFrame) -> DataFrame:
     """Each candidate's ``pivot``: the member of its buckets, perhaps itself, that has the most bucket mates."""
     weighed = memberships.selectExpr("*", "sum(size) OVER (PARTITION BY doc_id) AS mates")
@@ -142,107 +71,27 @@ def _sets(width: int, doc_ids: np.ndarray, texts: pa.Array) -> Columns:
     return {"doc_id": doc_ids, "shingles": list_cells(shingles.view(np.int64), bounds_of(sizes))}
 
 
+def _search(docs: DataFrame, scheme: PartEnum, width: int) -> _Search:
+    texts = texts_of(docs)
+    documents = checkpoint(_with_representatives(texts, width))
+    n_shingles = documents.where("doc_id = representative").selectExpr("nvl(sum(n_shingles), 0)").first()[0]
+    different = without(texts, documents.where("doc_id != representative"))
+    memberships = checkpoint(bucket_memberships(different, scheme, width, n_shingles))
+    pivots = checkpoint(_pivots(memberships))
+    sets = map_texts(only(texts, pivots), partial(_sets, width), "doc_id bigint, shingles array<bigint>")
+    return _Search(documents, memberships, pivots, stored(sets, "candidate-sets"))
+
+
 def _with_stars(pivots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Add each candidate's ``star``: its pivot if the two are similar, else itself."""
     both = join_hot_keys(pivots.join(sets, "doc_id"), sets.toDF("pivot", "pivot_shingles"), ["pivot"])
     common = "bigint(size(array_intersect(shingles, pivot_shingles)))"
     similar = f"{100 + percent} * {common} >= {percent}L * (size(shingles) + size(pivot_shingles))"
-    weight = f"greatest(size(shingles), {_LEAST_WEIGHT_IN_BLOCK})"
-    return both.selectExpr("doc_id", "pivot", *named(star=f"if(doc_id = pivot OR {similar}, pivot, doc_id)", weight=weight))
-
+    star = f"if(doc_id = pivot OR {similar}, pivot, doc_id)"
+    return both.selectExpr("doc_id", "pivot", *named(star=star, n_shingles="size(shingles)"))
 
-def _with_blocks(candidates: DataFrame) -> DataFrame:
-    """Deal the candidates into blocks of bounded weight. Any deal is right; one that keeps families together is fast.
 
-    A star whose centre is in another star becomes part of that one.
-    """
-    above = candidates.selectExpr("doc_id AS pivot", "pivot AS family", "star AS pivot_star")
-    members = (
-        join_hot_keys(candidates, above, ["pivot"])
-        .selectExpr("doc_id", "family", "weight", "if(star = pivot, pivot_star, star) AS star")
-        .selectExpr("*", "star = family AS core")
-    )
-    pieces = members.groupBy("family", "core").agg(*columns(pieces=f"ceil(sum(weight) / {_SHINGLES_PER_BLOCK})"))
-    return join_hot_keys(members, pieces, ["family", "core"]).selectExpr(
-        "doc_id", "star", "xxhash64(family, core, pmod(xxhash64(doc_id), pieces)) AS block"
-    )
-
-
-def _tiles(memberships: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each document once per tile, a pair of blocks, in which it may meet a bucket mate from another star.
-
-    Of two such mates at least one is a stranger to the bucket's largest star. So blocks that hold only that
-    star's members, of whom there may be very many, never meet each other.
-    """
-    members = checkpoint(memberships.groupBy("doc_id").agg(*columns(own="collect_list(bucket)")).join(blocks, "doc_id"))
-    seats = (
-        members.selectExpr("explode(own) AS bucket", "block", "star")
-        .groupBy("bucket", "block")
-        .agg(*columns(size="count(*)", only_star="if(min(star) = max(star), min(star), NULL)"))
-        .repartition("bucket")
-        .selectExpr("*", "sum(nvl2(only_star, size, 0)) OVER (PARTITION BY bucket, only_star) AS star_size")
-        .selectExpr("*", "max(struct(star_size, only_star)) OVER (PARTITION BY bucket) AS largest")
-        .selectExpr("bucket", "block", "nvl(only_star != largest.only_star, true) AS has_stranger")
-    )
-    seats = checkpoint(seats)
-    wanted = "explode(if(has_stranger, array(true, false), array(true))) AS has_stranger"
-    visits = (
-        seats.selectExpr("bucket", "block", wanted)
-        .join(seats.withColumnRenamed("block", "host"), ["bucket", "has_stranger"])
-        .groupBy("block", "host")
-        .agg(*columns(common="collect_list(bucket)"))
-    )
-    return (
-        members.join(visits, "block")
-        .selectExpr("* EXCEPT (own, common)", "array_intersect(common, own) AS buckets")
-        .where("size(buckets) > 0")
-        .selectExpr("*", *named(first_block="least(block, host)", second_block="greatest(block, host)"))
-    )
-
-
-def _coded_lists(cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return cells.flatten().dictionary_encode().indices.to_numpy(), cells.value_lengths().to_numpy().astype(np.int64)
-
-
-def _links_in_tile(percent: int, tile: pa.RecordBatch) -> Columns:
-    """Compare the bucket mates of a tile that are not yet connected, and return a forest of links."""
-    doc_ids, blocks, hosts, stars = (tile[name].to_numpy().copy() for name in ("doc_id", "block", "host", "star"))
-    (shingles, sizes), (buckets, bucket_counts) = _coded_lists(tile["shingles"]), _coded_lists(tile["buckets"])
-    members, member_counts = owners_of(bucket_counts)[np.argsort(buckets)], np.bincount(buckets)
-    set_bounds, member_bounds = bounds_of(sizes), bounds_of(member_counts)
-    is_own, links = np.zeros(len(shingles), bool), {"one": [], "other": []}
-    for doc, own_buckets in enumerate(np.split(buckets, bounds_of(bucket_counts)[1:-1])):
-        shared = np.bincount(members[ranges(member_bounds[own_buckets], member_counts[own_buckets])])
-        mates = np.flatnonzero(shared[:doc])
-        mates = mates[(stars[mates] != stars[doc]) & (blocks[mates] == hosts[doc])]
-        if not len(mates):
-            continue
-        own = shingles[set_bounds[doc] : set_bounds[doc + 1]]
-        is_own[own] = True
-        common = sums(is_own[shingles[ranges(set_bounds[mates], sizes[mates])]], bounds_of(sizes[mates]))
-        is_own[own] = False
-        similar = mates[100 * common >= percent * (sizes[doc] + sizes[mates] - common)]
-        reached, firsts = np.unique(stars[similar], return_index=True)
-        stars[np.isin(stars, reached)] = stars[doc]
-        links["one"] += [doc_ids[doc]] * len(reached)
-        links["other"] += doc_ids[similar[firsts]].tolist()
-    return links
-
-
-def _spanning_links(texts: DataFrame, scheme: PartEnum, width: int, shards: int) -> DataFrame:
-    """Verified pairs of documents with different sets, enough of them to connect whatever any such pairs connect."""
-    memberships = checkpoint(_memberships(stored(_probes(texts, scheme, width, shards), "probes")))
-    pivots = checkpoint(_pivots(memberships))
-    sets = map_texts(only(texts, pivots), partial(_sets, width), "doc_id bigint, shingles array<bigint>")
-    sets = stored(sets, "candidate-sets")
-    candidates = checkpoint(_with_stars(pivots, sets, scheme.percent))
-    tiles = _tiles(memberships, _with_blocks(candidates)).join(sets, "doc_id")
-    compare = partial(_links_in_tile, scheme.percent)
-    bridges = checkpoint(map_groups(tiles, ["first_block", "second_block"], compare, "one bigint, other bigint"))
-    return candidates.where("doc_id != star").selectExpr("doc_id AS one", "star AS other").union(bridges)
-
-
-def similarity_components(docs: DataFrame, scheme: PartEnum | None = None, width: int = 5) -> DataFrame:
+def similarity_components(docs: DataFrame, scheme: PartEnum = FOUR_FIFTHS, width: int = 5) -> DataFrame:
     """Per document: ``n_shingles``, its ``component_id``, and the first document with an equal set.
 
     Words are split at ASCII white space, with A-Z lowered. A document's set is its distinct runs of ``width``
@@ -253,18 +102,33 @@ def similarity_components(docs: DataFrame, scheme: PartEnum | None = None, width
     whole. Missing and repeated ids are settled by ``corpus.identified``, other columns are ignored, and an
     empty table gives no rows.
     """
-    texts = texts_of(docs)
-    documents = checkpoint(_with_representatives(texts, width))
-    is_first = "doc_id = representative"
-    shingles = documents.where(is_first).selectExpr("nvl(sum(n_shingles), 0)").first()[0]
-    shards = max(math.ceil(shingles / _SHINGLES_PER_SHARD), 4 * docs.sparkSession.sparkContext.defaultParallelism)
-    links = _spanning_links(without(texts, documents.where(f"NOT {is_first}")), scheme or PartEnum(), width, shards)
+    documents, memberships, pivots, sets = _search(docs, scheme, width)
+    candidates = checkpoint(_with_stars(pivots, sets, scheme.percent))
+    spokes = candidates.where("doc_id != star").selectExpr("doc_id AS one", "star AS other")
+    tiles = lay_tiles(memberships, candidates).join(sets, "doc_id")
+    links = spokes.union(checkpoint(bridges(tiles, scheme.percent)))
     components = smallest_connected(links).withColumnRenamed("node", "representative")
     return join_hot_keys(documents, components, ["representative"], "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component, representative) AS component_id", "representative"
     )
 
 
-def drop_near_duplicates(docs: DataFrame, scheme: PartEnum | None = None, width: int = 5) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, scheme: PartEnum = FOUR_FIFTHS, width: int = 5) -> DataFrame:
     """The document with the smallest id of each of the ``similarity_components``, with all its columns."""
     return without(identified(docs), similarity_components(docs, scheme, width).where("doc_id != component_id"))
+
+
+def link_counts(docs: DataFrame, scheme: PartEnum = FOUR_FIFTHS, width: int = 5) -> DataFrame:
+    """Per document, ``n_links``: how many others it is linked with, by the rules of ``similarity_components``.
+
+    Equal sets are counted without being compared. But no link between different sets may be skipped here, so the
+    work for a family of near copies grows with the square of its size.
+    """
+    documents, memberships, pivots, sets = _search(docs, scheme, width)
+    sizes = documents.groupBy(*columns(doc_id="representative"), "n_shingles").agg(*columns(copies="count(*)"))
+    candidates = checkpoint(pivots.join(sizes, "doc_id").selectExpr("*", "doc_id AS star"))
+    tiles = lay_tiles(memberships, candidates).join(sets.join(sizes, "doc_id"), "doc_id")
+    counts = sizes.join(partner_counts(tiles, scheme.percent), "doc_id", "left").selectExpr(
+        *named(representative="doc_id", n_links="copies - 1 + nvl(partners, 0)")
+    )
+    return join_hot_keys(documents, counts, ["representative"]).select("doc_id", "n_links")

@@ -47,7 +47,8 @@ def _templates() -> Iterator[tuple[str, str]]:
     yield "CC0-1.0", "CC0 1.0 Universal"
     for identifier, (name, version) in _GNU_LICENSES.items():
         yield identifier, f"{name}, version {version}"
-        yield identifier, f"{name} as published by the Free Software Foundation, either version {version} of the License"
+        published = "as published by the Free Software Foundation"
+        yield identifier, f"{name} {published}, either version {version} of the License"
     for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
         yield f"CC-{terms}-4.0", f"CC {terms} 4.0"
         yield f"CC-{terms}-4.0", f"Creative Commons {'-'.join(map(_CREATIVE_COMMONS_TERMS.get, terms.split('-')))} 4.0"

@@ -52,6 +52,7 @@ def _catalogue(docs: DataFrame, templates: Sequence[tuple[str, str]], percent: i
     window's similarity to a window of the template from below.
     """
     entries = array(struct(license=literal(name), text=literal(text)) for name, text in templates)
+    shingles = f"transform(sequence(1, n_places), first -> slice(words, first, {_WIDTH}))"
     share = f"ceil(needed / ceil((span + {_STRIDE - 1}) / {_WINDOW}))"
     similarity = f"{share} / ({_WINDOW} + least(n_places, {_WINDOW}) - {share})"
     rows = " ".join(f"WHEN {similarity} >= {least} THEN {rows}" for rows, least in reversed(LEAST_SIMILARITY.items()))
@@ -61,8 +62,9 @@ def _catalogue(docs: DataFrame, templates: Sequence[tuple[str, str]], percent: i
         .select("template", "entry.*")
         .selectExpr("template", "license", f"{_WORDS} AS words", f"size(words) - {_WIDTH - 1} AS n_places")
         .where("n_places > 0")
-        .selectExpr("*", f"array_distinct(transform(sequence(1, n_places), at -> slice(words, at, {_WIDTH}))) AS shingles")
-        .selectExpr("*", *named(needed=f"(size(shingles) * {percent} + 99) DIV 100", span=f"n_places * 100 DIV {percent}"))
+        .selectExpr("*", f"array_distinct({shingles}) AS shingles")
+        .selectExpr("*", f"(size(shingles) * {percent} + 99) DIV 100 AS needed")
+        .selectExpr("*", f"n_places * 100 DIV {percent} AS span")
         .selectExpr("*", f"CASE {rows} ELSE 1 END AS rows")
     )
 
@@ -96,7 +98,8 @@ def _bands(windows: DataFrame, owner: str, miss_chance: float) -> DataFrame:
     def banded(rows: int) -> DataFrame:
         minima = [f"least({', '.join(f'xxhash64({name}, band_no, {row})' for name in names)})" for row in range(rows)]
         numbered = f"explode(sequence(1, {band_count(rows, miss_chance)})) AS band_no"
-        return shingled.where(f"rows = {rows}").selectExpr("*", numbered).selectExpr(owner, f"{_hashed(minima)} AS band")
+        bands = shingled.where(f"rows = {rows}").selectExpr("*", numbered)
+        return bands.selectExpr(owner, f"{_hashed(minima)} AS band")
 
     return reduce(DataFrame.union, map(banded, LEAST_SIMILARITY))
 
@@ -107,10 +110,8 @@ def _retrieve(hits: DataFrame, catalogue: DataFrame, miss_chance: float) -> Data
         "*", f"explode(sequence(1, greatest(n_places - {_WINDOW - 1}, 1))) AS first"
     ).selectExpr("template", "rows", f"slice(words, first, {_WINDOW_WORDS}) AS window")
     both = array(f"slice(around, {first}, {_WINDOW_WORDS})" for first in (1, _STRIDE + 1))
-    text_windows = (
-        checkpoint(hits.selectExpr("doc_id", f"explode({both}) AS window").where(f"size(window) >= {_WIDTH}").distinct())
-        .selectExpr("*", f"explode({array(map(str, LEAST_SIMILARITY))}) AS rows")
-    )
+    windows = hits.selectExpr("doc_id", f"explode({both}) AS window").where(f"size(window) >= {_WIDTH}").distinct()
+    text_windows = checkpoint(windows).selectExpr("*", f"explode({array(map(str, LEAST_SIMILARITY))}) AS rows")
     template_bands = F.broadcast(_bands(template_windows, "template", miss_chance).distinct())
     return _bands(text_windows, "doc_id", miss_chance).join(template_bands, "band").drop("band").distinct()
 
@@ -118,16 +119,18 @@ def _retrieve(hits: DataFrame, catalogue: DataFrame, miss_chance: float) -> Data
 def _verify(hits: DataFrame, retrieved: DataFrame, shingles: DataFrame) -> DataFrame:
     """For each retrieved pair, the stretch of a template's span that holds most of its shingles, if that is enough."""
     # Measured in spans, the stretches of all templates are one long.
-    stretch = "OVER (PARTITION BY doc_id, template ORDER BY position / (span - 0.5D) RANGE BETWEEN CURRENT ROW AND 1 FOLLOWING)"
-    found = struct(license="license", containment="found / n_shingles", n_shingles="n_shingles", start="position", end="end")
+    in_spans = "PARTITION BY doc_id, template ORDER BY position / (span - 0.5D)"
+    stretch = f"OVER ({in_spans} RANGE BETWEEN CURRENT ROW AND 1 FOLLOWING)"
+    measures = named(found=f"size(collect_set(shingle_no) {stretch})", end=f"max(position) {stretch} + {_WIDTH}")
+    notice = "struct(license, found / n_shingles AS containment, n_shingles, position AS start, end)"
     return (
         hits.drop("around")
         .join(F.broadcast(shingles), "shingle")
         .join(retrieved, ["doc_id", "template"], "left_semi")
-        .selectExpr("*", *named(found=f"size(collect_set(shingle_no) {stretch})", end=f"max(position) {stretch} + {_WIDTH}"))
+        .selectExpr("*", *measures)
         .where("found >= needed")
         .groupBy("doc_id", "template")
-        .agg(*columns(notice=f"max_by({found}, struct(found, -position))"))
+        .agg(*columns(notice=f"max_by({notice}, struct(found, -position))"))
     )
 
 
@@ -155,7 +158,7 @@ def find_licenses(
     texts = texts_of(docs)
     catalogue = checkpoint(_catalogue(docs, templates, containment_percent))
     shingles = catalogue.selectExpr(
-        "template", "license", "needed", "span", "size(shingles) AS n_shingles", "posexplode(shingles) AS (shingle_no, shingle)"
+        "* EXCEPT (words, shingles)", "size(shingles) AS n_shingles", "posexplode(shingles) AS (shingle_no, shingle)"
     )
     hits = checkpoint(_hits(texts, shingles))
     matches = _verify(hits, _retrieve(hits, catalogue, miss_chance), shingles)
@@ -164,7 +167,8 @@ def find_licenses(
         return f"round({notice}.n_shingles * (2 * {notice}.containment - 1))"
 
     overlaps = "2 * (least(one.end, other.end) - greatest(one.start, other.start)) > one.end - one.start"
-    best = f"filter(notices, one -> NOT exists(notices, other -> {overlaps} AND {evidence('other')} > {evidence('one')}))"
+    is_beaten = f"exists(notices, other -> {overlaps} AND {evidence('other')} > {evidence('one')})"
+    best = f"filter(notices, one -> NOT {is_beaten})"
     return (
         texts.select("doc_id")
         .join(matches.groupBy("doc_id").agg(*columns(notices="array_sort(collect_list(notice))")), "doc_id", "left")

@@ -49,7 +49,9 @@ SCRIPTS = {
     ),
 }
 
-GENDERS = {name: gender for script in SCRIPTS.values() for gender, names in script.given_names.items() for name in names}
+GENDERS = {
+    name: gender for script in SCRIPTS.values() for gender, names in script.given_names.items() for name in names
+}
 
 # Forms of address, with the gender that each implies.
 TITLES = {

@@ -51,16 +51,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
-def piece_checksums(docs: DataFrame) -> DataFrame:
-    """Pack ``docs`` into sequences of 2,048 tokens, and add a checksum to the ids of each piece."""
-    return packing.pack_by_retrieval(docs, tokenizer_file(), end_id=1).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "* EXCEPT (doc_id, start, length, ids)", "ids"
-    )
-
-
 def retrieval_packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences that are filled with lexical neighbours."""
-    return piece_checksums(tables.documents(spark, data_dir)).drop("ids")
+    return packing.pack_by_retrieval(tables.documents(spark, data_dir), tokenizer_file(), end_id=1).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "seed_id"
+    )
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

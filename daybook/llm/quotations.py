@@ -40,8 +40,9 @@ def _messages(messages: DataFrame) -> DataFrame:
 
 def _passages(messages: DataFrame) -> DataFrame:
     """Each sentence with its quote ``level``, hashed in a form that survives rewrapping and changes of case."""
+    blocks = f"regexp_extract_all({_TIDY_TEXT}, {literal(_BLOCK_OF_ONE_LEVEL)}, 0)"
     return (
-        messages.selectExpr(*_KEY, f"explode(regexp_extract_all({_TIDY_TEXT}, {literal(_BLOCK_OF_ONE_LEVEL)}, 0)) AS block")
+        messages.selectExpr(*_KEY, f"explode({blocks}) AS block")
         .selectExpr("*", "length(regexp_extract(block, '^>*', 0)) AS level")
         .selectExpr(*_KEY, "level", f"explode(split(lower(block), {literal(_PASSAGE_END)})) AS sentence")
         .selectExpr(*_KEY, "level", f"explode(array(trim({_replaced('sentence', _NO_WORD, ' ')}))) AS words")
@@ -55,7 +56,8 @@ def _sources(passages: DataFrame) -> DataFrame:
 
     A passage counts by its length, and less the more often the thread has it, as with greetings and signatures.
     """
-    originals = passages.where("level = 0").groupBy("conv_id", "passage").agg(*columns(source="min(turn)", uses="count(*)"))
+    uses = columns(source="min(turn)", uses="count(*)")
+    originals = passages.where("level = 0").groupBy("conv_id", "passage").agg(*uses)
     return (
         join_hot_keys(passages.where("level > 0"), originals, ["conv_id", "passage"])
         .where("source < turn")

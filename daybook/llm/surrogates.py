@@ -129,6 +129,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, report: str | None = None
     )
     rewrite = F.arrow_udf(lambda texts, edits: _rewrite(texts, edits), "string")
     fresh = {"text": "text", "n_chars": "length(text)"}
+    spans = F.expr("transform(edits, edit -> struct(edit.kind, edit.start, edit.end))")
     changed = (
         only(docs, edits)
         .selectExpr("doc_id", "struct(*) AS old")
@@ -139,7 +140,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, report: str | None = None
                 F.expr(fresh.get(field.name, f"old.{quoted(field.name)}")).cast(field.dataType).alias(field.name)
                 for field in docs.schema
             ),
-            *([F.expr("transform(edits, edit -> struct(edit.kind, edit.start, edit.end))").alias(report)] if report else []),
+            *([spans.alias(report)] if report else []),
         )
     )
     unchanged = without(docs, edits)

@@ -8,7 +8,17 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from daybook.llm.arrays import ODD_MULTIPLIER, binary_cells, bounds_of, bytes_of, hash_spans, mix, owners_of, ranges, runs
+from daybook.llm.arrays import (
+    ODD_MULTIPLIER,
+    binary_cells,
+    bounds_of,
+    bytes_of,
+    hash_spans,
+    mix,
+    owners_of,
+    ranges,
+    runs,
+)
 
 
 def _word_rule(separators: bytes, fold_case: bool) -> bytes:

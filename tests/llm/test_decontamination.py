@@ -25,7 +25,7 @@ def test_sample_matches_sql(spark, sample_dir):
 def test_items_of_every_length_over_a_tiny_vocabulary_match_sql(spark, tmp_path):
     draw = random.Random(0)
     texts = [prose(seed, length, vocabulary=4) for seed, length in enumerate([*range(1, 16), 13, 30, 40])]
-    benchmark = [{"item_id": item_id, "text": text} for item_id, text in enumerate([*texts[1:], "Éa, b", "", "?!", None])]
+    benchmark = [{"item_id": n, "text": text} for n, text in enumerate([*texts[1:], "Éa, b", "", "?!", None])]
     benchmark += [benchmark[12], {"item_id": 12, "text": "another text"}, {"item_id": None, "text": "no id"}]
     docs = [f"{prose(seed, seed, 6)} {draw.choice(texts).upper()}-{prose(seed, 9, 6)}" for seed in range(60)]
     docs += [*texts, texts[-1][3:], texts[-1][:-3], "éa b", "ÉA_B", "there is no id", "another text", "", None]

@@ -6,12 +6,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from daybook.llm import jaccard, queries
+from daybook.llm import queries, tiles
+from daybook.llm.buckets import bucket_memberships
 from daybook.llm.components import smallest_connected
-from daybook.llm.jaccard import drop_near_duplicates, similarity_components
+from daybook.llm.jaccard import drop_near_duplicates, link_counts, similarity_components
 from daybook.llm.signatures import PartEnum
 from tests.llm.support import ODD_TEXTS, by_id, documents, no_documents, odd_documents, prose
-from tests.support.frames import frame, read_rows, rows_of
+from tests.support.frames import frame, read_rows, rows_of, without_coalescing
 
 
 def shingle_set(text, width=5):
@@ -46,7 +47,8 @@ def edited(draw, text, edits):
 def families():
     """Near copies on both sides of the threshold, a chain, a large crowd, shared boilerplate and tiny texts."""
     draw = random.Random(0)
-    texts = [edited(draw, prose(size, size), draw.randrange(size // 20 + 2)) for size in range(6, 400, 13) for _ in range(6)]
+    sizes = [size for size in range(6, 400, 13) for _ in range(6)]
+    texts = [edited(draw, prose(size, size), draw.randrange(size // 20 + 2)) for size in sizes]
     texts += [edited(draw, prose(1000, 150), draw.randrange(9)) for _ in range(400)]
     texts += [" ".join(prose(1001, 600).split()[start : start + 100]) for start in range(0, 500, 9)]
     texts += [f"{prose(1002, 60)} {prose(seed, draw.randrange(30))}" for seed in range(2000, 2150)]
@@ -77,25 +79,30 @@ def test_sample_matches_all_pairs(spark, sample_dir):
 
 @pytest.mark.parametrize(("scheme", "width"), [(PartEnum(), 5), (PartEnum(65, 4, 2), 3)], ids=str)
 def test_families_cut_into_many_blocks_match_all_pairs(spark, monkeypatch, scheme, width):
-    monkeypatch.setattr(jaccard, "_SHINGLES_PER_BLOCK", 8000)
+    monkeypatch.setattr(tiles, "_SHINGLES_PER_BLOCK", 8000)
     texts = families()
     found = components_in(similarity_components(documents(spark, texts), scheme, width))
     assert found == all_pairs_components(dict(enumerate(texts)), scheme.percent, width)
 
 
+def test_every_link_is_counted_once(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "_SHINGLES_PER_BLOCK", 20_000)
+    sets = list(map(shingle_set, families()))
+    expected = [sum(5 * len(one & other) >= 4 * len(one | other) > 0 for other in sets) - bool(one) for one in sets]
+    found = by_id(link_counts(documents(spark, families())))
+    assert [found[doc_id]["n_links"] for doc_id in range(len(sets))] == expected
+
+
 def test_boilerplate_makes_no_candidates(spark):
     docs = documents(spark, [f"{prose(0, 50)} {prose(seed, 100)}" for seed in range(1, 400)])
-    assert jaccard._probes(docs, PartEnum(), 5, shards=4).isEmpty()
+    assert bucket_memberships(docs, PartEnum(), 5, n_shingles=60_000).isEmpty()
 
 
 def test_components_of_a_long_chain_and_a_star_over_many_tasks(spark):
     links = [(node, node + 1) for node in range(5, 600)] + [(5000, leaf) for leaf in range(1000, 1500)]
     links = frame(spark, {"one": "bigint", "other": "bigint"}, [{"one": one, "other": other} for one, other in links])
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with without_coalescing(spark):
         found = {row["node"]: row["component"] for row in rows_of(smallest_connected(links))}
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert found == dict.fromkeys(range(5, 601), 5) | dict.fromkeys([*range(1000, 1500), 5000], 1000)
 
 

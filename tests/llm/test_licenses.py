@@ -60,7 +60,8 @@ def test_scattered_shingles_are_no_notice_and_two_notices_are_two(spark):
 
 
 def test_sample(spark, sample_dir):
-    found, wanted = by_id(queries.license_notices(spark, sample_dir)), {text: set(shingles(text)) for _, text in TEMPLATES}
+    found = by_id(queries.license_notices(spark, sample_dir))
+    wanted = {text: set(shingles(text)) for _, text in TEMPLATES}
     for doc in read_rows(sample_dir, "documents"):
         have = set(shingles(doc["text"]))
         names = {name for name, text in TEMPLATES if have & wanted[text] and best_containment(doc["text"], text) >= 0.8}

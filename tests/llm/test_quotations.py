@@ -76,7 +76,8 @@ def test_odd_rows_and_empty_table(spark):
     rows = [(1, -5, None, long_text), (1, 0, "a", None), (1, 2, "a", "copy"), (1, 2, "a", "copy"), (1, 2, "b", "")]
     rows += [(1, 9, "b", textwrap.indent(long_text, "> ") + "\nYes."), (None, 0, "a", "lost"), (1, None, "a", "lost")]
     rows += [(2, 7, "a", ">" * 5000 + " copy")]
-    linked = link_replies(messages(spark, rows).selectExpr("*", "1 AS parent", "1 AS depth", "1 AS level", "1 AS count"))
+    clashing = [f"1 AS {name}" for name in ("parent", "depth", "level", "count")]
+    linked = link_replies(messages(spark, rows).selectExpr("*", *clashing))
     assert listed(linked, "turn", "parent", "text") == [
         (-5, None, long_text),
         (0, -5, ""),

@@ -9,7 +9,7 @@ import pytest
 from daybook.llm import corpus, queries
 from daybook.llm.sharding import FeistelPermutation, assign_shards, write_shards
 from tests.llm.support import ODD_TEXTS, by_id, documents, no_documents, odd_documents
-from tests.support.frames import plan_of, read_rows
+from tests.support.frames import plan_of, read_rows, without_coalescing
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 4, 5, 16, 17, 1000, 4097])
@@ -41,12 +41,9 @@ def test_sample_places_follow_from_the_rank_of_the_id(spark, sample_dir):
 def test_result_depends_neither_on_partitions_nor_on_the_kind_of_join(spark, monkeypatch):
     expected = by_id(assign_shards(documents(spark, ["same"] * 500, partitions=1), 7, seed=5))
     monkeypatch.setattr(corpus, "BROADCAST_ROWS", 10)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with without_coalescing(spark):
         sharded = assign_shards(documents(spark, ["same"] * 500, partitions=9), 7, seed=5)
         assert by_id(sharded) == expected and "SortMergeJoin" in plan_of(sharded)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_written_shards_are_in_slot_order(spark, tmp_path):

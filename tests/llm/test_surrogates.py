@@ -2,6 +2,7 @@
 
 import ipaddress
 import re
+from itertools import product
 
 from daybook.llm import queries
 from daybook.llm.entities import luhn_remainder
@@ -54,7 +55,8 @@ def test_formats_and_check_digits_are_kept(spark):
 
 
 def test_names_keep_gender_script_and_coreference(spark):
-    texts = ["Mary Quill met John Quill and Mary left", "Dr. Quill waved", "Иван Тестов и Ольга Тестова", "Νίκος Δοκιμάκης"]
+    texts = ["Mary Quill met John Quill and Mary left", "Dr. Quill waved"]
+    texts += ["Иван Тестов и Ольга Тестова", "Νίκος Δοκιμάκης"]
     english, title, russian, greek = (text.split() for text in rewritten(spark, texts))
     assert not {*english, *russian, *greek} & {"Mary", "John", "Quill", "Иван", "Ольга", "Тестов", "Νίκος", "Δοκιμάκης"}
     assert english[0] == english[6] and english[1] == english[4] == title[1] and title[::2] == ["Dr.", "waved"]
@@ -73,7 +75,7 @@ def test_one_entity_has_one_surrogate_that_only_the_key_changes(spark):
 
 
 def test_crowded_kinds_stay_distinct_from_each_other_and_from_real_values(spark):
-    addresses = [f"{a}.{b}.{c}.{d}" for a in range(1, 8) for b in range(1, 10) for c in range(1, 10) for d in range(1, 10)]
+    addresses = [".".join(octets) for octets in product("1234567", *["123456789"] * 3)]
     people = [f"{name.capitalize()} Quill" for name in GENDERS]
     new = rewritten(spark, addresses + people)
     assert len(set(new)) == len(new) and not set(new) & {*addresses, *people}
@@ -99,5 +101,6 @@ def test_odd_rows_and_empty_table(spark):
     assert {doc_id: row["text"] for doc_id, row in found.items()} == dict(list(ODD_TEXTS.items())[:-1])
     assert re.fullmatch(r"😀 Ms (?!Quill)\w+, last", changed["text"]) and changed["n_chars"] == len(changed["text"])
     assert changed["replaced"] == [{"kind": "surname", "start": 5, "end": 10}] and found[1]["replaced"] == []
-    assert changed["old"] == changed["edits"] == changed["a.b c"] == "extra" and set(result.columns) == set(docs.columns)
+    assert changed["old"] == changed["edits"] == changed["a.b c"] == "extra"
+    assert set(result.columns) == set(docs.columns)
     assert replace_personal_data(no_documents(spark), KEY).isEmpty()

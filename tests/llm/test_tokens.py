@@ -13,7 +13,7 @@ from daybook.llm import queries, tokens
 from daybook.llm.token_files import read_token_files, write_token_files
 from daybook.llm.tokens import Encoder, tokenizer_file
 from tests.llm.support import ODD_TEXTS, by_id, documents, no_documents, odd_documents, prose
-from tests.support.frames import read_rows, rows_of
+from tests.support.frames import read_rows, rows_of, without_coalescing
 
 
 def plain_ids(texts, end_id, name="byte_bpe_50k.json"):
@@ -51,11 +51,8 @@ def test_sample_round_trip(spark, sample_dir):
 @pytest.mark.parametrize(("end_id", "id_type"), [(2, "<u2"), (70_000, "<u4")])
 def test_parts_are_flat_files_that_join_up_at_their_bases(spark, tmp_path, end_id, id_type):
     texts, folder = [prose(seed, seed) for seed in range(200)], tmp_path / "token files"
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with without_coalescing(spark):
         manifest = rows_of(write_token_files(documents(spark, texts), str(folder), tokenizer_file(), end_id))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(manifest) > 1
     expected, ids, starts = plain_ids(texts, end_id), [], []
     for part in sorted(manifest, key=lambda part: part["part"]):
