@@ -47,4 +47,5 @@ def test_a_damaged_archive_gives_all_of_its_records_or_none():
             damaged = bytearray(intact)
             damaged[draw.randrange(len(intact))] = draw.randrange(256)
             chunks = list(read_member(bytes(damaged), "Bank_Churn.csv"))
-            assert chunks in ([], [(["Id", "Name"], 0, [["1", "one"]] * 20)])
+            whole = [(None, ["Id", "Name"], None, None), (None, ["Id", "Name"], 0, [["1", "one"]] * 20)]
+            assert chunks in (whole, [("unreadable", None, None, None)], [("member_missing", None, None, None)])
