@@ -63,8 +63,8 @@ def identified(docs: DataFrame, key: Sequence[str] = _ID) -> DataFrame:
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of the ``identified`` documents. Null is empty, and invalid UTF-8 is U+FFFD."""
-    return identified(docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(nvl(string(text), '')) AS text"))
+    """``doc_id`` and ``text`` of the ``identified`` documents. A null text is empty; other columns are not read."""
+    return identified(docs.selectExpr("bigint(doc_id) AS doc_id", "nvl(string(text), '') AS text"))
 
 
 def with_running_total(narrow: DataFrame, order: Sequence[str], weight: Sql, name: str) -> DataFrame:

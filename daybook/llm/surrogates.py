@@ -17,7 +17,7 @@ from daybook.functions.sql import columns
 from daybook.llm import entities
 from daybook.llm.corpus import identified, only, quoted, texts_of, without
 from daybook.llm.entities import Mention
-from daybook.llm.tasks import Columns, map_texts, supply_library
+from daybook.llm.tasks import Columns, map_texts, repaired, supply_library
 from daybook.operators.layout import join_hot_keys
 from daybook.session import checkpoint
 
@@ -105,7 +105,7 @@ def _rewrite(texts: pa.Array, edits: pa.Array) -> pa.Array:
             done = end
         return "".join([*pieces, text[done:]])
 
-    return pa.array(map(rewritten, texts.to_pylist(), edits.to_pylist()), pa.string())
+    return pa.array(map(rewritten, repaired(texts).to_pylist(), edits.to_pylist()), pa.string())
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, report: str | None = None) -> DataFrame:
@@ -134,7 +134,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, report: str | None = None
         only(docs, edits)
         .selectExpr("doc_id", "struct(*) AS old")
         .join(edits, "doc_id")
-        .withColumn("text", rewrite(F.make_valid_utf8("old.text"), "edits"))
+        .withColumn("text", rewrite("old.text", "edits"))
         .select(
             *(
                 F.expr(fresh.get(field.name, f"old.{quoted(field.name)}")).cast(field.dataType).alias(field.name)

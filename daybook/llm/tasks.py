@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -42,7 +42,16 @@ def supply_library(spark: SparkSession) -> None:
     _supplied_contexts.add(context)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def repaired(texts: pa.Array) -> pa.Array:
+    """The texts with U+FFFD for invalid UTF-8, which Spark lets through. Arrow checks far faster than Spark could."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()], texts.type)
+    return texts
+
+
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each holds ``SLICE_BYTES`` of ``text`` and at most one document more."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
@@ -67,7 +76,7 @@ def map_texts(texts: DataFrame, function: Callable[[np.ndarray, pa.Array], Colum
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            yield build(function(rows["doc_id"].to_numpy(), rows["text"]))
+            yield build(function(rows["doc_id"].to_numpy(), repaired(rows["text"])))
 
     return texts.select("doc_id", "text").mapInArrow(run, schema)
 

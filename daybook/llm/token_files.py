@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.llm.arrays import binary_cells, runs
 from daybook.llm.corpus import texts_of
-from daybook.llm.tasks import batch_builder, supply_library, text_slices
+from daybook.llm.tasks import batch_builder, repaired, supply_library, text_slices
 from daybook.llm.tokens import ID_TYPE, encoder
 from daybook.sources.filesystem import Folder
 
@@ -56,7 +56,7 @@ def _write_part(slices: Iterator[pa.RecordBatch], folder: str, tokenizer_path: s
         offsets_file.write(np.zeros(1, "<u8").tobytes())
         for rows in slices:
             doc_ids = rows["doc_id"].to_numpy()
-            ids, bounds = tokenizer.encode(rows["text"], end_id)
+            ids, bounds = tokenizer.encode(repaired(rows["text"]), end_id)
             ids_file.write(ids.astype(f"<u{id_bytes}").tobytes())
             offsets_file.write((bounds[1:] + entry["n_tokens"]).astype("<u8").tobytes())
             docs_file.write(doc_ids.astype("<i8").tobytes())

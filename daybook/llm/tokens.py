@@ -12,22 +12,34 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from daybook.llm.arrays import binary_cells, bounds_of, bytes_of, hash_spans, list_cells
+from daybook.llm.arrays import binary_cells, bounds_of, bytes_of, hash_spans, list_cells, ranges
 
 ID_TYPE = np.dtype("<u4")
 
 _MEMORY_BYTES = 64 << 20
-_PIECES_PER_CALL = 256
+_PIECES_PER_CALL = 512
 
+_OTHER, _GAP, _VISIBLE, _LETTER, _PUNCTUATION = range(5)
+_CLASSES = {
+    # The UTF-8 bytes with which no white-space character begins.
+    **dict.fromkeys([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)], _VISIBLE),
+    **dict.fromkeys(string.ascii_letters.encode(), _LETTER),
+    **dict.fromkeys(string.punctuation.encode(), _PUNCTUATION),
+    **dict.fromkeys(b" \n", _GAP),
+}
+_CLASS_OF_BYTE = bytes(_CLASSES.get(byte, _OTHER) for byte in range(256))
 
-def _byte_class(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
 
+def _byte_classes(data: np.ndarray) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(_CLASS_OF_BYTE), np.uint8)
 
-_LETTER = _byte_class(string.ascii_letters.encode())
-_PUNCTUATION = _byte_class(string.punctuation.encode())
-# The UTF-8 bytes with which no white-space character begins.
-_OPENS_VISIBLE = _byte_class(bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
+
+def _opens_word(classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each place between bytes, whether a gap and a visible character of the same text follow."""
+    opens = np.zeros(len(classes) + 1, bool)
+    opens[:-2] = (classes[:-1] == _GAP) & (classes[1:] >= _VISIBLE)
+    opens[bounds - 1] = False
+    return opens
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -109,25 +121,26 @@ class Encoder:
 
     def _encode_cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = bytes_of(texts)
-        gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        marks = np.flatnonzero(_PUNCTUATION.take(data[1:])) + 1
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[gaps] = _OPENS_VISIBLE[data[gaps + 1]]
-        is_cut[marks] = _LETTER[data[marks - 1]]
-        # White space that ends a text has no word after it, whatever the next text begins with.
-        is_cut[bounds - 1] = False
+        classes = _byte_classes(data)
+        is_cut = _opens_word(classes, bounds)
+        is_cut[1:-1] |= (classes[:-1] == _LETTER) & (classes[1:] == _PUNCTUATION)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
         pieces = binary_cells(data, cuts).dictionary_encode()
-        encoded = self._memory.ids_of(pieces.dictionary).take(pieces.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        encoded, codes = self._memory.ids_of(pieces.dictionary), pieces.indices.to_numpy()
+        sizes = np.diff(encoded.offsets).take(codes)
+        ids = encoded.values.to_numpy().take(ranges(encoded.offsets.to_numpy().take(codes), sizes))
+        return ids, bounds_of(sizes)[np.searchsorted(cuts, bounds)]
 
     def _tokenize(self, pieces: pa.Array) -> pa.Array:
-        spellings = pieces.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        """Pieces that open a word stay apart even when written together, and one text costs less than many."""
+        data, bounds = bytes_of(pieces)
+        apart = np.union1d(0, bounds[~_opens_word(_byte_classes(data), bounds)[bounds]])
+        spellings = binary_cells(data, apart).view(pa.large_string()).to_pylist()
         [result] = self._tokenizer.encode_batch_fast([spellings], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(result.ids, ID_TYPE)
-        return list_cells(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bytes_of(pieces)[1]))
+        return list_cells(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
 
 @lru_cache(maxsize=1)

@@ -80,3 +80,10 @@ def test_empty_table_and_only_empty_texts(spark, tmp_path):
     assert read_token_files(spark, f"{tmp_path}/none").isEmpty()
     write_token_files(documents(spark, [None, ""]), f"{tmp_path}/blank", tokenizer_file(), 2)
     assert [unpacked(row["ids"]) for row in rows_of(read_token_files(spark, f"{tmp_path}/blank"))] == [[2], [2]]
+
+
+def test_invalid_bytes_are_read_as_replacement_characters(spark, tmp_path):
+    # The corrupted text is made up for the test.
+    docs = spark.range(1).selectExpr("id AS doc_id", "concat('a ', string(unhex(concat('F', id))), ' b') AS text")
+    write_token_files(docs, str(tmp_path), tokenizer_file(), 2)
+    assert [unpacked(read_token_files(spark, str(tmp_path)).first().ids)] == plain_ids(["a \ufffd b"], 2)
