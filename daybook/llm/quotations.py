@@ -16,22 +16,23 @@ from daybook.session import checkpoint
 _KEY = ["conv_id", "turn"]
 _TURNS_PER_BLOCK = 4096
 
-_MARKER = r"(?md)(?:^|\G)[ \t]*+>[ \t]?"
-_ATTRIBUTION = r"(?md)^[^\n]*(?:wrote|writes|schrieb[^\n:]*|a écrit|escribió) ?:[ \t\r]*+\n(?=\s*+>)"
-_BLOCK_OF_ONE_LEVEL = r"(?md)^(>*+)[^\n]*+(?:\n\1(?!>)[^\n]*+)*+"
-_QUOTED_LINES = r"(?md)(?:^>[^\n]*+\n?)++\s*+"
-_PASSAGE_END = r"[.!?。！？…](?=\s|$)|\n[> \t\r]*+(?=\n)"
-_NO_WORD = r"[^\p{L}\p{N}]+"
-_OUTER_SPACE = r"\A\s+|(?<!\s)\s++\z"
+# These apply to a text with a line break put in front, so that every line begins with one.
+_ATTRIBUTION = r"\n[^\n]*+(?<=(?:wrote|writes|schrieb|a écrit|escribió) ?:[ \t]?\r?)(?=\s++>)"
+_SPACE_BEFORE_MARKER = r"([\n>])[ \t]++(?=>)"
+_BLOCK_OF_ONE_LEVEL = r"\n(>*+)[^\n]*+(?:\n\1(?!>)[^\n]*+)*+"
+_QUOTED_LINE = r"\n[ \t]*+>[^\n]*+(?:\n[ \t\r]*+(?=\n))*+"
+
+_SENTENCE_OR_PARAGRAPH_END = r"[.!?。！？…\n](?:(?<!\n)(?![a-z0-9])|(?=[> \t\r]*+\n))"
+_PUNCTUATION = r"[^a-z \p{L}\p{N}]+"
 
 
 def _replaced(text: Sql, pattern: str, replacement: str = "") -> Sql:
     return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
 
 
-# Every way of writing the markers becomes '>>', and the lines that announce a quotation go.
-_TIDY_TEXT = f"if(contains(text, '>'), {_replaced(_replaced('text', _MARKER, '>'), _ATTRIBUTION)}, text)"
-_OWN_TEXT = _replaced(_replaced(_TIDY_TEXT, _QUOTED_LINES), _OUTER_SPACE)
+_UNATTRIBUTED = _replaced(r"concat('\n', text)", _ATTRIBUTION)
+_TIDY_TEXT = _replaced(_UNATTRIBUTED, _SPACE_BEFORE_MARKER, "$1")
+_OWN_TEXT = rf"btrim({_replaced(_UNATTRIBUTED, _QUOTED_LINE)}, ' \t\r\n')"
 
 
 def _messages(messages: DataFrame) -> DataFrame:
@@ -41,11 +42,12 @@ def _messages(messages: DataFrame) -> DataFrame:
 def _passages(messages: DataFrame) -> DataFrame:
     """Each sentence with its quote ``level``, hashed in a form that survives rewrapping and changes of case."""
     blocks = f"regexp_extract_all({_TIDY_TEXT}, {literal(_BLOCK_OF_ONE_LEVEL)}, 0)"
+    letters = f"replace({_replaced('sentence', _PUNCTUATION)}, ' ')"
     return (
         messages.selectExpr(*_KEY, f"explode({blocks}) AS block")
-        .selectExpr("*", "length(regexp_extract(block, '^>*', 0)) AS level")
-        .selectExpr(*_KEY, "level", f"explode(split(lower(block), {literal(_PASSAGE_END)})) AS sentence")
-        .selectExpr(*_KEY, "level", f"explode(array(trim({_replaced('sentence', _NO_WORD, ' ')}))) AS words")
+        .selectExpr("*", r"length(regexp_extract(block, '^\n(>*)', 1)) AS level")
+        .selectExpr(*_KEY, "level", f"explode(split(lower(block), {literal(_SENTENCE_OR_PARAGRAPH_END)})) AS sentence")
+        .selectExpr(*_KEY, "level", f"explode(array({letters})) AS words")
         .where("words != ''")
         .selectExpr(*_KEY, "level", "xxhash64(words) AS passage", "length(words) AS size")
     )
