@@ -6,6 +6,7 @@ import hmac
 import random
 from collections import defaultdict
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,9 @@ from daybook.session import checkpoint
 KEY_SETTING = "spark.daybook.surrogates.secret"
 
 _ENTITY = ["kind", "identity"]
-_PROPOSALS_PER_PASS = 8
+# The number of each pass's first proposal. Collisions are rare, so the first pass makes only two.
+_FIRST_PROPOSALS = (0, 2, *range(16, 257, 16))
 _PROPOSALS_PER_LATITUDE = 4
-_MOST_PASSES = 32
 
 
 def session_key(spark: SparkSession) -> bytes:
@@ -77,8 +78,8 @@ def assign_surrogates(mentions: DataFrame, key: bytes) -> DataFrame:
     propose = F.arrow_udf(lambda wanted: _propose(key, wanted), "string")
     waiting = checkpoint(mentions.groupBy(*_ENTITY).agg(*columns(gender="max(gender)")))
     taken, settled = waiting.selectExpr("kind", "identity AS surrogate"), []
-    for first in range(0, _MOST_PASSES * _PROPOSALS_PER_PASS, _PROPOSALS_PER_PASS):
-        attempts = waiting.selectExpr("*", f"explode(sequence({first}, {first + _PROPOSALS_PER_PASS - 1})) AS attempt")
+    for first, beyond in pairwise(_FIRST_PROPOSALS):
+        attempts = waiting.selectExpr("*", f"explode(sequence({first}, {beyond - 1})) AS attempt")
         won = (
             attempts.withColumn("surrogate", propose(F.struct(*attempts.columns)))
             .unionByName(taken.selectExpr("*", "-1 AS attempt"), allowMissingColumns=True)
