@@ -41,21 +41,23 @@ _AS_LANDED = named(
 
 def _store(
     lake: Lake, folder: str, source: str, dates: Sequence[date], table: StoredTable, shown: Sequence[str]
-) -> None:
-    """Replace ``dates`` in a table by the files' records, and note per date how many files were set aside."""
+) -> StoredFiles:
+    """Replace ``dates`` in a table by the files' records, and in the quarantine by all that is set aside."""
     formats, typed = _SOURCES[source]
     files = StoredFiles(lake.spark, source, dated_folders(lake.spark, f"{folder}/{source}", dates))
     with cached(typed(files.records(formats)).selectExpr("*", *_AS_LANDED)) as parsed:
         records = table.clustered(parsed.where("reason IS NULL").select(*shown))
-        rejected = parsed.where("reason IS NOT NULL")
-        unreadable = rejected.where("record_no IS NULL").select("process_date", "reason")
-        entries = with_blank_days(files.names().unionByName(unreadable, allowMissingColumns=True), dates)
-        totals = columns(files="count(object_key)", quarantined_files="count(reason)")
-        counts = entries.groupBy("process_date").agg(*totals)
-        aside = rejected.select(*STORED_FILE, "reason")
-        store = partial(lake.store, table, records, dates, quarantine=f"files/{source}", rejected=aside)
-        _, counted = in_parallel(lake.spark, [store, partial(_file_counts(lake, source).draft, counts, dates)])
-        counted.commit()
+        rejected = parsed.where("reason IS NOT NULL").select(*STORED_FILE, "record_no", "reason")
+        lake.store(table, records, dates, quarantine=f"files/{source}", rejected=rejected)
+    return files
+
+
+def _count_files(lake: Lake, source: str, dates: Sequence[date], files: StoredFiles) -> None:
+    """Note per date how many files there were, and how many of them the quarantine holds whole."""
+    unreadable = lake.quarantine(f"files/{source}").read(dates).where("record_no IS NULL")
+    entries = files.names().unionByName(unreadable.select("process_date", "reason"), allowMissingColumns=True)
+    totals = columns(files="count(object_key)", quarantined_files="count(reason)")
+    _file_counts(lake, source).replace(with_blank_days(entries, dates).groupBy("process_date").agg(*totals), dates)
 
 
 def _file_counts(lake: Lake, source: str) -> StoredTable:
@@ -89,7 +91,8 @@ def import_history(
 
     def adopt(source: str) -> None:
         own_dates = _dates(lake, folder, source, dates)
-        _store(lake, folder, source, own_dates, lake.bronze(source), list(BRONZE[source]))
+        files = _store(lake, folder, source, own_dates, lake.bronze(source), list(BRONZE[source]))
+        _count_files(lake, source, own_dates, files)
         publish_reports(lake, source, own_dates)
 
     in_parallel(lake.spark, [partial(adopt, source) for source in sources])
