@@ -8,14 +8,14 @@ functions are used.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.sql import Sql, array, columns, literal, named, struct
-from daybook.llm.corpus import texts_of
+from daybook.llm.corpus import broadcast_if_small, texts_of
 from daybook.llm.license_texts import TEMPLATES
 from daybook.session import checkpoint
 
@@ -28,8 +28,8 @@ _WINDOW_WORDS = _WINDOW + _WIDTH - 1
 # For each number of rows in a band, the least similarity of two windows that it serves.
 LEAST_SIMILARITY = {1: 1 / (2 * _WINDOW - 1), 2: 0.3}
 
-# The catalogue is broadcast, with some hundreds of bands for each of its words.
-_MOST_TEMPLATE_CHARACTERS = 100_000
+# This bounds the shingles that are broadcast. A larger catalogue takes several scans of the texts.
+CHARACTERS_PER_SCAN = 1_000_000
 
 
 def band_count(rows: int, miss_chance: float) -> int:
@@ -45,6 +45,17 @@ def _hashed(shingle: Sequence[Sql]) -> Sql:
     return f"xxhash64({', '.join(shingle)})"
 
 
+def _batches(templates: Sequence[tuple[str, str]]) -> Iterator[Sequence[tuple[str, str]]]:
+    """The templates of one scan after another."""
+    first = characters = 0
+    for place, (_, text) in enumerate(templates):
+        if characters + len(text) > CHARACTERS_PER_SCAN:
+            yield templates[first:place]
+            first, characters = place, 0
+        characters += len(text)
+    yield templates[first:]
+
+
 def _catalogue(docs: DataFrame, templates: Sequence[tuple[str, str]], percent: int) -> DataFrame:
     """Each template with the shingles a match ``needed``, the ``span`` it may have, and the ``rows`` of its bands.
 
@@ -112,7 +123,7 @@ def _retrieve(hits: DataFrame, catalogue: DataFrame, miss_chance: float) -> Data
     both = array(f"slice(around, {first}, {_WINDOW_WORDS})" for first in (1, _STRIDE + 1))
     windows = hits.selectExpr("doc_id", f"explode({both}) AS window").where(f"size(window) >= {_WIDTH}").distinct()
     text_windows = checkpoint(windows).selectExpr("*", f"explode({array(map(str, LEAST_SIMILARITY))}) AS rows")
-    template_bands = F.broadcast(_bands(template_windows, "template", miss_chance).distinct())
+    template_bands = broadcast_if_small(_bands(template_windows, "template", miss_chance).distinct())
     return _bands(text_windows, "doc_id", miss_chance).join(template_bands, "band").drop("band").distinct()
 
 
@@ -134,6 +145,16 @@ def _verify(hits: DataFrame, retrieved: DataFrame, shingles: DataFrame) -> DataF
     )
 
 
+def _scan(texts: DataFrame, templates: Sequence[tuple[str, str]], percent: int, miss_chance: float) -> DataFrame:
+    """The ``notice`` of each of some templates in each text that has one."""
+    catalogue = checkpoint(_catalogue(texts, templates, percent))
+    shingles = catalogue.selectExpr(
+        "* EXCEPT (words, shingles)", "size(shingles) AS n_shingles", "posexplode(shingles) AS (shingle_no, shingle)"
+    )
+    hits = checkpoint(_hits(texts, shingles))
+    return _verify(hits, _retrieve(hits, catalogue, miss_chance), shingles)
+
+
 def find_licenses(
     docs: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
@@ -146,22 +167,19 @@ def find_licenses(
     in lower case. A template matches if ``containment_percent`` of its distinct three-word shingles lie within a
     stretch that is longer than the template by that ratio at most. A copy with changed or inserted words that
     matches fails to be retrieved with less than ``miss_chance``. Of matches that mostly overlap, such as two
-    versions of one license, the one with the most shingles found, less those missing, stays.
+    versions of one license, the one with the most shingles found, less those missing, stays. There may be any
+    number of templates; the texts are read once for every ``CHARACTERS_PER_SCAN`` of them.
 
     Null and empty texts get empty lists, and texts of any length are searched whole. Missing and repeated ids
     are settled by ``corpus.identified``, other columns are ignored, and an empty table gives no rows.
     """
-    if not 0 < sum(len(text) for _, text in templates) <= _MOST_TEMPLATE_CHARACTERS:
-        raise ValueError(f"give 1 to {_MOST_TEMPLATE_CHARACTERS} characters of templates in one scan")
+    if not 0 < max((len(text) for _, text in templates), default=0) <= CHARACTERS_PER_SCAN:
+        raise ValueError(f"give at least one template, and none of over {CHARACTERS_PER_SCAN} characters")
     if not (0 < containment_percent <= 100 and 0 < miss_chance < 1):
         raise ValueError("the containment must be 1 to 100 percent, and the chance of a miss between 0 and 1")
     texts = texts_of(docs)
-    catalogue = checkpoint(_catalogue(docs, templates, containment_percent))
-    shingles = catalogue.selectExpr(
-        "* EXCEPT (words, shingles)", "size(shingles) AS n_shingles", "posexplode(shingles) AS (shingle_no, shingle)"
-    )
-    hits = checkpoint(_hits(texts, shingles))
-    matches = _verify(hits, _retrieve(hits, catalogue, miss_chance), shingles)
+    scans = [_scan(texts, batch, containment_percent, miss_chance) for batch in _batches(templates)]
+    matches = reduce(DataFrame.union, scans)
 
     def evidence(notice: str) -> Sql:
         return f"round({notice}.n_shingles * (2 * {notice}.containment - 1))"

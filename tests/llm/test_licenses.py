@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from daybook.llm import queries
+from daybook.llm import corpus, licenses, queries
 from daybook.llm.license_texts import TEMPLATES
 from daybook.llm.licenses import LEAST_SIMILARITY, band_count, find_licenses
 from tests.llm.support import ODD_TEXTS, by_id, documents, no_documents, odd_documents, prose
@@ -33,6 +33,15 @@ def test_each_notice_is_found_and_told_from_its_relatives(spark):
     assert [found[n]["licenses"] for n in range(len(texts))] == [[name] for name, _ in TEMPLATES]
 
 
+def test_a_catalogue_too_large_for_one_scan_or_a_broadcast_gives_the_same_notices(spark, monkeypatch):
+    docs = documents(spark, [f"{prose(n, n)} {text}" for n, (_, text) in enumerate(TEMPLATES)])
+    expected = by_id(find_licenses(docs))
+    # This parts the two BSD licenses, of which the longer must still beat the shorter.
+    monkeypatch.setattr(licenses, "CHARACTERS_PER_SCAN", 1600)
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", 10)
+    assert by_id(find_licenses(docs)) == expected
+
+
 def test_damaged_copies_of_every_length_at_every_offset_match_a_full_search(spark):
     draw = random.Random(0)
     templates = [(f"made-up-{length}", prose(-length, length, 10**6)) for length in (3, 4, 7, 12, 18, 25, 40, 90, 200)]
