@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ipaddress
 import random
 import string
 from collections.abc import Callable, Iterator
@@ -9,7 +10,7 @@ from typing import NamedTuple
 
 import regex
 
-from daybook.llm.names import GENDERED_ENDINGS, GENDERS, TITLES, script_of
+from daybook.llm.names import GENDERED_ENDINGS, GENDERS, STREET_WORDS, TITLES, script_of
 
 
 class Mention(NamedTuple):
@@ -63,23 +64,69 @@ def _hex_key(identity: str, draw: random.Random) -> str:
     return "".join(draw.choices("0123456789abcdef", k=len(identity)))
 
 
+def _ipv6_address(identity: str, draw: random.Random) -> str:
+    """The first group tells the sort of address and stays, as does the gap of zeros."""
+    first, *groups = (group[:4] for group in identity.split(":"))
+    fresh = (group and f"{draw.randrange(16 ** (len(group) - 1), 16 ** len(group)):x}" for group in groups)
+    return ":".join([first, *fresh])
+
+
+def _shortest_ipv6(address: str) -> str:
+    return ipaddress.IPv6Address(address).compressed
+
+
+def _street_address(identity: str, draw: random.Random) -> str:
+    """The words that make it a street stay. A house number does not begin with zero."""
+    fresh = _STREET_WORD_OR_CHARACTER.sub(lambda match: match["word"] or _scramble(match[0], draw), identity)
+    return regex.sub(r"\b0", str(draw.randrange(1, 10)), fresh)
+
+
 class Format(NamedTuple):
-    """A kind with a fixed form. ``\\K`` ends what stays in front of it; ``noise`` does not tell entities apart."""
+    """A kind with a fixed form. ``\\K`` ends what stays in front of it.
+
+    ``noise`` does not tell entities apart, and ``canonical`` picks one of the spellings that remain.
+    """
 
     pattern: str
     invent: Callable[[str, random.Random], str] = _scramble
     noise: str = ""
+    canonical: Callable[[str], str] = str
 
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _NO_DIGIT_BEFORE, _NO_DIGIT_AFTER = r"(?<![0-9]\.?)", r"(?!\.?[0-9])"
+_HEX_PAIR, _HEX_GROUP = "[0-9A-Fa-f]{2}", "[0-9A-Fa-f]{1,4}"
+_NAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)*"
+_STREET = {place: f"(?:{'|'.join(words)})" for place, words in STREET_WORDS.items()}
+_STREET_NAME = rf"(?:{_STREET['particle']} ){{0,2}}{_NAME}(?: {_NAME})?"
+_STREET_WORD_OR_CHARACTER = regex.compile(
+    rf"(?i)(?<word>\b(?:{'|'.join(_STREET.values())})\b|{_STREET['ending']}\b)|."
+)
 
 FORMATS = {
     "email": Format(r"(?<![\w.+-])[\w.+-]++@(?:[\w-]++\.)+[^\W\d_]{2,}", _email),
     "hex_key": Format(r"""(?i:token|secret|password|api_?key)["']? *[:=] *["']?\K[0-9A-Fa-f]{16,}\b""", _hex_key),
+    "access_key": Format(r"\bAKIA\K[A-Z0-9]{12,}\b"),
     "iban": Format(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4})(?: ?[0-9]{4}){2,6}(?: ?[0-9]{1,3})?\b", _iban, " "),
     "card": Format(rf"{_NO_DIGIT_BEFORE}\b(?:[0-9]{{4}}[ -]?){{3}}[0-9]{{3,4}}\b{_NO_DIGIT_AFTER}", _card, " -"),
     "ip_address": Format(rf"{_NO_DIGIT_BEFORE}{_OCTET}(?:\.{_OCTET}){{3}}{_NO_DIGIT_AFTER}", _ip_address),
+    # Only global, unique local and link-local addresses, so that a name in code such as face::add is none.
+    "ipv6_address": Format(
+        rf"(?<![\w:])(?:[23][0-9A-Fa-f]{_HEX_PAIR}|[Ff][CcDd]{_HEX_PAIR}|[Ff][Ee]80)"
+        rf"(?:(?::{_HEX_GROUP}){{7}}|(?!(?:::?{_HEX_GROUP}){{7}})(?::{_HEX_GROUP})*:(?::{_HEX_GROUP})+)(?!:*\w)",
+        _ipv6_address,
+        canonical=_shortest_ipv6,
+    ),
+    "mac_address": Format(
+        rf"(?<!\w|\b{_HEX_PAIR}[:-]){_HEX_PAIR}([:-])(?:{_HEX_PAIR}\1){{4}}{_HEX_PAIR}(?![:-]?\w)", _hex_key, ":-"
+    ),
+    "street_address": Format(
+        rf"\b[0-9]{{1,5}}(?: {_STREET_NAME} {_STREET['after']}|,? (?i:{_STREET['before']}) {_STREET_NAME})\b"
+        rf"|\b(?:\p{{Lu}}\p{{Ll}}+{_STREET['ending']}|(?i:{_STREET['before']}) {_STREET_NAME},?) [0-9]{{1,3}}\b"
+        r"(?![ .-]?[0-9]|[\w.+-]*@)",
+        _street_address,
+        ",",
+    ),
     "social_security": Format(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?[0-9])", noise="-"),
     "phone": Format(
         r"(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
@@ -89,21 +136,21 @@ FORMATS = {
 }
 
 _PATTERNS = {kind: regex.compile(form.pattern) for kind, form in FORMATS.items()}
-_NAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)*"
 _GIVEN, _TITLE = "|".join(name.capitalize() for name in GENDERS), "|".join(TITLES)
 _NAME_WORD = regex.compile(rf"\b{_NAME}\b")
 _AFTER_TITLE = regex.compile(rf"\.? (?:({_NAME}) )?({_NAME})\b")
 _AFTER_GIVEN_NAME = regex.compile(rf" (?:\p{{Lu}}\. )?({_NAME})\b")
 
 # Patterns for RE2 that every text with a fixed form, or with a name, matches.
-MAY_HOLD_FORMAT = r"[0-9@]|[A-Fa-f]{16}"
+MAY_HOLD_FORMAT = r"[0-9@]|[A-Fa-f:-]{16}|::|AKIA"
 MAY_HOLD_NAME = rf"(?:{_GIVEN}|{_TITLE})\.? \p{{Lu}}"
 
 
 def formatted_mentions(text: str) -> Iterator[Mention]:
     for kind, pattern in _PATTERNS.items():
         for match in pattern.finditer(text):
-            yield Mention(*match.span(), kind, match[0].lower().translate(str.maketrans("", "", FORMATS[kind].noise)))
+            bare = match[0].lower().translate(str.maketrans("", "", FORMATS[kind].noise))
+            yield Mention(*match.span(), kind, FORMATS[kind].canonical(bare))
 
 
 def name_mentions(text: str) -> Iterator[Mention]:
@@ -143,7 +190,7 @@ def written_like(surface: str, kind: str, surrogate: str) -> str:
     """A surrogate identity in the case and with the separators of the text that it replaces."""
     if kind not in FORMATS:
         return surrogate.capitalize()
-    fresh, written = iter(surrogate), ""
+    fresh, written = iter(surrogate.upper() if surface.isupper() else surrogate), ""
     for old in surface:
         new = old if old in FORMATS[kind].noise else next(fresh, "")
         written += new.upper() if old.isupper() else new

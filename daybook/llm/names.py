@@ -1,4 +1,4 @@
-"""What the detection and the invention of personal names know about three scripts."""
+"""What the detection and the invention of names know about three scripts, and about streets."""
 
 from __future__ import annotations
 
@@ -63,6 +63,14 @@ TITLES = {
 # Endings by which Russian and Greek surnames show their bearer's gender.
 GENDERED_ENDINGS = ("ова", "ева", "ина", "ская", "ов", "ев", "ин", "ский", "ου", "ος", "ης", "ας")
 
+# Words that mark a street in English, French, Spanish and German, by their place next to its name.
+STREET_WORDS = {
+    "after": ("Street", "Road", "Avenue", "Lane", "Boulevard"),
+    "before": ("rue", "avenue", "boulevard", "calle", "avenida"),
+    "particle": ("de", "del", "des", "du", "la"),
+    "ending": ("straße", "strasse", "gasse", "allee", "weg"),
+}
+
 
 def script_of(word: str) -> Script:
     """The script of a word's first letter; Latin if it is none of the three."""

@@ -110,9 +110,10 @@ def _rewrite(texts: pa.Array, edits: pa.Array) -> pa.Array:
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, report: str | None = None) -> DataFrame:
-    """All documents, with names, e-mail and IP addresses, phone, card, account and social security numbers replaced.
+    """All documents, with their personal data replaced by look-alikes.
 
-    Hexadecimal keys are replaced too. An entity gets the same surrogate throughout the corpus, written in the
+    That is names; street, e-mail, IP and hardware addresses; phone, card, account and social security numbers;
+    and hexadecimal and access keys. An entity gets the same surrogate throughout the corpus, written in the
     format of each mention; different entities get different ones. Names keep gender and script, and check
     digits stay as right or wrong as they were. ``n_chars``, if present, follows a changed text. A column named
     ``report`` is added, or replaced, with the kind and the span in the old text of each replacement.

@@ -24,6 +24,11 @@ FORMS = {
     "1234567812345678": "card",
     "000-12-3456": "social_security",
     "DE02 1203 0000 0000 2020 51": "iban",
+    "AKIA" + "MADEUP01" * 2: "access_key",
+    "221 Old Quill Street": "street_address",
+    "12, rue de la Plume": "street_address",
+    "Calle del Invento, 7": "street_address",
+    "Federkielstraße 41": "street_address",
     "Claire Dupont": "given_name surname",
 }
 
@@ -54,6 +59,31 @@ def test_formats_and_check_digits_are_kept(spark):
     assert int(f"{iban[4:]}1314{iban[2:4]}") % 97 == 1
 
 
+def test_streets_stay_streets(spark):
+    cases = {
+        "221 Old Quill Street": r"[1-9]\d\d \w{3} (?!Quill)\w{5} Street",
+        "12, rue de la Plume": r"[1-9]\d, rue de la (?!Plume)\w{5}",
+        "12 Rue de la Plume": r"[1-9]\d Rue de la (?!Plume)\w{5}",
+        "Federkielstraße 41": r"(?!Federkiel)\w{9}straße [1-9]\d",
+        "In 1929 the Street fell; 3 lanes of Quill Road shut": r"In 1929 the Street fell; 3 lanes of Quill Road shut",
+        "Umweg 192.0.2.44": r"Umweg \d+\.[1-9]\.\d\.\d+",
+    }
+    new = rewritten(spark, cases)
+    assert all(map(re.fullmatch, cases.values(), new)), new
+    assert new[1].replace(", rue", " Rue") == new[2]
+
+
+def test_network_addresses_keep_their_identity_across_spellings(spark):
+    hardware = ["ab:cd:ef:ab:cd:ef", "AB-CD-EF-AB-CD-EF", "00:00:5E:00:53:01"]
+    crowded = ["2001:db8::7", "2001:0DB8:0:0:0:0:0:7", *(f"fe80::{host:x}" for host in range(1, 16))]
+    plain = "face::add at 12:30:45, 2024:1:2, 2001:1:2:3:4:5:6::7:8 and 00:11:22:33:44:55:66:77"
+    colons, dashes, capitals, *addresses, unchanged = rewritten(spark, [*hardware, *crowded, plain])
+    assert colons != hardware[0] and dashes == colons.upper().replace(":", "-") and unchanged == plain
+    assert capitals != hardware[2] and re.fullmatch(r"[0-9A-F]{2}(:[0-9A-F]{2}){5}", capitals)
+    old, new = ([*map(ipaddress.IPv6Address, texts)] for texts in (crowded, addresses))
+    assert new[0] == new[1] and len(set(new)) == len(set(old)) and not set(new) & set(old)
+
+
 def test_names_keep_gender_script_and_coreference(spark):
     texts = ["Mary Quill met John Quill and Mary left", "Dr. Quill waved"]
     texts += ["Иван Тестов и Ольга Тестова", "Νίκος Δοκιμάκης"]
