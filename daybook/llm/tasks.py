@@ -51,8 +51,18 @@ def repaired(texts: pa.Array) -> pa.Array:
     return texts
 
 
+def _keep_freed_memory() -> None:
+    """Let the next slice reuse the memory of the last, instead of having the system map and clear it again.
+
+    glibc keeps twice the size of the largest block under 32 MB that has been freed; see mallopt(3).
+    This block is never touched, so it costs nothing with other allocators either.
+    """
+    np.empty(31 << 20, np.uint8)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each holds ``SLICE_BYTES`` of ``text`` and at most one document more."""
+    _keep_freed_memory()
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
         _, firsts, counts = np.unique((np.cumsum(sizes) - sizes) // SLICE_BYTES, return_index=True, return_counts=True)
@@ -89,6 +99,7 @@ def map_groups(
     build = batch_builder(schema)
 
     def run(group):
+        _keep_freed_memory()
         return pa.Table.from_batches([build(function(pa.concat_batches(group.to_batches())))])
 
     return rows.groupBy(*keys).applyInArrow(run, schema)
