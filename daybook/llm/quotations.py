@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from daybook.functions.sql import Sql, columns, literal, named
-from daybook.llm.corpus import identified
+from daybook.llm.corpus import identified, stored
 from daybook.operators.layout import join_hot_keys
-from daybook.session import checkpoint
 
 _KEY = ["conv_id", "turn"]
 _TURNS_PER_BLOCK = 4096
@@ -85,7 +84,7 @@ def _with_previous_turn(messages: DataFrame) -> DataFrame:
 def _parents(messages: DataFrame) -> DataFrame:
     """Each message's ``parent``, by the best ``evidence`` there is."""
     by_level = "OVER (PARTITION BY conv_id, turn ORDER BY level)"
-    sources = _sources(checkpoint(_passages(messages))).selectExpr(
+    sources = _sources(stored(_passages(messages), "quoted-passages")).selectExpr(
         "*", *named(outer_source=f"lag(source) {by_level}", outer_level=f"lag(level) {by_level}")
     )
     # What a quoted message itself quotes tells its parent, even if its stored copy has lost the quotation.
@@ -101,20 +100,25 @@ def _parents(messages: DataFrame) -> DataFrame:
 
 
 def _with_ancestry(links: DataFrame) -> DataFrame:
-    """Add ``root``, ``depth`` and ``branch`` by pointer doubling, in logarithmically many joins."""
+    """Add ``root``, ``depth`` and ``branch`` by pointer doubling, in logarithmically many joins.
+
+    A pass writes only the messages that had not reached their root, so one deep thread does not rewrite the others.
+    """
     to_parent = ["conv_id", "parent"]
     first_replies = links.groupBy(*to_parent).agg(*columns(first_reply="min(turn)"))
-    paths = join_hot_keys(links, first_replies, to_parent, "left").selectExpr(
+    steps = join_hot_keys(links, first_replies, to_parent, "left").selectExpr(
         *links.columns, *named(above="parent", root="turn", depth="0L", branch="if(turn = first_reply, NULL, turn)")
     )
-    while not (paths := checkpoint(paths)).where("above IS NOT NULL").isEmpty():
+    paths = latest = stored(steps, "reply-paths")
+    while not (climbing := latest.where("above IS NOT NULL")).isEmpty():
         upper = paths.selectExpr("conv_id", "turn AS above", "struct(above, root, depth, branch) AS upper")
-        climbed = join_hot_keys(paths.where("above IS NOT NULL"), upper, ["conv_id", "above"]).selectExpr(
+        climbed = join_hot_keys(climbing, upper, ["conv_id", "above"]).selectExpr(
             *links.columns,
             *named(above="upper.above", root="upper.root", depth="depth + upper.depth + 1"),
             "coalesce(branch, upper.branch) AS branch",
         )
-        paths = paths.where("above IS NULL").union(climbed).hint("rebalance")
+        latest = stored(climbed, "reply-paths")
+        paths = paths.where("above IS NULL").union(latest)
     return paths.drop("above")
 
 
@@ -133,7 +137,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """
     messages = _messages(messages)
     own = messages.selectExpr(*_KEY, "role", f"{_OWN_TEXT} AS text")
-    return own.join(_with_ancestry(checkpoint(_parents(messages))), _KEY)
+    return own.join(_with_ancestry(stored(_parents(messages), "reply-links")), _KEY)
 
 
 def format_conversations(linked: DataFrame, turn_format: str = "<|%s|>\n%s\n", most_turns: int = 256) -> DataFrame:
