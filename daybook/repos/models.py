@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.sql import Sql, columns, literal, named
+from daybook.functions.sql import Sql, columns, literal, named, struct
 from daybook.operators.layout import join_hot_keys
 from daybook.operators.ranking import first_per_key
 from daybook.repos.cleaning import blank_if_missing, is_known, non_empty
@@ -15,6 +15,10 @@ from daybook.sources.lake import Lake
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
+# So many rows of the model are broadcast at most, and a task adds up about so many scores at most.
+_BROADCAST_VOTES = 250_000
+_SCORES_PER_TASK = 400_000
+
 
 def words(text: Sql) -> Sql:
     """The lower-case runs of letters and digits of the whole text."""
@@ -22,7 +26,7 @@ def words(text: Sql) -> Sql:
 
 
 def _term_evidence(training: DataFrame, languages: DataFrame, smoothing: float) -> DataFrame:
-    """Per term and language that has it: the logarithm of how much likelier that makes the language.
+    """Per term and language that has it, a ``vote``: the logarithm of how much likelier that makes the language.
 
     A language's frequencies of terms are mixed with those of all repositories (Jelinek and Mercer, 1980), so a
     term that it lacks counts exactly 0 and needs no row. Millionths are whole, which makes their sums exact.
@@ -31,8 +35,36 @@ def _term_evidence(training: DataFrame, languages: DataFrame, smoothing: float)
     counts = training.selectExpr("known_language", "explode(terms) AS term").groupBy("term", "known_language").count()
     shares = counts.selectExpr("*", "count / sum(count) OVER (PARTITION BY term) AS share")
     evidence = f"bigint(1e6 * log1p({(1 - smoothing) / smoothing}D * share * {all_terms} / n_terms))"
-    return join_hot_keys(shares, languages, ["known_language"]).selectExpr(
-        *named(term="term", language="known_language", prior="bigint(1e6 * ln(repositories))", evidence=evidence)
+    vote = struct(language="known_language", prior="bigint(1e6 * ln(repositories))", evidence=evidence)
+    return join_hot_keys(shares, languages, ["known_language"]).selectExpr(*named(term="term", vote=vote))
+
+
+def _language_scores(repositories: DataFrame, model: DataFrame, n_languages: int) -> DataFrame:
+    """Each repository's ``score`` for every language that has one of its terms.
+
+    A common term votes for nearly every language in a large share of the repositories. So the repositories are
+    first dealt out to as many tasks as their scores need, and only there meet the broadcast votes of such terms.
+    The votes of all other terms reach them by a shuffle.
+    """
+    terms = repositories.selectExpr("full_name", "explode(terms) AS term")
+    uses, breadths = (rows.groupBy("term").count() for rows in (terms, model))
+    loads = checkpoint(uses.toDF("term", "uses").join(breadths, "term").selectExpr("term", "uses * count AS votes"))
+    n_scores = min(loads.selectExpr("nvl(sum(votes), 0)").first()[0], repositories.count() * n_languages)
+    tasks = max(n_scores // _SCORES_PER_TASK + 1, repositories.sparkSession.sparkContext.defaultParallelism)
+    heaviest = loads.orderBy(F.desc("votes"), "term").limit(_BROADCAST_VOTES // max(n_languages, 1))
+    common = F.broadcast(checkpoint(heaviest.select("term")))
+
+    of_common = F.broadcast(model.join(common, "term", "left_semi").toDF("term", "common_vote"))
+    of_others = join_hot_keys(terms.join(common, "term", "left_anti"), model, ["term"]).drop("term")
+    return (
+        terms.join(common, "term", "left_semi")
+        .unionByName(of_others, allowMissingColumns=True)
+        .repartition(tasks, "full_name")
+        .join(of_common, "term", "left")
+        .selectExpr("full_name", "coalesce(vote, common_vote) AS vote")
+        .select("full_name", "vote.*")
+        .groupBy("full_name", "language")
+        .agg(*columns(score="max(prior) + sum(evidence)"))
     )
 
 
@@ -57,12 +89,8 @@ def predict_languages(lake: Lake, snapshots: DataFrame, smoothing: float = 0.7)
     leader = languages.orderBy(F.desc("repositories"), "known_language").first()
     commonest, most = (literal(leader.known_language), leader.repositories) if leader else ("string(NULL)", 1)
 
-    terms = repositories.selectExpr("full_name", "explode(terms) AS term")
-    scores = (
-        join_hot_keys(terms, _term_evidence(training, languages, smoothing), ["term"])
-        .groupBy("full_name", "language")
-        .agg(*columns(score="max(prior) + sum(evidence)"))
-    )
+    model = checkpoint(_term_evidence(training, languages, smoothing))
+    scores = _language_scores(repositories, model, languages.count())
     # Among the languages that have none of a repository's terms, the commonest scores best.
     best = first_per_key(scores.where(f"score > 1e6 * ln({most})"), ["full_name"], "score DESC, language")
     predicted = checkpoint(

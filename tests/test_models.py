@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook.bank import models as bank
 from daybook.power.forecast import backtest_load
+from daybook.repos import models as repos
 from daybook.repos.models import backtest_stars, predict_languages
 from daybook.repos.themes import NO_THEME, assign_themes, theme_shares
 from daybook.schemas import CONSUMPTION, CUSTOMER_SNAPSHOT, REPOSITORY_SNAPSHOT
@@ -242,6 +243,27 @@ def test_any_number_of_languages_can_be_predicted(spark, lake):
     assert predicted.where("held_out AND predicted_language = known_language").count() == 1200
 
 
+@pytest.mark.parametrize("broadcast_votes", [0, 20, 10_000])
+def test_language_scores_are_added_up_in_tasks_of_bounded_size(spark, monkeypatch, broadcast_votes):
+    monkeypatch.setattr(repos, "_BROADCAST_VOTES", broadcast_votes)
+    monkeypatch.setattr(repos, "_SCORES_PER_TASK", 2000)
+    terms = "array('everywhere', concat('t', id % 20), 'unknown') AS terms"
+    repositories = spark.range(2000).selectExpr("string(id) AS full_name", terms)
+    model = spark.range(20).selectExpr(
+        "explode(array('everywhere', concat('t', id))) AS term",
+        "struct(string(id) AS language, 1000 * id AS prior, id + 1 AS evidence) AS vote",
+    )
+
+    rows = rows_of(repos._language_scores(repositories, model, 20).withColumn("task", F.spark_partition_id()))
+
+    assert len(rows) == 40_000 and max(Counter(row["task"] for row in rows).values()) < 3000
+    assert {(int(row["full_name"]), int(row["language"])): row["score"] for row in rows} == {
+        (n, language): 1000 * language + (language + 1) * (1 + (n % 20 == language))
+        for n in range(2000)
+        for language in range(20)
+    }
+
+
 def test_a_constant_attribute_has_no_effect_however_the_rows_are_split(spark, sample_dir):
     customers = tables.bank_snapshots(spark, sample_dir).withColumn("estimated_salary", F.expr("3.3D + 0 * rand()"))
     standardised = bank._with_point(customers.repartition(7, "record_id"), ["estimated_salary"])
