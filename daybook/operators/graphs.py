@@ -23,10 +23,13 @@ def both_ways(links: DataFrame, one: str, other: str, *keep: str) -> DataFrame:
 
 
 def _walk_one_step(routes: DataFrame, state: DataFrame, damping: float) -> DataFrame:
-    """Move every rank past the ``target`` that its neighbours' ranks give it, by the step's ``momentum``."""
+    """Move every rank past the ``target`` that its neighbours' ranks give it, by the step's ``momentum``.
+
+    The ranks stay on the executors. A broadcast would gather all of them in one process again at every step.
+    """
     own = {name: f"max({name}) FILTER (WHERE weight IS NULL)" for name in ("strength", "rank", "earlier", "momentum")}
     return (
-        join_hot_keys(routes, state, ["node"])
+        join_hot_keys(routes, state.hint("shuffle_hash"), ["node"])
         .groupBy("receiver")
         .agg(*columns(target=f"1 - {damping}D + {damping}D * sum(rank * weight / strength)", **own))
         .selectExpr(

@@ -6,10 +6,12 @@ import statistics
 import numpy as np
 import pytest
 
+from daybook.operators import graphs
 from daybook.operators.graphs import both_ways, connected_components, page_rank
 from daybook.operators.layout import join_hot_keys
 from daybook.operators.merging import ADD, MergeRule
 from daybook.operators.quantiles import position_of, values_at, with_median
+from daybook.session import checkpoint
 from tests.support.frames import assert_same_rows, frame, plan_of, rows_of
 
 
@@ -90,6 +92,21 @@ def test_page_rank_converges_on_stars_chains_and_cliques(spark):
     assert [row["neighbours"] for row in ranks] == list(np.count_nonzero(weights, axis=0))
 
 
+def test_page_rank_does_not_broadcast_the_ranks_of_its_steps(spark, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        computed = checkpoint(rows)
+        plans.append(plan_of(rows))
+        return computed
+
+    monkeypatch.setattr(graphs, "checkpoint", recording)
+    ranks = rows_of(page_rank(edges_of(spark, [(0, 1, 1), (1, 2, 1), (2, 0, 1)])))
+
+    assert [row["rank"] for row in ranks] == pytest.approx([1, 1, 1])
+    assert any("Join" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 def test_a_long_chain_is_one_component(spark):
     links = [(n, n + 1, 1) for n in range(600) if n not in (1, 499)]
     members = {}
